@@ -12,7 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillmark.operators.customer_reports import rfm_cell_grid
-from tillmark.operators.segments import CATCH_ALL, SCORES, STANDARD_RULES, TOP_SCORE, SegmentRule
+from tillmark.operators.segments import (
+    CATCH_ALL,
+    SCORES,
+    STANDARD_RULES,
+    TOP_SCORE,
+    SegmentRule,
+    cell_labels,
+)
 from tillmark.schemas import BIGINT, DOUBLE, INT, TEXT, struct
 
 _BOUNDS = [f"{axis}_{end}" for axis in "rfm" for end in ("min", "max")]
@@ -24,6 +31,9 @@ _REPORT = struct(
     **{f"{name}_{when}": kind for name, kind in _PROFILE.items() for when in ("before", "after")},
 )
 
+# How many of the best rule sets are widened further at each step of the search.
+_BEAM = 16
+
 Rules = tuple[SegmentRule, ...]
 
 
@@ -36,30 +46,26 @@ class Guardrails:
     max_spend_shift: float = 0.25
 
 
+CAUTIOUS = Guardrails()
+
+
 class _Cells:
-    """The score cells of a customer table, and the segments that a rule set makes of them."""
+    """The figures of a customer table's score cells. Methods take a mask of chosen cells."""
 
     def __init__(self, master: DataFrame) -> None:
-        grid = rfm_cell_grid(master).orderBy(*SCORES).toArrow()
-        self.scores = np.column_stack([grid[score].to_numpy() for score in SCORES])
-        self.customers, self.churned, self.revenue = (
+        grid = rfm_cell_grid(master).toArrow().sort_by([(score, "ascending") for score in SCORES])
+        self._customers, self._churned, self._revenue = (
             grid[name].to_numpy() for name in ("customers", "churned_customers", "revenue")
         )
 
-    def winners(self, rules: Rules) -> np.ndarray:
-        """Each cell's first matching rule, or `len(rules)` for the catch-all."""
-        bounds = np.array([rule.bounds for rule in rules])[:, np.newaxis]
-        matches = ((bounds[..., 0] <= self.scores) & (self.scores <= bounds[..., 1])).all(axis=2)
-        return np.where(matches.any(axis=0), matches.argmax(axis=0), len(rules))
-
     def count(self, chosen: np.ndarray) -> int:
-        return int(self.customers[chosen].sum())
+        return int(self._customers[chosen].sum())
 
     def profile(self, chosen: np.ndarray) -> tuple[int, float | None, float | None]:
-        """Customers, churn rate and average spend of some cells."""
+        """Customers, churn rate and average spend."""
         if not (count := self.count(chosen)):
             return 0, None, None
-        return count, 100 * self.churned[chosen].sum() / count, self.revenue[chosen].sum() / count
+        return count, 100 * self._churned[chosen].sum() / count, self._revenue[chosen].sum() / count
 
     def keeps_meaning(self, before: np.ndarray, after: np.ndarray, limits: Guardrails) -> bool:
         """Whether a label that moves from one set of cells to another stays within the limits."""
@@ -83,44 +89,42 @@ def _widenings(rules: Rules, original: Rules) -> Iterator[Rules]:
                 yield (*rules[:index], replace(rule, **{bound: wider}), *rules[index + 1 :])
 
 
-def _search(cells: _Cells, original: Rules, limits: Guardrails, beam: int = 32) -> Rules:
+def _search(cells: _Cells, original: Rules, limits: Guardrails) -> Rules:
     """Beam search over widenings, each of which must take customers out of the catch-all."""
-    before = cells.winners(original)
-    frontier = {original: cells.count(before == len(original))}
+    before = np.array(cell_labels(original))
+    frontier = {original: cells.count(before == CATCH_ALL)}
     found = dict(frontier)
     while frontier:
         allowed = {}
         for rules, unlabelled in frontier.items():
             for candidate in _widenings(rules, original):
-                after = cells.winners(candidate)
-                left = cells.count(after == len(original))
+                after = np.array(cell_labels(candidate))
+                left = cells.count(after == CATCH_ALL)
                 if left < unlabelled and all(
-                    cells.keeps_meaning(before == rule, after == rule, limits)
-                    for rule in range(len(original))
+                    cells.keeps_meaning(before == rule.label, after == rule.label, limits)
+                    for rule in original
                 ):
                     allowed[candidate] = left
-        frontier = {rules: allowed[rules] for rules in sorted(allowed, key=allowed.get)[:beam]}
+        frontier = {rules: allowed[rules] for rules in sorted(allowed, key=allowed.get)[:_BEAM]}
         found |= frontier
     return min(found, key=found.get)
 
 
 def tune_segment_rules(
-    master: DataFrame,
-    rules: Sequence[SegmentRule] = STANDARD_RULES,
-    limits: Guardrails = Guardrails(),
+    master: DataFrame, rules: Sequence[SegmentRule] = STANDARD_RULES, limits: Guardrails = CAUTIOUS
 ) -> DataFrame:
     """One row per segment: its tuned bounds, and its size, churn and spend before and after.
 
     No bound moves by more than one score. The catch-all comes last, without bounds.
     """
     cells = _Cells(master)
-    rule_sets = {"before": tuple(rules), "after": _search(cells, tuple(rules), limits)}
-    rows = [{"segment": rule.label, **asdict(rule)} for rule in rule_sets["after"]]
-    rows.append({"segment": CATCH_ALL})
-    for index, row in enumerate(rows):
-        row["rule_rank"] = index + 1
-        for when, rule_set in rule_sets.items():
-            profile = cells.profile(cells.winners(rule_set) == index)
-            row.update({f"{name}_{when}": value for name, value in zip(_PROFILE, profile)})
+    tuned = _search(cells, tuple(rules), limits)
+    labels = {"before": np.array(cell_labels(rules)), "after": np.array(cell_labels(tuned))}
+    rows = [*({"segment": rule.label, **asdict(rule)} for rule in tuned), {"segment": CATCH_ALL}]
+    for rank, row in enumerate(rows, start=1):
+        row["rule_rank"] = rank
+        for when, labelled in labels.items():
+            profile = cells.profile(labelled == row["segment"])
+            row |= {f"{name}_{when}": value for name, value in zip(_PROFILE, profile)}
     report = pa.table({name: [row.get(name) for row in rows] for name in _REPORT.names})
     return master.sparkSession.createDataFrame(report, _REPORT)

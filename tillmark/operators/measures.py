@@ -36,11 +36,14 @@ def related_orders(lines: DataFrame, by: Sequence[str | Column] = ()) -> DataFra
     return relate(orders, master_from_orders(orders))
 
 
-def measures(related: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def measures(
+    related: DataFrame, by: Sequence[str] = (), required: DataFrame | None = None
+) -> DataFrame:
     """The ten measures for each combination of `by`, from a result of `relate`.
 
     One shuffle reduces the rows both to distinct orders and to distinct customers per slice.
-    Neither is keyed by the slice alone, so a dominant slice is no burden on any task.
+    Neither is keyed by the slice alone, so a dominant slice is no burden on any task. The slices in
+    `required` get a row even if they hold nothing.
     """
     if {"churned", "churn_status"} & set(by):
         raise ValueError("the churn measures set their own churn filter and can't be sliced by it")
@@ -49,6 +52,8 @@ def measures(related: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     units = related.groupingSets([per_order, per_customer], *columns).agg(
         F.sum("revenue").alias("revenue"), F.expr("grouping(churned) = 1 AS is_order")
     )
+    if required is not None:
+        units = units.unionByName(required, allowMissingColumns=True)
     totals = units.groupBy(*by).agg(
         F.expr("sum(revenue) FILTER (WHERE is_order) AS total_revenue"),
         F.count_if("is_order").alias("total_orders"),
@@ -86,7 +91,9 @@ def for_every_subtotal(rows: DataFrame, dimensions: dict[str, str]) -> DataFrame
 
 def measures_with_subtotals(related: DataFrame, dimensions: dict[str, str]) -> DataFrame:
     """The measures for every subset of `dimensions`, each computed afresh and never added up."""
-    return measures(for_every_subtotal(related, dimensions), [*dimensions.values(), *dimensions])
+    flags = list(dimensions.values())
+    grand_total = related.sparkSession.sql(f"SELECT {', '.join(f'false AS {x}' for x in flags)}")
+    return measures(for_every_subtotal(related, dimensions), [*flags, *dimensions], grand_total)
 
 
 def measures_by_saved_filter(lines: DataFrame, filters: DataFrame) -> DataFrame:
@@ -111,6 +118,4 @@ def measures_by_saved_filter(lines: DataFrame, filters: DataFrame) -> DataFrame:
         AND (date_from IS NULL OR invoice_day >= date_from)
         AND (date_to IS NULL OR invoice_day <= date_to)
     """)
-    counts = ["total_orders", "total_customers", "churned_customers", "active_customers"]
-    found = measures(selected, ["filter_id"])
-    return filters.select("filter_id").join(found, "filter_id", "left").fillna(0, counts)
+    return measures(selected, ["filter_id"], filters.select("filter_id"))

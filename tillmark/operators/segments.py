@@ -1,7 +1,9 @@
 """Mapping recency, frequency and monetary scores to business segments."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ TOP_SCORE = 5
 SCORES = ("r_score", "f_score", "m_score")
 CATCH_ALL = "Others"
 
+# Every combination of the three scores, in ascending order.
+SCORE_CELLS = tuple(product(range(1, TOP_SCORE + 1), repeat=len(SCORES)))
+
 
 @dataclass(frozen=True)
 class SegmentRule:
@@ -25,10 +30,13 @@ class SegmentRule:
     m_min: int = 1
     m_max: int = TOP_SCORE
 
-    @property
-    def bounds(self) -> tuple[tuple[int, int], ...]:
-        """The least and greatest value of each of `SCORES`."""
-        return (self.r_min, self.r_max), (self.f_min, self.f_max), (self.m_min, self.m_max)
+    def matches(self, r: int, f: int, m: int) -> bool:
+        """Whether a score cell lies within the bounds."""
+        return (
+            self.r_min <= r <= self.r_max
+            and self.f_min <= f <= self.f_max
+            and self.m_min <= m <= self.m_max
+        )
 
 
 # The standard segments and their score bounds. Rules overlap, and the first that matches wins.
@@ -45,16 +53,23 @@ STANDARD_RULES = (
 SEGMENTS = (*(rule.label for rule in STANDARD_RULES), CATCH_ALL)
 
 
+def cell_labels(rules: Sequence[SegmentRule]) -> list[str]:
+    """For each of `SCORE_CELLS`, the label of the first rule that matches, else the catch-all."""
+    return [
+        next((rule.label for rule in rules if rule.matches(*cell)), CATCH_ALL)
+        for cell in SCORE_CELLS
+    ]
+
+
 def segment_label(rules: Sequence[SegmentRule] = STANDARD_RULES) -> Column:
-    """The label of the first rule that a row's scores meet, else the catch-all."""
-    label = F.when(F.lit(False), None)
-    for rule in rules:
-        tests = [
-            f"{score} >= {low} AND {score} <= {high}"
-            for score, (low, high) in zip(SCORES, rule.bounds)
-        ]
-        label = label.when(F.expr(" AND ".join(tests)), rule.label)
-    return label.otherwise(CATCH_ALL)
+    """The label of a row's score cell.
+
+    A lookup mentions each score once. A chain of conditions would have Spark copy the scoring
+    expressions dozens of times into any filter on the segment.
+    """
+    labels = F.from_json(F.lit(json.dumps(cell_labels(rules))), "ARRAY<STRING>")
+    cell = f"((r_score - 1) * {TOP_SCORE} + f_score - 1) * {TOP_SCORE} + m_score"
+    return F.element_at(labels, F.expr(cell))
 
 
 def with_segment(scored: DataFrame, rules: Sequence[SegmentRule] = STANDARD_RULES) -> DataFrame:
