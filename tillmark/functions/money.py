@@ -22,7 +22,8 @@ def _whole(amount: str) -> str:
 
 
 def _micros(amount: str) -> str:
-    return f"bigint(signum({amount}) * floor(abs({amount}) * 1e6 - abs(rint({amount})) * 1e6 + .5D))"
+    rest = f"abs({amount}) * 1e6 - abs({_whole(amount)}) * 1e6"
+    return f"bigint(signum({amount}) * floor({rest} + 0.5D))"
 
 
 def _subtotal(whole: str, micros: str) -> Column:
@@ -54,6 +55,11 @@ def subtotal_value(subtotal: str) -> Column:
     return _nearest_double(f"{subtotal}.whole", f"{subtotal}.micros")
 
 
+def merged_value(subtotal: str) -> Column:
+    """Aggregate subtotals into the double nearest to their sum."""
+    return _nearest_double(f"sum({subtotal}.whole)", f"sum({subtotal}.micros)")
+
+
 def exact_sum(amount: str) -> Column:
     """Aggregate amounts exactly, so that 10.1 + 20.2 is 30.3 in any order; null over no rows."""
     return _nearest_double(f"sum({_whole(amount)})", f"sum({_micros(amount)})")

@@ -36,7 +36,7 @@ def cluster_customers(master: DataFrame, clusters: int = 9, seed: int = 0) -> Cl
         dated.selectExpr(
             "count(*) AS customers",
             *[f"avg({value}) AS {axis}_mean" for axis, value in _AXES.items()],
-            *[f"stddev_pop({value}) AS {axis}_deviation" for axis, value in _AXES.items()],
+            *[f"{_deviation(value)} AS {axis}_deviation" for axis, value in _AXES.items()],
         )
     )
     points = attach(dated, scaling).selectExpr(
@@ -54,8 +54,14 @@ def cluster_customers(master: DataFrame, clusters: int = 9, seed: int = 0) -> Cl
         .agg(F.count("*").alias("customers"), *[F.avg(name).alias(name) for name in _COORDINATES])
         .withColumn("cluster_no", F.row_number().over(by_spend))
     )
-    numbered = grouped.join(F.broadcast(centres.select("group", "cluster_no")), "group")
-    return Clustering(numbered.select(*points.columns, "cluster_no"), centres.drop("group"), scaling)
+    numbered = attach(grouped, centres.select("group", "cluster_no"), ["group"])
+    customers = numbered.select(*points.columns, "cluster_no")
+    return Clustering(customers, centres.drop("group"), scaling)
+
+
+def _deviation(value: str) -> str:
+    """Exactly 0 for a constant, for which merging the tasks' means can leave rounding noise."""
+    return f"if(min({value}) = max({value}), 0, stddev_pop({value}))"
 
 
 def _with_group(points: DataFrame, count: int, clusters: int, seed: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Learning from earlier quarters who will stop buying in the next one, and what the rest will spend.
+"""Learning from past quarters who will stop buying in the next, and what the rest will spend.
 
 A customer is described as of an *origin* day by their purchases up to it, and the outcome is what
 they did in the 91 days after. Training stacks several origins, so that no single season sets the
@@ -37,7 +37,7 @@ CHURN_FACTORS = {
 
 
 def _as_of(days: DataFrame, origins: str) -> DataFrame:
-    """History and outcome per customer and day in the array `origins`, if they had bought by then."""
+    """History and outcome for each day in the array `origins` and each customer known by then."""
     past, outcome = "FILTER (WHERE ago >= 0)", "FILTER (WHERE ago < 0)"
     return (
         identified(days)
@@ -114,15 +114,20 @@ def fit_activity(examples: DataFrame) -> LogisticModel:
     return LogisticModel.fit(examples, _ACTIVITY_FEATURES, f"actual_purchases / {QUARTER_DAYS}")
 
 
+def _expected_spend(activity: LogisticModel) -> str:
+    """Expected purchase days times the usual spend on one."""
+    return f"{QUARTER_DAYS} * {activity.probability} * past_spend / purchases"
+
+
 def predict_spend(histories: DataFrame, model: LogisticModel) -> DataFrame:
-    """Expected purchase days times the usual spend on one, beside the plain value formula."""
+    """Each customer's `predicted_spend`, beside the plain value formula and the actual spend."""
     tenure = f"greatest(age_days - days_silent, {STANDARD.floor_days})"
     return histories.selectExpr(
         "customer_id",
         "past_spend",
         "actual_spend",
         f"past_spend * {QUARTER_DAYS} / {tenure} AS formula_spend",
-        f"{QUARTER_DAYS} * {model.probability} * past_spend / purchases AS predicted_spend",
+        f"{_expected_spend(model)} AS predicted_spend",
     )
 
 
@@ -137,6 +142,17 @@ def spend_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
+def outlook(histories: DataFrame, churn: LogisticModel, activity: LogisticModel) -> DataFrame:
+    """Both models' predictions for a quarter whose outcome is not known yet."""
+    return histories.selectExpr(
+        "customer_id",
+        "origin AS scored_on",
+        "days_silent",
+        f"{churn.probability} AS churn_probability",
+        f"{_expected_spend(activity)} AS predicted_spend",
+    )
+
+
 def fit_churn_factors(examples: DataFrame) -> LogisticModel:
     """Model churn from the `CHURN_FACTORS` alone: a little less accurate, but easy to read."""
     features = {name: f"log1p({value})" for name, value in CHURN_FACTORS.items()}
@@ -167,4 +183,5 @@ def explain_churn(customers: DataFrame, model: LogisticModel) -> DataFrame:
         "place + 1 AS risk_rank",
     )
     by = ["segment", "factor"]
-    return attach(effects, effects.groupBy(*by).agg(F.avg("risk_effect").alias("segment_risk_effect")), by)
+    per_segment = effects.groupBy(*by).agg(F.avg("risk_effect").alias("segment_risk_effect"))
+    return attach(effects, per_segment, by)

@@ -28,13 +28,11 @@ _GONE = """(
 
 _PURCHASE_LIKELIHOOD = f"""
     - param_r * log1p(age_days / param_alpha)
-    + if(repeat_purchases = 0, 0,
-        {log_gamma("param_r + repeat_purchases")} - {log_gamma("param_r")}
-        + {log_gamma("param_b + repeat_purchases")} - {log_gamma("param_b")}
-        - {log_gamma("param_a + param_b + repeat_purchases")} + {log_gamma("param_a + param_b")}
-        - repeat_purchases * ln(param_alpha + age_days)
-        + greatest({_GONE}, 0) + log1p(exp(-abs({_GONE})))
-    )
+    - repeat_purchases * ln(param_alpha + age_days)
+    + ({log_gamma("param_r + repeat_purchases")} - {log_gamma("param_r")})
+    + ({log_gamma("param_b + repeat_purchases")} - {log_gamma("param_b")})
+    - ({log_gamma("param_a + param_b + repeat_purchases")} - {log_gamma("param_a + param_b")})
+    + if(repeat_purchases = 0, 0, greatest({_GONE}, 0) + log1p(exp(-abs({_GONE}))))
 """
 
 # The search is for q - 1, which keeps q above 1 and so the mean spend finite.
@@ -49,7 +47,8 @@ _SPEND_LIKELIHOOD = f"""
 
 def purchase_histories(lines: DataFrame) -> DataFrame:
     """What both models need to know of each customer with a dated line, stored for many passes."""
-    totals = purchase_days(lines).groupBy("customer_id").agg(
+    days = purchase_days(lines)
+    totals = days.groupBy("customer_id").agg(
         F.count("*").alias("purchases"),
         F.avg("revenue").alias("avg_spend"),
         F.min("invoice_day").alias("first_purchase"),
@@ -138,7 +137,7 @@ def fit_spend(histories: DataFrame) -> Fit:
 
 
 def predict_value(purchases: DataFrame, fit: Fit) -> DataFrame:
-    """Add the spend model's parameters, `expected_spend` and `expected_clv` to `predict_purchases`."""
+    """Add the parameters, `expected_spend` and `expected_clv` to `predict_purchases`."""
     spend = "param_p * (param_gamma + purchases * avg_spend) / (param_p * purchases + param_q - 1)"
     return (
         _with_parameters(purchases, fit)

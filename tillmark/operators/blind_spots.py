@@ -1,6 +1,6 @@
 """What cleaning hides from the customer tables: goods given back, and sales to nobody known."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import days_between, month_of
@@ -37,12 +37,11 @@ def cancellation_matches(raw: DataFrame) -> DataFrame:
     )
 
 
-def customer_net_revenue(raw: DataFrame) -> DataFrame:
-    """Each customer's purchases, refunds and what is left of the first after the second."""
-    lines = identified(typed_lines(raw, f"NOT {MISSING_CUSTOMER} AND ({IS_SALE} OR {IS_REFUND})"))
+def _net_revenue(sales_and_refunds: DataFrame, key: str, *figures: Column) -> DataFrame:
     return (
-        lines.groupBy("customer_id")
+        sales_and_refunds.groupBy(key)
         .agg(
+            *figures,
             exact_sum_if("quantity > 0", "total_price").alias("gross_revenue"),
             exact_sum_if("quantity < 0", "-total_price").alias("refunded"),
             exact_sum("total_price").alias("net_revenue"),
@@ -51,6 +50,25 @@ def customer_net_revenue(raw: DataFrame) -> DataFrame:
     )
 
 
+def customer_net_revenue(raw: DataFrame) -> DataFrame:
+    """Each customer's purchases, refunds and what is left of the first after the second."""
+    lines = typed_lines(raw, f"NOT {MISSING_CUSTOMER} AND ({IS_SALE} OR {IS_REFUND})")
+    return _net_revenue(identified(lines), "customer_id")
+
+
+def product_net_revenue(raw: DataFrame) -> DataFrame:
+    """Each product's units and revenue before and after refunds, with or without a customer.
+
+    A best seller by clean lines may be one huge order that was cancelled minutes later.
+    """
+    return _net_revenue(
+        typed_lines(raw, f"{IS_SALE} OR {IS_REFUND}"),
+        "stock_code",
+        F.expr("sum(greatest(quantity, 0)) AS units_sold"),
+        F.expr("-sum(least(quantity, 0)) AS units_returned"),
+    )
+
+
 def unattributed_revenue(raw: DataFrame) -> DataFrame:
     """By month and country, the part of all sales that has no usable customer id."""
     return (

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.functions.parsing import evaluated_once
+from tillmark.operators.cleaning import dated_lines
 from tillmark.operators.joins import attach
 from tillmark.operators.ranking import order_statistics, with_position
 
@@ -18,13 +20,17 @@ CAMPAIGNS = {
 SYNCED_COLUMNS = ("segment", "churn_status", "predicted_clv")
 
 
+def _in_campaigns(customers: DataFrame) -> DataFrame:
+    """The customers whose segment is contacted, with their `campaign`."""
+    campaigns = F.map_from_arrays(F.lit(list(CAMPAIGNS)), F.lit(list(CAMPAIGNS.values())))
+    campaign = F.try_element_at(campaigns, "segment").alias("campaign")
+    return customers.select("*", evaluated_once(campaign)).where("campaign IS NOT NULL")
+
+
 def retention_actions(master: DataFrame) -> DataFrame:
     """The whole contact list of each campaign, ranked with the biggest spenders first."""
-    campaigns = F.map_from_arrays(F.lit(list(CAMPAIGNS)), F.lit(list(CAMPAIGNS.values())))
     details = ["segment", "churn_status", "monetary", "predicted_clv"]
-    contacts = master.select(
-        "customer_id", F.try_element_at(campaigns, "segment").alias("campaign"), *details
-    ).where("campaign IS NOT NULL")
+    contacts = _in_campaigns(master.select("customer_id", *details))
     ranked = with_position(contacts, [F.desc("monetary"), F.asc("customer_id")], ["campaign"])
     return ranked.selectExpr("customer_id", "campaign", "position AS contact_rank", *details)
 
@@ -37,14 +43,64 @@ def control_sample(master: DataFrame, share: float = 0.1, seed: int = 0) -> Data
     """
     if not 0 <= share <= 1:
         raise ValueError("share must lie between 0 and 1")
-    lots = master.selectExpr("customer_id", "segment", f"double(xxhash64({seed}L, customer_id)) AS lot")
-    last_drawn = order_statistics(lots, ["segment"], "lot", "customer_id", [f"floor(n * {share}D + .5D)"])
+    lot = F.expr(f"double(xxhash64({seed}L, customer_id))")
+    lots = master.select("customer_id", "segment", lot.alias("lot"))
+    sample_size = f"floor(n * {share}D + 0.5D)"
+    last_drawn = order_statistics(lots, ["segment"], "lot", "customer_id", [sample_size])
     drawn = "if(lot = sort_value, customer_id <= sort_tie, lot < sort_value)"
     return attach(lots, last_drawn, ["segment"]).selectExpr(
         "customer_id", "segment", f"{drawn} IS TRUE AS in_control"
     )
 
 
+def campaign_response(
+    customers: DataFrame, new_lines: DataFrame, share: float = 0.1, seed: int = 0
+) -> DataFrame:
+    """Compare what each campaign's contacts and its `control_sample` bought after the lists' day.
+
+    `lift_pct` is the difference in the share who bought. Only a lift of more than about twice its
+    standard error, `lift_error_pct`, speaks for the campaign.
+
+    Args:
+        customers: identified customers with their `segment` and `reference_day`.
+        new_lines: clean lines, of which those dated after the reference day count.
+    """
+    drawn_on = customers.selectExpr("max(reference_day) AS reference_day")
+    spent = (
+        attach(dated_lines(new_lines), drawn_on)
+        .where("invoice_day > reference_day")
+        .groupBy("customer_id")
+        .agg(F.sum("total_price").alias("spend"))
+    )
+    groups = {"contacted": "NOT in_control", "control": "in_control"}
+    figures = {
+        "customers": "count(*)",
+        "response_pct": "avg(if(spend IS NULL, 0D, 100D))",
+        "avg_spend": "avg(coalesce(spend, 0))",
+    }
+    variance = " + ".join(
+        f"{group}_response_pct * (100 - {group}_response_pct) / {group}_customers"
+        for group in groups
+    )
+    return (
+        _in_campaigns(control_sample(customers, share, seed))
+        .join(spent, "customer_id", "left")
+        .groupBy("campaign")
+        .agg(
+            *[
+                F.expr(f"{figure} FILTER (WHERE {member}) AS {group}_{name}")
+                for group, member in groups.items()
+                for name, figure in figures.items()
+            ]
+        )
+        .selectExpr(
+            "*",
+            "contacted_response_pct - control_response_pct AS lift_pct",
+            f"sqrt({variance}) AS lift_error_pct",
+        )
+    )
+
+
 def master_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The customers who were added, removed or changed in a synced column between two tables."""
     old_side, new_side = (
@@ -58,6 +114,10 @@ def master_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .selectExpr(
             "customer_id",
             f"{kind} AS change_kind",
-            *[f"{side}.{name} AS {side}_{name}" for name in SYNCED_COLUMNS for side in ("old", "new")],
+            *[
+                f"{side}.{name} AS {side}_{name}"
+                for name in SYNCED_COLUMNS
+                for side in ("old", "new")
+            ],
         )
     )

@@ -13,7 +13,8 @@ from tillmark.functions.money import exact_sum, exact_sum_if, percent, rounded
 from tillmark.operators.joins import attach
 from tillmark.operators.master import IS_CHURNED
 from tillmark.operators.ranking import order_statistics, top_rows
-from tillmark.operators.segments import SCORES, for_every_cell, segment_label
+from tillmark.operators.rfm import RFM_VALUES
+from tillmark.operators.segments import SCORES, TOP_SCORE, for_every_cell, segment_label
 
 # Lower edges of the value bands, widening as values thin out.
 CLV_BAND_EDGES = (0, 100, 250, 500, 1_000, 2_500, 5_000, 10_000, 25_000, 100_000)
@@ -60,7 +61,7 @@ def recency_frequency_map(master: DataFrame) -> DataFrame:
 
 def rfm_cell_grid(master: DataFrame) -> DataFrame:
     """Customers, churn and revenue in each of the 125 score cells, empty ones included."""
-    empty_cells = for_every_cell(master.sparkSession.range(0, 1, 1, 1)).select(*SCORES)
+    empty_cells = for_every_cell(master.sparkSession.range(1, numPartitions=1)).select(*SCORES)
     return (
         master.unionByName(empty_cells, allowMissingColumns=True)
         .groupBy(*SCORES)
@@ -73,6 +74,33 @@ def rfm_cell_grid(master: DataFrame) -> DataFrame:
     )
 
 
+def score_boundaries(scored: DataFrame) -> DataFrame:
+    """The range of recency, frequency and monetary value that each score stands for.
+
+    `tied_customers` share their value with customers of another score, so only their id has decided
+    which of the two they got.
+    """
+    pairs = [f"'{value}', double({value}), {score}" for value, score in zip(RFM_VALUES, SCORES)]
+    per_score = [f"{score}, count_if(score = {score})" for score in range(1, TOP_SCORE + 1)]
+    return (
+        scored.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (measure, value, score)")
+        .groupBy("measure", "value")
+        .agg(
+            F.expr(f"map({', '.join(per_score)}) AS per_score"),
+            F.expr("min(score) < max(score) AS is_tied"),
+        )
+        .selectExpr("*", "explode(per_score) AS (score, customers)")
+        .where("customers > 0")
+        .groupBy("measure", "score")
+        .agg(
+            F.sum("customers").alias("customers"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+            F.expr("sum(if(is_tied, customers, 0)) AS tied_customers"),
+        )
+    )
+
+
 def average_tenure(tenure: DataFrame) -> DataFrame:
     """The mean tenure of the customers who came back on a later day."""
     return tenure.where("tenure_days > 0").selectExpr(
@@ -114,7 +142,7 @@ def clv_histogram(master: DataFrame, edges: Sequence[float] = CLV_BAND_EDGES) ->
         raise ValueError("edges must rise, and start at or below 0 so that no customer is left out")
     lower = F.lit([float(edge) for edge in edges])
     band_no = F.expr(" + ".join(f"int(predicted_clv >= double({edge}))" for edge in edges))
-    empty_bands = master.sparkSession.range(1, len(edges) + 1, 1, 1).selectExpr("int(id) AS band_no")
+    empty_bands = master.sparkSession.sql(f"SELECT explode(sequence(1, {len(edges)})) AS band_no")
     return (
         master.withColumn("band_no", band_no)
         .unionByName(empty_bands, allowMissingColumns=True)
@@ -135,7 +163,8 @@ def clv_outliers_by_segment(master: DataFrame, fence: int = 3) -> DataFrame:
     An outlier lies more than `fence` interquartile ranges above the third quartile.
     """
     quartiles = {"q1_clv": "(n + 3) DIV 4", "median_clv": "(n + 1) DIV 2", "q3_clv": "n - n DIV 4"}
-    found = order_statistics(master, ["segment"], "predicted_clv", "customer_id", [*quartiles.values()])
+    positions = list(quartiles.values())
+    found = order_statistics(master, ["segment"], "predicted_clv", "customer_id", positions)
     per_segment = found.groupBy("segment").agg(
         *[
             F.expr(f"max(sort_value) FILTER (WHERE target = {target}) AS {name}")
@@ -186,7 +215,7 @@ def churn_by_segment(churn: DataFrame) -> DataFrame:
 
 def revenue_at_risk(master: DataFrame) -> DataFrame:
     """What the churned customers used to spend, per segment and in a row named 'All'."""
-    overall = master.sparkSession.range(0, 1, 1, 1).selectExpr("'All' AS segment")
+    overall = master.sparkSession.sql("SELECT 'All' AS segment")
     all_at_risk = "max(if(segment = 'All', revenue_at_risk, NULL)) OVER ()"
     return (
         master.withColumn("segment", F.expr("explode(array(segment, 'All'))"))

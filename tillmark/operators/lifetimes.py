@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.assumptions import DAYS_PER_MONTH, STANDARD, Assumptions
-from tillmark.functions.dates import days_between, month_of, months_apart
+from tillmark.functions.dates import days_between, months_apart
 from tillmark.functions.money import percent
-from tillmark.operators.cleaning import dated_lines
 from tillmark.operators.joins import attach
 from tillmark.operators.master import IS_ACTIVE, IS_CHURNED, identified
-from tillmark.operators.orders import purchase_days
+from tillmark.operators.orders import purchase_days, purchase_months
 from tillmark.operators.rfm import with_recency
 from tillmark.workspace import materialize
 
 
 def purchase_intervals(lines: DataFrame) -> DataFrame:
-    """The gaps between each customer's purchase days, and their silence in multiples of the mean."""
+    """The gaps between each customer's purchase days, and their silence in mean gaps."""
     previous_day = "lag(invoice_day) OVER (PARTITION BY customer_id ORDER BY invoice_day)"
     cycles = (
         purchase_days(lines)
@@ -35,19 +34,18 @@ def purchase_intervals(lines: DataFrame) -> DataFrame:
     return (
         identified(with_recency(materialize(cycles)))
         .selectExpr("*", "recency / avg_gap_days AS overdue_ratio")
-        .drop("last_purchase", "recency")
+        .drop("last_purchase", "reference_day", "recency")
     )
 
 
 def cohort_retention(lines: DataFrame) -> DataFrame:
     """For the customers won in each month: how many buy, and for how much, in each later month."""
     first_month = F.min("invoice_month").over(Window.partitionBy("customer_id"))
+    months_since = months_apart("cohort_month", "invoice_month").alias("months_since")
     return (
-        identified(dated_lines(lines))
-        .groupBy("customer_id", month_of("invoice_day").alias("invoice_month"))
-        .agg(F.sum("total_price").alias("revenue"))
+        purchase_months(lines)
         .withColumn("cohort_month", first_month)
-        .groupBy("cohort_month", months_apart("cohort_month", "invoice_month").alias("months_since"))
+        .groupBy("cohort_month", months_since)
         .agg(F.count("*").alias("buyers"), F.sum("revenue").alias("revenue"))
         .withColumn("cohort_size", F.max("buyers").over(Window.partitionBy("cohort_month")))
         .select(
@@ -72,7 +70,10 @@ def survival_curve(customers: DataFrame) -> DataFrame:
     return (
         customers.where("recency IS NOT NULL")
         .groupBy(F.expr(duration))
-        .agg(F.expr(f"count_if({IS_CHURNED}) AS churned"), F.expr(f"count_if({IS_ACTIVE}) AS censored"))
+        .agg(
+            F.expr(f"count_if({IS_CHURNED}) AS churned"),
+            F.expr(f"count_if({IS_ACTIVE}) AS censored"),
+        )
         .selectExpr(
             "duration_days",
             "sum(churned + censored) OVER (ORDER BY duration_days DESC) AS at_risk",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmark.assumptions import DAYS_PER_MONTH, STANDARD, Assumptions
 from tillmark.functions.money import rounded
-from tillmark.operators.rfm import BASE_COLUMNS, segmented_customers
+from tillmark.operators.rfm import BASE_COLUMNS, customer_facts, segmented_customers
 from tillmark.schemas import CUSTOMER_MASTER
 
 IS_CHURNED = "churn_status = 'Churned'"
@@ -40,9 +40,14 @@ def with_churn_status(customers: DataFrame, assumptions: Assumptions = STANDARD)
     return customers.withColumn("churn_status", F.expr(status))
 
 
-def appraised(segmented: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:
+def appraised(customers: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:
     """The identified customers with value and churn status added to all their columns."""
-    return with_churn_status(with_value(identified(segmented), assumptions), assumptions)
+    return with_churn_status(with_value(identified(customers), assumptions), assumptions)
+
+
+def valued_customers(orders: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:
+    """Value and churn status from `order_facts`, sparing the ranking that scores would need."""
+    return appraised(customer_facts(orders), assumptions)
 
 
 def clv_analysis(segmented: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:

@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.assumptions import STANDARD, Assumptions
 from tillmark.functions.dates import day_of
 from tillmark.functions.money import exact_sum, percent
 from tillmark.operators.joins import lookup_join
-from tillmark.operators.master import IS_CHURNED, master_from_orders
+from tillmark.operators.master import IS_CHURNED, master_from_orders, valued_customers
 from tillmark.operators.orders import order_facts
 from tillmark.operators.segments import SEGMENTS
 from tillmark.workspace import materialize
@@ -22,18 +23,28 @@ from tillmark.workspace import materialize
 _CUSTOMER_FIGURES = ("customer_id", "churned", "monetary", "predicted_clv")
 
 
-def relate(facts: DataFrame, master: DataFrame) -> DataFrame:
-    """Add the customer's segment and figures to lines or orders; all null for a null id."""
-    figures = master.selectExpr(
-        "customer_id", "segment", f"{IS_CHURNED} AS churned", "monetary", "predicted_clv"
+def relate(facts: DataFrame, customers: DataFrame, slices: Sequence[str] = ()) -> DataFrame:
+    """Add the customer's figures and columns `slices` to lines or orders; null for a null id."""
+    figures = customers.selectExpr(
+        "customer_id", *slices, f"{IS_CHURNED} AS churned", "monetary", "predicted_clv"
     )
     return lookup_join(facts, figures, ["customer_id"])
 
 
-def related_orders(lines: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
-    """Orders split by `by`, related to a customer table built from the same single scan."""
+def valued_orders(
+    lines: DataFrame, by: Sequence[str | Column] = (), assumptions: Assumptions = STANDARD
+) -> DataFrame:
+    """Orders split by `by`, related to customers who are valued from the same single scan."""
+    orders = materialize(order_facts(lines, by))
+    return relate(orders, valued_customers(orders, assumptions))
+
+
+def segmented_orders(
+    lines: DataFrame, by: Sequence[str | Column] = (), assumptions: Assumptions = STANDARD
+) -> DataFrame:
+    """The `valued_orders` with each customer's `segment`."""
     orders = materialize(order_facts(lines, by))
-    return relate(orders, master_from_orders(orders))
+    return relate(orders, master_from_orders(orders, assumptions), ["segment"])
 
 
 def measures(
@@ -96,7 +107,20 @@ def measures_with_subtotals(related: DataFrame, dimensions: dict[str, str]) -> D
     return measures(for_every_subtotal(related, dimensions), [*flags, *dimensions], grand_total)
 
 
-def measures_by_saved_filter(lines: DataFrame, filters: DataFrame) -> DataFrame:
+def measures_by_product(lines: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:
+    """The measures per stock code.
+
+    Orders split by product are about as many as the lines, so it is cheaper to scan the lines a
+    second time than to store those.
+    """
+    customers = valued_customers(order_facts(lines), assumptions)
+    sales = lines.selectExpr("stock_code", "customer_id", "invoice_no", "total_price AS revenue")
+    return measures(relate(sales, customers), ["stock_code"])
+
+
+def measures_by_saved_filter(
+    lines: DataFrame, filters: DataFrame, assumptions: Assumptions = STANDARD
+) -> DataFrame:
     """The measures under each saved selection of countries, products, segments and days.
 
     Products that no selection names are alike to all of them and are merged, which shrinks the
@@ -105,7 +129,7 @@ def measures_by_saved_filter(lines: DataFrame, filters: DataFrame) -> DataFrame:
     named = filters.selectExpr("explode(stock_codes) AS stock_code").distinct()
     marked = lookup_join(lines, named.selectExpr("*", "stock_code AS named_code"), ["stock_code"])
     day = day_of("invoice_date").alias("invoice_day")
-    orders = related_orders(marked, ["country", "named_code", day])
+    orders = segmented_orders(marked, ["country", "named_code", day], assumptions)
 
     chosen = F.array_distinct(F.array_compact("segments"))
     any_segment = F.lit([*SEGMENTS, None])

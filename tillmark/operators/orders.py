@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.functions.dates import month_of
 from tillmark.functions.money import sum_to_subtotal
 from tillmark.operators.cleaning import dated_lines
 
@@ -38,8 +39,18 @@ def purchase_days(lines: DataFrame) -> DataFrame:
     )
 
 
+def purchase_months(lines: DataFrame) -> DataFrame:
+    """One row per identified customer and `invoice_month`, with that month's `revenue`."""
+    return (
+        dated_lines(lines)
+        .where("customer_id IS NOT NULL")
+        .groupBy("customer_id", month_of("invoice_day").alias("invoice_month"))
+        .agg(F.sum("total_price").alias("revenue"))
+    )
+
+
 def invoice_totals(lines: DataFrame) -> DataFrame:
-    """One row per invoice, flagged `conflicting` if its lines differ in customer, country or day."""
+    """One row per invoice, `conflicting` if its lines differ in customer, country or day."""
     return (
         lines.groupBy("invoice_no")
         .agg(

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.money import percent
 from tillmark.functions.parsing import serial_to_timestamp, to_integer, to_number
-from tillmark.operators.cleaning import CANCELLED, MISSING_CUSTOMER, NON_POSITIVE, with_parsed
+from tillmark.operators.cleaning import (
+    CANCELLED,
+    MISSING_CUSTOMER,
+    NON_POSITIVE,
+    REJECTION_REASONS,
+    with_parsed,
+)
 from tillmark.schemas import RAW_COLUMNS
 
 # The known faults of raw lines. One line can have several.
@@ -35,6 +41,28 @@ def quality_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def cleaning_funnel(raw: DataFrame) -> DataFrame:
+    """The cleaning rules in order: how many lines fail each, fail it first, and are left after it.
+
+    Issues overlap, so only `dropped_rows` adds up to the difference between raw and clean lines.
+    """
+    steps = dict(enumerate(REJECTION_REASONS, start=1))
+    first_failed = " ".join(f"WHEN {reason} THEN {no}" for no, reason in steps.items())
+    counts = [
+        f"{no}, '{reason}', count_if({reason}), count_if(step = {no}), count_if(step > {no})"
+        for no, reason in steps.items()
+    ]
+    return (
+        with_parsed(raw)
+        .selectExpr(*[f"{test} AS {reason}" for reason, test in REJECTION_REASONS.items()])
+        .selectExpr("*", f"CASE {first_failed} ELSE {len(steps) + 1} END AS step")
+        .selectExpr(
+            f"stack({len(steps)}, {', '.join(counts)})"
+            " AS (step_no, reason, failing_rows, dropped_rows, remaining_rows)"
+        )
+    )
+
+
 def date_range(lines: DataFrame) -> DataFrame:
     """The number of clean lines, their span of dates and the day that recency is measured to."""
     return lines.selectExpr(

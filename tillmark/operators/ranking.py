@@ -110,7 +110,7 @@ def with_tiles(
     tie_key = f"coalesce(bigint({tie}), {2**31})"
     values = [nulls_last(value) for value in orders.values()]
     stacked = rows.selectExpr(*by, tie, f"posexplode(array({', '.join(values)})) AS (order_no, x)")
-    tile_ends = [f"{tile} * (n DIV {tiles}) + least({tile}, n % {tiles})" for tile in range(1, tiles)]
+    tile_ends = [f"{no} * (n DIV {tiles}) + least({no}, n % {tiles})" for no in range(1, tiles)]
     edges = (
         order_statistics(stacked, [*by, "order_no"], "x", tie_key, tile_ends)
         .groupBy(*by)
@@ -119,6 +119,7 @@ def with_tiles(
     )
 
     def tile_of(order_no: int, value: str) -> Column:
+        """One more than the number of tiles whose last row comes before this row."""
         passed = [
             f"int(if({value} = get(_edge_values, {edge}),"
             f" {tie_key} > get(_edge_ties, {edge}), {value} > get(_edge_values, {edge})))"
@@ -161,7 +162,9 @@ def with_position(
         *[F.zeroifnull(F.sum(name).over(earlier_parts)).alias(to) for name, to in carried.items()],
     )
     part_so_far = Window.partitionBy(*by, "_part").orderBy("_serial")
-    sums = {f"{name}_so_far": F.col(carried[name]) + F.sum(name).over(part_so_far) for name in running}
+    sums = {
+        f"{name}_so_far": F.col(carried[name]) + F.sum(name).over(part_so_far) for name in running
+    }
     return (
         attach(ordered, offsets, [*by, "_part"])
         .withColumns({"position": F.expr("_before_rows + _serial - _first_serial + 1"), **sums})

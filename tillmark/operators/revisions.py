@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.assumptions import STANDARD, Assumptions
 from tillmark.operators.campaigns import master_changes
 from tillmark.operators.cleaning import clean_transactions
 from tillmark.operators.joins import lookup_join
@@ -16,7 +17,7 @@ _IS_VALID = "(revision_kind IN ('restate', 'void') AND invoice_no != '')"
 
 
 def invalid_revisions(revisions: DataFrame) -> DataFrame:
-    """Revisions that can't be applied: of an unknown kind, such as drafts, or without an invoice."""
+    """Revisions that can't be applied: of another kind, such as drafts, or without an invoice."""
     return revisions.where(f"{_IS_VALID} IS NOT TRUE")
 
 
@@ -39,7 +40,9 @@ def restated_lines(winners: DataFrame) -> DataFrame:
     return clean_transactions(lines.select(*RAW_COLUMNS))
 
 
-def revision_impact(lines: DataFrame, revisions: DataFrame) -> DataFrame:
+def revision_impact(
+    lines: DataFrame, revisions: DataFrame, assumptions: Assumptions = STANDARD
+) -> DataFrame:
     """The `master_changes` between the customer table before the revisions and after them.
 
     Revisions replace whole invoices, so both tables come from one reduction of the lines to orders.
@@ -52,6 +55,9 @@ def revision_impact(lines: DataFrame, revisions: DataFrame) -> DataFrame:
     )
     untouched = lookup_join(orders, winners.select("invoice_no"), ["invoice_no"], "left_anti")
     revised = untouched.unionByName(order_facts(restated_lines(winners)))
-    return master_changes(
-        *run_together(spark, lambda: master_from_orders(orders), lambda: master_from_orders(revised))
+    old, new = run_together(
+        spark,
+        lambda: master_from_orders(orders, assumptions),
+        lambda: master_from_orders(revised, assumptions),
     )
+    return master_changes(old, new)

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import days_between
-from tillmark.functions.money import merge_subtotals, subtotal_value
+from tillmark.functions.money import merged_value
 from tillmark.operators.joins import attach
 from tillmark.operators.orders import order_facts
 from tillmark.operators.ranking import with_tiles
 from tillmark.operators.segments import SCORES, TOP_SCORE, with_segment
 from tillmark.workspace import materialize
 
-BASE_COLUMNS = ("customer_id", "recency", "frequency", "monetary")
+RFM_VALUES = ("recency", "frequency", "monetary")
+BASE_COLUMNS = ("customer_id", *RFM_VALUES)
 
 # What each score rises with. A low recency is good, so it is ranked in reverse.
 SCORE_ORDERS = dict(zip(SCORES, ("-recency", "frequency", "monetary")))
@@ -29,22 +30,19 @@ def customer_totals(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.min("first_purchase").alias("first_purchase"),
         F.max("last_purchase").alias("last_purchase"),
         F.count_distinct("invoice_no").alias("frequency"),
-        merge_subtotals("spend").alias("spend"),
+        merged_value("spend").alias("monetary"),
     )
 
 
 def with_recency(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the days from `last_purchase` to the reference day of each group of `by`.
+    """Add the `reference_day` of each group of `by`, and the days to it from `last_purchase`.
 
     The reference day is the last day of the data and never today, so old data scores the same
-    whenever it is run. `customers` is read twice.
+    whenever it is run. `customers` is read twice, so it should be stored or cheap to compute.
     """
     latest = customers.groupBy(*by).agg(F.expr("date(max(last_purchase)) AS reference_day"))
-    return (
-        attach(customers, latest, by)
-        .withColumn("recency", days_between("last_purchase", "reference_day"))
-        .drop("reference_day")
-    )
+    recency = days_between("last_purchase", "reference_day")
+    return attach(customers, latest, by).withColumn("recency", recency)
 
 
 def with_tenure(customers: DataFrame) -> DataFrame:
@@ -52,11 +50,6 @@ def with_tenure(customers: DataFrame) -> DataFrame:
     return customers.withColumn("tenure_days", days_between("first_purchase", "last_purchase"))
 
 
-def with_rfm(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add `recency`, `monetary` and `tenure_days` to stored `customer_totals`."""
-    return with_tenure(with_recency(totals, by)).withColumn("monetary", subtotal_value("spend"))
-
-
 def with_scores(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Score customers 1 to 5 by exact quintiles within `by`.
 
@@ -65,14 +58,19 @@ def with_scores(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_tiles(customers, SCORE_ORDERS, "customer_id", TOP_SCORE, by)
 
 
+def customer_facts(orders: DataFrame) -> DataFrame:
+    """Purchase dates, RFM values and tenure, from one aggregation that is stored for reuse."""
+    return with_tenure(with_recency(materialize(customer_totals(orders))))
+
+
 def segmented_customers(orders: DataFrame) -> DataFrame:
-    """All per-customer facts up to the segment, from one aggregation and without any join."""
-    return with_segment(with_scores(with_rfm(materialize(customer_totals(orders)))))
+    """The `customer_facts` with scores and segment. No table of customers is joined to another."""
+    return with_segment(with_scores(customer_facts(orders)))
 
 
 def rfm_base(lines: DataFrame) -> DataFrame:
     """Days since the last purchase, number of invoices and total spend of each customer."""
-    return with_rfm(materialize(customer_totals(order_facts(lines)))).select(*BASE_COLUMNS)
+    return customer_facts(order_facts(lines)).select(*BASE_COLUMNS)
 
 
 def customer_tenure(lines: DataFrame) -> DataFrame:
@@ -91,5 +89,5 @@ def segmented_within(lines: DataFrame, market: str) -> DataFrame:
     Recency is still measured against the last day of all the data.
     """
     totals = materialize(customer_totals(order_facts(lines, [market]), [market]))
-    known = with_rfm(totals).where("customer_id IS NOT NULL").select(market, *BASE_COLUMNS)
+    known = with_recency(totals).where("customer_id IS NOT NULL").select(market, *BASE_COLUMNS)
     return with_segment(with_scores(known, [market]))

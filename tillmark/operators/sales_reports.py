@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.money import (
     exact_sum,
-    merge_subtotals,
+    merged_value,
     percent,
     subtotal_value,
     sum_to_subtotal,
@@ -87,13 +87,13 @@ def top_products(lines: DataFrame, count: int = 10) -> DataFrame:
         .groupBy("stock_code")
         .agg(
             F.expr(usual_description).alias("description"),
-            merge_subtotals("spend").alias("revenue"),
+            merged_value("spend").alias("revenue"),
             F.sum("units").alias("units"),
         )
-        .withColumn("revenue", subtotal_value("revenue"))
     )
     order = [F.desc("revenue"), F.asc("stock_code")]
-    return top_rows(products, order, count, "revenue_rank").select("revenue_rank", *products.columns)
+    best = top_rows(products, order, count, "revenue_rank")
+    return best.select("revenue_rank", *products.columns)
 
 
 def top_products_by_segment(lines: DataFrame, master: DataFrame, count: int = 10) -> DataFrame:

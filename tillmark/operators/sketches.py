@@ -44,12 +44,12 @@ def approx_rfm_scores(base: DataFrame) -> DataFrame:
             for score, value in values.items()
         ]
     )
-    scores = [
-        " + ".join(["1", *[f"int({value} > {score}_cuts[{cut}])" for cut in range(TOP_SCORE - 1)]])
-        + f" AS {score}"
-        for score, value in values.items()
-    ]
-    scored = attach(base, cuts).selectExpr(*base.columns, *scores)
+
+    def score_of(score: str) -> Column:
+        passed = [f"int({values[score]} > {score}_cuts[{cut}])" for cut in range(TOP_SCORE - 1)]
+        return F.expr(" + ".join(["1", *passed])).alias(score)
+
+    scored = attach(base, cuts).select(*base.columns, *map(score_of, values))
     return scored.withColumn("segment", segment_label())
 
 
@@ -78,13 +78,13 @@ def approx_distinct_measures(summaries: DataFrame) -> DataFrame:
 
 
 def approx_order_value_percentiles(
-    related_orders: DataFrame, points: Sequence[int] = (25, 50, 75, 90, 99)
+    orders: DataFrame, points: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Percentiles of order value in each segment, from whole orders related to their customers."""
+    """Percentiles of order value in each segment, from `segmented_orders` that are not split."""
     shares = [point / 100 for point in points]
     percentiles = F.percentile_approx(subtotal_value("spend"), shares, _PERCENTILE_ACCURACY)
     return (
-        identified(related_orders)
+        identified(orders)
         .groupBy("segment")
         .agg(
             F.count("*").alias("total_orders"),
@@ -106,9 +106,12 @@ def approx_active_customers(lines: DataFrame, churn_days: int = STANDARD.churn_d
         .agg(F.hll_sketch_agg("customer_id", _HLL_BITS).alias("buyers"))
         .selectExpr("*", f"explode(sequence(0, {churn_days})) AS days_later")
         .groupBy(F.expr("date_add(invoice_day, days_later) AS activity_day"))
-        .agg(_merged_count("buyers").alias("approx_active"), F.min("days_later").alias("days_later"))
-        .where("days_later = 0")
-        .drop("days_later")
+        .agg(
+            _merged_count("buyers").alias("approx_active"),
+            F.expr("any(days_later = 0) AS has_sales"),
+        )
+        .where("has_sales")
+        .drop("has_sales")
     )
 
 

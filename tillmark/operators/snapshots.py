@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tillmark.assumptions import STANDARD, Assumptions
 from tillmark.functions.dates import month_of
-from tillmark.functions.money import merge_subtotals, percent
+from tillmark.functions.money import merge_subtotals, percent, subtotal_value
 from tillmark.operators.cleaning import dated_lines
 from tillmark.operators.joins import attach
 from tillmark.operators.master import IS_ACTIVE, IS_CHURNED, appraised
 from tillmark.operators.orders import order_facts
-from tillmark.operators.rfm import BASE_COLUMNS, with_rfm, with_scores
+from tillmark.operators.rfm import BASE_COLUMNS, with_recency, with_scores, with_tenure
 from tillmark.operators.segments import SEGMENTS, with_segment
 from tillmark.workspace import materialize
 
@@ -54,20 +54,21 @@ def _running_totals(lines: DataFrame) -> DataFrame:
             f"sum(new_orders) {so_far} AS frequency",
             f"(sum(spend.whole) {so_far} AS whole, sum(spend.micros) {so_far} AS micros) AS spend",
         )
+        .withColumn("monetary", subtotal_value("spend"))
+        .drop("spend")
     )
 
 
-def monthly_snapshots(
-    lines: DataFrame,
-    months: int = 12,
-    last_month: date | None = None,
-    assumptions: Assumptions = STANDARD,
+def month_end_facts(
+    lines: DataFrame, months: int = 12, last_month: date | None = None
 ) -> DataFrame:
-    """The customer table at the end of each of `months` months, from the lines dated until then.
+    """RFM values and tenure at the end of each of `months` months, from the lines dated until then.
 
-    The months end with `last_month`, by default that of the latest line. Each has its own reference
-    day and quintiles. The lines are read once, however many months there are.
+    The months end with `last_month`, by default that of the latest line, and each has its own
+    reference day. The lines are read once, however many months there are.
     """
+    if months < 1:
+        raise ValueError("months must be at least 1")
     totals = materialize(_running_totals(lines))
     if last_month is None:
         totals = attach(totals, totals.selectExpr("max(month) AS last_month"))
@@ -78,7 +79,17 @@ def monthly_snapshots(
         .selectExpr("*", "add_months(last_month, -months_back) AS snapshot_month")
         .where("month <= snapshot_month AND (next_month IS NULL OR snapshot_month < next_month)")
     )
-    scored = with_scores(with_rfm(standing, ["snapshot_month"]), ["snapshot_month"])
+    return with_tenure(with_recency(standing, ["snapshot_month"]))
+
+
+def monthly_snapshots(
+    lines: DataFrame,
+    months: int = 12,
+    last_month: date | None = None,
+    assumptions: Assumptions = STANDARD,
+) -> DataFrame:
+    """The customer table for each month of `month_end_facts`, with that month's own quintiles."""
+    scored = with_scores(month_end_facts(lines, months, last_month), ["snapshot_month"])
     return appraised(with_segment(scored), assumptions).select(*SNAPSHOT_COLUMNS)
 
 
@@ -157,8 +168,10 @@ def segment_mix_forecast(
     Spark reduces all snapshots to a Markov chain with one state per segment, and the chain is then
     stepped forward. No new customers join.
     """
-    pooled = _moves(snapshots, "segment").groupBy("previous", "segment").agg(
-        F.sum("customers"), F.expr("sum(if(snapshot_month = last_month, customers, 0))")
+    pooled = (
+        _moves(snapshots, "segment")
+        .groupBy("previous", "segment")
+        .agg(F.sum("customers"), F.expr("sum(if(snapshot_month = last_month, customers, 0))"))
     )
     moved = np.zeros((len(segments), len(segments)))
     today = np.zeros(len(segments))
@@ -166,6 +179,7 @@ def segment_mix_forecast(
         today[segments.index(segment)] += lately
         if previous is not None:
             moved[segments.index(previous), segments.index(segment)] = ever
+    # A segment that nobody has ever started from keeps its customers.
     moved += np.diag(moved.sum(axis=1) == 0)
     chances = moved / moved.sum(axis=1, keepdims=True)
 

@@ -38,7 +38,9 @@ _CHECKS = {
 _TOLERANCE = 0.005
 
 
-def validation_report(stages: Mapping[str, DataFrame], first_day: date, last_day: date) -> DataFrame:
+def validation_report(
+    stages: Mapping[str, DataFrame], first_day: date, last_day: date
+) -> DataFrame:
     """One row per check, with what was expected, what the stage holds and whether they agree.
 
     Args:
@@ -60,7 +62,10 @@ def _figures(stages: Mapping[str, DataFrame], first_day: date, last_day: date) -
     flagged = f"{IS_ACTIVE} OR {IS_CHURNED}"
     in_range = f"date(invoice_date) BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
     wanted: dict[str, list[Column]] = {
-        name: [F.count("*").alias(f"{name}_rows"), F.count_distinct("customer_id").alias(f"{name}_ids")]
+        name: [
+            F.count("*").alias(f"{name}_rows"),
+            F.count_distinct("customer_id").alias(f"{name}_ids"),
+        ]
         for name in CUSTOMER_STAGES
     }
     wanted["churn_analysis"] += [

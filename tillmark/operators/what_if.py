@@ -21,7 +21,7 @@ def _for_each(rows: DataFrame, name: str, values: Sequence[int]) -> DataFrame:
 
 
 def with_cutoff(daily: DataFrame, held_out_days: int) -> DataFrame:
-    """Add the `cutoff` day that lies `held_out_days` before the last `invoice_day` of stored rows."""
+    """Add the `cutoff`, `held_out_days` before the last `invoice_day` of stored rows."""
     return attach(daily, daily.selectExpr(f"date_sub(max(invoice_day), {held_out_days}) AS cutoff"))
 
 
@@ -77,9 +77,8 @@ def clv_backtest(
     orders = materialize(order_facts(dated_lines(lines), ["invoice_day"]))
     orders = with_cutoff(orders, held_out_days)
     predicted = master_from_orders(orders.where("invoice_day <= cutoff"), assumptions)
-    spent = orders.where("invoice_day > cutoff").groupBy("customer_id").agg(
-        F.sum("revenue").alias("actual")
-    )
+    later = orders.where("invoice_day > cutoff")
+    spent = later.groupBy("customer_id").agg(F.sum("revenue").alias("actual"))
     return (
         predicted.join(spent, "customer_id", "left")
         .fillna(0, "actual")
@@ -99,10 +98,11 @@ def churn_threshold_backtest(
     """How well each threshold, applied `held_out_days` ago, picked those who have stayed away."""
     customers = (
         identified(with_cutoff(materialize(purchase_days(lines)), held_out_days))
+        .withColumn("ago", F.datediff("cutoff", "invoice_day"))
         .groupBy("customer_id")
         .agg(
-            F.expr("min(datediff(cutoff, invoice_day)) FILTER (WHERE invoice_day <= cutoff) AS silent"),
-            F.expr("every(invoice_day <= cutoff) AS is_gone"),
+            F.expr("min(ago) FILTER (WHERE ago >= 0) AS silent"),
+            F.expr("every(ago >= 0) AS is_gone"),
         )
         .where("silent IS NOT NULL")
     )

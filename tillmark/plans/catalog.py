@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.assumptions import STANDARD, Assumptions
 from tillmark.operators import customer_reports, quality
-from tillmark.plans.stages import STAGE_NAMES, Run, export_for_dashboard
+from tillmark.plans.stages import STAGE_NAMES, STEPS, Run, export_for_dashboard
 from tillmark.sources import files
 from tillmark.sources.csv_exports import EXPORTS
 from tillmark.sources.tables import read_raw
@@ -18,7 +18,10 @@ _REPORTS: dict[str, dict[str, Callable[[DataFrame], DataFrame]]] = {
         "raw_schema": quality.describe_schema,
         "quality_profile": quality.quality_profile,
     },
-    "clean_transactions": {"clean_schema": quality.describe_schema, "date_range": quality.date_range},
+    "clean_transactions": {
+        "clean_schema": quality.describe_schema,
+        "date_range": quality.date_range,
+    },
     "rfm_segmented": {"segment_report": customer_reports.segment_report},
     "customer_tenure": {"average_tenure": customer_reports.average_tenure},
     "clv_analysis": {
@@ -62,10 +65,18 @@ def build_namespace(
         place = files.qualified(spark, location)
         spark.sql(f"{create} LOCATION :place", {"namespace": namespace, "place": place})
 
-    for stage in STAGE_NAMES:
-        run.derive(stage).write.saveAsTable(f"{namespace}.{stage}", "parquet", "errorifexists")
-        table = run.tables[stage] = spark.table(f"{namespace}.{stage}")
-        if stage in _REPORTS:
-            run.report({name: report(table) for name, report in _REPORTS[stage].items()})
+    def create_table(rows: DataFrame, stage: str) -> DataFrame:
+        rows.write.saveAsTable(f"{namespace}.{stage}", "parquet", "errorifexists")
+        return spark.table(f"{namespace}.{stage}")
+
+    for step in STEPS:
+        run.build(step, create_table)
+        run.report(
+            {
+                name: report(run.tables[stage])
+                for stage in step
+                for name, report in _REPORTS.get(stage, {}).items()
+            }
+        )
     export_for_dashboard(run.tables, output_folder)
     return run

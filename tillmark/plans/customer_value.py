@@ -3,16 +3,16 @@
 import json
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.assumptions import STANDARD, Assumptions
 from tillmark.operators.customer_reports import churn_summary
 from tillmark.operators.quality import date_range, quality_profile
-from tillmark.plans.stages import STAGE_NAMES, Run, export_for_dashboard
+from tillmark.plans.stages import STAGE_NAMES, STEPS, Run, export_for_dashboard
 from tillmark.session import run_together
 from tillmark.sources import files
 from tillmark.sources.csv_exports import EXPORTS
-from tillmark.sources.tables import is_stored, read_raw, store
+from tillmark.sources.tables import is_stored, read_raw, read_stored, store
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +33,7 @@ class _Progress:
         self.record([stage for stage in recorded if is_stored(spark, table_folder, stage)])
 
     def record(self, completed: list[str]) -> None:
+        """Declare exactly these stages complete."""
         self.completed = completed
         files.write_text(self._spark, self._path, json.dumps({self._signature: completed}))
 
@@ -66,15 +67,14 @@ def run_customer_value(
     signature = f"{files.fingerprint(spark, input_path)} {file_format} {assumptions}"
     progress = _Progress(spark, table_folder, signature)
 
-    for stage in STAGE_NAMES:
-        if stage in progress.completed:
-            run.tables[stage] = spark.read.parquet(f"{table_folder}/{stage}")
-            logger.info("kept %s from the unfinished run", stage)
-        else:
-            run.tables[stage] = store(run.derive(stage), table_folder, stage)
-            progress.record([*progress.completed, stage])
-            logger.info("stored %s", stage)
-        if stage == stop_after:
+    for stage in progress.completed:
+        run.tables[stage] = read_stored(spark, table_folder, stage)
+        logger.info("kept %s from the unfinished run", stage)
+    for step in STEPS:
+        missing = [stage for stage in step if stage not in run.tables]
+        run.build(missing, lambda rows, stage: store(rows, table_folder, stage))
+        progress.record(list(run.tables))
+        if stop_after in step:
             return run
 
     reports = {
@@ -88,3 +88,8 @@ def run_customer_value(
     )
     progress.record([])
     return run
+
+
+def read_stages(spark: SparkSession, table_folder: str) -> dict[str, DataFrame]:
+    """The nine tables that `run_customer_value` has stored, by name."""
+    return {stage: read_stored(spark, table_folder, stage) for stage in STAGE_NAMES}

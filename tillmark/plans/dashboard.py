@@ -10,7 +10,7 @@ from tillmark.operators import customer_reports, sales_reports
 from tillmark.operators.measures import measures, relate
 from tillmark.operators.orders import order_facts
 from tillmark.session import run_together
-from tillmark.sources.csv_exports import EXPORTS, read_export
+from tillmark.sources.csv_exports import read_export
 from tillmark.sources.tables import store
 from tillmark.workspace import materialize, new_folder
 
@@ -25,10 +25,13 @@ def refresh_dashboard(spark: SparkSession, export_folder: str, dataset_folder: s
     The exports are parsed once into columnar form. If they don't fit together, the job fails while
     the published datasets are still untouched.
     """
-    imported = new_folder(spark, "dashboard-import")
+    import_folder = new_folder(spark, "dashboard-import")
+
+    def imported(name: str) -> DataFrame:
+        return store(read_export(spark, export_folder, name), import_folder, name)
+
     master, lines = run_together(
-        spark,
-        *[partial(store, read_export(spark, export_folder, name), imported, name) for name in EXPORTS],
+        spark, partial(imported, "customer_master"), partial(imported, "clean_transactions")
     )
     month = month_of("invoice_date").alias("invoice_month")
     orders = materialize(relate(materialize(order_facts(lines, [month, "country"])), master))
@@ -51,8 +54,8 @@ def _check_relationship(master: DataFrame, related_orders: DataFrame) -> None:
     [(surplus,)] = master.selectExpr("count(*) - count(DISTINCT customer_id)").collect()
     if surplus:
         raise BrokenRelationshipError(f"{surplus} customer rows have a repeated or null id")
-    if orphan := related_orders.where("customer_id IS NOT NULL AND segment IS NULL").first():
-        raise BrokenRelationshipError(f"customer {orphan.customer_id} has lines but no customer row")
+    if orphan := related_orders.where("customer_id IS NOT NULL AND churned IS NULL").first():
+        raise BrokenRelationshipError(f"customer {orphan.customer_id} has lines but no row")
 
 
 def _pages(

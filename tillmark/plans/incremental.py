@@ -8,12 +8,12 @@ from pyspark.sql.types import StructType
 
 from tillmark.assumptions import STANDARD, Assumptions
 from tillmark.functions.dates import month_of
-from tillmark.functions.money import SUBTOTAL, merge_subtotals
+from tillmark.functions.money import SUBTOTAL, merge_subtotals, subtotal_value
 from tillmark.operators.cleaning import clean_transactions
 from tillmark.operators.joins import fits_broadcast, join_on
 from tillmark.operators.master import customer_master
 from tillmark.operators.orders import order_facts
-from tillmark.operators.rfm import with_rfm, with_scores
+from tillmark.operators.rfm import with_recency, with_scores, with_tenure
 from tillmark.operators.segments import with_segment
 from tillmark.schemas import (
     BIGINT,
@@ -56,7 +56,9 @@ class CustomerStore:
     left in the other tables is ignored by every read, and replaced when its number is used again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, assumptions: Assumptions = STANDARD) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, assumptions: Assumptions = STANDARD
+    ) -> None:
         self._spark, self._assumptions = spark, assumptions
         self._lines = BatchTable(spark, folder, "clean_transactions", _LINES)
         self._orders = BatchTable(spark, folder, "known_orders", _ORDER_KEYS)
@@ -82,15 +84,16 @@ class CustomerStore:
             self._commit(clean_transactions(raw).withColumn("record_id", F.lit(None).cast(BIGINT)))
 
     def apply_feed(self, feed: DataFrame) -> None:
-        """Merge the records that the store lacks, in one batch per month of `sent_at`, oldest first.
+        """Merge the records that the store lacks, one batch per month of `sent_at`, oldest first.
 
-        Records are known by their id, so a feed can be offered again, whole or in part, at any time.
+        Records are known by their id, so a feed can be offered again at any time, whole or in part.
         """
         if self.batches_done() == 0:
             raise RuntimeError("load the history before applying a feed")
         records = materialize(clean_transactions(feed).distinct())
         from_feeds = self.lines().select("record_id").where("record_id IS NOT NULL")
-        unseen = records.join(_concerned(from_feeds, records, ["record_id"]), "record_id", "left_anti")
+        seen = _concerned(from_feeds, records, ["record_id"])
+        unseen = records.join(seen, "record_id", "left_anti")
         pending = store(
             unseen.withColumn("sent_month", month_of("sent_at")),
             new_folder(self._spark, "feed"),
@@ -103,29 +106,38 @@ class CustomerStore:
 
     def _commit(self, lines: DataFrame) -> None:
         batch = self.batches_done()
-        orders = materialize(order_facts(self._lines.append(lines, batch)))
-        changes = orders.withColumn("frequency", F.lit(1))
-        if batch > 0:
-            known = _concerned(self._orders.read(batch), orders, _ORDER_KEYS.names)
-            known = known.withColumn("frequency", F.lit(0))
-            changes = materialize(join_on(orders, known, _ORDER_KEYS.names, "left").fillna(1, "frequency"))
+        changes = self._order_changes(self._lines.append(lines, batch), batch)
         run_together(
             self._spark,
             lambda: self._orders.append(changes.where("frequency = 1"), batch),
             lambda: self._totals.upsert(self._updated_totals(changes, batch), batch),
         )
-        # Everyone is scored again: the reference day and the quintiles move for silent customers too.
-        customers = with_rfm(materialize(self._totals.read(batch + 1)))
-        master = customer_master(with_segment(with_scores(customers)), self._assumptions)
-        self._master.replace(master, batch)
+        self._master.replace(self._rescored(self._totals.read(before=batch + 1)), batch)
+
+    def _order_changes(self, lines: DataFrame, batch: int) -> DataFrame:
+        """The orders in `lines`, with the `frequency` that they add: 0 for one seen before."""
+        orders, keys = materialize(order_facts(lines)), _ORDER_KEYS.names
+        if batch == 0:
+            return orders.withColumn("frequency", F.lit(1))
+        known = _concerned(self._orders.read(before=batch), orders, keys)
+        marked = join_on(orders, known.withColumn("frequency", F.lit(0)), keys, "left")
+        return materialize(marked.fillna(1, "frequency"))
 
     def _updated_totals(self, changes: DataFrame, batch: int) -> DataFrame:
+        """The new totals of the customers in `changes`."""
         parts = changes.select(*_TOTALS.names)
         if batch > 0:
-            parts = parts.union(_concerned(self._totals.read(batch), changes, ["customer_id"]))
+            earlier = _concerned(self._totals.read(before=batch), changes, ["customer_id"])
+            parts = parts.unionByName(earlier)
         return parts.groupBy("customer_id").agg(
             F.min("first_purchase").alias("first_purchase"),
             F.max("last_purchase").alias("last_purchase"),
             F.sum("frequency").alias("frequency"),
             merge_subtotals("spend").alias("spend"),
         )
+
+    def _rescored(self, totals: DataFrame) -> DataFrame:
+        """The whole customer table: reference day and quintiles move for silent customers too."""
+        totals = materialize(totals.withColumn("monetary", subtotal_value("spend")).drop("spend"))
+        scored = with_scores(with_tenure(with_recency(totals)))
+        return customer_master(with_segment(scored), self._assumptions)

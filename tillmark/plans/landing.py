@@ -31,7 +31,10 @@ def load_landing(spark: SparkSession, landing_folder: str, table_folder: str) ->
 
 
 def run_from_files(
-    spark: SparkSession, landing_folder: str, output_folder: str, assumptions: Assumptions = STANDARD
+    spark: SparkSession,
+    landing_folder: str,
+    output_folder: str,
+    assumptions: Assumptions = STANDARD,
 ) -> None:
     """From delivered files to the two dashboard exports in `output_folder`.
 

@@ -1,5 +1,7 @@
 """A stored table of clean lines in which whole invoices can be restated or voided."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators.cleaning import clean_transactions
@@ -18,9 +20,10 @@ class RevisableLines:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._lines = BatchTable(spark, folder, "clean_transactions", CLEAN_TRANSACTIONS, ["invoice_no"])
-        self._applied = BatchTable(spark, folder, "applied_revisions", INVOICE_REVISIONS)
-        self._invalid = BatchTable(spark, folder, "invalid_revisions", INVOICE_REVISIONS, ["revision_id"])
+        table = partial(BatchTable, spark, folder)
+        self._lines = table("clean_transactions", CLEAN_TRANSACTIONS, ["invoice_no"])
+        self._applied = table("applied_revisions", INVOICE_REVISIONS)
+        self._invalid = table("invalid_revisions", INVOICE_REVISIONS, ["revision_id"])
 
     def lines(self) -> DataFrame:
         """The clean lines as revised so far."""

@@ -1,9 +1,9 @@
 """The nine stage tables of the customer-value job, and the reports that go with them."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,16 @@ STAGE_NAMES = (
     "customer_master",
 )
 
+# The stages in the order that they are built. Those of one step don't depend on each other.
+STEPS = (
+    ("raw_transactions",),
+    ("clean_transactions",),
+    ("rfm_base", "customer_tenure"),
+    ("rfm_scored",),
+    ("rfm_segmented",),
+    ("clv_analysis", "churn_analysis", "customer_master"),
+)
+
 
 @dataclass
 class Run:
@@ -41,9 +51,19 @@ class Run:
 
     @property
     def spark(self) -> SparkSession:
+        """The session that the job runs in."""
         return self.source.sparkSession
 
-    def derive(self, stage: str) -> DataFrame:
+    def build(self, stages: Iterable[str], save: Callable[[DataFrame, str], DataFrame]) -> None:
+        """Derive stages of one step side by side, and add to `tables` what `save` makes of them."""
+
+        def build_stage(stage: str) -> None:
+            self.tables[stage] = save(self._derive(stage), stage)
+            logger.info("built %s", stage)
+
+        run_together(self.spark, *[partial(build_stage, stage) for stage in stages])
+
+    def _derive(self, stage: str) -> DataFrame:
         """The rows of a stage, from the `tables` of the stages before it."""
         tables, assumptions = self.tables, self.assumptions
 
@@ -87,6 +107,7 @@ class Run:
 
 def export_for_dashboard(tables: Mapping[str, DataFrame], output_folder: str) -> None:
     """Write the customer table and the clean lines as CSV, in place of earlier exports."""
-    for name in EXPORTS:
-        write_export(tables[name], output_folder, name)
-        logger.info("exported %s/%s", output_folder, name)
+    spark = tables["customer_master"].sparkSession
+    writes = [partial(write_export, tables[name], output_folder, name) for name in EXPORTS]
+    run_together(spark, *writes)
+    logger.info("exported %s to %s", " and ".join(EXPORTS), output_folder)

@@ -1,8 +1,8 @@
-"""Jobs that fit a model, store it under `model_folder` and return its predictions."""
+"""Jobs that fit models, store them under `model_folder` and score customers with them."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import day_of
@@ -14,46 +14,70 @@ from tillmark.operators.orders import order_facts, purchase_days
 from tillmark.operators.rfm import segmented_customers
 from tillmark.operators.what_if import with_cutoff
 from tillmark.session import run_together
-from tillmark.sources.tables import store
+from tillmark.sources.tables import read_stored, store
 from tillmark.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
 
-def _keep(model: LogisticModel | Fit, rows: DataFrame, model_folder: str, name: str) -> None:
-    store(model.as_table(rows.sparkSession), model_folder, name)
+def _keep(spark: SparkSession, model: LogisticModel | Fit, model_folder: str, name: str) -> None:
+    store(model.as_table(spark), model_folder, name)
 
 
 def _report(quality: DataFrame, model_folder: str, name: str) -> None:
     logger.info("%s: %s", name, store(quality, model_folder, name).first().asDict())
 
 
-def _last_quarter_held_out(lines: DataFrame) -> DataFrame:
-    return with_cutoff(materialize(purchase_days(lines)), next_quarter.QUARTER_DAYS)
+def _days_with_cutoff(lines: DataFrame, held_out_days: int) -> DataFrame:
+    return with_cutoff(materialize(purchase_days(lines)), held_out_days)
 
 
 def train_churn_model(lines: DataFrame, model_folder: str) -> DataFrame:
-    """Learn churn without the last quarter, and store the model and how it fares on that quarter."""
-    days = _last_quarter_held_out(lines)
+    """Learn churn without the last quarter; store the model and how it fares on that quarter."""
+    days = _days_with_cutoff(lines, next_quarter.QUARTER_DAYS)
     model = next_quarter.fit_churn(next_quarter.training_examples(days))
-    _keep(model, lines, model_folder, "churn_model")
-    predictions = materialize(next_quarter.predict_churn(next_quarter.histories_at_cutoff(days), model))
+    _keep(lines.sparkSession, model, model_folder, "churn_model")
+    histories = next_quarter.histories_at_cutoff(days)
+    predictions = materialize(next_quarter.predict_churn(histories, model))
     _report(next_quarter.churn_quality(predictions), model_folder, "churn_model_quality")
     return predictions
 
 
 def train_spend_model(lines: DataFrame, model_folder: str) -> DataFrame:
-    """Learn spend without the last quarter, and store the model and how it fares on that quarter."""
-    days = _last_quarter_held_out(lines)
+    """Learn spend without the last quarter; store the model and how it fares on that quarter."""
+    days = _days_with_cutoff(lines, next_quarter.QUARTER_DAYS)
     model = next_quarter.fit_activity(next_quarter.training_examples(days))
-    _keep(model, lines, model_folder, "spend_model")
-    predictions = materialize(next_quarter.predict_spend(next_quarter.histories_at_cutoff(days), model))
+    _keep(lines.sparkSession, model, model_folder, "spend_model")
+    histories = next_quarter.histories_at_cutoff(days)
+    predictions = materialize(next_quarter.predict_spend(histories, model))
     _report(next_quarter.spend_quality(predictions), model_folder, "spend_model_quality")
     return predictions
 
 
+def train_outlook_models(lines: DataFrame, model_folder: str) -> None:
+    """Store the churn and the spend model as fitted to all known outcomes, with none held out."""
+    examples = materialize(next_quarter.training_examples(_days_with_cutoff(lines, 0)))
+    churn, activity = run_together(
+        lines.sparkSession,
+        lambda: next_quarter.fit_churn(examples),
+        lambda: next_quarter.fit_activity(examples),
+    )
+    _keep(lines.sparkSession, churn, model_folder, "churn_model")
+    _keep(lines.sparkSession, activity, model_folder, "spend_model")
+
+
+def score_outlook(lines: DataFrame, model_folder: str) -> DataFrame:
+    """Predict churn and spend for the quarter after the last line, with the stored models."""
+    churn, activity = (
+        LogisticModel.from_table(read_stored(lines.sparkSession, model_folder, name))
+        for name in ("churn_model", "spend_model")
+    )
+    histories = next_quarter.histories_at_cutoff(_days_with_cutoff(lines, 0))
+    return next_quarter.outlook(histories, churn, activity)
+
+
 def train_churn_factors(lines: DataFrame, model_folder: str) -> DataFrame:
-    """Learn from all known outcomes what goes with churn, and explain each customer's risk today."""
+    """Learn from all known outcomes what goes with churn, and explain each customer's risk."""
     orders = materialize(order_facts(lines, [day_of("invoice_date").alias("invoice_day")]))
     days = (
         with_cutoff(orders, 0)
@@ -71,7 +95,7 @@ def train_churn_factors(lines: DataFrame, model_folder: str) -> DataFrame:
         lambda: next_quarter.fit_churn_factors(next_quarter.training_examples(days)),
         histories_with_segment,
     )
-    _keep(model, lines, model_folder, "churn_factor_model")
+    _keep(lines.sparkSession, model, model_folder, "churn_factor_model")
     return next_quarter.explain_churn(customers, model)
 
 
@@ -79,7 +103,7 @@ def train_purchase_model(lines: DataFrame, model_folder: str) -> DataFrame:
     """Fit the BG/NBD model, and store its parameters with whether the fit converged."""
     histories = repeat_purchase.purchase_histories(lines)
     fit = repeat_purchase.fit_purchases(histories)
-    _keep(fit, lines, model_folder, "purchase_model")
+    _keep(lines.sparkSession, fit, model_folder, "purchase_model")
     return repeat_purchase.predict_purchases(histories, fit).drop("purchases", "avg_spend")
 
 
@@ -91,8 +115,8 @@ def train_value_model(lines: DataFrame, model_folder: str) -> DataFrame:
         lambda: repeat_purchase.fit_purchases(histories),
         lambda: repeat_purchase.fit_spend(histories),
     )
-    _keep(purchase_fit, lines, model_folder, "purchase_model")
-    _keep(spend_fit, lines, model_folder, "purchase_value_model")
+    _keep(lines.sparkSession, purchase_fit, model_folder, "purchase_model")
+    _keep(lines.sparkSession, spend_fit, model_folder, "purchase_value_model")
     purchases = repeat_purchase.predict_purchases(histories, purchase_fit)
     return repeat_purchase.predict_value(purchases, spend_fit).select(
         "customer_id",

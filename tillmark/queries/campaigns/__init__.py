@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import campaigns, segments
-from tillmark.queries.inputs import build_master
+from tillmark.operators.cleaning import clean_transactions
+from tillmark.operators.master import identified
+from tillmark.queries.inputs import build_master, build_segmented
 from tillmark.sources.tables import read_input, store
 from tillmark.workspace import new_folder
 
@@ -19,6 +21,13 @@ def campaign_control_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.control_sample(build_master(spark, data_dir))
 
 
+def campaign_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each campaign's contacts have bought in the feed, against its control group."""
+    new_lines = clean_transactions(read_input(spark, data_dir, "transaction_feed"))
+    records = new_lines.select("record_id", "customer_id", "invoice_date", "total_price").distinct()
+    return campaigns.campaign_response(identified(build_segmented(spark, data_dir)), records)
+
+
 def segments_by_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's label under each of the analysts' own rule sets."""
     rules = read_input(spark, data_dir, "segment_rules")

@@ -24,6 +24,11 @@ def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_profile(read_raw_lines(spark, data_dir))
 
 
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The way from the raw to the clean row count, one cleaning rule at a time."""
+    return quality.cleaning_funnel(read_raw_lines(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, empties, distinct values, longest value and unreadable values per raw column."""
     return quality.column_profile(read_raw_lines(spark, data_dir))
@@ -66,6 +71,11 @@ def customer_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return blind_spots.customer_net_revenue(read_raw_lines(spark, data_dir))
 
 
+def product_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's units and revenue before and after refunds."""
+    return blind_spots.product_net_revenue(read_raw_lines(spark, data_dir))
+
+
 def unattributed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales without a usable customer id, by month and country."""
     return blind_spots.unattributed_revenue(read_raw_lines(spark, data_dir))

@@ -17,8 +17,9 @@ def _definitions() -> dict[str, str]:
 
 
 def _with_prerequisites(name: str) -> list[str]:
-    used = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _definitions()[name])
-    earlier = [step for other in used if other in _definitions() for step in _with_prerequisites(other)]
+    read = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _definitions()[name])
+    used = [other for other in read if other in _definitions()]
+    earlier = [step for other in used for step in _with_prerequisites(other)]
     return list(dict.fromkeys([*earlier, name]))
 
 

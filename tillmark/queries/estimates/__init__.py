@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import sketches
-from tillmark.operators.measures import related_orders
+from tillmark.operators.measures import segmented_orders
 from tillmark.operators.rfm import rfm_base
 from tillmark.queries.inputs import read_lines
 from tillmark.sources.tables import store
@@ -24,7 +24,7 @@ def approx_distinct_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme order values per segment."""
-    return sketches.approx_order_value_percentiles(related_orders(read_lines(spark, data_dir)))
+    return sketches.approx_order_value_percentiles(segmented_orders(read_lines(spark, data_dir)))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

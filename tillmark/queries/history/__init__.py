@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import lifetimes, snapshots
+from tillmark.operators.master import identified, with_churn_status
 from tillmark.plans.backfill import backfill_snapshots
 from tillmark.queries.inputs import read_lines
 from tillmark.sources.tables import store
@@ -31,7 +32,8 @@ def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_churn_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each month's change in active customers is made of."""
-    return snapshots.monthly_churn_flow(_snapshots(spark, data_dir))
+    customers = identified(snapshots.month_end_facts(read_lines(spark, data_dir)))
+    return snapshots.monthly_churn_flow(with_churn_status(customers))
 
 
 def segment_mix_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

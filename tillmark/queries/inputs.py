@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators.cleaning import clean_transactions
-from tillmark.operators.master import customer_master
+from tillmark.operators.master import customer_master, valued_customers
 from tillmark.operators.orders import order_facts
 from tillmark.operators.rfm import segmented_customers
 from tillmark.sources.tables import read_input
@@ -19,6 +19,11 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_transactions(read_raw_lines(spark, data_dir))
 
 
+def build_valued(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identified customers with their RFM values, value and churn status, but without scores."""
+    return valued_customers(order_facts(read_lines(spark, data_dir)))
+
+
 def build_segmented(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with their RFM values, tenure, scores and segment, the null id included."""
     return segmented_customers(order_facts(read_lines(spark, data_dir)))

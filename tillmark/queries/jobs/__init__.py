@@ -10,7 +10,7 @@ from tillmark.operators import validation
 from tillmark.plans.catalog import build_namespace
 from tillmark.plans.customer_value import run_customer_value
 from tillmark.plans.dashboard import refresh_dashboard
-from tillmark.plans.stages import STAGE_NAMES, Run
+from tillmark.plans.stages import STEPS, Run
 from tillmark.queries.inputs import build_master, read_lines, read_raw_lines
 from tillmark.session import run_together
 from tillmark.sources.csv_exports import read_export, write_export
@@ -75,9 +75,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the stages as the batch job does, and cross-check their counts, dates and revenue."""
-    run = Run(read_raw_lines(spark, data_dir), STANDARD)
-    for stage in STAGE_NAMES:
-        rows = run.derive(stage)
+
+    def keep(rows: DataFrame, stage: str) -> DataFrame:
         # Three checks reach the tenure, and each would scan the lines for it again.
-        run.tables[stage] = materialize(rows) if stage == "customer_tenure" else rows
+        return materialize(rows) if stage == "customer_tenure" else rows
+
+    run = Run(read_raw_lines(spark, data_dir), STANDARD)
+    for step in STEPS:
+        run.build(step, keep)
     return validation.validation_report(run.tables, *TRADING_PERIOD)

@@ -23,7 +23,7 @@ def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every delivery: accepted or not, records loaded and refused, and whether it is a repeat."""
+    """Per delivery: accepted or not, records loaded and refused, and whether it is a repeat."""
     return audit_deliveries(read_input(spark, data_dir, "landing_files"))
 
 

@@ -4,43 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.dates import month_of
 from tillmark.operators import measures as slicing
-from tillmark.operators.measures import measures, relate, related_orders
-from tillmark.queries.inputs import build_master, read_lines
+from tillmark.operators.measures import measures, segmented_orders, valued_orders
+from tillmark.queries.inputs import read_lines
 from tillmark.sources.tables import read_input
 
 
 def measures_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures over all data."""
-    return measures(related_orders(read_lines(spark, data_dir)))
+    """The ten dashboard measures over all data."""
+    return measures(valued_orders(read_lines(spark, data_dir)))
 
 
 def measures_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per segment, which selects its customers' lines too."""
-    return measures(related_orders(read_lines(spark, data_dir)), ["segment"])
+    """The ten measures per segment, which selects its customers' lines too."""
+    return measures(segmented_orders(read_lines(spark, data_dir)), ["segment"])
 
 
 def measures_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per country, which selects the customers who bought there too."""
-    return measures(related_orders(read_lines(spark, data_dir), ["country"]), ["country"])
+    """The ten measures per country, which selects the customers who bought there too."""
+    return measures(valued_orders(read_lines(spark, data_dir), ["country"]), ["country"])
 
 
 def measures_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per product. Orders split by product are as many as lines, so the lines are used directly."""
-    lines = read_lines(spark, data_dir).selectExpr(
-        "stock_code", "customer_id", "invoice_no", "total_price AS revenue"
-    )
-    return measures(relate(lines, build_master(spark, data_dir)), ["stock_code"])
+    """The ten measures per product: what it earns, and the value and churn of its buyers."""
+    return slicing.measures_by_product(read_lines(spark, data_dir))
 
 
 def measures_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By month, country and segment, with every subtotal."""
+    """The ten measures by month, country and segment, with every subtotal."""
     month = month_of("invoice_date").alias("invoice_month")
-    orders = related_orders(read_lines(spark, data_dir), [month, "country"])
+    orders = segmented_orders(read_lines(spark, data_dir), [month, "country"])
     flags = {"invoice_month": "by_month", "country": "by_country", "segment": "by_segment"}
     return slicing.measures_with_subtotals(orders, flags)
 
 
 def measures_by_saved_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Under each selection that dashboard users have saved."""
+    """The ten measures under each selection that dashboard users have saved."""
     filters = read_input(spark, data_dir, "report_filters")
     return slicing.measures_by_saved_filter(read_lines(spark, data_dir), filters)

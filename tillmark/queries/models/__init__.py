@@ -23,6 +23,13 @@ def future_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_spend_model(read_lines(spark, data_dir), new_folder(spark, "models"))
 
 
+def next_quarter_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance of churning and expected spend in the 91 days after the data ends."""
+    lines, model_folder = read_lines(spark, data_dir), new_folder(spark, "models")
+    training.train_outlook_models(lines, model_folder)
+    return training.score_outlook(lines, model_folder)
+
+
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of still being active, and their expected purchases in a year."""
     return training.train_purchase_model(read_lines(spark, data_dir), new_folder(spark, "models"))

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.dates import month_of
 from tillmark.operators import customer_reports, sales_reports
-from tillmark.operators.master import identified, with_churn_status
 from tillmark.operators.orders import order_facts
 from tillmark.queries import customers
-from tillmark.queries.inputs import build_master, build_segmented, read_lines
+from tillmark.queries.inputs import build_master, build_segmented, build_valued, read_lines
 
 
 def segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +29,11 @@ def rfm_cell_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_reports.rfm_cell_grid(build_master(spark, data_dir))
 
 
+def score_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that each score stands for, and how many customers a tie-break has placed."""
+    return customer_reports.score_boundaries(customers.rfm_scored(spark, data_dir))
+
+
 def average_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean tenure of the customers who came back."""
     return customer_reports.average_tenure(customers.customer_tenure(spark, data_dir))
@@ -47,7 +51,7 @@ def top_customers_by_clv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clv_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of predicted value over ten bands."""
-    return customer_reports.clv_histogram(build_master(spark, data_dir))
+    return customer_reports.clv_histogram(build_valued(spark, data_dir))
 
 
 def clv_outliers_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +60,8 @@ def clv_outliers_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number, share and revenue of active and churned customers. This needs no scores."""
-    flagged = with_churn_status(identified(customers.rfm_base(spark, data_dir)))
-    return customer_reports.churn_summary(flagged)
+    """Number, share and revenue of active and churned customers."""
+    return customer_reports.churn_summary(build_valued(spark, data_dir))
 
 
 def churn_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +86,7 @@ def country_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers ranked by spend, marking those who bring 80% of it. This needs no scores."""
+    """Customers ranked by spend, marking those who bring 80% of it."""
     return sales_reports.customer_pareto(read_lines(spark, data_dir))
 
 

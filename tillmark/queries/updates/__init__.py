@@ -19,7 +19,7 @@ def incremental_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_revisions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the clean lines, merge restated and voided invoices into them, and return the result."""
+    """Store the clean lines, merge restated and voided invoices in, and return the result."""
     table = RevisableLines(spark, new_folder(spark, "revised-lines"))
     table.load(read_raw_lines(spark, data_dir))
     table.merge(read_input(spark, data_dir, "invoice_revisions"))

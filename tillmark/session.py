@@ -46,6 +46,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. A failure is raised once all of them have ended.
     """
+    if len(actions) < 2:
+        return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [outcome.result() for outcome in pending]

@@ -58,7 +58,8 @@ class BatchTable:
         batches = self._in_force(before)
         rows = self._scan(batches)
         if self.key and len(batches) > 1:
-            changed = self._scan(batches[1:]).groupBy(*self.key).agg(F.max("_batch").alias("_latest"))
+            deltas = self._scan(batches[1:])
+            changed = deltas.groupBy(*self.key).agg(F.max("_batch").alias("_latest"))
             rows = lookup_join(rows, materialize(changed), self.key)
             rows = rows.where("_latest IS NULL OR _batch = _latest")
         return rows.where("NOT _removed").select(*self.schema.names)

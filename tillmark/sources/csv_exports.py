@@ -44,6 +44,10 @@ def read_export(
     # Spark nulls every field that equals `nullValue`, which by default includes quoted empty text.
     never_a_value = uuid.uuid4().hex
     reader = spark.read.schema(schema or EXPORTS[name]).options(
-        **_EXPORT_FORMAT, nullValue=never_a_value, multiLine=True, enforceSchema=False, mode="FAILFAST"
+        **_EXPORT_FORMAT,
+        nullValue=never_a_value,
+        multiLine=True,
+        enforceSchema=False,
+        mode="FAILFAST",
     )
     return reader.csv(f"{folder}/{name}")

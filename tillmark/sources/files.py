@@ -4,6 +4,10 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# By default a stream silently skips a file that is over a week older than the newest one, which a
+# file that is moved into the folder late may well be.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

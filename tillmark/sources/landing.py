@@ -49,7 +49,8 @@ def _as_deliveries(binary_files: DataFrame) -> DataFrame:
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file in `folder`: `file_id`, `file_name` and `csv_text`.
 
-    A file named like '1042.csv' has that number as its id, and any other a hash of its path.
+    A file named like '1042.csv' has that number as its id, and any other a hash of its path. Spark
+    doesn't list files of zero bytes.
     """
     files.require(spark, folder)
     return _as_deliveries(spark.read.format("binaryFile").load(folder))
@@ -58,8 +59,8 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int = 50_000) -> DataFrame:
     """The rows of `read_deliveries` as a stream, one for each file when it first appears."""
     files.require(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_deliveries(reader.option("maxFilesPerTrigger", files_per_batch).load(folder))
+    reader = spark.readStream.options(**files.ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
+    return _as_deliveries(reader.load(folder, "binaryFile", _FILE_SCHEMA))
 
 
 def split_records(deliveries: DataFrame) -> DataFrame:

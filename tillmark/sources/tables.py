@@ -48,7 +48,7 @@ def read_raw(spark: SparkSession, path: str, file_format: str = "parquet") -> Da
     sources = {name: found.get(name.replace("_", "")) for name in schemas.RAW_COLUMNS}
     if missing := [name for name, source in sources.items() if source is None]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return table.select([F.col(source).cast("string").alias(name) for name, source in sources.items()])
+    return table.select([F.col(sources[name]).cast("string").alias(name) for name in sources])
 
 
 def store(
@@ -75,10 +75,17 @@ def is_stored(spark: SparkSession, folder: str, name: str) -> bool:
     return files.is_file(spark, f"{folder}/{name}/_SUCCESS")
 
 
+def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that `store` has written whole. A missing or half-written one is an error."""
+    if not is_stored(spark, folder, name):
+        raise FileNotFoundError(f"{folder} has no complete table {name}")
+    return spark.read.parquet(f"{folder}/{name}")
+
+
 def store_once(
     spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]
 ) -> DataFrame:
     """The table `name` in `folder`, which is built only if no earlier run has completed it."""
     if is_stored(spark, folder, name):
-        return spark.read.parquet(f"{folder}/{name}")
+        return read_stored(spark, folder, name)
     return store(build(), folder, name)

@@ -1,6 +1,7 @@
 """Streams that notice customers leaving and coming back."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tillmark.sources.batch_table import BatchTable
 from tillmark.sources.tables import store_once
 from tillmark.streaming.feed import first_arrivals
 from tillmark.streaming.job import StreamJob
-from tillmark.workspace import materialize
+from tillmark.workspace import cached
 
 _CALENDARS = struct(customer_id=INT, days=ArrayType(DATE), last_day=DATE)
 _EVENTS = struct(customer_id=INT, churned_on=DATE, last_purchase_day=DATE, returned_on=DATE)
@@ -28,7 +29,7 @@ _EVENTS = struct(customer_id=INT, churned_on=DATE, last_purchase_day=DATE, retur
 def winback_job(
     feed: DataFrame, history: DataFrame, folder: str, assumptions: Assumptions = STANDARD
 ) -> StreamJob:
-    """Keep one row in `winback_alerts` per customer who had churned in `history` and has bought since.
+    """Keep a row in `winback_alerts` for each customer who had churned in `history` and is back.
 
     The list of churned customers is fixed at the first start. It is joined to each batch's changed
     totals rather than to the lines, so no customer has more than one row in the join.
@@ -38,11 +39,11 @@ def winback_job(
     def churned_customers() -> DataFrame:
         customers = appraised(segmented_customers(order_facts(history)), assumptions)
         return customers.where(IS_CHURNED).select(
-            "customer_id", "segment", "predicted_clv", "last_purchase", "recency"
+            "customer_id", "segment", "predicted_clv", "last_purchase", "reference_day"
         )
 
     churned = store_once(spark, folder, "churned_customers", churned_customers)
-    history_end = churned.selectExpr("max(date(last_purchase) + int(recency)) AS history_end")
+    history_end = churned.selectExpr("max(reference_day) AS history_end")
     later_lines = (
         attach(identified(dated_lines(clean_transactions(feed))), history_end)
         .where("invoice_day > history_end")
@@ -51,7 +52,10 @@ def winback_job(
     returns = (
         first_arrivals(later_lines, ["record_id"])
         .groupBy("customer_id")
-        .agg(F.min("invoice_date").alias("returned_at"), F.sum("total_price").alias("revenue_won_back"))
+        .agg(
+            F.min("invoice_date").alias("returned_at"),
+            F.sum("total_price").alias("revenue_won_back"),
+        )
     )
 
     def alerts(joined: DataFrame) -> DataFrame:
@@ -64,8 +68,8 @@ def winback_job(
     table = BatchTable(spark, folder, "winback_alerts", schema, ["customer_id"])
 
     def write_batch(changed: DataFrame, batch: int) -> None:
-        joined = lookup_join(churned, materialize(changed), ["customer_id"], "inner")
-        table.upsert(alerts(joined), batch)
+        with cached(changed):
+            table.upsert(alerts(lookup_join(churned, changed, ["customer_id"], "inner")), batch)
 
     return StreamJob(returns, "update", write_batch, table)
 
@@ -80,28 +84,33 @@ class _ChurnLog:
 
     def __init__(self, spark: SparkSession, folder: str, silent_days: int) -> None:
         self._spark, self._silent_days = spark, silent_days
-        self._clock = BatchTable(spark, folder, "churn_clock", struct(last_day=DATE))
-        self._calendars = BatchTable(spark, folder, "purchase_calendars", _CALENDARS, ["customer_id"])
-        self.events = BatchTable(spark, folder, "churn_events", _EVENTS, ["customer_id"])
+        table = partial(BatchTable, spark, folder)
+        self._clock = table("churn_clock", struct(last_day=DATE))
+        self._calendars = table("purchase_calendars", _CALENDARS, ["customer_id"])
+        self.events = table("churn_events", _EVENTS, ["customer_id"])
 
     def write_batch(self, changed: DataFrame, batch: int) -> None:
-        changed = affected = materialize(changed)
-        clock = self._clock.read(before=batch)
-        [(until_now,)] = clock.selectExpr("max(last_day)").collect()
-        moved = clock.union(changed.select("last_day")).selectExpr("max(last_day) AS last_day")
-        [(today,)] = moved.collect()
-        if until_now is not None and today > until_now:
-            churns_on = F.col("last_day") + self._silent_days
-            due = self._calendars.read(before=batch).where((churns_on > until_now) & (churns_on <= today))
-            affected = changed.unionByName(due.join(changed, "customer_id", "left_anti"))
-        run_together(
-            self._spark,
-            lambda: self._clock.replace(moved, batch),
-            lambda: self._calendars.upsert(changed, batch),
-            lambda: self.events.upsert(self._events(affected, today), batch, clear=changed),
-        )
+        """Store the changed calendars, move the clock and bring the events up to date."""
+        with cached(changed):
+            clock = self._clock.read(before=batch)
+            [(until_now,)] = clock.selectExpr("max(last_day)").collect()
+            moved = clock.union(changed.select("last_day")).selectExpr("max(last_day) AS last_day")
+            [(today,)] = moved.collect()
+            affected = changed
+            if until_now is not None and today > until_now:
+                churns_on = F.col("last_day") + self._silent_days
+                calendars = self._calendars.read(before=batch)
+                due = calendars.where((churns_on > until_now) & (churns_on <= today))
+                affected = changed.unionByName(due.join(changed, "customer_id", "left_anti"))
+            run_together(
+                self._spark,
+                lambda: self._clock.replace(moved, batch),
+                lambda: self._calendars.upsert(changed, batch),
+                lambda: self.events.upsert(self._events(affected, today), batch, clear=changed),
+            )
 
     def _events(self, calendars: DataFrame, today: date | None) -> DataFrame:
+        """One event per gap in a calendar that had grown too long by `today`."""
         return (
             identified(calendars)
             .selectExpr("customer_id", "days", "posexplode(days) AS (place, last_purchase_day)")
@@ -119,7 +128,7 @@ class _ChurnLog:
 def churn_events_job(
     feed: DataFrame, history: DataFrame, folder: str, assumptions: Assumptions = STANDARD
 ) -> StreamJob:
-    """Keep `churn_events` current: the days after `history` on which customers passed the threshold.
+    """Keep `churn_events` current: the days after `history` on which customers churned.
 
     A customer's state is their set of purchase days, which the calendar bounds and copies don't
     change. A late line that fills a gap withdraws the event. Of the history only each customer's

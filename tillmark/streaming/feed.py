@@ -17,7 +17,7 @@ def stream_feed(spark: SparkSession, path: str, bytes_per_batch: int = 64 * 2**3
         # A file stream takes a folder or a pattern, so the name becomes a pattern for itself.
         folder, _, name = files.qualified(spark, path).rpartition("/")
         path = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(TRANSACTION_FEED)
+    reader = spark.readStream.schema(TRANSACTION_FEED).options(**files.ANY_FILE_AGE)
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
 

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.cleaning import IS_CLEAN, clean_transactions, rejected_lines, with_parsed
 from tillmark.operators.quality import ISSUES
-from tillmark.session import run_together
 from tillmark.sources.batch_table import BatchTable
 from tillmark.sources.landing import loaded_lines, refused_records, split_records
 from tillmark.streaming.feed import first_arrivals
 from tillmark.streaming.job import StreamJob
-from tillmark.workspace import materialize
+from tillmark.workspace import cached
 
 
 def clean_lines_job(feed: DataFrame, folder: str) -> StreamJob:
@@ -20,12 +19,9 @@ def clean_lines_job(feed: DataFrame, folder: str) -> StreamJob:
     dropped = BatchTable(spark, folder, "rejected_lines", rejected_lines(feed).schema)
 
     def write_batch(records: DataFrame, batch: int) -> None:
-        records = materialize(records)
-        run_together(
-            spark,
-            lambda: kept.append(clean_transactions(records), batch),
-            lambda: dropped.append(rejected_lines(records), batch),
-        )
+        with cached(records):
+            kept.append(clean_transactions(records), batch)
+            dropped.append(rejected_lines(records), batch)
 
     return StreamJob(first_arrivals(feed, ["record_id"]), "append", write_batch, kept)
 
@@ -43,7 +39,7 @@ def _file_totals(raw: DataFrame) -> DataFrame:
 
 
 def landing_job(deliveries: DataFrame, folder: str) -> StreamJob:
-    """Load each new file once into `raw_transactions` and `refused_records`, and keep `file_totals`.
+    """Load each new file once into `raw_transactions` and `refused_records`; keep `file_totals`.
 
     A file lies wholly in one micro-batch, so its totals are final at once and need no state.
     """
@@ -53,19 +49,16 @@ def landing_job(deliveries: DataFrame, folder: str) -> StreamJob:
     totals = BatchTable(spark, folder, "file_totals", _file_totals(loaded_lines(stream)).schema)
 
     def write_batch(records: DataFrame, batch: int) -> None:
-        records = materialize(records)
-        lines, _ = run_together(
-            spark,
-            lambda: raw.append(loaded_lines(records), batch),
-            lambda: refused.append(refused_records(records), batch),
-        )
+        with cached(records):
+            lines = raw.append(loaded_lines(records), batch)
+            refused.append(refused_records(records), batch)
         totals.append(_file_totals(lines), batch)
 
     return StreamJob(stream, "append", write_batch, totals)
 
 
 def quality_monitor_job(feed: DataFrame, folder: str, late_hours: int = 24) -> StreamJob:
-    """Keep `feed_quality` current: per day sent, the deliveries and the faults of distinct records."""
+    """Keep `feed_quality` current: per day sent, deliveries and the faults of distinct records."""
     tests = {
         "distinct_records": "true",
         **ISSUES,
@@ -73,7 +66,9 @@ def quality_monitor_job(feed: DataFrame, folder: str, late_hours: int = 24) -> S
         "late_records": f"parsed_invoice_date < sent_at - INTERVAL {late_hours} HOURS",
     }
     findings = with_parsed(feed).selectExpr(
-        "record_id", "date(sent_at) AS sent_day", *[f"{test} AS {name}" for name, test in tests.items()]
+        "record_id",
+        "date(sent_at) AS sent_day",
+        *[f"{test} AS {name}" for name, test in tests.items()],
     )
     days = (
         feed.selectExpr("date(sent_at) AS sent_day", "true AS deliveries")

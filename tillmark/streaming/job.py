@@ -19,6 +19,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Left alone, Spark starts one task per new file just to look up its size.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -37,15 +40,17 @@ class StreamJob:
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume with the arguments of `DataStreamWriter.trigger`, if any."""
         spark = self.table.spark
-        writer = self.updates.writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
+        writer = (
+            self.updates.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.table.folder}/{self.table.name}/_checkpoint")
+            .foreachBatch(self.write_batch)
+        )
         if trigger:
             writer = writer.trigger(**trigger)
-        # Left alone, Spark starts one task per new file just to look up its size.
-        listing = str(spark.sparkContext.defaultParallelism)
-        defaults = {**_STATE_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing}
+        defaults = {**_STATE_SETTINGS, _LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
         unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
         with session_settings(spark, unset):
-            return writer.start(checkpointLocation=f"{self.table.folder}/{self.table.name}/_checkpoint")
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""

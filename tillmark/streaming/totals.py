@@ -7,7 +7,7 @@ its own, and a plain count of those events is the exact number of orders.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.money import merge_subtotals, subtotal_value, to_subtotal
+from tillmark.functions.money import merged_value, to_subtotal
 from tillmark.operators.cleaning import clean_transactions, dated_lines
 from tillmark.operators.master import identified
 from tillmark.operators.orders import order_facts
@@ -23,7 +23,7 @@ def _new_orders(stream: DataFrame, by: list[str]) -> DataFrame:
 
 
 def daily_revenue_job(feed: DataFrame, folder: str) -> StreamJob:
-    """Keep `daily_revenue` current per invoice day and country. A late line corrects its own day."""
+    """Keep `daily_revenue` current per day and country. A late line corrects its own day."""
     by = ["invoice_day", "country"]
     lines = dated_lines(clean_transactions(feed))
     days = (
@@ -65,11 +65,10 @@ def customer_totals_job(feed: DataFrame, history: DataFrame, folder: str) -> Str
             F.min("first_purchase").alias("first_purchase"),
             F.max("last_purchase").alias("last_purchase"),
             F.count("is_new_order").alias("frequency"),
-            merge_subtotals("spend").alias("monetary"),
+            merged_value("spend").alias("monetary"),
             F.count("record_id").alias("stream_rows"),
         )
         .where("stream_rows > 0")
-        .withColumn("monetary", subtotal_value("monetary"))
     )
     table = BatchTable(spark, folder, "customer_totals", totals.schema, ["customer_id"])
     return StreamJob(totals, "update", table.upsert, table)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,3 +35,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` now and once, for results that are read several times."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep `frame` on the executors inside the block. A lost part is computed again.
+
+    This suits micro-batches, as a stream that runs for months would pile up checkpoints.
+    """
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
