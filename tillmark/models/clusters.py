@@ -14,6 +14,7 @@ from tillmark.workspace import materialize
 _AXES = {"r": "log1p(recency)", "f": "log1p(frequency)", "m": "log1p(least(monetary, 1e308))"}
 _COORDINATES = [f"{axis}_z" for axis in _AXES]
 
+_FEWEST_TASKS = 4
 _POINTS_PER_TASK = 500_000
 
 
@@ -68,7 +69,7 @@ def _with_group(points: DataFrame, count: int, clusters: int, seed: int) -> Data
     if count == 0:
         return points.withColumn("group", F.lit(0))
     # The first centres are drawn by position, so a rerun needs the same rows in the same places.
-    laid_out = points.repartition(1 + count // _POINTS_PER_TASK, "customer_id")
+    laid_out = points.repartition(_FEWEST_TASKS + count // _POINTS_PER_TASK, "customer_id")
     vectors = materialize(laid_out.sortWithinPartitions("customer_id")).withColumn(
         "features", array_to_vector(F.array(*_COORDINATES))
     )

@@ -112,7 +112,7 @@ def entry_product_value(lines: DataFrame, customers: DataFrame) -> DataFrame:
         "predicted_clv",
     )
     return (
-        lookup_join(first_bought, outcomes, ["customer_id"], "inner")
+        lookup_join(first_bought, outcomes, ["customer_id"], "inner", line_counts=customers)
         .where("invoice_day = first_day")
         .groupBy("stock_code")
         .agg(

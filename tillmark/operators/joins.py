@@ -15,6 +15,9 @@ from tillmark import limits
 from tillmark.workspace import materialize
 
 _BYTES_PER_FIELD = 16
+
+# How many keys are salted at most. Any other holds under 1% of the rows, and is left to the skew
+# handling of adaptive execution.
 _HEAVY_KEYS = 100
 
 
@@ -37,30 +40,41 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    line_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `facts`, however skewed on `keys`, to a `lookup` that has few rows per key.
 
     A small lookup is broadcast. Otherwise the rows of each heavy key are dealt over as many tasks
     as its share calls for, and only those keys' lookup rows are repeated. Nulls match as in
     `join_on`. The lookup is read twice, so it should be stored or cheap to compute.
+
+    Finding the heavy keys takes one more pass over `facts`, unless `line_counts` is given: a stored
+    table of all their `keys`, each with the `line_count` behind it.
     """
     if fits_broadcast(lookup):
         return join_on(facts, F.broadcast(lookup), keys, how)
-    shares = _tasks_per_key(facts, keys)
+    tasks = _tasks_per_key(facts, keys, line_counts)
     # The partition number tells identical rows apart and, unlike a random salt, is the same when a
     # lost task is computed again.
-    dealt = facts.withColumn("_salt", F.spark_partition_id() % shares)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    dealt = facts.withColumn("_salt", F.spark_partition_id() % tasks)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return join_on(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _tasks_per_key(facts: DataFrame, keys: Sequence[str]) -> Column:
-    """How many shuffle partitions a row's key fills, from one sketch pass without a shuffle."""
+def _tasks_per_key(facts: DataFrame, keys: Sequence[str], line_counts: DataFrame | None) -> Column:
+    """How many shuffle partitions a row's key fills."""
     key_hash = f"xxhash64({', '.join(keys)})"
-    [(rows, heaviest)] = facts.selectExpr(
-        "count(*)", f"approx_top_k({key_hash}, {_HEAVY_KEYS})"
-    ).collect()
+    if line_counts is None:
+        sketch = f"approx_top_k({key_hash}, {_HEAVY_KEYS})"
+        [(rows, heaviest)] = facts.selectExpr("count(*)", sketch).collect()
+    else:
+        counts = line_counts.selectExpr(key_hash, "line_count")
+        [(rows,)] = counts.selectExpr("sum(line_count)").collect()
+        heaviest = counts.orderBy(F.desc("line_count")).take(_HEAVY_KEYS)
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cases = " ".join(
         f"WHEN {key}L THEN {math.ceil(count * partitions / rows)}"

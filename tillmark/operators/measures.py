@@ -15,20 +15,22 @@ from tillmark.assumptions import STANDARD, Assumptions
 from tillmark.functions.dates import day_of
 from tillmark.functions.money import exact_sum, percent
 from tillmark.operators.joins import lookup_join
-from tillmark.operators.master import IS_CHURNED, master_from_orders, valued_customers
+from tillmark.operators.master import IS_CHURNED, appraised, master_from_orders, valued_customers
 from tillmark.operators.orders import order_facts
+from tillmark.operators.rfm import customer_facts
 from tillmark.operators.segments import SEGMENTS
 from tillmark.workspace import materialize
 
 _CUSTOMER_FIGURES = ("customer_id", "churned", "monetary", "predicted_clv")
 
 
+def _figures(customers: DataFrame, slices: Sequence[str] = ()) -> DataFrame:
+    return customers.withColumn("churned", F.expr(IS_CHURNED)).select(*_CUSTOMER_FIGURES, *slices)
+
+
 def relate(facts: DataFrame, customers: DataFrame, slices: Sequence[str] = ()) -> DataFrame:
     """Add the customer's figures and columns `slices` to lines or orders; null for a null id."""
-    figures = customers.selectExpr(
-        "customer_id", *slices, f"{IS_CHURNED} AS churned", "monetary", "predicted_clv"
-    )
-    return lookup_join(facts, figures, ["customer_id"])
+    return lookup_join(facts, _figures(customers, slices), ["customer_id"])
 
 
 def valued_orders(
@@ -113,9 +115,11 @@ def measures_by_product(lines: DataFrame, assumptions: Assumptions = STANDARD) -
     Orders split by product are about as many as the lines, so it is cheaper to scan the lines a
     second time than to store those.
     """
-    customers = valued_customers(order_facts(lines), assumptions)
+    customers = customer_facts(order_facts(lines))
+    figures = _figures(appraised(customers, assumptions))
     sales = lines.selectExpr("stock_code", "customer_id", "invoice_no", "total_price AS revenue")
-    return measures(relate(sales, customers), ["stock_code"])
+    related = lookup_join(sales, figures, ["customer_id"], line_counts=customers)
+    return measures(related, ["stock_code"])
 
 
 def measures_by_saved_filter(

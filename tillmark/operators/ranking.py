@@ -15,10 +15,11 @@ from tillmark import limits
 from tillmark.operators.joins import attach, join_settled, settle
 from tillmark.workspace import materialize
 
-# Both bandings keep the sort order. The first needs no knowledge of the data and has fewer than
-# 100,000 bands over all doubles. The second cuts one band into equal parts: by value, or by the
-# tie-breaker once the band holds a single value.
-_MAGNITUDE_BAND = "floor(signum(sort_value) * least(log1p(abs(sort_value)), 711) * 64)"
+# Both bandings keep the sort order. The first is logarithmic, needs no knowledge of the data and
+# has fewer than 100,000 bands; no finite double has a logarithm above 710, which leaves infinity
+# and NaN a band each. The second cuts one band into equal parts: by value, or by the tie-breaker
+# once the band holds a single value.
+_MAGNITUDE_BAND = "floor(64 * nanvl(signum(sort_value) * least(log1p(abs(sort_value)), 711), 712))"
 _FINER_BAND = """floor(4096 * if(
     low < high,
     try_divide(sort_value - low, high - low),
@@ -27,9 +28,9 @@ _FINER_BAND = """floor(4096 * if(
 _INSIDE_BAND = "sort_value BETWEEN low AND high AND sort_tie BETWEEN low_tie AND high_tie"
 
 
-def nulls_last(value: str) -> str:
-    """A numeric SQL expression as a double that is never null and sorts nulls as infinity."""
-    return f"coalesce(double({value}), double('inf'))"
+def _nulls_last(value: str) -> str:
+    """A numeric SQL expression with null as NaN, which Spark sorts last and equates with itself."""
+    return f"coalesce(double({value}), double('NaN'))"
 
 
 def order_statistics(
@@ -108,7 +109,7 @@ def with_tiles(
     if tiles < 2:
         raise ValueError("tiles must be at least 2")
     tie_key = f"coalesce(bigint({tie}), {2**31})"
-    values = [nulls_last(value) for value in orders.values()]
+    values = [_nulls_last(value) for value in orders.values()]
     stacked = rows.selectExpr(*by, tie, f"posexplode(array({', '.join(values)})) AS (order_no, x)")
     tile_ends = [f"{no} * (n DIV {tiles}) + least({no}, n % {tiles})" for no in range(1, tiles)]
     edges = (

@@ -25,12 +25,13 @@ SCORE_ORDERS = dict(zip(SCORES, ("-recency", "frequency", "monetary")))
 
 
 def customer_totals(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """First and last purchase, distinct invoices and exact spend of each customer."""
+    """First and last purchase, distinct invoices, exact spend and lines of each customer."""
     return orders.groupBy(*by, "customer_id").agg(
         F.min("first_purchase").alias("first_purchase"),
         F.max("last_purchase").alias("last_purchase"),
         F.count_distinct("invoice_no").alias("frequency"),
         merged_value("spend").alias("monetary"),
+        F.sum("line_count").alias("line_count"),
     )
 
 

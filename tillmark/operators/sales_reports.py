@@ -96,11 +96,12 @@ def top_products(lines: DataFrame, count: int = 10) -> DataFrame:
     return best.select("revenue_rank", *products.columns)
 
 
-def top_products_by_segment(lines: DataFrame, master: DataFrame, count: int = 10) -> DataFrame:
-    """The `count` products that each segment spends most on, with their number of buyers."""
-    bought = lines.where("stock_code IS NOT NULL")
+def top_products_by_segment(lines: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
+    """The `count` products that each segment of `segmented_customers` spends most on."""
+    bought = identified(lines).where("stock_code IS NOT NULL")
+    segments = customers.select("customer_id", "segment")
     products = (
-        lookup_join(bought, master.select("customer_id", "segment"), ["customer_id"], "inner")
+        lookup_join(bought, segments, ["customer_id"], "inner", line_counts=customers)
         .groupBy("segment", "stock_code")
         .agg(
             exact_sum("total_price").alias("revenue"),

@@ -13,7 +13,6 @@ from tillmark.operators.cleaning import dated_lines
 from tillmark.operators.joins import attach
 from tillmark.operators.master import identified
 from tillmark.operators.measures import for_every_subtotal
-from tillmark.operators.ranking import nulls_last
 from tillmark.operators.rfm import SCORE_ORDERS
 from tillmark.operators.segments import TOP_SCORE, segment_label
 
@@ -37,7 +36,7 @@ def _merged_count(sketch: str) -> Column:
 def approx_rfm_scores(base: DataFrame) -> DataFrame:
     """Score customers against estimated quintile cuts. Equal values always get equal scores."""
     shares = ", ".join(f"{tile / TOP_SCORE}D" for tile in range(1, TOP_SCORE))
-    values = {score: nulls_last(value) for score, value in SCORE_ORDERS.items()}
+    values = {score: f"coalesce({value}, double('inf'))" for score, value in SCORE_ORDERS.items()}
     cuts = base.selectExpr(
         *[
             f"percentile_approx({value}, array({shares}), {_PERCENTILE_ACCURACY}) AS {score}_cuts"

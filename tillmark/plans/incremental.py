@@ -19,6 +19,7 @@ from tillmark.schemas import (
     BIGINT,
     CLEAN_TRANSACTIONS,
     CUSTOMER_MASTER,
+    DOUBLE,
     INT,
     TEXT,
     TIMESTAMP,
@@ -39,6 +40,7 @@ _TOTALS = struct(
     last_purchase=TIMESTAMP,
     frequency=BIGINT,
     spend=SUBTOTAL,
+    monetary=DOUBLE,
 )
 
 
@@ -62,7 +64,7 @@ class CustomerStore:
         self._spark, self._assumptions = spark, assumptions
         self._lines = BatchTable(spark, folder, "clean_transactions", _LINES)
         self._orders = BatchTable(spark, folder, "known_orders", _ORDER_KEYS)
-        self._totals = BatchTable(spark, folder, "customer_totals", _TOTALS, ["customer_id"])
+        self._totals = BatchTable(spark, folder, "customer_totals", _TOTALS)
         self._master = BatchTable(spark, folder, "customer_master", CUSTOMER_MASTER)
 
     def batches_done(self) -> int:
@@ -110,9 +112,11 @@ class CustomerStore:
         run_together(
             self._spark,
             lambda: self._orders.append(changes.where("frequency = 1"), batch),
-            lambda: self._totals.upsert(self._updated_totals(changes, batch), batch),
+            lambda: self._totals.replace(self._merged_totals(changes, batch), batch),
         )
-        self._master.replace(self._rescored(self._totals.read(before=batch + 1)), batch)
+        # Everyone is scored again, as reference day and quintiles move for silent customers too.
+        scored = with_scores(with_tenure(with_recency(self._totals.read(before=batch + 1))))
+        self._master.replace(customer_master(with_segment(scored), self._assumptions), batch)
 
     def _order_changes(self, lines: DataFrame, batch: int) -> DataFrame:
         """The orders in `lines`, with the `frequency` that they add: 0 for one seen before."""
@@ -123,21 +127,17 @@ class CustomerStore:
         marked = join_on(orders, known.withColumn("frequency", F.lit(0)), keys, "left")
         return materialize(marked.fillna(1, "frequency"))
 
-    def _updated_totals(self, changes: DataFrame, batch: int) -> DataFrame:
-        """The new totals of the customers in `changes`."""
-        parts = changes.select(*_TOTALS.names)
-        if batch > 0:
-            earlier = _concerned(self._totals.read(before=batch), changes, ["customer_id"])
-            parts = parts.unionByName(earlier)
-        return parts.groupBy("customer_id").agg(
-            F.min("first_purchase").alias("first_purchase"),
-            F.max("last_purchase").alias("last_purchase"),
-            F.sum("frequency").alias("frequency"),
-            merge_subtotals("spend").alias("spend"),
+    def _merged_totals(self, changes: DataFrame, batch: int) -> DataFrame:
+        """The earlier totals, with known customers updated and new ones inserted."""
+        return (
+            self._totals.read(before=batch)
+            .unionByName(changes, allowMissingColumns=True)
+            .groupBy("customer_id")
+            .agg(
+                F.min("first_purchase").alias("first_purchase"),
+                F.max("last_purchase").alias("last_purchase"),
+                F.sum("frequency").alias("frequency"),
+                merge_subtotals("spend").alias("spend"),
+            )
+            .withColumn("monetary", subtotal_value("spend"))
         )
-
-    def _rescored(self, totals: DataFrame) -> DataFrame:
-        """The whole customer table: reference day and quintiles move for silent customers too."""
-        totals = materialize(totals.withColumn("monetary", subtotal_value("spend")).drop("spend"))
-        scored = with_scores(with_tenure(with_recency(totals)))
-        return customer_master(with_segment(scored), self._assumptions)

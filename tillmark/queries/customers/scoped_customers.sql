@@ -1,4 +1,4 @@
--- Everything known of each customer, for each selection of lines (`scope`) that a result is based on.
+-- Everything known of each customer, for each selection of lines (`scope`) that a result uses.
 WITH scoped AS (
     SELECT source AS scope, * FROM kept_lines WHERE source IN ('history', 'landing')
     UNION ALL BY NAME

@@ -97,5 +97,5 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products that each segment spends most on."""
-    master = build_master(spark, data_dir)
-    return sales_reports.top_products_by_segment(read_lines(spark, data_dir), master)
+    segmented = build_segmented(spark, data_dir)
+    return sales_reports.top_products_by_segment(read_lines(spark, data_dir), segmented)

@@ -1,4 +1,6 @@
-WITH sent AS (SELECT sent_at::DATE AS sent_day, count(*) AS deliveries FROM transaction_feed GROUP BY 1)
+WITH sent AS (
+    SELECT sent_at::DATE AS sent_day, count(*) AS deliveries FROM transaction_feed GROUP BY 1
+)
 SELECT
     sent_day,
     deliveries,

@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets Spark drop a checkpoint's files once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a job generates more than the default hundred classes, and the next reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
