@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tillmark import build_session, limits
+from tests.odd_data import odd_tables
+from tests.support import AS_IF_HUGE, write_data_folder
+from tillmark import build_session
 from tillmark.session import session_settings
 
 
@@ -15,10 +17,11 @@ from tillmark.session import session_settings
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with daylight saving, so that any reliance on the zone shows."""
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -33,15 +36,39 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_folder(sample_data: Path) -> str:
+    """A data folder with enough customers for statistical claims."""
+    return str(sample_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small data folder full of awkward values."""
+    return write_data_folder(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_folder", "odd_folder"])
+def data_folder(request: pytest.FixtureRequest) -> str:
+    """The sample data and the odd data in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the ways of large data: no broadcast, and many partitions and passes."""
-    settings = {
-        limits.BROADCAST_BYTES.setting: "0",
-        limits.SUMMARY_ROWS.setting: "0",
-        limits.SORT_ROWS.setting: "20",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    """Apply `AS_IF_HUGE` for one test."""
+    with session_settings(spark, AS_IF_HUGE):
         yield
+
+
+@pytest.fixture(params=["small", "huge"])
+def either_size(request: pytest.FixtureRequest) -> None:
+    """Run a test with the strategies for small data and again with those for large data."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")

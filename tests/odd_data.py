@@ -8,16 +8,18 @@ from datetime import date, datetime, timedelta
 from tests.support import CSV_HEADER, Record, serial
 from tillmark.operators.segments import SEGMENTS
 
+_NONE = [None, ""]
+
 # Deliberately corrupt or unusual texts for each raw column.
 _ODD_TEXTS = {
-    "invoice_no": [None, "", "c7", " C7", "007", "7 ", "J7"],
-    "stock_code": [None, "", "p1", "P1 ", "é", "\U0001f600", "￮"],
-    "description": [None, "", " ", 'a "b", c', "a\\", "a\nb", "a\r\nb", "a\rb", "\ttab ", "é" * 3000],
-    "quantity": [None, "", "0", "0.4", "0.5", "6.5", "1e1", "+3", " 2 ", "NaN", "6 pcs", "3e9", "-1"],
-    "invoice_date": [None, "", "########", "45000,5", " 45300.25 ", "36892.5", "1e9", "45361.1"],
-    "unit_price": [None, "", "0", "-1", "0.004", ".85", "7E-2", "2,5", "5d", "1e999", "0x1p3"],
-    "customer_id": [None, "", " ", "walk-in", "3.0", " 3", "03", "-5", "9100000000"],
-    "country": [None, "", "HOME", "Home ", "Tél", "Tél", "A, B"],
+    "invoice_no": [*_NONE, "c7", " C7", "007", "7 ", "J7"],
+    "stock_code": [*_NONE, "p1", "P1 ", "é", "\U0001f600", "￮"],
+    "description": [*_NONE, " ", 'a "b", c', "a\\", "a\nb", "a\r\nb", "a\rb", "\ttab ", "é" * 3000],
+    "quantity": [*_NONE, "0", "0.4", "0.5", "6.5", "1e1", "+3", " 2 ", "NaN", "6 pcs", "3e9", "-1"],
+    "invoice_date": [*_NONE, "########", "45000,5", " 45300.25 ", "36892.5", "1e9", "45361.1"],
+    "unit_price": [*_NONE, "0", "-1", "0.004", ".85", "7E-2", "2,5", "5d", "1e999", "0x1p3"],
+    "customer_id": [*_NONE, " ", "walk-in", "3.0", " 3", "03", "-5", "9100000000"],
+    "country": [*_NONE, "HOME", "Home ", "Tél", "Tél", "A, B"],
 }
 _COUNTRIES = ["Home", "Home", "Home", "North", "South"]
 
@@ -41,7 +43,9 @@ def _lines(draw: random.Random, first: date, days: int, invoices: range) -> list
                 "customer_id": str(customer),
                 "country": country,
             }
-            line |= {name: draw.choice(odd) for name, odd in _ODD_TEXTS.items() if draw.random() < 0.08}
+            for name, odd in _ODD_TEXTS.items():
+                if draw.random() < 0.08:
+                    line[name] = draw.choice(odd)
             lines += [line] * draw.choice([1, 1, 1, 1, 2, 3])
     return lines
 
@@ -89,8 +93,9 @@ def _landing_files(draw: random.Random) -> list[Record]:
     reordered = ",".join(reversed(CSV_HEADER.split(",")))
     texts += [None, None, "", "", "\n", "\n", "﻿", CSV_HEADER, body, f"{reordered}\n{body}"]
     texts += [f'{CSV_HEADER}\n \n""\n,,,,,,,\n{CSV_HEADER}\n', texts[0], texts[0]]
+    delivery = {"file_name": "desk.csv", "landed_at": datetime(2025, 1, 1)}
     return [
-        {"file_id": number, "file_name": "desk.csv", "landed_at": datetime(2025, 1, 1), "csv_text": text}
+        {**delivery, "file_id": number, "csv_text": text}
         for number, text in zip(draw.sample(range(-5, 100), len(texts)), texts)
     ]
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillmark import limits
+from tillmark.operators.cleaning import clean_transactions
 from tillmark.queries.definitions import definition_sql
 from tillmark.schemas import RAW_COLUMNS, RAW_TRANSACTIONS
 from tillmark.sources.tables import INPUT_TABLES, input_path
@@ -21,6 +23,15 @@ Record = dict[str, Any]
 
 CSV_HEADER = ",".join(RAW_COLUMNS)
 
+# Makes small data take the ways of large data: no broadcast, and many partitions and passes.
+AS_IF_HUGE = {
+    limits.BROADCAST_BYTES.setting: "0",
+    limits.SUMMARY_ROWS.setting: "0",
+    limits.SORT_ROWS.setting: "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 # Doubles that must agree to the last digit. Other sums may differ with the order of addition.
 _EXACT_COLUMNS = {"monetary", "historical_clv", "aov", "predicted_clv", "unit_price", "total_price"}
 
@@ -51,7 +62,7 @@ def sent(record_id: int, at: str, raw_line: Record) -> Record:
 
 
 def revision(
-    revision_id: int, kind: str | None, invoice: Any, at: str | None, prices: Sequence[str] = (), **changes: Any
+    revision_id: int, kind: str | None, invoice: Any, at: str | None, prices: Sequence[str] = ()
 ) -> Record:
     """A revision of an invoice of customer 1, with one new line per price."""
     return {
@@ -60,19 +71,26 @@ def revision(
         "revised_at": at and datetime.fromisoformat(at),
         "revision_kind": kind,
         "new_lines": [line(unit_price=price) for price in prices],
-        **changes,
     }
 
 
 def arrow_table(rows: Iterable[Record], schema: StructType) -> pa.Table:
+    """Records as an Arrow table; a missing column is null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
 
-def frame(spark: SparkSession, rows: Iterable[Record], schema: StructType = RAW_TRANSACTIONS) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[Record], schema: StructType = RAW_TRANSACTIONS
+) -> DataFrame:
     """Records as a DataFrame; a missing column is null."""
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def cleaned(spark: SparkSession, rows: Iterable[Record]) -> DataFrame:
+    """Raw records as clean lines."""
+    return clean_transactions(frame(spark, rows))
+
+
 def tuples(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str) -> DataFrame:
     """Tuples as a DataFrame with the columns of a DDL string."""
     schema = StructType.fromDDL(columns)

@@ -1,9 +1,10 @@
 """Every query that has a SQL definition gives exactly its rows, columns and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.odd_data import odd_tables
-from tests.support import assert_same, defined_result, write_data_folder
+from tests.support import AS_IF_HUGE, assert_same, defined_result
 from tillmark.queries.definitions import defined_names
 from tillmark.queries.registry import all_queries
 
@@ -16,6 +17,7 @@ SIZE_DEPENDENT = [
     "clv_outliers_by_segment",
     "country_concentration",
     "customer_pareto",
+    "entry_product_value",
     "incremental_master_upsert",
     "invoice_revisions_merge",
     "landing_file_audit",
@@ -30,39 +32,44 @@ SIZE_DEPENDENT = [
     "top_products_by_segment",
 ]
 
-
-@pytest.fixture(scope="module")
-def odd_folder(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("odd"), odd_tables())
+CASES = [
+    *[(name, data) for data in ("sample", "odd", "empty") for name in DEFINED],
+    *[(name, "odd_as_if_huge") for name in SIZE_DEPENDENT],
+]
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
-
-
-def check(spark, name, folder):
-    assert_same(QUERIES[name](spark, str(folder)), defined_result(name, folder))
-
+def folders(sample_data, odd_folder, empty_folder):
+    return {
+        "sample": str(sample_data / "sf0.001"),
+        "odd": odd_folder,
+        "odd_as_if_huge": odd_folder,
+        "empty": empty_folder,
+    }
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, sample_data, name):
-    check(spark, name, sample_data / "sf0.001")
 
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_data(spark, odd_folder, name):
-    check(spark, name, odd_folder)
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_tables(spark, empty_folder, name):
-    check(spark, name, empty_folder)
-
-
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_with_the_strategies_for_large_data(spark, odd_folder, as_if_huge, name):
-    check(spark, name, odd_folder)
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Futures of all selected cases, run a few at a time: one small query can't fill the cores."""
+
+    def run(name, data):
+        session = spark.newSession()
+        if data == "odd_as_if_huge":
+            for key, value in AS_IF_HUGE.items():
+                session.conf.set(key, value)
+        return QUERIES[name](session, folders[data]).toArrow()
+
+    tests = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [test.callspec.params["case"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_gives_what_its_definition_gives(results, folders, case):
+    name, data = case
+    assert_same(results[case].result(), defined_result(name, folders[data]))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
