@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same, rows_of, tuples
 from tillmark import limits
-from tillmark.operators.joins import as_of_join, fits_broadcast, lookup_join, settle
+from tillmark.operators.as_of import as_of_join
+from tillmark.operators.joins import fits_broadcast, lookup_join, materialize_summary
 from tillmark.session import session_settings
 
 
@@ -43,7 +44,7 @@ def test_long_texts_count_towards_the_broadcast_limit(spark):
 
 def test_only_a_short_summary_is_kept_in_the_plan(spark):
     with session_settings(spark, {limits.SUMMARY_ROWS.setting: "10"}):
-        short, long = settle(spark.range(10)), settle(spark.range(50))
+        short, long = materialize_summary(spark.range(10)), materialize_summary(spark.range(50))
     assert (short.isLocal(), short.count()) == (True, 10)
     assert (long.isLocal(), long.count()) == (False, 50)
 
@@ -70,3 +71,10 @@ def test_as_of_join_equals_a_search_through_all_rows(spark, either_size):
     sides = tuples(spark, asked, left), tuples(spark, offered, f"k INT, {right}")
     expected = tuples(spark, [(*row, *match(*row)) for row in asked], f"{left}, {right}")
     assert_same(as_of_join(*sides, ["k"], "asked_at", "offered_at"), expected)
+
+
+def test_a_match_is_carried_through_parts_that_have_none(spark, as_if_huge):
+    asked = spark.range(1000).selectExpr("if(id < 900, 1, 2) AS k", "id AS asked_at")
+    offered = tuples(spark, [(1, 10, "a"), (2, None, "b")], "k INT, offered_at BIGINT, y STRING")
+    found = as_of_join(asked, offered, ["k"], "asked_at", "offered_at").groupBy("k", "y").count()
+    assert rows_of(found) == [(1, "a", 890), (1, None, 10), (2, None, 100)]

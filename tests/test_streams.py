@@ -83,16 +83,17 @@ def test_each_landing_file_is_loaded_once(spark, odd_folder, tmp_path, inbox):
     crash_after_writing(new_job())
     land(deliveries[1::2])
     assert_same(new_job().catch_up(), defined_result("stream_landing_load", odd_folder))
-    expected = defined_result("landing_load", odd_folder)
-    raw = spark.read.parquet(f"{tmp_path}/tables/raw_transactions/*")
-    assert_same(raw.select(expected.column_names), expected)
+    assert_same(new_job().read("raw_transactions"), defined_result("landing_load", odd_folder))
+    malformed = new_job().read("refused_records").where("outcome = 'malformed'")
+    audit = defined_result("landing_file_audit", odd_folder)
+    assert malformed.count() == sum(audit["malformed_records"].to_pylist())
 
 
 def test_dropped_records_are_set_aside_once(spark, tmp_path, inbox):
     deliver(inbox, [sent(1, "2025-01-01", line()), *[sent(2, "2025-01-01", line(""))] * 2])
-    ingest.clean_lines_job(stream_feed(spark, str(inbox)), str(tmp_path)).catch_up()
-    dropped = spark.read.parquet(f"{tmp_path}/rejected_lines/*")
-    assert rows_of(dropped, "record_id", "reasons") == [(2, "missing_customer")]
+    job = ingest.clean_lines_job(stream_feed(spark, str(inbox)), str(tmp_path))
+    job.catch_up()
+    assert rows_of(job.read("rejected_lines"), "record_id", "reasons") == [(2, "missing_customer")]
 
 
 def test_a_churn_event_is_raised_in_silence_and_corrected_by_late_lines(spark, tmp_path, inbox):

@@ -27,18 +27,9 @@ from tillmark.sources.landing import stream_deliveries
 from tillmark.sources.tables import read_raw, read_stored, store
 from tillmark.streaming import churn, ingest, totals
 from tillmark.streaming.feed import stream_feed
+from tillmark.streaming.job import StreamJob
 
-# Streaming jobs that need only the feed, and those that also need the clean lines of the history.
-_FEED_JOBS = {
-    "clean": ingest.clean_lines_job,
-    "quality": ingest.quality_monitor_job,
-    "revenue": totals.daily_revenue_job,
-}
-_HISTORY_JOBS = {
-    "customers": totals.customer_totals_job,
-    "winback": churn.winback_job,
-    "churn": churn.churn_events_job,
-}
+_STREAMS = ("landing", "clean", "quality", "revenue", "customers", "winback", "churn")
 
 _PATH_HELP = {
     "input": "raw invoice lines: a file, a folder or a glob pattern",
@@ -126,17 +117,27 @@ def _score(spark: SparkSession, args: Namespace) -> None:
     store(outlook, args.tables, "next_quarter_outlook")
 
 
+def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
+    if args.job == "landing":
+        return ingest.landing_job(stream_deliveries(spark, args.source), args.output)
+    feed = stream_feed(spark, args.source)
+    match args.job:
+        case "clean":
+            return ingest.clean_lines_job(feed, args.output)
+        case "quality":
+            return ingest.quality_monitor_job(feed, args.output)
+        case "revenue":
+            return totals.daily_revenue_job(feed, args.output)
+        case "customers":
+            return totals.customer_totals_job(feed, _clean_lines(spark, args), args.output)
+    churn_job = churn.winback_job if args.job == "winback" else churn.churn_events_job
+    return churn_job(feed, _clean_lines(spark, args), args.output, _assumptions(args))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job."""
-    if args.job == "landing":
-        job = ingest.landing_job(stream_deliveries(spark, args.source), args.output)
-    elif args.job in _FEED_JOBS:
-        job = _FEED_JOBS[args.job](stream_feed(spark, args.source), args.output)
-    else:
-        history = _clean_lines(spark, args)
-        job = _HISTORY_JOBS[args.job](stream_feed(spark, args.source), history, args.output)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job.start(**trigger).awaitTermination()
+    _stream_job(spark, args).start(**trigger).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -188,9 +189,9 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--months", type=int, default=12, help="default: %(default)s")
     backfill.add_argument("--last-month", type=date.fromisoformat, help="any day of that month")
 
-    stream = command("stream", _stream, ["source", "output"])
-    stream.add_argument("job", choices=["landing", *_FEED_JOBS, *_HISTORY_JOBS])
-    stream.add_argument("--tables", help=f"stage tables, for {', '.join(_HISTORY_JOBS)}")
+    stream = command("stream", _stream, ["source", "output"], valuing)
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--tables", help="stage tables, the history that the last three jobs need")
     stream.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
 
     query = command("query", _query, ["data"])

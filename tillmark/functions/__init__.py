@@ -1 +1,5 @@
-"""Column expressions. Each takes column names or SQL expressions and stays inside the JVM."""
+"""Column expressions. Each takes column names or SQL expressions and stays inside the JVM.
+
+Long formulas are written as SQL text, here and in the operators. Spark parses that in one call,
+whereas every `Column` operation costs several round trips from Python.
+"""

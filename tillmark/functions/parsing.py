@@ -57,12 +57,3 @@ def serial_to_timestamp(serial: str) -> Column:
         TIMESTAMP_NTZ '{_SERIAL_EPOCH}' + ({micros}) * INTERVAL '0.000001' SECOND,
         NULL
     )""")
-
-
-def evaluated_once(*columns: Column) -> Column:
-    """Select named `columns` so that a later filter reuses their values.
-
-    Spark pushes a filter through a projection by copying the expressions into it, which would parse
-    each text again for every mention. A one-row generator stops only the filters on these columns.
-    """
-    return F.inline(F.array(F.struct(*columns)))

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.operators.joins import attach, settle
+from tillmark.operators.joins import materialize_summary, with_summary
 from tillmark.workspace import materialize
 
 # Logarithms keep the few largest customers from claiming clusters of their own.
@@ -33,14 +33,14 @@ def cluster_customers(master: DataFrame, clusters: int = 9, seed: int = 0) -> Cl
     are too few different points.
     """
     dated = master.where("recency IS NOT NULL")
-    scaling = settle(
+    scaling = materialize_summary(
         dated.selectExpr(
             "count(*) AS customers",
             *[f"avg({value}) AS {axis}_mean" for axis, value in _AXES.items()],
             *[f"{_deviation(value)} AS {axis}_deviation" for axis, value in _AXES.items()],
         )
     )
-    points = attach(dated, scaling).selectExpr(
+    points = with_summary(dated, scaling).selectExpr(
         "customer_id",
         "segment",
         *[
@@ -50,12 +50,12 @@ def cluster_customers(master: DataFrame, clusters: int = 9, seed: int = 0) -> Cl
     )
     grouped = _with_group(points, scaling.first()["customers"], clusters, seed)
     by_spend = Window.orderBy(F.desc("m_z"), F.desc("f_z"), "r_z")
-    centres = settle(
+    centres = materialize_summary(
         grouped.groupBy("group")
         .agg(F.count("*").alias("customers"), *[F.avg(name).alias(name) for name in _COORDINATES])
         .withColumn("cluster_no", F.row_number().over(by_spend))
     )
-    numbered = attach(grouped, centres.select("group", "cluster_no"), ["group"])
+    numbered = with_summary(grouped, centres.select("group", "cluster_no"), ["group"])
     customers = numbered.select(*points.columns, "cluster_no")
     return Clustering(customers, centres.drop("group"), scaling)
 

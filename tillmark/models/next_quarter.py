@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillmark.assumptions import STANDARD
 from tillmark.models.logistic import LogisticModel
-from tillmark.operators.joins import attach
+from tillmark.operators.joins import with_summary
 from tillmark.operators.master import identified
 
 QUARTER_DAYS = 91
@@ -184,4 +184,4 @@ def explain_churn(customers: DataFrame, model: LogisticModel) -> DataFrame:
     )
     by = ["segment", "factor"]
     per_segment = effects.groupBy(*by).agg(F.avg("risk_effect").alias("segment_risk_effect"))
-    return attach(effects, per_segment, by)
+    return with_summary(effects, per_segment, by)

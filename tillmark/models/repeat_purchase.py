@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.models.likelihood import Fit, log_gamma, maximize_likelihood
-from tillmark.operators.joins import attach
+from tillmark.operators.joins import with_summary
 from tillmark.operators.master import identified
 from tillmark.operators.orders import purchase_days
 from tillmark.operators.rfm import with_recency, with_tenure
@@ -115,7 +115,7 @@ def predict_purchases(histories: DataFrame, fit: Fit, horizon_days: int = 365) -
     """Add the parameters, the chance `p_alive` and the `expected_purchases` within the horizon."""
     if_alive = _purchases_if_alive(histories, fit, horizon_days)
     return (
-        _with_parameters(attach(histories, if_alive, ["repeat_purchases", "age_days"]), fit)
+        _with_parameters(with_summary(histories, if_alive, ["repeat_purchases", "age_days"]), fit)
         .selectExpr("*", f"if(repeat_purchases = 0, 1, 1 / (1 + exp({_GONE}))) AS p_alive")
         .selectExpr("*", "p_alive * purchases_if_alive AS expected_purchases")
         .drop("purchases_if_alive")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.dates import days_between, month_of
 from tillmark.functions.money import exact_sum, exact_sum_if, percent
+from tillmark.operators.as_of import as_of_join
 from tillmark.operators.cleaning import (
     CANCELLED,
     IS_SALE,
@@ -12,7 +13,6 @@ from tillmark.operators.cleaning import (
     clean_transactions,
     typed_lines,
 )
-from tillmark.operators.joins import as_of_join
 from tillmark.operators.master import identified
 
 IS_REFUND = f"({CANCELLED} AND parsed_quantity < 0 AND parsed_unit_price > 0)"

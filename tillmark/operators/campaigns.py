@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.parsing import evaluated_once
+from tillmark.functions.evaluation import evaluated_once
 from tillmark.operators.cleaning import dated_lines
-from tillmark.operators.joins import attach
+from tillmark.operators.joins import with_summary
 from tillmark.operators.ranking import order_statistics, with_position
 
 # The campaign that suits each segment. Other segments are not contacted.
@@ -48,7 +48,7 @@ def control_sample(master: DataFrame, share: float = 0.1, seed: int = 0) -> Data
     sample_size = f"floor(n * {share}D + 0.5D)"
     last_drawn = order_statistics(lots, ["segment"], "lot", "customer_id", [sample_size])
     drawn = "if(lot = sort_value, customer_id <= sort_tie, lot < sort_value)"
-    return attach(lots, last_drawn, ["segment"]).selectExpr(
+    return with_summary(lots, last_drawn, ["segment"]).selectExpr(
         "customer_id", "segment", f"{drawn} IS TRUE AS in_control"
     )
 
@@ -67,7 +67,7 @@ def campaign_response(
     """
     drawn_on = customers.selectExpr("max(reference_day) AS reference_day")
     spent = (
-        attach(dated_lines(new_lines), drawn_on)
+        with_summary(dated_lines(new_lines), drawn_on)
         .where("invoice_day > reference_day")
         .groupBy("customer_id")
         .agg(F.sum("total_price").alias("spend"))

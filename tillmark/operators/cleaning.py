@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import day_of
-from tillmark.functions.parsing import evaluated_once, serial_to_timestamp, to_integer, to_number
+from tillmark.functions.evaluation import evaluated_once
+from tillmark.functions.parsing import serial_to_timestamp, to_integer, to_number
 
 # Conditions on the result of `with_parsed`. The customer is tested as text: a line whose id is
 # present but unreadable is still a sale, and keeps a null id.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.money import exact_sum, exact_sum_if, percent, rounded
-from tillmark.operators.joins import attach
+from tillmark.operators.joins import with_summary
 from tillmark.operators.master import IS_CHURNED
 from tillmark.operators.ranking import order_statistics, top_rows
 from tillmark.operators.rfm import RFM_VALUES
@@ -173,7 +173,7 @@ def clv_outliers_by_segment(master: DataFrame, fence: int = 3) -> DataFrame:
     )
     value, low, high = (f"rint({name} * 100)" for name in ("predicted_clv", "q1_clv", "q3_clv"))
     return (
-        attach(master, per_segment, ["segment"])
+        with_summary(master, per_segment, ["segment"])
         .selectExpr("*", f"{value} > {high} + {fence} * ({high} - {low}) AS is_outlier")
         .groupBy("segment")
         .agg(

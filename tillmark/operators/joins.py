@@ -7,7 +7,7 @@ limit.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -31,7 +31,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return (size or 0) <= limits.BROADCAST_BYTES.of(frame)
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null is a key like any other."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
@@ -50,19 +50,19 @@ def lookup_join(
 
     A small lookup is broadcast. Otherwise the rows of each heavy key are dealt over as many tasks
     as its share calls for, and only those keys' lookup rows are repeated. Nulls match as in
-    `join_on`. The lookup is read twice, so it should be stored or cheap to compute.
+    `null_safe_join`. The lookup is read twice, so it should be stored or cheap to compute.
 
     Finding the heavy keys takes one more pass over `facts`, unless `line_counts` is given: a stored
     table of all their `keys`, each with the `line_count` behind it.
     """
     if fits_broadcast(lookup):
-        return join_on(facts, F.broadcast(lookup), keys, how)
+        return null_safe_join(facts, F.broadcast(lookup), keys, how)
     tasks = _tasks_per_key(facts, keys, line_counts)
     # The partition number tells identical rows apart and, unlike a random salt, is the same when a
     # lost task is computed again.
     dealt = facts.withColumn("_salt", F.spark_partition_id() % tasks)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return join_on(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+    return null_safe_join(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def _tasks_per_key(facts: DataFrame, keys: Sequence[str], line_counts: DataFrame | None) -> Column:
@@ -84,7 +84,7 @@ def _tasks_per_key(facts: DataFrame, keys: Sequence[str], line_counts: DataFrame
     return F.expr(f"CASE {key_hash} {cases} ELSE 1 END" if cases else "1")
 
 
-def settle(summary: DataFrame) -> DataFrame:
+def materialize_summary(summary: DataFrame) -> DataFrame:
     """Compute a summary once: into the query plan if it is short, else into shared storage."""
     most = limits.SUMMARY_ROWS.of(summary)
     head = summary.limit(most + 1).toArrow()
@@ -93,62 +93,21 @@ def settle(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(head, summary.schema)
 
 
-def join_settled(rows: DataFrame, settled: DataFrame, by: Sequence[str], how: str) -> DataFrame:
-    """Join `rows` to a result of `settle`, whose size is already known."""
+def join_summary(rows: DataFrame, settled: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+    """Join `rows` to a result of `materialize_summary`, whose size is already known."""
     if settled.isLocal():
-        return join_on(rows, F.broadcast(settled), by, how)
+        return null_safe_join(rows, F.broadcast(settled), by, how)
     return lookup_join(rows, settled, by, how)
 
 
-def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to each row the figures of its group, without gathering any group in one task.
 
     `summary` has one row per value of `by`, or exactly one row, which then becomes constants.
     """
     if by:
-        return join_settled(rows, settle(summary), by, "left")
+        return join_summary(rows, materialize_summary(summary), by, "left")
     [figures] = summary.collect()
     return rows.withColumns(
         {field.name: F.lit(figures[field.name]).cast(field.dataType) for field in summary.schema}
     )
-
-
-def as_of_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str, right_time: str
-) -> DataFrame:
-    """Give each left row the latest right row with equal `keys` at or before its time.
-
-    Ties in time go to the greatest of the right side's other columns. Null keys and times match
-    nothing. No pairs are formed: both sides are merged into one timeline of distinct moments per
-    key, which is cut into hours so that a busy key spreads over many tasks.
-    """
-    left = materialize(left)
-    asked = left.select(*keys, F.col(left_time).alias("_at"), F.lit(True).alias("_asked")).dropna()
-    payload = [name for name in right.columns if name not in (*keys, right_time)]
-    offered = lookup_join(right, asked.select(*keys).distinct(), keys, "left_semi").select(
-        *keys, F.col(right_time).alias("_at"), F.struct(right_time, *payload).alias("_match")
-    )
-    timeline = materialize(
-        offered.unionByName(asked, allowMissingColumns=True)
-        .groupBy(*keys, "_at")
-        .agg(F.max("_match").alias("_match"), F.max("_asked").alias("_asked"))
-        .withColumn("_hour", F.expr("unix_date(date(_at)) * 24 + hour(_at)"))
-    ).dropna(subset="_at")
-
-    earlier_hours = Window.partitionBy(*keys).orderBy("_hour")
-    earlier_hours = earlier_hours.rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        timeline.groupBy(*keys, "_hour")
-        .agg(F.max("_match").alias("_match"), F.max("_asked").alias("_asked"))
-        .withColumn("_match", F.max("_match").over(earlier_hours))
-        .where("_asked")
-        .drop("_asked")
-    )
-    hour_so_far = Window.partitionBy(*keys, "_hour").orderBy(F.asc_nulls_first("_at"))
-    matches = materialize(
-        timeline.unionByName(carried_in, allowMissingColumns=True)
-        .withColumn("_match", F.max("_match").over(hour_so_far))
-        .where("_asked AND _match IS NOT NULL")
-        .select(*keys, F.col("_at").alias(left_time), "_match.*")
-    )
-    return lookup_join(left, matches, [*keys, left_time])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillmark.assumptions import DAYS_PER_MONTH, STANDARD, Assumptions
 from tillmark.functions.dates import days_between, months_apart
 from tillmark.functions.money import percent
-from tillmark.operators.joins import attach
+from tillmark.operators.joins import with_summary
 from tillmark.operators.master import IS_ACTIVE, IS_CHURNED, identified
 from tillmark.operators.orders import purchase_days, purchase_months
 from tillmark.operators.rfm import with_recency
@@ -100,7 +100,7 @@ def survival_adjusted_clv(
 ) -> DataFrame:
     """Each customer's value over the lifespan that the data shows, beside the assumed one."""
     monthly_spend = f"monetary * {DAYS_PER_MONTH} / greatest(tenure_days, {assumptions.floor_days})"
-    return attach(master, mean_lifespan(survival_curve(master), horizon_days)).selectExpr(
+    return with_summary(master, mean_lifespan(survival_curve(master), horizon_days)).selectExpr(
         "customer_id",
         "segment",
         "predicted_clv",

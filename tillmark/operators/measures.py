@@ -6,7 +6,7 @@ once in every slice they touch, with their whole value, so customer measures don
 slices of a line column.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,24 +49,54 @@ def segmented_orders(
     return relate(orders, master_from_orders(orders, assumptions), ["segment"])
 
 
-def measures(
-    related: DataFrame, by: Sequence[str] = (), required: DataFrame | None = None
-) -> DataFrame:
-    """The ten measures for each combination of `by`, from a result of `relate`.
+def measures(related: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ten measures for each combination of `by`, from a result of `relate`."""
+    return _measures_of(_orders_and_customers(related, by), by)
+
 
-    One shuffle reduces the rows both to distinct orders and to distinct customers per slice.
-    Neither is keyed by the slice alone, so a dominant slice is no burden on any task. The slices in
-    `required` get a row even if they hold nothing.
+def _orders_and_customers(related: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per distinct order (`is_order`) and one per distinct customer in each slice.
+
+    One shuffle gives both. Neither is keyed by the slice alone, so a dominant slice is no burden on
+    any task.
     """
     if {"churned", "churn_status"} & set(by):
         raise ValueError("the churn measures set their own churn filter and can't be sliced by it")
     per_order, per_customer = [*by, "invoice_no"], [*by, *_CUSTOMER_FIGURES]
     columns = dict.fromkeys([*per_order, *per_customer])
-    units = related.groupingSets([per_order, per_customer], *columns).agg(
+    return related.groupingSets([per_order, per_customer], *columns).agg(
         F.sum("revenue").alias("revenue"), F.expr("grouping(churned) = 1 AS is_order")
     )
-    if required is not None:
-        units = units.unionByName(required, allowMissingColumns=True)
+
+
+def _overlapping_measures(
+    related: DataFrame,
+    cell: Sequence[str],
+    to_slices: Callable[[DataFrame], DataFrame],
+    required: DataFrame,
+) -> DataFrame:
+    """The measures for slices that overlap, such as subtotals.
+
+    The rows of an order or a customer, at most one per cell, are brought together first. Their
+    copies for the many slices are then made and merged inside a task, and never shuffled.
+
+    Args:
+        cell: the columns of `related` that decide which slices a row is in.
+        to_slices: repeats each row for its slices, adding the columns that name them.
+        required: those columns, for the slices that get a row even if they hold nothing.
+    """
+    by = required.columns
+    units = _orders_and_customers(related, cell).repartition("invoice_no", "customer_id")
+    per_slice = (
+        to_slices(units)
+        .groupBy(*by, "is_order", "invoice_no", *_CUSTOMER_FIGURES)
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+    return _measures_of(per_slice.unionByName(required, allowMissingColumns=True), by)
+
+
+def _measures_of(units: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The measures from each slice's distinct orders and customers."""
     totals = units.groupBy(*by).agg(
         F.expr("sum(revenue) FILTER (WHERE is_order) AS total_revenue"),
         F.count_if("is_order").alias("total_orders"),
@@ -104,9 +134,13 @@ def for_every_subtotal(rows: DataFrame, dimensions: dict[str, str]) -> DataFrame
 
 def measures_with_subtotals(related: DataFrame, dimensions: dict[str, str]) -> DataFrame:
     """The measures for every subset of `dimensions`, each computed afresh and never added up."""
-    flags = list(dimensions.values())
-    grand_total = related.sparkSession.sql(f"SELECT {', '.join(f'false AS {x}' for x in flags)}")
-    return measures(for_every_subtotal(related, dimensions), [*flags, *dimensions], grand_total)
+    grand_total = related.sparkSession.range(1, numPartitions=1).select(
+        *[F.lit(False).alias(flag) for flag in dimensions.values()],
+        *[F.lit(None).alias(name) for name in dimensions],
+    )
+    return _overlapping_measures(
+        related, list(dimensions), lambda rows: for_every_subtotal(rows, dimensions), grand_total
+    )
 
 
 def measures_by_product(lines: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:
@@ -140,10 +174,14 @@ def measures_by_saved_filter(
     per_segment = filters.withColumn(
         "segment", F.explode(F.when(F.size("segments") > 0, chosen).otherwise(any_segment))
     )
-    selected = lookup_join(orders, per_segment, ["segment"], "inner").where("""
-        if(size(countries) > 0, array_contains(countries, country), true)
-        AND if(size(stock_codes) > 0, array_contains(stock_codes, named_code), true)
-        AND (date_from IS NULL OR invoice_day >= date_from)
-        AND (date_to IS NULL OR invoice_day <= date_to)
-    """)
-    return measures(selected, ["filter_id"], filters.select("filter_id"))
+
+    def to_selections(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, per_segment, ["segment"], "inner").where("""
+            if(size(countries) > 0, array_contains(countries, country), true)
+            AND if(size(stock_codes) > 0, array_contains(stock_codes, named_code), true)
+            AND (date_from IS NULL OR invoice_day >= date_from)
+            AND (date_to IS NULL OR invoice_day <= date_to)
+        """)
+
+    cell = ["segment", "country", "named_code", "invoice_day"]
+    return _overlapping_measures(orders, cell, to_selections, filters.select("filter_id"))

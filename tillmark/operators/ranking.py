@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark import limits
-from tillmark.operators.joins import attach, join_settled, settle
+from tillmark.operators.joins import join_summary, materialize_summary, with_summary
 from tillmark.workspace import materialize
 
 # Both bandings keep the sort order. The first is logarithmic, needs no knowledge of the data and
@@ -28,11 +28,6 @@ _FINER_BAND = """floor(4096 * if(
 _INSIDE_BAND = "sort_value BETWEEN low AND high AND sort_tie BETWEEN low_tie AND high_tie"
 
 
-def _nulls_last(value: str) -> str:
-    """A numeric SQL expression with null as NaN, which Spark sorts last and equates with itself."""
-    return f"coalesce(double({value}), double('NaN'))"
-
-
 def order_statistics(
     rows: DataFrame, by: Sequence[str], value: str, tie: str, positions: Sequence[str]
 ) -> DataFrame:
@@ -58,12 +53,8 @@ def order_statistics(
     )
     too_large = f"band_rows > {limits.SORT_ROWS.of(rows)} AND (low < high OR low_tie < high_tie)"
     while True:
-        wanted = settle(
-            bands.where("position > rows_before AND position <= rows_before + band_rows")
-            .withColumn("position", F.expr("position - rows_before"))
-            .drop("band", "rows_before", "n")
-        )
-        candidates = join_settled(keys, wanted, by, "inner").where(_INSIDE_BAND)
+        wanted = materialize_summary(_band_at_position(bands))
+        candidates = join_summary(keys, wanted, by, "inner").where(_INSIDE_BAND)
         if wanted.where(too_large).isEmpty():
             break
         bands = _count_bands(candidates, [*by, "target", "position"], _FINER_BAND)
@@ -77,6 +68,7 @@ def order_statistics(
 
 
 def _count_bands(keys: DataFrame, by: Sequence[str], band: str) -> DataFrame:
+    """Each band's size and bounds, the `rows_before` it and the size `n` of its group."""
     group = f"PARTITION BY {', '.join(by)}"
     return (
         keys.groupBy(*by, F.expr(f"{band} AS band"))
@@ -95,6 +87,15 @@ def _count_bands(keys: DataFrame, by: Sequence[str], band: str) -> DataFrame:
     )
 
 
+def _band_at_position(bands: DataFrame) -> DataFrame:
+    """For each target the one band that holds its `position`, which then counts from there."""
+    return (
+        bands.where("position > rows_before AND position <= rows_before + band_rows")
+        .withColumn("position", F.expr("position - rows_before"))
+        .drop("band", "rows_before", "n")
+    )
+
+
 def with_tiles(
     rows: DataFrame, orders: Mapping[str, str], tie: str, tiles: int, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -108,28 +109,56 @@ def with_tiles(
     """
     if tiles < 2:
         raise ValueError("tiles must be at least 2")
+    # Nulls become keys that sort last. Spark puts NaN above infinity and equates it with itself.
+    values = [f"coalesce(double({value}), double('NaN'))" for value in orders.values()]
     tie_key = f"coalesce(bigint({tie}), {2**31})"
-    values = [_nulls_last(value) for value in orders.values()]
-    stacked = rows.selectExpr(*by, tie, f"posexplode(array({', '.join(values)})) AS (order_no, x)")
+
+    def tile_of(order_no: int) -> Column:
+        """One more than the number of tiles whose last row comes before this row."""
+        edges = range(order_no * (tiles - 1), (order_no + 1) * (tiles - 1))
+        passed = [f"int({_is_beyond(edge, values[order_no], tie_key)})" for edge in edges]
+        return F.expr(" + ".join(["1", *passed]))
+
+    return (
+        with_summary(rows, _tile_edges(rows, values, tie_key, tiles, by), by)
+        .withColumns({name: tile_of(order_no) for order_no, name in enumerate(orders)})
+        .drop("_edge_values", "_edge_ties")
+    )
+
+
+def _tile_edges(
+    rows: DataFrame, values: Sequence[str], tie: str, tiles: int, by: Sequence[str]
+) -> DataFrame:
+    """Per group, arrays of the sort keys that end each tile but the last, order after order."""
+    stacked = rows.selectExpr(
+        *by, f"{tie} AS tie", f"posexplode(array({', '.join(values)})) AS (order_no, value)"
+    )
+    # The first tiles take one row each of what an even split leaves over.
     tile_ends = [f"{no} * (n DIV {tiles}) + least({no}, n % {tiles})" for no in range(1, tiles)]
-    edges = (
-        order_statistics(stacked, [*by, "order_no"], "x", tie_key, tile_ends)
+    return (
+        order_statistics(stacked, [*by, "order_no"], "value", "tie", tile_ends)
         .groupBy(*by)
         .agg(F.expr("sort_array(collect_list((order_no, target, sort_value, sort_tie))) AS edges"))
         .selectExpr(*by, "edges.sort_value AS _edge_values", "edges.sort_tie AS _edge_ties")
     )
 
-    def tile_of(order_no: int, value: str) -> Column:
-        """One more than the number of tiles whose last row comes before this row."""
-        passed = [
-            f"int(if({value} = get(_edge_values, {edge}),"
-            f" {tie_key} > get(_edge_ties, {edge}), {value} > get(_edge_values, {edge})))"
-            for edge in range(order_no * len(tile_ends), (order_no + 1) * len(tile_ends))
-        ]
-        return F.expr(" + ".join(["1", *passed]))
 
-    columns = {name: tile_of(no, value) for no, (name, value) in enumerate(zip(orders, values))}
-    return attach(rows, edges, by).withColumns(columns).drop("_edge_values", "_edge_ties")
+def _is_beyond(edge: int, value: str, tie: str) -> str:
+    """SQL for whether a row sorts after one of the `_tile_edges`."""
+    edge_value, edge_tie = f"get(_edge_values, {edge})", f"get(_edge_ties, {edge})"
+    return f"if({value} = {edge_value}, {tie} > {edge_tie}, {value} > {edge_value})"
+
+
+def sorted_parts(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort over many tasks, adding each row's partition `_part` and a `_serial` that counts in it.
+
+    The rows are stored, as a sort that is computed again may choose other partition bounds.
+    """
+    return materialize(
+        rows.orderBy(*order).selectExpr(
+            "*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial"
+        )
+    )
 
 
 def with_position(
@@ -138,38 +167,35 @@ def with_position(
     """Add each row's `position` in its group, from 1, and the group's size as `group_rows`.
 
     For each column `x` in `running`, also add `x_so_far`, its sum up to and including the row, and
-    `x_total`. `order` must leave no ties. The sorted rows are stored before they are counted, as
-    a sort that is computed again may choose other partition bounds.
+    `x_total`. `order` must leave no ties.
     """
-    ordered = materialize(
-        rows.orderBy(*by, *order).selectExpr(
-            "*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial"
-        )
+    ordered = sorted_parts(rows, [*by, *order])
+    in_part = Window.partitionBy(*by, "_part").orderBy("_serial")
+    return with_summary(ordered, _partition_offsets(ordered, by, running), [*by, "_part"]).select(
+        *rows.columns,
+        F.expr("_rows_before + _serial - _first_serial + 1 AS position"),
+        F.col("_rows_total").alias("group_rows"),
+        *[(F.col(f"{x}_before") + F.sum(x).over(in_part)).alias(f"{x}_so_far") for x in running],
+        *[f"{x}_total" for x in running],
     )
+
+
+def _partition_offsets(ordered: DataFrame, by: Sequence[str], running: Sequence[str]) -> DataFrame:
+    """Per group and partition, the rows and sums of the partitions before it and of all of them."""
     parts = ordered.groupBy(*by, "_part").agg(
-        F.count("*").alias("_rows"),
         F.min("_serial").alias("_first_serial"),
+        F.count("*").alias("_rows"),
         *[F.sum(name).alias(name) for name in running],
     )
     group = Window.partitionBy(*by)
     earlier_parts = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = {name: f"_before{name}" for name in ["_rows", *running]}
-    offsets = parts.select(
+    sums = ["_rows", *running]
+    return parts.select(
         *by,
         "_part",
         "_first_serial",
-        F.sum("_rows").over(group).alias("group_rows"),
-        *[F.sum(name).over(group).alias(f"{name}_total") for name in running],
-        *[F.zeroifnull(F.sum(name).over(earlier_parts)).alias(to) for name, to in carried.items()],
-    )
-    part_so_far = Window.partitionBy(*by, "_part").orderBy("_serial")
-    sums = {
-        f"{name}_so_far": F.col(carried[name]) + F.sum(name).over(part_so_far) for name in running
-    }
-    return (
-        attach(ordered, offsets, [*by, "_part"])
-        .withColumns({"position": F.expr("_before_rows + _serial - _first_serial + 1"), **sums})
-        .drop("_part", "_serial", "_first_serial", *carried.values())
+        *[F.zeroifnull(F.sum(name).over(earlier_parts)).alias(f"{name}_before") for name in sums],
+        *[F.sum(name).over(group).alias(f"{name}_total") for name in sums],
     )
 
 

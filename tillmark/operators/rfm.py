@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.dates import days_between
 from tillmark.functions.money import merged_value
-from tillmark.operators.joins import attach
+from tillmark.operators.joins import with_summary
 from tillmark.operators.orders import order_facts
 from tillmark.operators.ranking import with_tiles
 from tillmark.operators.segments import SCORES, TOP_SCORE, with_segment
@@ -43,7 +43,7 @@ def with_recency(customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     latest = customers.groupBy(*by).agg(F.expr("date(max(last_purchase)) AS reference_day"))
     recency = days_between("last_purchase", "reference_day")
-    return attach(customers, latest, by).withColumn("recency", recency)
+    return with_summary(customers, latest, by).withColumn("recency", recency)
 
 
 def with_tenure(customers: DataFrame) -> DataFrame:

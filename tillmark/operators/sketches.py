@@ -10,7 +10,7 @@ from tillmark.assumptions import STANDARD
 from tillmark.functions.dates import month_of
 from tillmark.functions.money import subtotal_value
 from tillmark.operators.cleaning import dated_lines
-from tillmark.operators.joins import attach
+from tillmark.operators.joins import with_summary
 from tillmark.operators.master import identified
 from tillmark.operators.measures import for_every_subtotal
 from tillmark.operators.rfm import SCORE_ORDERS
@@ -48,7 +48,7 @@ def approx_rfm_scores(base: DataFrame) -> DataFrame:
         passed = [f"int({values[score]} > {score}_cuts[{cut}])" for cut in range(TOP_SCORE - 1)]
         return F.expr(" + ".join(["1", *passed])).alias(score)
 
-    scored = attach(base, cuts).select(*base.columns, *map(score_of, values))
+    scored = with_summary(base, cuts).select(*base.columns, *map(score_of, values))
     return scored.withColumn("segment", segment_label())
 
 

@@ -5,14 +5,14 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.assumptions import STANDARD, Assumptions
 from tillmark.functions.dates import month_of
 from tillmark.functions.money import merge_subtotals, percent, subtotal_value
 from tillmark.operators.cleaning import dated_lines
-from tillmark.operators.joins import attach
+from tillmark.operators.joins import with_summary
 from tillmark.operators.master import IS_ACTIVE, IS_CHURNED, appraised
 from tillmark.operators.orders import order_facts
 from tillmark.operators.rfm import BASE_COLUMNS, with_recency, with_scores, with_tenure
@@ -71,7 +71,7 @@ def month_end_facts(
         raise ValueError("months must be at least 1")
     totals = materialize(_running_totals(lines))
     if last_month is None:
-        totals = attach(totals, totals.selectExpr("max(month) AS last_month"))
+        totals = with_summary(totals, totals.selectExpr("max(month) AS last_month"))
     else:
         totals = totals.withColumn("last_month", F.lit(last_month.replace(day=1)))
     standing = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillmark.assumptions import DAYS_PER_MONTH, STANDARD, Assumptions
 from tillmark.functions.money import exact_sum, exact_sum_if, percent
 from tillmark.operators.cleaning import dated_lines
-from tillmark.operators.joins import attach
+from tillmark.operators.joins import with_summary
 from tillmark.operators.master import identified, master_from_orders
 from tillmark.operators.orders import order_facts, purchase_days
 from tillmark.workspace import materialize
@@ -22,7 +22,8 @@ def _for_each(rows: DataFrame, name: str, values: Sequence[int]) -> DataFrame:
 
 def with_cutoff(daily: DataFrame, held_out_days: int) -> DataFrame:
     """Add the `cutoff`, `held_out_days` before the last `invoice_day` of stored rows."""
-    return attach(daily, daily.selectExpr(f"date_sub(max(invoice_day), {held_out_days}) AS cutoff"))
+    cutoff = daily.selectExpr(f"date_sub(max(invoice_day), {held_out_days}) AS cutoff")
+    return with_summary(daily, cutoff)
 
 
 def churn_threshold_sweep(

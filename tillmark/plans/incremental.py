@@ -10,7 +10,7 @@ from tillmark.assumptions import STANDARD, Assumptions
 from tillmark.functions.dates import month_of
 from tillmark.functions.money import SUBTOTAL, merge_subtotals, subtotal_value
 from tillmark.operators.cleaning import clean_transactions
-from tillmark.operators.joins import fits_broadcast, join_on
+from tillmark.operators.joins import fits_broadcast, null_safe_join
 from tillmark.operators.master import customer_master
 from tillmark.operators.orders import order_facts
 from tillmark.operators.rfm import with_recency, with_scores, with_tenure
@@ -44,11 +44,11 @@ _TOTALS = struct(
 )
 
 
-def _concerned(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+def _with_keys_in(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of a table with unique keys that a batch names; a small batch spares its shuffle."""
     named = batch.select(*keys)
     named = F.broadcast(named) if fits_broadcast(named) else named.distinct()
-    return join_on(stored, named, keys, "left_semi")
+    return null_safe_join(stored, named, keys, "left_semi")
 
 
 class CustomerStore:
@@ -94,7 +94,7 @@ class CustomerStore:
             raise RuntimeError("load the history before applying a feed")
         records = materialize(clean_transactions(feed).distinct())
         from_feeds = self.lines().select("record_id").where("record_id IS NOT NULL")
-        seen = _concerned(from_feeds, records, ["record_id"])
+        seen = _with_keys_in(from_feeds, records, ["record_id"])
         unseen = records.join(seen, "record_id", "left_anti")
         pending = store(
             unseen.withColumn("sent_month", month_of("sent_at")),
@@ -123,8 +123,8 @@ class CustomerStore:
         orders, keys = materialize(order_facts(lines)), _ORDER_KEYS.names
         if batch == 0:
             return orders.withColumn("frequency", F.lit(1))
-        known = _concerned(self._orders.read(before=batch), orders, keys)
-        marked = join_on(orders, known.withColumn("frequency", F.lit(0)), keys, "left")
+        known = _with_keys_in(self._orders.read(before=batch), orders, keys)
+        marked = null_safe_join(orders, known.withColumn("frequency", F.lit(0)), keys, "left")
         return materialize(marked.fillna(1, "frequency"))
 
     def _merged_totals(self, changes: DataFrame, batch: int) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.parsing import evaluated_once
+from tillmark.functions.evaluation import evaluated_once
 from tillmark.schemas import RAW_COLUMNS
 from tillmark.sources import files
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 from tillmark.assumptions import STANDARD, Assumptions
 from tillmark.functions.dates import days_between
 from tillmark.operators.cleaning import clean_transactions, dated_lines
-from tillmark.operators.joins import attach, lookup_join
+from tillmark.operators.joins import lookup_join, with_summary
 from tillmark.operators.master import IS_CHURNED, appraised, identified
 from tillmark.operators.orders import order_facts
 from tillmark.operators.rfm import segmented_customers
@@ -45,7 +45,7 @@ def winback_job(
     churned = store_once(spark, folder, "churned_customers", churned_customers)
     history_end = churned.selectExpr("max(reference_day) AS history_end")
     later_lines = (
-        attach(identified(dated_lines(clean_transactions(feed))), history_end)
+        with_summary(identified(dated_lines(clean_transactions(feed))), history_end)
         .where("invoice_day > history_end")
         .select("record_id", "customer_id", "invoice_date", "total_price")
     )
@@ -144,7 +144,7 @@ def churn_events_job(
     past = spark.readStream.schema(stored.schema).parquet(f"{folder}/history_last_days")
     days = dated_lines(clean_transactions(feed)).select(*past.columns).union(past)
     calendars = (
-        attach(days, stored.selectExpr("max(invoice_day) AS history_end"))
+        with_summary(days, stored.selectExpr("max(invoice_day) AS history_end"))
         .where(f"history_end IS NULL OR invoice_day + {silent_days} > history_end")
         .groupBy("customer_id")
         .agg(

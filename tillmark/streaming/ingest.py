@@ -23,7 +23,7 @@ def clean_lines_job(feed: DataFrame, folder: str) -> StreamJob:
             kept.append(clean_transactions(records), batch)
             dropped.append(rejected_lines(records), batch)
 
-    return StreamJob(first_arrivals(feed, ["record_id"]), "append", write_batch, kept)
+    return StreamJob(first_arrivals(feed, ["record_id"]), "append", write_batch, kept, [dropped])
 
 
 def _file_totals(raw: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def landing_job(deliveries: DataFrame, folder: str) -> StreamJob:
             refused.append(refused_records(records), batch)
         totals.append(_file_totals(lines), batch)
 
-    return StreamJob(stream, "append", write_batch, totals)
+    return StreamJob(stream, "append", write_batch, totals, [raw, refused])
 
 
 def quality_monitor_job(feed: DataFrame, folder: str, late_hours: int = 24) -> StreamJob:

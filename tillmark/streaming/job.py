@@ -1,6 +1,6 @@
 """Running a stream into a `BatchTable`, exactly once across restarts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -25,7 +25,7 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming DataFrame, what to do with each of its micro-batches, and the resulting table.
+    """A streaming DataFrame, what to do with each of its micro-batches, and the resulting tables.
 
     After a stop, Spark repeats the unfinished micro-batch with the same rows and number, and the
     table lets it take its own place. The checkpoint lies inside the table's folder so that the two
@@ -36,6 +36,12 @@ class StreamJob:
     output_mode: str
     write_batch: Callable[[DataFrame, int], Any]
     table: BatchTable
+    side_tables: Sequence[BatchTable] = ()
+
+    def read(self, name: str | None = None) -> DataFrame:
+        """The current rows of the job's table, or of the side table with that name."""
+        tables = {table.name: table for table in (self.table, *self.side_tables)}
+        return tables[name or self.table.name].read()
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume with the arguments of `DataStreamWriter.trigger`, if any."""
@@ -55,4 +61,4 @@ class StreamJob:
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
         self.start(availableNow=True).awaitTermination()
-        return self.table.read()
+        return self.read()
