@@ -19,6 +19,7 @@ from tillmark.workspace import materialize
 
 RFM_VALUES = ("recency", "frequency", "monetary")
 BASE_COLUMNS = ("customer_id", *RFM_VALUES)
+TENURE_COLUMNS = ("customer_id", "first_purchase", "last_purchase", "tenure_days")
 
 # What each score rises with. A low recency is good, so it is ranked in reverse.
 SCORE_ORDERS = dict(zip(SCORES, ("-recency", "frequency", "monetary")))

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.assumptions import Assumptions
 from tillmark.operators import master, rfm
 from tillmark.operators.cleaning import clean_transactions
+from tillmark.operators.orders import order_facts
 from tillmark.operators.segments import with_segment
 from tillmark.session import run_together
 from tillmark.sources.csv_exports import EXPORTS, write_export
@@ -33,8 +34,8 @@ STAGE_NAMES = (
 STEPS = (
     ("raw_transactions",),
     ("clean_transactions",),
-    ("rfm_base", "customer_tenure"),
-    ("rfm_scored",),
+    ("rfm_base",),
+    ("rfm_scored", "customer_tenure"),
     ("rfm_segmented",),
     ("clv_analysis", "churn_analysis", "customer_master"),
 )
@@ -63,6 +64,11 @@ class Run:
 
         run_together(self.spark, *[partial(build_stage, stage) for stage in stages])
 
+    @cached_property
+    def _customers(self) -> DataFrame:
+        """One aggregation of the lines, which serves both the RFM values and the tenure."""
+        return rfm.customer_facts(order_facts(self.tables["clean_transactions"]))
+
     def _derive(self, stage: str) -> DataFrame:
         """The rows of a stage, from the `tables` of the stages before it."""
         tables, assumptions = self.tables, self.assumptions
@@ -73,10 +79,10 @@ class Run:
         recipes: dict[str, Callable[[], DataFrame]] = {
             "raw_transactions": lambda: self.source,
             "clean_transactions": lambda: clean_transactions(tables["raw_transactions"]),
-            "rfm_base": lambda: rfm.rfm_base(tables["clean_transactions"]),
+            "rfm_base": lambda: self._customers.select(*rfm.BASE_COLUMNS),
             "rfm_scored": lambda: rfm.with_scores(tables["rfm_base"]),
             "rfm_segmented": lambda: with_segment(tables["rfm_scored"]),
-            "customer_tenure": lambda: rfm.customer_tenure(tables["clean_transactions"]),
+            "customer_tenure": lambda: self._customers.select(*rfm.TENURE_COLUMNS),
             "clv_analysis": lambda: master.clv_analysis(with_tenure(), assumptions),
             "churn_analysis": lambda: master.churn_analysis(tables["rfm_segmented"], assumptions),
             "customer_master": lambda: master.customer_master(with_tenure(), assumptions),

@@ -15,7 +15,7 @@ from tillmark.queries.inputs import build_master, read_lines, read_raw_lines
 from tillmark.session import run_together
 from tillmark.sources.csv_exports import read_export, write_export
 from tillmark.sources.tables import input_path
-from tillmark.workspace import materialize, new_folder
+from tillmark.workspace import new_folder
 
 # The first and last day that the raw history is meant to cover.
 TRADING_PERIOD = (date(2023, 1, 1), date(2024, 12, 31))
@@ -75,12 +75,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the stages as the batch job does, and cross-check their counts, dates and revenue."""
-
-    def keep(rows: DataFrame, stage: str) -> DataFrame:
-        # Three checks reach the tenure, and each would scan the lines for it again.
-        return materialize(rows) if stage == "customer_tenure" else rows
-
     run = Run(read_raw_lines(spark, data_dir), STANDARD)
     for step in STEPS:
-        run.build(step, keep)
+        run.build(step, save=lambda rows, stage: rows)
     return validation.validation_report(run.tables, *TRADING_PERIOD)

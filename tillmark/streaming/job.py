@@ -4,10 +4,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.session import session_settings
+from tillmark.session import is_local, session_settings
 from tillmark.sources.batch_table import BatchTable
 
 # State grows with the data, because no record is ever too late. RocksDB keeps it on disk, and
@@ -19,8 +19,16 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Left alone, Spark starts one task per new file just to look up its size.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+def _missing_settings(spark: SparkSession) -> dict[str, str]:
+    """What a stream should run with, where the session has made no choice of its own."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    # Left alone, Spark starts one task per new file just to look up its size.
+    wanted = {**_STATE_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    if is_local(spark):
+        # Streams don't merge small partitions, so one machine would keep 200 stores per operator.
+        wanted["spark.sql.shuffle.partitions"] = cores
+    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
 
 
 @dataclass(frozen=True)
@@ -53,9 +61,7 @@ class StreamJob:
         )
         if trigger:
             writer = writer.trigger(**trigger)
-        defaults = {**_STATE_SETTINGS, _LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
-        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        with session_settings(spark, unset):
+        with session_settings(spark, _missing_settings(spark)):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
