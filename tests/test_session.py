@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tillmark.session import run_together, session_settings
+from tillmark.session import run_together, session_defaults, session_settings
 from tillmark.workspace import CHECKPOINT_SETTING, cached, materialize, new_folder, shared_folder
 
 
@@ -46,6 +46,14 @@ def test_a_cache_and_settings_end_with_their_block(spark):
     assert not rows.is_cached and spark.conf.get("spark.sql.session.timeZone") == zone
 
 
+def test_defaults_give_way_to_the_sessions_own_choice(spark):
+    chosen, open_cost = "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(chosen), spark.conf.get(open_cost)
+    with session_defaults(spark, {chosen: "77", open_cost: "77"}):
+        assert (spark.conf.get(chosen), spark.conf.get(open_cost)) == (before[0], "77")
+    assert (spark.conf.get(chosen), spark.conf.get(open_cost)) == before
+
+
 def test_actions_run_together_return_in_order_and_pass_on_failures(spark):
     assert run_together(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
     with pytest.raises(ZeroDivisionError):

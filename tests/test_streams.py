@@ -69,6 +69,15 @@ def test_batches_and_a_crash_do_not_change_the_result(spark, odd_folder, tmp_pat
     assert_same(new_job().catch_up(), defined_result(name, odd_folder))
 
 
+def test_one_run_may_take_many_micro_batches(spark, odd_folder, tmp_path, inbox):
+    records = odd_tables()["transaction_feed"]
+    for part in range(3):
+        deliver(inbox, records[part::3])
+    job = totals.daily_revenue_job(stream_feed(spark, str(inbox), bytes_per_batch=1), str(tmp_path))
+    assert_same(job.catch_up(), defined_result("stream_daily_revenue", odd_folder))
+    assert job.table.last_batch() == 2
+
+
 def test_each_landing_file_is_loaded_once(spark, odd_folder, tmp_path, inbox):
     def land(deliveries):
         for delivery in deliveries:

@@ -137,7 +137,7 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job."""
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    _stream_job(spark, args).start(**trigger).awaitTermination()
+    _stream_job(spark, args).run(**trigger)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

@@ -9,6 +9,7 @@ from tillmark.operators.joins import lookup_join
 from tillmark.operators.master import master_from_orders
 from tillmark.operators.orders import order_facts
 from tillmark.plans.stages import export_for_dashboard
+from tillmark.session import session_defaults
 from tillmark.sources import files
 from tillmark.sources.csv_exports import EXPORTS
 from tillmark.sources.landing import loaded_lines, read_deliveries, split_records
@@ -27,7 +28,8 @@ def load_landing(spark: SparkSession, landing_folder: str, table_folder: str) ->
     """
     records = split_records(read_deliveries(spark, landing_folder))
     files.require_outside(spark, landing_folder, f"{table_folder}/{RECORDS_TABLE}")
-    return store(records.where("outcome != 'header'"), table_folder, RECORDS_TABLE, ["outcome"])
+    with session_defaults(spark, files.small_file_settings(spark)):
+        return store(records.where("outcome != 'header'"), table_folder, RECORDS_TABLE, ["outcome"])
 
 
 def run_from_files(

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -48,6 +48,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Like `session_settings`, but only where the session has made no choice of its own."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return session_settings(spark, unset)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster.
 

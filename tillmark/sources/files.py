@@ -9,6 +9,19 @@ from pyspark.sql import SparkSession
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Session settings for reading very many small files.
+
+    Left alone, Spark gives a task only 32 of them, so that its output is tiny too, and a stream
+    starts one task per new file just to look up its size.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -4,10 +4,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
 
-from tillmark.session import is_local, session_settings
+from tillmark.session import is_local, session_defaults
+from tillmark.sources import files
 from tillmark.sources.batch_table import BatchTable
 
 # State grows with the data, because no record is ever too late. RocksDB keeps it on disk, and
@@ -20,17 +20,6 @@ _STATE_SETTINGS = {
 }
 
 
-def _missing_settings(spark: SparkSession) -> dict[str, str]:
-    """What a stream should run with, where the session has made no choice of its own."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    # Left alone, Spark starts one task per new file just to look up its size.
-    wanted = {**_STATE_SETTINGS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    if is_local(spark):
-        # Streams don't merge small partitions, so one machine would keep 200 stores per operator.
-        wanted["spark.sql.shuffle.partitions"] = cores
-    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A streaming DataFrame, what to do with each of its micro-batches, and the resulting tables.
@@ -51,8 +40,11 @@ class StreamJob:
         tables = {table.name: table for table in (self.table, *self.side_tables)}
         return tables[name or self.table.name].read()
 
-    def start(self, **trigger: Any) -> StreamingQuery:
-        """Start or resume with the arguments of `DataStreamWriter.trigger`, if any."""
+    def run(self, **trigger: Any) -> None:
+        """Start or resume, with the arguments of `DataStreamWriter.trigger`, and wait for the end.
+
+        Meanwhile the stream is listed in `spark.streams.active`, where it can be stopped.
+        """
         spark = self.table.spark
         writer = (
             self.updates.writeStream.outputMode(self.output_mode)
@@ -61,10 +53,14 @@ class StreamJob:
         )
         if trigger:
             writer = writer.trigger(**trigger)
-        with session_settings(spark, _missing_settings(spark)):
-            return writer.start()
+        settings = {**_STATE_SETTINGS, **files.small_file_settings(spark)}
+        if is_local(spark):
+            # Streams don't merge small partitions, so one machine would keep 200 state stores.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with session_defaults(spark, settings):
+            writer.start().awaitTermination()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
-        self.start(availableNow=True).awaitTermination()
+        self.run(availableNow=True)
         return self.read()
