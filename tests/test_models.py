@@ -159,6 +159,7 @@ def test_predicted_spend_beats_simple_rules_on_held_out_days(spark, sample_folde
     agreement = found.rank().corr().actual_spend
     assert errors.predicted_spend < errors.formula_spend
     assert agreement.predicted_spend >= agreement.past_spend
+    assert found.predicted_spend.sum() == pytest.approx(found.actual_spend.sum(), rel=0.15)
     quality = stored_row(spark, tmp_path, "spend_model_quality")
     assert quality.mean_abs_error == pytest.approx(errors.predicted_spend)
 
@@ -181,6 +182,14 @@ def test_held_out_days_never_reach_a_prediction(spark, sample_folder, tmp_path,
     assert list(thinned) == pytest.approx(list(whole), rel=1e-9)
 
 
+@pytest.mark.parametrize(("first_day", "seasonal"), [("2023-01-01", True), ("2024-01-01", False)])
+def test_the_season_is_learnt_only_from_a_year(spark, odd_folder, tmp_path, first_day, seasonal):
+    lines = read_lines(spark, odd_folder).where(f"date(invoice_date) >= '{first_day}'")
+    training.train_churn_model(lines, str(tmp_path))
+    terms = stored_row(spark, tmp_path, "churn_model").terms
+    assert any(term.name.startswith("season") for term in terms) == seasonal
+
+
 def test_stored_models_score_as_they_did_in_training(spark, odd_folder, tmp_path):
     lines, folder = read_lines(spark, odd_folder), str(tmp_path)
     churn = training.train_churn_model(lines, folder)

@@ -11,8 +11,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.workspace import materialize
-
 # Tasks finish in any order, which moves the last digits of a fit. Cutting them makes reruns equal.
 _DECIMALS = 6
 
@@ -44,12 +42,12 @@ class LogisticModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, features: Mapping[str, str], outcome: str) -> Self:
-        """Fit named SQL `features` to an `outcome` from 0 to 1.
+        """Fit named SQL `features` of stored `examples` to an `outcome` from 0 to 1.
 
         Examples that all have the same outcome teach nothing, and give a cautious constant.
         """
         formulas = [f"double({formula}) AS {name}" for name, formula in features.items()]
-        rows = materialize(examples.selectExpr(f"double({outcome}) AS label", *formulas))
+        rows = examples.selectExpr(f"double({outcome}) AS label", *formulas)
         [(count, total, varies, *means)] = rows.selectExpr(
             "count(*)",
             "coalesce(sum(label), 0)",

@@ -1,8 +1,7 @@
 """Learning from past quarters who will stop buying in the next, and what the rest will spend.
 
 A customer is described as of an *origin* day by their purchases up to it, and the outcome is what
-they did in the 91 days after. Training stacks several origins, so that no single season sets the
-model.
+they did in the 91 days after. Training stacks the origins of up to four quarters.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from tillmark.assumptions import STANDARD
 from tillmark.models.logistic import LogisticModel
 from tillmark.operators.joins import with_summary
 from tillmark.operators.master import identified
+from tillmark.workspace import materialize
 
 QUARTER_DAYS = 91
 _TRAINING_QUARTERS = 4
@@ -26,6 +26,11 @@ _ACTIVITY_FEATURES = {
     "daily_habit": f"-ln(1 - purchases_last_quarter / {QUARTER_DAYS + 1})",
 }
 
+# The time of year as a point on a circle, so that a peak quarter is not forecast like a quiet one.
+_SEASON_FEATURES = {
+    f"season_{wave}": f"{wave}(2 * pi() * dayofyear(origin) / 365.25D)" for wave in ("sin", "cos")
+}
+
 # Aspects of a history that overlap little, so that each one's effect can be read by itself.
 CHURN_FACTORS = {
     "days_silent": "days_silent",
@@ -61,9 +66,9 @@ def _as_of(days: DataFrame, origins: str) -> DataFrame:
 
 
 def training_examples(days: DataFrame) -> DataFrame:
-    """Histories whose outcome was known by the `cutoff` column of `purchase_days`."""
+    """Histories whose outcome was known by the `cutoff` of `purchase_days`, stored for fitting."""
     origins = [f"cutoff - {QUARTER_DAYS * (back + 1)}" for back in range(_TRAINING_QUARTERS)]
-    return _as_of(days.where("invoice_day <= cutoff"), f"array({', '.join(origins)})")
+    return materialize(_as_of(days.where("invoice_day <= cutoff"), f"array({', '.join(origins)})"))
 
 
 def histories_at_cutoff(days: DataFrame) -> DataFrame:
@@ -71,9 +76,15 @@ def histories_at_cutoff(days: DataFrame) -> DataFrame:
     return _as_of(days, "array(cutoff)")
 
 
+def _features(examples: DataFrame) -> dict[str, str]:
+    """The season counts only if the examples cover a whole year; less would be extrapolated."""
+    whole_year = examples.select("origin").distinct().count() == _TRAINING_QUARTERS
+    return _ACTIVITY_FEATURES | _SEASON_FEATURES if whole_year else _ACTIVITY_FEATURES
+
+
 def fit_churn(examples: DataFrame) -> LogisticModel:
     """Model the chance of a quarter without any purchase."""
-    return LogisticModel.fit(examples, _ACTIVITY_FEATURES, "actual_purchases = 0")
+    return LogisticModel.fit(examples, _features(examples), "actual_purchases = 0")
 
 
 def predict_churn(histories: DataFrame, model: LogisticModel) -> DataFrame:
@@ -111,7 +122,7 @@ def fit_activity(examples: DataFrame) -> LogisticModel:
     Spend is too heavy-tailed to regress on. A share of days is bounded, so even a customer far
     larger than any other gets a sane forecast.
     """
-    return LogisticModel.fit(examples, _ACTIVITY_FEATURES, f"actual_purchases / {QUARTER_DAYS}")
+    return LogisticModel.fit(examples, _features(examples), f"actual_purchases / {QUARTER_DAYS}")
 
 
 def _expected_spend(activity: LogisticModel) -> str:

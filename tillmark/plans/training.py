@@ -56,7 +56,7 @@ def train_spend_model(lines: DataFrame, model_folder: str) -> DataFrame:
 
 def train_outlook_models(lines: DataFrame, model_folder: str) -> None:
     """Store the churn and the spend model as fitted to all known outcomes, with none held out."""
-    examples = materialize(next_quarter.training_examples(_days_with_cutoff(lines, 0)))
+    examples = next_quarter.training_examples(_days_with_cutoff(lines, 0))
     churn, activity = run_together(
         lines.sparkSession,
         lambda: next_quarter.fit_churn(examples),
