@@ -13,13 +13,13 @@ _NONE = [None, ""]
 # Deliberately corrupt or unusual texts for each raw column.
 _ODD_TEXTS = {
     "invoice_no": [*_NONE, "c7", " C7", "007", "7 ", "J7"],
-    "stock_code": [*_NONE, "p1", "P1 ", "é", "\U0001f600", "￮"],
+    "stock_code": [*_NONE, "p1", "P1 ", "é", "\U0001f600", "\uffee"],
     "description": [*_NONE, " ", 'a "b", c', "a\\", "a\nb", "a\r\nb", "a\rb", "\ttab ", "é" * 3000],
     "quantity": [*_NONE, "0", "0.4", "0.5", "6.5", "1e1", "+3", " 2 ", "NaN", "6 pcs", "3e9", "-1"],
     "invoice_date": [*_NONE, "########", "45000,5", " 45300.25 ", "36892.5", "1e9", "45361.1"],
     "unit_price": [*_NONE, "0", "-1", "0.004", ".85", "7E-2", "2,5", "5d", "1e999", "0x1p3"],
     "customer_id": [*_NONE, " ", "walk-in", "3.0", " 3", "03", "-5", "9100000000"],
-    "country": [*_NONE, "HOME", "Home ", "Tél", "Tél", "A, B"],
+    "country": [*_NONE, "HOME", "Home ", "Te\u0301l", "Tél", "A, B"],
 }
 _COUNTRIES = ["Home", "Home", "Home", "North", "South"]
 
@@ -77,7 +77,7 @@ def _revisions(draw: random.Random) -> list[Record]:
 
 def _csv_text(draw: random.Random, lines: list[Record]) -> str:
     text = io.StringIO()
-    text.write(draw.choice(["", "﻿", "\n"]) + CSV_HEADER + draw.choice(["\n", "\r\n"]))
+    text.write(draw.choice(["", "\ufeff", "\n"]) + CSV_HEADER + draw.choice(["\n", "\r\n"]))
     for line in lines:
         fields = [*line.values(), "extra"][: draw.choice([8] * 12 + [1, 7, 9])]
         quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -91,7 +91,7 @@ def _landing_files(draw: random.Random) -> list[Record]:
     texts = [_csv_text(draw, lines[start : start + 30]) for start in range(0, len(lines), 30)]
     body = "1,A,TIN,1,45000,10,1,Home\n"
     reordered = ",".join(reversed(CSV_HEADER.split(",")))
-    texts += [None, None, "", "", "\n", "\n", "﻿", CSV_HEADER, body, f"{reordered}\n{body}"]
+    texts += [None, None, "", "", "\n", "\n", "\ufeff", CSV_HEADER, body, f"{reordered}\n{body}"]
     texts += [f'{CSV_HEADER}\n \n""\n,,,,,,,\n{CSV_HEADER}\n', texts[0], texts[0]]
     delivery = {"file_name": "desk.csv", "landed_at": datetime(2025, 1, 1)}
     return [

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from tests import plain_python
 from tests.support import assert_same, cleaned, defined_result, frame, line, rows_of
 from tillmark import Assumptions
 from tillmark.operators.cleaning import clean_transactions, rejected_lines
@@ -14,6 +15,7 @@ from tillmark.operators.orders import order_facts
 from tillmark.operators.quality import quality_profile
 from tillmark.operators.segments import SCORE_CELLS, STANDARD_RULES, cell_labels
 from tillmark.queries.cleaning import stage_schemas
+from tillmark.queries.customers import rfm_scored
 from tillmark.queries.inputs import read_lines, read_raw_lines
 
 
@@ -78,6 +80,12 @@ def test_a_small_customer_table(spark):
     ]
 
 
+def test_scores_equal_those_of_plain_python(spark, data_folder):
+    raw = read_raw_lines(spark, data_folder).toArrow().to_pylist()
+    found = rfm_scored(spark, data_folder)
+    assert_same(found, frame(spark, plain_python.scored_customers(raw), found.schema))
+
+
 def test_assumptions_move_value_and_churn(spark):
     rows = [line(1, 1, "2024-01-01"), line(2, 2, "2024-01-12")]
     master = master_of(spark, rows, churn_days=10, lifespan_months=6, floor_days=60)

@@ -1,20 +1,17 @@
 """Parsing, calendar and money expressions. The corrupt texts here are made up for the tests."""
 
 import math
-import re
 from datetime import date, datetime, timedelta
-from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests import plain_python
 from tests.support import rows_of, tuples
 from tillmark.functions import dates, money, parsing
 
-NUMBER = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", re.ASCII)
-
 
 def applied(spark, function, values, data_type):
     """What `function` makes of each of the values."""
@@ -22,17 +19,6 @@ def applied(spark, function, values, data_type):
     return dict(rows_of(rows.select("x", function("x").alias("y"))))
 
 
-def plain_number(text):
-    return float(text) if NUMBER.fullmatch(text) and math.isfinite(float(text)) else None
-
-
-def plain_integer(text):
-    if (number := plain_number(text)) is None:
-        return None
-    whole = int(Decimal(number).to_integral_value(ROUND_HALF_UP))
-    return whole if -(2**31) <= whole < 2**31 else None
-
-
 def test_numbers_are_decimal_text_and_nothing_else(spark):
     readable = {"2.55": 2.55, ".85": 0.85, "1e1": 10.0, "+3": 3.0, " \t7\n": 7.0, "-0.5": -0.5}
     unreadable = [None, "", "2,5", "5d", "5f", "NaN", "Infinity", "1e999", "0x1p3", "1_0", "٣"]
@@ -57,9 +43,10 @@ def test_integers_round_half_away_from_zero_within_32_bits(spark):
 
 def test_shortcuts_agree_with_the_grammar_on_all_short_texts(spark):
     texts = ["".join(chars) for n in range(1, 6) for chars in product("05.-edxp \x01", repeat=n)]
-    assert applied(spark, parsing.to_number, texts, "STRING") == {x: plain_number(x) for x in texts}
+    numbers = applied(spark, parsing.to_number, texts, "STRING")
+    assert numbers == {text: plain_python.number(text) for text in texts}
     integers = applied(spark, parsing.to_integer, texts, "STRING")
-    assert integers == {text: plain_integer(text) for text in texts}
+    assert integers == {text: plain_python.integer(text) for text in texts}
 
 
 def test_serial_days_cover_years_1_to_9999(spark):

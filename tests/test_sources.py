@@ -5,12 +5,15 @@ import csv
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import CSV_HEADER, assert_same, cleaned, line, rows_of, tuples
+from tests import plain_python
+from tests.support import CSV_HEADER, assert_same, cleaned, frame, line, rows_of, tuples
 from tillmark.plans.landing import load_landing
+from tillmark.queries.landing import landing_load
+from tillmark.session import session_settings
 from tillmark.sources.batch_table import BatchTable
 from tillmark.sources.csv_exports import read_export, write_export
 from tillmark.sources.landing import loaded_lines, refused_records
-from tillmark.sources.tables import read_raw, read_stored, store
+from tillmark.sources.tables import read_input, read_raw, read_stored, store
 
 AWKWARD = [None, "", " a ", '"', '""', "a,b", "a\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "é\t"]
 KEYED = "k STRING, x INT"
@@ -24,6 +27,24 @@ def test_raw_csv_is_read_as_text_by_loosely_matched_names(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
+def test_typed_raw_columns_become_text(spark, tmp_path, file_format):
+    raw = frame(spark, [line()])
+    typed = raw.withColumn("quantity", raw.quantity.cast("int"))
+    typed.write.save(str(tmp_path / "lines"), file_format)
+    assert_same(read_raw(spark, str(tmp_path / "lines"), file_format), raw)
+
+
+def test_one_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
+    records = [f'{number},A,"a,b",1,45000,10,1,Home' for number in range(1000)]
+    (tmp_path / "lines.csv").write_text("\n".join([CSV_HEADER, *records]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        raw = read_raw(spark, str(tmp_path), "line-csv")
+        counts = raw.selectExpr("count(DISTINCT invoice_no)", "count(*)")
+        assert rows_of(counts) == [(1000, 1000)]
+        assert raw.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_raw_input_must_have_all_columns(spark, tmp_path):
     (tmp_path / "lines.csv").write_text(CSV_HEADER.replace(",country", "") + "\n")
     with pytest.raises(ValueError, match="country"):
@@ -56,7 +77,8 @@ def test_a_half_written_table_is_not_read(spark, tmp_path):
 
 def test_landing_sets_aside_what_is_unsound_file_by_file(spark, tmp_path):
     texts = {
-        1: f'﻿{CSV_HEADER}\r\n\r\n1,A,"a,""b""\r\nc",1,2,3,"", x\nshort,record\n2,B,\\,,,,,',
+        1: f'\ufeff{CSV_HEADER}\r\n\r\n1,A,"a,""b""\r\nc",1,2,3,"", x\n'
+        "short,record\n2,B,\\,,,,,",
         2: "3,A,TIN,1,2,3,4,Home\n",
         3: "\n",
         4: f'{CSV_HEADER}\n4,A,"never closed,1,2,3,4,Home\n',
@@ -76,6 +98,13 @@ def test_landing_sets_aside_what_is_unsound_file_by_file(spark, tmp_path):
     ]
 
 
+def test_landing_loads_what_the_csv_module_reads(spark, data_folder):
+    deliveries = read_input(spark, data_folder, "landing_files").toArrow().to_pylist()
+    expected = [row for delivery in deliveries for row in plain_python.loaded_lines(delivery)]
+    found = landing_load(spark, data_folder)
+    assert_same(found, frame(spark, expected, found.schema))
+
+
 def test_landing_takes_a_very_long_field_whole(spark, tmp_path):
     description = 'a "b",\n' * 50_000
     (landing := tmp_path / "landing").mkdir()

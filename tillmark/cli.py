@@ -24,7 +24,7 @@ from tillmark.queries.registry import all_queries
 from tillmark.schemas import INVOICE_REVISIONS, TRANSACTION_FEED
 from tillmark.session import build_session
 from tillmark.sources.landing import stream_deliveries
-from tillmark.sources.tables import read_raw, read_stored, store
+from tillmark.sources.tables import RAW_FORMATS, read_raw, read_stored, store
 from tillmark.streaming import churn, ingest, totals
 from tillmark.streaming.feed import stream_feed
 from tillmark.streaming.job import StreamJob
@@ -158,7 +158,7 @@ def _parser() -> ArgumentParser:
         option = f"--{name.replace('_', '-')}"
         valuing.add_argument(option, type=int, default=default, help="default: %(default)s")
     reading = ArgumentParser(add_help=False)
-    reading.add_argument("--format", default="parquet", choices=["parquet", "csv", "orc", "json"])
+    reading.add_argument("--format", default="parquet", choices=list(RAW_FORMATS))
 
     def command(
         name: str, action: Callable[..., None], paths: Sequence[str], *shared: ArgumentParser

@@ -3,8 +3,6 @@
 from collections.abc import Sequence
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +28,14 @@ SNAPSHOT_COLUMNS = (
 
 _CUSTOMER_TIMELINE = "OVER (PARTITION BY customer_id ORDER BY snapshot_month)"
 
+# A `mix` of customers by segment after one month of `moves`. A segment that no move starts from
+# keeps its customers.
+_NEXT_MIX = """transform_values(mix, (target, customers) -> aggregate(
+    filter(moves, move -> move.segment = target),
+    if(array_contains(moves.previous, target), 0D, customers),
+    (arrived, move) -> arrived + mix[move.previous] * move.chance
+))"""
+
 
 def _running_totals(lines: DataFrame) -> DataFrame:
     """Each customer's totals after every month with a purchase, valid until `next_month`."""
@@ -161,36 +167,28 @@ def segment_history(snapshots: DataFrame) -> DataFrame:
 
 
 def segment_mix_forecast(
-    snapshots: DataFrame, months_ahead: int = 12, segments: Sequence[str] = SEGMENTS
+    snapshots: DataFrame, months: int = 12, segments: Sequence[str] = SEGMENTS
 ) -> DataFrame:
-    """Where today's customers will be if they keep moving between segments as they have.
+    """Where today's customers will be in each of the next `months`, if they move as they have.
 
-    Spark reduces all snapshots to a Markov chain with one state per segment, and the chain is then
-    stepped forward. No new customers join.
+    All snapshots are reduced to a Markov chain with one state per segment, which fits in one row
+    and is then stepped forward. No new customers join.
     """
     pooled = (
         _moves(snapshots, "segment")
         .groupBy("previous", "segment")
-        .agg(F.sum("customers"), F.expr("sum(if(snapshot_month = last_month, customers, 0))"))
-    )
-    moved = np.zeros((len(segments), len(segments)))
-    today = np.zeros(len(segments))
-    for previous, segment, ever, lately in pooled.collect():
-        today[segments.index(segment)] += lately
-        if previous is not None:
-            moved[segments.index(previous), segments.index(segment)] = ever
-    # A segment that nobody has ever started from keeps its customers.
-    moved += np.diag(moved.sum(axis=1) == 0)
-    chances = moved / moved.sum(axis=1, keepdims=True)
-
-    steps = np.arange(months_ahead + 1, dtype=np.int32)
-    mixes = [today @ np.linalg.matrix_power(chances, step) for step in steps]
-    return snapshots.sparkSession.createDataFrame(
-        pa.table(
-            {
-                "months_ahead": steps.repeat(len(segments)),
-                "segment": list(segments) * len(steps),
-                "expected_customers": np.concatenate(mixes),
-            }
+        .agg(
+            F.sum("customers").alias("ever"),
+            F.expr("sum(if(snapshot_month = last_month, customers, 0D)) AS today"),
         )
+        .selectExpr("*", "ever / sum(ever) OVER (PARTITION BY previous) AS chance")
+    )
+    counts = [F.zeroifnull(F.sum(F.when(pooled.segment == x, pooled.today))) for x in segments]
+    chain = pooled.select(
+        F.map_from_arrays(F.lit(list(segments)), F.array(*counts)).alias("first_mix"),
+        F.expr("collect_list(if(previous IS NULL, NULL, (previous, segment, chance))) AS moves"),
+    )
+    forecast = f"aggregate(array_repeat(0, months_ahead), first_mix, (mix, _) -> {_NEXT_MIX})"
+    return chain.selectExpr("*", f"explode(sequence(0, {months})) AS months_ahead").selectExpr(
+        "months_ahead", f"explode({forecast}) AS (segment, expected_customers)"
     )

@@ -98,15 +98,15 @@ class Run:
                 logger.info("%s: %s", name, ", ".join(f"{key}={row[key]}" for key in row))
 
     def table_sizes(self) -> DataFrame:
-        """One row per stored stage, with its number and its counts of rows and columns."""
+        """One row per stage of a finished run: its number and its counts of rows and columns."""
         sizes = [
-            table.selectExpr(
-                f"'{name}' AS table_name",
-                f"{STAGE_NAMES.index(name) + 1} AS stage_no",
+            self.tables[stage].selectExpr(
+                f"'{stage}' AS table_name",
+                f"{number} AS stage_no",
                 "count(*) AS row_count",
-                f"{len(table.columns)} AS column_count",
+                f"{len(self.tables[stage].columns)} AS column_count",
             )
-            for name, table in self.tables.items()
+            for number, stage in enumerate(STAGE_NAMES, start=1)
         ]
         return reduce(DataFrame.union, sizes)
 

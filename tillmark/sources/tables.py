@@ -18,6 +18,17 @@ INPUT_TABLES = {
     "report_filters": schemas.REPORT_FILTERS,
 }
 
+# The formats of raw lines, each as a Spark format with its options. A quoted line break keeps Spark
+# from splitting a file, so a huge export without any is better read as 'line-csv'.
+_CHECKED_CSV = {**CSV_DIALECT, "enforceSchema": False}
+RAW_FORMATS = {
+    "parquet": ("parquet", {}),
+    "orc": ("orc", {}),
+    "json": ("json", {"primitivesAsString": True}),
+    "csv": ("csv", {**_CHECKED_CSV, "multiLine": True}),
+    "line-csv": ("csv", _CHECKED_CSV),
+}
+
 # Some clusters switch off the marker by which a finished write is told from a broken one.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
@@ -36,13 +47,11 @@ def read_raw(spark: SparkSession, path: str, file_format: str = "parquet") -> Da
     """Invoice lines with all eight columns as text, so that codes like 'C536379' and '007' survive.
 
     Columns are found by name, whatever their case and underscores: 'InvoiceNo' is `invoice_no`.
-    CSV files need a header, the same in all of them.
+    `file_format` is one of `RAW_FORMATS`. CSV files need a header, the same in all of them.
     """
     files.require(spark, path)
-    reader = spark.read.format(file_format)
-    if file_format == "csv":
-        reader = reader.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
-    table = reader.load(path)
+    source_format, options = RAW_FORMATS[file_format]
+    table = spark.read.load(path, source_format, **options)
 
     found = {name.replace("_", "").lower(): name for name in table.columns}
     sources = {name: found.get(name.replace("_", "")) for name in schemas.RAW_COLUMNS}
