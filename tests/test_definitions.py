@@ -24,12 +24,14 @@ SIZE_DEPENDENT = [
     "master_changes",
     "measures_by_product",
     "measures_by_saved_filter",
+    "measures_with_subtotals",
     "monthly_snapshots",
     "retention_actions",
     "rfm_segmented_by_country",
     "segments_by_rule_set",
     "stream_winback_alerts",
     "top_products_by_segment",
+    "win_back_offers",
 ]
 
 CASES = [

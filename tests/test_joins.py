@@ -35,6 +35,10 @@ def test_identical_rows_of_a_dominant_key_are_spread_out(spark, as_if_huge, hot_
     assert max(sizes) < (6400 / 6,)
 
 
+def test_no_facts_meet_a_large_lookup(spark, as_if_huge):
+    assert lookup_join(spark.range(9).where("id < 0"), spark.range(9), ["id"]).isEmpty()
+
+
 def test_long_texts_count_towards_the_broadcast_limit(spark):
     with session_settings(spark, {limits.BROADCAST_BYTES.setting: "1000"}):
         assert fits_broadcast(tuples(spark, [("short",)], "text STRING"))

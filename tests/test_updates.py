@@ -78,7 +78,7 @@ def prices(table):
     return rows_of(table.lines(), "invoice_no", "unit_price")
 
 
-def test_repeated_and_outdated_revisions_change_nothing(spark, revisable):
+def test_repeated_and_outdated_revisions_change_nothing(spark, either_size, revisable):
     current = [
         revision(1, "restate", 1, "2025-02-01", ["5", "0"]),
         revision(2, "void", 2, "2025-02-01"),
@@ -92,6 +92,13 @@ def test_repeated_and_outdated_revisions_change_nothing(spark, revisable):
         assert rows_of(revisable.set_aside(), "revision_id") == [(4,)]
 
 
+def test_a_large_merge_leaves_a_table_that_is_a_plain_scan(spark, as_if_huge, revisable, capsys):
+    revisable.merge(frame(spark, [revision(1, "void", 1, None)], INVOICE_REVISIONS))
+    revisable.lines().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert prices(revisable) == [("2", 10.0)]
+
+
 def test_a_stopped_merge_leaves_invoices_whole(spark, revisable):
     revisions = frame(spark, [revision(1, "restate", 1, None, ["5"])], INVOICE_REVISIONS)
     with stopped_before("upsert", "clean_transactions", 1):

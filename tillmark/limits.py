@@ -24,4 +24,4 @@ BROADCAST_BYTES = Limit("spark.tillmark.maxBroadcastBytes", 64 * 1024 * 1024)
 SUMMARY_ROWS = Limit("spark.tillmark.maxSummaryRows", 100_000)
 
 # The most rows that one task sorts to find the row at a given rank.
-SORT_ROWS = Limit("spark.tillmark.maxSortRows", 500_000)
+SORT_ROWS = Limit("spark.tillmark.maxSortRows", 100_000)

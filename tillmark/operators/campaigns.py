@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.evaluation import evaluated_once
+from tillmark.functions.money import exact_sum
 from tillmark.operators.cleaning import dated_lines
-from tillmark.operators.joins import with_summary
+from tillmark.operators.joins import lookup_join, with_summary
 from tillmark.operators.ranking import order_statistics, with_position
+from tillmark.workspace import materialize
 
 # The campaign that suits each segment. Other segments are not contacted.
 CAMPAIGNS = {
@@ -35,6 +37,38 @@ def retention_actions(master: DataFrame) -> DataFrame:
     return ranked.selectExpr("customer_id", "campaign", "position AS contact_rank", *details)
 
 
+def win_back_offers(lines: DataFrame, master: DataFrame, on_sale_days: int = 90) -> DataFrame:
+    """For each win-back contact, the product still on sale that they have spent most on, if any.
+
+    A product counts as on sale if anyone bought it in the last `on_sale_days` of the data.
+    """
+    bought = materialize(
+        lines.groupBy("customer_id", "stock_code").agg(
+            exact_sum("total_price").alias("product_spend"),
+            F.expr("date(max(invoice_date)) AS last_bought_on"),
+        )
+    )
+    recent = bought.selectExpr(f"date_sub(max(last_bought_on), {on_sale_days}) AS recent_from")
+    on_sale = (
+        with_summary(bought, recent)
+        .where("stock_code IS NOT NULL AND last_bought_on >= recent_from")
+        .select("stock_code")
+        .distinct()
+    )
+    offer = F.struct("stock_code", "product_spend", "last_bought_on")
+    favourites = (
+        lookup_join(bought, materialize(on_sale), ["stock_code"], "left_semi")
+        .groupBy("customer_id")
+        .agg(F.min_by(offer, F.expr("(-product_spend, stock_code)")).alias("offer"))
+    )
+    return (
+        _in_campaigns(master.select("customer_id", "segment"))
+        .where("campaign = 'win_back'")
+        .join(favourites, "customer_id", "left")
+        .select("customer_id", "segment", "offer.*")
+    )
+
+
 def control_sample(master: DataFrame, share: float = 0.1, seed: int = 0) -> DataFrame:
     """Mark `share` of each segment, to the nearest customer, as `in_control`.
 

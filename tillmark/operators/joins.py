@@ -93,11 +93,11 @@ def materialize_summary(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(head, summary.schema)
 
 
-def join_summary(rows: DataFrame, settled: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+def join_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str], how: str) -> DataFrame:
     """Join `rows` to a result of `materialize_summary`, whose size is already known."""
-    if settled.isLocal():
-        return null_safe_join(rows, F.broadcast(settled), by, how)
-    return lookup_join(rows, settled, by, how)
+    if summary.isLocal():
+        return null_safe_join(rows, F.broadcast(summary), by, how)
+    return lookup_join(rows, summary, by, how)
 
 
 def with_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:

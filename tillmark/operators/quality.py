@@ -1,9 +1,10 @@
-"""Profiles of the raw and clean lines, to judge the data before trusting what is built on it."""
+"""Profiles of the raw and clean lines, to assess the data before trusting what is built on it."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.money import percent
@@ -13,6 +14,7 @@ from tillmark.operators.cleaning import (
     MISSING_CUSTOMER,
     NON_POSITIVE,
     REJECTION_REASONS,
+    dated_lines,
     with_parsed,
 )
 from tillmark.schemas import RAW_COLUMNS
@@ -81,6 +83,34 @@ def cleaning_summary(raw: DataFrame, lines: DataFrame) -> DataFrame:
     return summary.select("clean_rows", kept, *summary.columns[1:])
 
 
+def daily_volume_check(
+    lines: DataFrame, first_day: date, last_day: date, factor: int = 3
+) -> DataFrame:
+    """Each day's lines against the median of its weekday from four weeks before to four after.
+
+    A day that is `factor` times lower or higher may be a lost or a doubled export, which would make
+    customers look churned or richer without failing any other check.
+    """
+    offsets = lines.sparkSession.range((last_day - first_day).days + 1, numPartitions=1)
+    every_day = offsets.selectExpr(f"DATE '{first_day}' + int(id) AS invoice_day")
+    same_weekday = Window.partitionBy(F.weekday("invoice_day")).orderBy("invoice_day")
+    weeks_around = same_weekday.rowsBetween(-4, 4)
+    volume = f"""CASE
+        WHEN clean_rows * {factor} < usual_rows THEN 'low'
+        WHEN clean_rows > usual_rows * {factor} THEN 'high'
+        ELSE 'usual'
+    END"""
+    return (
+        dated_lines(lines)
+        .where(F.col("invoice_day").between(first_day, last_day))
+        .unionByName(every_day, allowMissingColumns=True)
+        .groupBy("invoice_day")
+        .agg(F.count("invoice_date").alias("clean_rows"))
+        .withColumn("usual_rows", F.percentile("clean_rows", 0.5).over(weeks_around))
+        .withColumn("volume", F.expr(volume))
+    )
+
+
 def describe_schema(table: DataFrame) -> DataFrame:
     """The name, position and type of each column. No data is read."""
     columns = [

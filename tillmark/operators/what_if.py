@@ -9,8 +9,9 @@ from tillmark.assumptions import DAYS_PER_MONTH, STANDARD, Assumptions
 from tillmark.functions.money import exact_sum, exact_sum_if, percent
 from tillmark.operators.cleaning import dated_lines
 from tillmark.operators.joins import with_summary
-from tillmark.operators.master import identified, master_from_orders
+from tillmark.operators.master import identified, master_from_orders, valued_customers
 from tillmark.operators.orders import order_facts, purchase_days
+from tillmark.operators.ranking import with_tiles
 from tillmark.workspace import materialize
 
 CHURN_THRESHOLDS = (30, 60, 90, 120, 180, 365)
@@ -71,18 +72,25 @@ def clv_sensitivity(
     )
 
 
+def _orders_with_cutoff(lines: DataFrame, held_out_days: int) -> DataFrame:
+    return with_cutoff(materialize(order_facts(dated_lines(lines), ["invoice_day"])), held_out_days)
+
+
+def _with_actual_spend(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add what each customer spent after the cutoff as `actual`."""
+    later = orders.where("invoice_day > cutoff")
+    spent = later.groupBy("customer_id").agg(F.sum("revenue").alias("actual"))
+    return customers.join(spent, "customer_id", "left").fillna(0, "actual")
+
+
 def clv_backtest(
     lines: DataFrame, held_out_days: int = 365, assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """Per segment, the value predicted `held_out_days` ago against what was spent since."""
-    orders = materialize(order_facts(dated_lines(lines), ["invoice_day"]))
-    orders = with_cutoff(orders, held_out_days)
+    orders = _orders_with_cutoff(lines, held_out_days)
     predicted = master_from_orders(orders.where("invoice_day <= cutoff"), assumptions)
-    later = orders.where("invoice_day > cutoff")
-    spent = later.groupBy("customer_id").agg(F.sum("revenue").alias("actual"))
     return (
-        predicted.join(spent, "customer_id", "left")
-        .fillna(0, "actual")
+        _with_actual_spend(predicted, orders)
         .groupBy("segment")
         .agg(
             F.count("*").alias("customers"),
@@ -93,6 +101,31 @@ def clv_backtest(
     )
 
 
+def clv_gains(
+    lines: DataFrame, held_out_days: int = 365, assumptions: Assumptions = STANDARD
+) -> DataFrame:
+    """What each tenth of the customers, by the value predicted `held_out_days` ago, has spent.
+
+    A prediction can be far too high and still pick the right customers. If it does, the first
+    deciles hold most of the actual spend.
+    """
+    orders = _orders_with_cutoff(lines, held_out_days)
+    predicted = valued_customers(orders.where("invoice_day <= cutoff"), assumptions)
+    values = materialize(predicted.select("customer_id", "predicted_clv"))
+    ranked = with_tiles(values, {"decile": "-predicted_clv"}, "customer_id", 10)
+    so_far, overall = "sum(actual_total) OVER (ORDER BY decile)", "sum(actual_total) OVER ()"
+    return (
+        _with_actual_spend(ranked, orders)
+        .groupBy("decile")
+        .agg(
+            F.count("*").alias("customers"),
+            exact_sum("predicted_clv").alias("predicted_total"),
+            F.sum("actual").alias("actual_total"),
+        )
+        .withColumn("cumulative_actual_pct", percent(so_far, overall))
+    )
+
+
 def churn_threshold_backtest(
     lines: DataFrame, held_out_days: int = 180, thresholds: Sequence[int] = CHURN_THRESHOLDS
 ) -> DataFrame:

@@ -15,7 +15,8 @@ class RevisableLines:
     """Clean lines in `folder`, with the revisions that were applied to them or set aside.
 
     A merge writes only the revised invoices, as one batch that appears all at once. A stop can
-    therefore never leave an invoice half replaced.
+    therefore never leave an invoice half replaced. When so many are revised that every read would
+    have to shuffle the lines, the merge does that once and writes the table whole.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -57,3 +58,5 @@ class RevisableLines:
             lambda: self._invalid.upsert(invalid_revisions(revisions), batch),
         )
         self._lines.upsert(restated_lines(applied), batch, clear=applied)
+        if not self._lines.reads_without_shuffle():
+            self._lines.replace(self._lines.read(), batch + 1)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.operators import campaigns, segments
 from tillmark.operators.cleaning import clean_transactions
 from tillmark.operators.master import identified
-from tillmark.queries.inputs import build_master, build_segmented
+from tillmark.queries.inputs import build_master, build_segmented, read_lines
 from tillmark.sources.tables import read_input, store
 from tillmark.workspace import new_folder
 
@@ -16,6 +16,11 @@ def retention_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(contacts, new_folder(spark, "campaigns"), "contact_lists", ["campaign"])
 
 
+def win_back_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to offer each win-back contact: their favourite among the products still on sale."""
+    return campaigns.win_back_offers(read_lines(spark, data_dir), build_master(spark, data_dir))
+
+
 def campaign_control_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable tenth of each segment, held out to measure campaigns against."""
     return campaigns.control_sample(build_master(spark, data_dir))

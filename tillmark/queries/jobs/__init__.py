@@ -1,7 +1,6 @@
 """The batch jobs from end to end, each returning what it has stored."""
 
 import uuid
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +10,12 @@ from tillmark.plans.catalog import build_namespace
 from tillmark.plans.customer_value import run_customer_value
 from tillmark.plans.dashboard import refresh_dashboard
 from tillmark.plans.stages import STEPS, Run
-from tillmark.queries.inputs import build_master, read_lines, read_raw_lines
+from tillmark.queries.inputs import TRADING_PERIOD, build_master, read_lines, read_raw_lines
 from tillmark.session import run_together
 from tillmark.sources.csv_exports import read_export, write_export
 from tillmark.sources.tables import input_path
 from tillmark.workspace import new_folder
 
-# The first and last day that the raw history is meant to cover.
-TRADING_PERIOD = (date(2023, 1, 1), date(2024, 12, 31))
-
 
 def _job_paths(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
     folder = new_folder(spark, "customer-value")

@@ -28,6 +28,11 @@ def clv_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return what_if.clv_backtest(read_lines(spark, data_dir))
 
 
+def clv_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the value predicted a year ago ranked customers by what they then spent."""
+    return what_if.clv_gains(read_lines(spark, data_dir))
+
+
 def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's buying cycle, and how overdue they are."""
     return lifetimes.purchase_intervals(read_lines(spark, data_dir))

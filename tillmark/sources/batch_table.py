@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from tillmark.operators.joins import lookup_join
+from tillmark.operators.joins import fits_broadcast, lookup_join
 from tillmark.schemas import BIGINT, struct
 from tillmark.sources import files
 from tillmark.sources.tables import MARK_SUCCESS
@@ -58,12 +58,14 @@ class BatchTable:
         batches = self._in_force(before)
         rows = self._scan(batches)
         if self.key and len(batches) > 1:
-            deltas = self._scan(batches[1:])
-            changed = deltas.groupBy(*self.key).agg(F.max("_batch").alias("_latest"))
-            rows = lookup_join(rows, materialize(changed), self.key)
+            rows = lookup_join(rows, materialize(self._changed_keys(batches)), self.key)
             rows = rows.where("_latest IS NULL OR _batch = _latest")
         return rows.where("NOT _removed").select(*self.schema.names)
 
+    def reads_without_shuffle(self) -> bool:
+        """Whether the keys that were upserted since the table was last written whole are few."""
+        return not self.key or fits_broadcast(self._changed_keys(self._in_force()))
+
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add `rows` to a table that has no key, and return them as stored."""
         if self.key:
@@ -115,6 +117,10 @@ class BatchTable:
                 batches.append(_Batch(int(number), kind, path))
         return batches
 
+    def _changed_keys(self, batches: Sequence[_Batch]) -> DataFrame:
+        """The keys in all `batches` but the first, each with the `_latest` batch that has it."""
+        return self._scan(batches[1:]).groupBy(*self.key).agg(F.max("_batch").alias("_latest"))
+
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
         stored_schema = StructType([*self.schema, *_BOOKKEEPING])
         return self.spark.read.schema(stored_schema).parquet(*[batch.path for batch in batches])
