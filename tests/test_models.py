@@ -142,6 +142,13 @@ def test_held_out_facts_equal_a_count_by_hand(spark, odd_folder):
     assert spend.predicted_spend.between(0, 1e12).all()
 
 
+def test_an_overflowing_price_leaves_predicted_spend_finite(spark, tmp_path):
+    # A corrupt price, made up for the test.
+    lines = cleaned(spark, [line(on="2023-01-01", quantity="10", unit_price="1e308"), line()])
+    [(spend,)] = rows_of(training.train_spend_model(lines, str(tmp_path)), "predicted_spend")
+    assert math.isfinite(spend)
+
+
 def test_churn_probabilities_beat_simple_rules_on_held_out_days(spark, sample_folder, tmp_path):
     found = training.train_churn_model(read_lines(spark, sample_folder), str(tmp_path)).toPandas()
     area = area_under_roc(found.churn_probability, found.churned)
@@ -260,6 +267,15 @@ def test_equal_customers_form_one_cluster_at_the_origin(spark):
     assert set(rows_of(found, "r_z", "f_z", "m_z", "cluster_no")) == {(0, 0, 0, 1)}
 
 
+@pytest.mark.parametrize("count", [1, 3, 8])
+def test_fewer_customers_than_clusters_get_one_each(spark, count):
+    master = spark.range(1, count + 1).selectExpr(
+        "int(id) AS customer_id", "'Lost' AS segment", "id AS recency", "id AS frequency"
+    )
+    found = cluster_customers(master.withColumn("monetary", 100 / master.frequency)).customers
+    assert rows_of(found, "customer_id", "cluster_no") == [(no, no) for no in range(1, count + 1)]
+
+
 def test_tuned_rules_shrink_the_catch_all_within_the_guardrails(spark, sample_folder):
     found = models.segment_rule_tuning(spark, sample_folder).orderBy("rule_rank").collect()
     *labelled, catch_all = found

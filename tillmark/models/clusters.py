@@ -73,5 +73,6 @@ def _with_group(points: DataFrame, count: int, clusters: int, seed: int) -> Data
     vectors = materialize(laid_out.sortWithinPartitions("customer_id")).withColumn(
         "features", array_to_vector(F.array(*_COORDINATES))
     )
-    search = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-2, predictionCol="group")
-    return search.fit(vectors).transform(vectors)
+    # The block solver fails when there are fewer different points than clusters.
+    search = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-2, solver="row")
+    return search.setPredictionCol("group").fit(vectors).transform(vectors)

@@ -16,6 +16,9 @@ from tillmark.workspace import materialize
 QUARTER_DAYS = 91
 _TRAINING_QUARTERS = 4
 
+# Kept finite even if an absurd price has overflowed the sum.
+_USUAL_SPEND = "least(past_spend / purchases, 1e15)"
+
 _ACTIVITY_FEATURES = {
     "silence": "log1p(days_silent)",
     "age": "log1p(age_days)",
@@ -36,7 +39,7 @@ CHURN_FACTORS = {
     "days_silent": "days_silent",
     "purchase_days": "purchases",
     "days_as_customer": "age_days",
-    "spend_per_purchase": "least(past_spend / purchases, 1e15)",
+    "spend_per_purchase": _USUAL_SPEND,
     "lines_per_purchase": "past_lines / purchases",
 }
 
@@ -127,7 +130,7 @@ def fit_activity(examples: DataFrame) -> LogisticModel:
 
 def _expected_spend(activity: LogisticModel) -> str:
     """Expected purchase days times the usual spend on one."""
-    return f"{QUARTER_DAYS} * {activity.probability} * past_spend / purchases"
+    return f"{QUARTER_DAYS} * {activity.probability} * {_USUAL_SPEND}"
 
 
 def predict_spend(histories: DataFrame, model: LogisticModel) -> DataFrame:

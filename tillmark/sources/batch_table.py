@@ -106,16 +106,19 @@ class BatchTable:
         return _Batch(batch, kind, path)
 
     def _in_force(self, before: int | None = None) -> list[_Batch]:
-        """The complete batches from the latest full one on, oldest first."""
+        """The complete batches from the latest full one on, oldest first.
+
+        The search goes backwards, so that superseded folders are never looked into.
+        """
         batches: list[_Batch] = []
-        for marker in files.matching(self.spark, f"{self.folder}/{self.name}/*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
+        for path in reversed(files.matching(self.spark, f"{self.folder}/{self.name}/[0-9]*")):
             number, kind = path.rpartition("/")[2].split(".")
-            if before is None or int(number) < before:
-                if kind == _FULL:
-                    batches.clear()
+            is_wanted = before is None or int(number) < before
+            if is_wanted and files.is_file(self.spark, f"{path}/_SUCCESS"):
                 batches.append(_Batch(int(number), kind, path))
-        return batches
+                if kind == _FULL:
+                    break
+        return batches[::-1]
 
     def _changed_keys(self, batches: Sequence[_Batch]) -> DataFrame:
         """The keys in all `batches` but the first, each with the `_latest` batch that has it."""
