@@ -1,6 +1,8 @@
 """Streams end with the same tables whatever the arrival order, the batches and the stops."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 
@@ -78,6 +80,25 @@ def test_one_run_may_take_many_micro_batches(spark, odd_folder, tmp_path, inbox)
     assert job.table.last_batch() == 2
 
 
+def test_a_running_stream_takes_new_files_until_it_is_stopped(spark, tmp_path, inbox):
+    job = totals.daily_revenue_job(stream_feed(spark, str(inbox)), str(tmp_path / "tables"))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job.run, processingTime="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [stream] = spark.streams.active
+        try:
+            for number in (1, 2):
+                staged = deliver(tmp_path, [sent(number, "2025-01-01", line())])
+                staged.rename(inbox / f"{number}.parquet")
+                while job.table.last_batch() != number - 1:
+                    stream.processAllAvailable()
+                assert rows_of(job.read(), "revenue", "total_orders") == [(10.0 * number, 1)]
+        finally:
+            stream.stop()
+        running.result()
+
+
 def test_each_landing_file_is_loaded_once(spark, odd_folder, tmp_path, inbox):
     def land(deliveries):
         for delivery in deliveries:
