@@ -48,19 +48,35 @@ def lookup_join(
 ) -> DataFrame:
     """Join `facts`, however skewed on `keys`, to a `lookup` that has few rows per key.
 
-    A small lookup is broadcast. Otherwise the rows of each heavy key are dealt over as many tasks
-    as its share calls for, and only those keys' lookup rows are repeated. Nulls match as in
+    A small lookup is broadcast, and any other goes through `salted_join`. Nulls match as in
     `null_safe_join`. The lookup is read twice, so it should be stored or cheap to compute.
+    """
+    if fits_broadcast(lookup):
+        return null_safe_join(facts, F.broadcast(lookup), keys, how)
+    return salted_join(facts, lookup, keys, how, line_counts)
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    line_counts: DataFrame | None = None,
+    spread_by: str | None = None,
+) -> DataFrame:
+    """A shuffled join that deals each heavy key of `facts` over as many tasks as its share needs.
+
+    Only those keys' lookup rows are repeated. Their facts are dealt by the column `spread_by`, or
+    else by the partition they come from.
 
     Finding the heavy keys takes one more pass over `facts`, unless `line_counts` is given: a stored
     table of all their `keys`, each with the `line_count` behind it.
     """
-    if fits_broadcast(lookup):
-        return null_safe_join(facts, F.broadcast(lookup), keys, how)
     tasks = _tasks_per_key(facts, keys, line_counts)
     # The partition number tells identical rows apart and, unlike a random salt, is the same when a
     # lost task is computed again.
-    dealt = facts.withColumn("_salt", F.spark_partition_id() % tasks)
+    spread = F.hash(spread_by) if spread_by else F.spark_partition_id()
+    dealt = facts.withColumn("_salt", F.pmod(spread, tasks))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return null_safe_join(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 

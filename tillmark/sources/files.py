@@ -1,5 +1,6 @@
 """Small file operations, through the same Hadoop file systems and credentials that Spark uses."""
 
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -82,6 +83,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def new_scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name in `parent`, to be removed when the application ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of the data files under `path`."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
