@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.expressions import excerpts, let, scan_before
-from tillmark.llm.pii.generators import KINDS, LOOSE, STRICT, propose
+from tillmark.llm.pii.generators import KINDS, LOOSE, STRICT, propose, with_context
 from tillmark.llm.pii.model import SpanModel
 
 
@@ -53,7 +53,7 @@ def _spans(text: Column, model: SpanModel) -> Column:
 
     def outermost(spans: Column) -> Column:
         def if_needed(span: Column, covered: Column) -> Column:
-            listed = F.struct(*(span[name].alias(name) for name in ("start", "kind", "end", "doubt")))
+            listed = F.struct(*(span[x].alias(x) for x in ("start", "kind", "end", "doubt")))
             return F.when((span["kind"] < len(STRICT)) | (span["end"] > covered), listed)
 
         return F.array_compact(F.zip_with(spans, scan_before(spans["end"], F.greatest), if_needed))
@@ -69,7 +69,8 @@ def _spans(text: Column, model: SpanModel) -> Column:
 
     thresholds = F.lit([float(model.thresholds.get(kind, 0)) for kind in KINDS])
     strict = F.transform(propose(text, STRICT), lambda span: ranked(span, F.lit(1.0)))
-    scored = F.transform(propose(text, LOOSE), lambda span: ranked(span, model.probability(span)))
+    loose = with_context(text, propose(text, LOOSE))
+    scored = F.transform(loose, lambda span: ranked(span, model.probability(span)))
     accepted = F.filter(scored, lambda span: 1 - span["doubt"] >= thresholds[span["kind"]])
     chosen = let(F.sort_array(F.concat(strict, accepted)), outermost)
     return F.transform(F.sort_array(chosen), described)

@@ -44,6 +44,8 @@ _IDS = "^########|^^######^|### ## ####"
 _DATES = "19##-0#-1#|20##-1#-2#|1#/0#/19##|2#.0#.19##|1# March 19##|June #, 19##"
 _TOKENS = f"{'%' * 32}|{'%' * 40}|{'*' * 23}#|#{'*' * 35}"
 _WORDS = "^~~~ ^~~~~~|^~~~~~ ^~~~|^~ ^~~~~~~~|^~~~ ^~~~~ ^~~~~~"
+_STREETS = "### ^~~~~ Street|## ^~~ ^~~~~ Road|# ^~~~~~ Ave"
+_DEVICES = f"{'%%:' * 5}%%|{'%%%%:' * 7}%%%%|2001:%%%:%%::%%%%"
 _SETTINGS = f"********|~~~~~~##!|{'%' * 18}|~~~~~~~~~"
 
 _CASES = (
@@ -63,9 +65,9 @@ _CASES = (
     _Case(None, "tracking |serial |model ", "^^##&&&&&&&&&&&&|^^################"),
     _Case("birth_date", "born on |date of birth: |DOB |geboren am ", _DATES),
     _Case(None, f"published |updated on {_NO_CUE}", _DATES),
-    _Case("street_address", f"lives at {_NO_CUE}", "### ^~~~~ Street|## ^~~ ^~~~~ Road|# ^~~~~~ Ave"),
+    _Case("street_address", f"lives at {_NO_CUE}", _STREETS),
     _Case(None, "in |since ", "19## ^~~~ Street|20## ^~~~~~~ Court"),
-    _Case("device_address", f"client {_NO_CUE}", f"{'%%:' * 5}%%|{'%%%%:' * 7}%%%%|2001:%%%:%%::%%%%"),
+    _Case("device_address", f"client {_NO_CUE}", _DEVICES),
     _Case(None, f"at {_NO_CUE}", "##:##:##|#:##:##|#:#:#|%::%"),
     _Case("access_key", f"key {_NO_CUE}", f"AKIA{'&' * 15}#|ghp_#{'*' * 35}|sk-#{'*' * 31}"),
     _Case("access_key", "Bearer |the access key is |secret ", _TOKENS),
@@ -75,7 +77,7 @@ _CASES = (
     _Case("password", "token = \"|\"secret\": \"|passwd=\"", f"{_SETTINGS}|{_TOKENS}", '"'),
     _Case(None, "colour=|Note: |id = |Subject: |path=\"|https:|width: ", f"{_SETTINGS}|{_TOKENS}"),
     _Case("spelled_email", f"email {_NO_CUE}", "~~~~ [at] ~~~~~ [dot] ~~~|~~~.~~~~(at)~~~~.~~"),
-    _Case("spelled_email", "write to |email |contact: ", "~~~~~ at ~~~~~~ dot ~~~|~~~ at ~~~~~.~~~"),
+    _Case("spelled_email", "write to |email |contact: ", "~~~~ at ~~~~~ dot ~~~|~~~ at ~~~~~.~~~"),
     _Case(None, "(we |(they have ", "~~~~~~ at ~~~~~.~~~|~~ at ~~~~~~~~.~~|~~~~ at ##.##"),
     _Case("name", "Dear |Mr. |Dr |my name is |Frau |Signed, |Patient ", _WORDS),
     _Case(None, f"visit |in |the Dr said that {_NO_CUE}", f"{_WORDS}|{'^~~~ ' * 12}^~"),
@@ -98,7 +100,8 @@ def synthetic_examples(spark: SparkSession, per_case: int = 160, seed: int = 0)
         return options[draw(F.size(options), options)]
 
     def fill(sign: Column, place: Column) -> Column:
-        alphabet = F.coalesce(F.try_element_at(constant(_ALPHABETS, "map<string,string>"), sign), sign)
+        alphabets = constant(_ALPHABETS, "map<string,string>")
+        alphabet = F.coalesce(F.try_element_at(alphabets, sign), sign)
         return F.substring(alphabet, draw(F.length(alphabet), place) + 1, 1)
 
     rows = spark.range(per_case * len(cases)).select(

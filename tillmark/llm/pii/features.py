@@ -30,11 +30,16 @@ _UNITS = r"%|(?:km|kg|mb|gb|bytes|people|units|dollars|euros|usd|eur|am|pm|utc)\
 
 # Classes of characters to count in a span, and forms that it may have.
 _COUNTED = ("(?s).", "[0-9]", r"\p{Lu}", r"\p{Ll}", " ", "-", r"\.", "/", ":", "[()]")
-_FORMS = ("^0", "^(?:19|20)[0-9]{2}(?![0-9])", "^[0-9a-fA-F-]++$", "^(?:AKIA|ASIA|gh[pos]_|sk[-_]|xox)")
+_FORMS = (
+    "^0",
+    "^(?:19|20)[0-9]{2}(?![0-9])",
+    "^[0-9a-fA-F-]++$",
+    "^(?:AKIA|ASIA|gh[pos]_|sk[-_]|xox)",
+)
 
 
 def span_features(span: Column) -> Column:
-    """The features of a result of `propose`, as an array of integers."""
+    """The features of a span from `with_context`, as an array of integers."""
     value, before, after = span["value"], span["before"], span["after"]
     is_kind = {each.kind: span["kind"] == KINDS.index(each.kind) for each in LOOSE}
     counts = [F.regexp_count(value, F.lit(characters)) for characters in _COUNTED]

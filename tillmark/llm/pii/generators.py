@@ -10,10 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillmark.llm.expressions import let, scan_before
+from tillmark.llm.expressions import excerpts, let, scan_before
 
 _CONTEXT_CHARS = 40
-_PROPOSALS = "array<struct<start:int,end:int,kind:int,value:string,before:string,after:string>>"
+_PROPOSALS = "array<struct<start:int,end:int,kind:int,value:string>>"
 
 
 def digits_of(value: Column) -> Column:
@@ -65,6 +65,7 @@ _DOT = r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}+"
 _STREET = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Court|Way)"
 _TITLE = "(?:Dear|Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Madame|Monsieur|Patient|Signed)"
+_NAME_PART = rf"(?!{_TITLE}\b)\p{{Lu}}\p{{Ll}}++"
 
 # Formats strict enough to be redacted outright.
 STRICT = (
@@ -80,13 +81,22 @@ STRICT = (
 
 # Formats that are often something else, and are left to the model.
 LOOSE = (
-    Generator("account_number", _DIGIT, r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){7,22}+(?![0-9A-Za-z])"),
+    Generator(
+        "account_number",
+        _DIGIT,
+        r"(?<![0-9A-Za-z])(?:[0-9]{8,23}+|[0-9](?:[ -]?[0-9]){7,22})(?![0-9A-Za-z])",
+    ),
     Generator(
         "local_phone",
         _DIGIT,
-        r"(?<![0-9A-Za-z])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])(?:[0-9]{2,4}[ .-]){0,3}[0-9]{2,8}\b",
+        r"(?<![0-9A-Za-z])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])"
+        r"(?:[0-9]{2,4}[ .-]){0,3}[0-9]{2,8}\b",
+    ),
+    Generator(
+        "national_id",
+        _DIGIT,
+        r"\b(?:[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}|[A-Z]{1,2}[0-9]{6,9}[A-Z]?)\b",
     ),
-    Generator("national_id", _DIGIT, r"\b(?:[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}|[A-Z]{1,2}[0-9]{6,9}[A-Z]?)\b"),
     Generator("iban", _DIGIT, r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
     Generator(
         "birth_date",
@@ -95,7 +105,9 @@ LOOSE = (
         rf"|(?:[0-9]{{1,2}} {_MONTH}|{_MONTH} [0-9]{{1,2}},) [0-9]{{4}})\b",
     ),
     Generator("street_address", _DIGIT, rf"\b[0-9]{{1,5}} (?:[A-Z][a-z]++ ){{1,3}}{_STREET}\b"),
-    Generator("device_address", ":", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
+    Generator(
+        "device_address", ":", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"
+    ),
     Generator("access_key", _DIGIT, r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{20,}+"),
     Generator("password", "[:=]", r"""[^\s"',;]{6,}+""", lead=r"""(?<=[A-Za-z"']) ?[:=] ?["']?+"""),
     Generator(
@@ -103,11 +115,7 @@ LOOSE = (
         r"(?i)[\[({@]| dot ",
         rf"(?i)(?<!{_MAILBOX}){_MAILBOX}++{_AT}[a-z0-9-]++(?:{_DOT}[a-z0-9-]{{2,}}+)++",
     ),
-    Generator(
-        "name",
-        r"\p{Lu}",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{_TITLE} )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)++",
-    ),
+    Generator("name", r"\p{Lu}", rf"(?=\p{{Lu}})(?<!\p{{L}}){_NAME_PART}(?: {_NAME_PART})++"),
 )
 
 KINDS = [generator.kind for generator in STRICT + LOOSE]
@@ -116,8 +124,7 @@ KINDS = [generator.kind for generator in STRICT + LOOSE]
 def propose(text: Column, generators: Sequence[Generator]) -> Column:
     """The leftmost matches of each of the `generators`; those of one generator don't overlap.
 
-    Each has `start` and `end` in code points, `kind` as a place in `KINDS`, its `value`, and the
-    text just `before` and `after` it, as far as the same generator's next match.
+    Each has `start` and `end` in code points, `kind` as a place in `KINDS`, and its `value`.
     """
     found = []
     for hint in dict.fromkeys(generator.hint for generator in generators):
@@ -126,6 +133,25 @@ def propose(text: Column, generators: Sequence[Generator]) -> Column:
     return F.concat(*found)
 
 
+def with_context(text: Column, proposals: Column) -> Column:
+    """Add to each of the `proposals` the text just `before` and `after` it."""
+
+    def widened(span: Column) -> Column:
+        start = F.greatest(span["start"] - _CONTEXT_CHARS, F.lit(0))
+        return F.struct(start.alias("start"), (span["end"] + _CONTEXT_CHARS).alias("end"))
+
+    def surrounded(span: Column, around: Column) -> Column:
+        lead = F.least(span["start"], F.lit(_CONTEXT_CHARS))
+        after = F.substr(around, lead + span["end"] - span["start"] + 1)
+        return span.withField("before", F.left(around, lead)).withField("after", after)
+
+    def add_to(spans: Column) -> Column:
+        needed = F.when(F.size(spans) > 0, text).otherwise("")
+        return F.zip_with(spans, excerpts(needed, F.transform(spans, widened)), surrounded)
+
+    return let(proposals, add_to)
+
+
 def _only_if(condition: Column, proposals: Column) -> Column:
     return F.when(condition, proposals).otherwise(F.array().cast(_PROPOSALS))
 
@@ -136,19 +162,16 @@ def _matches(text: Column, generator: Generator) -> Column:
 
     def located(matches: Column, gaps: Column) -> Column:
         def proposal(passed: Column, place: Column) -> Column:
-            value, before = matches[place], gaps[place]
-            end = passed + F.length(before) + F.length(value)
+            value = matches[place]
+            end = passed + F.length(gaps[place]) + F.length(value)
             if generator.lead:
                 # The letter stands for the one that the lead has looked back at.
-                lead = F.regexp_extract(F.concat(F.lit("a"), value), f"^a({generator.lead})", 1)
-                value, before = F.substr(value, F.length(lead) + 1), F.concat(before, lead)
+                value = F.regexp_replace(F.concat(F.lit("a"), value), f"^a{generator.lead}", "")
             return F.struct(
                 (end - F.length(value)).alias("start"),
                 end.alias("end"),
                 F.lit(KINDS.index(generator.kind)).alias("kind"),
                 value.alias("value"),
-                F.right(before, F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[place + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
             )
 
         strides = F.transform(matches, lambda match, place: F.length(gaps[place]) + F.length(match))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillmark.llm.boosting import BoostedTrees, fit_boosted_trees, fit_calibration
 from tillmark.llm.ordinal import sigmoid
 from tillmark.llm.pii.features import span_features
-from tillmark.llm.pii.generators import KINDS, LOOSE, propose
+from tillmark.llm.pii.generators import KINDS, LOOSE, propose, with_context
 
 _HELD_OUT_ONE_IN = 4
 
@@ -59,7 +59,8 @@ def fit_span_model(
         union = F.greatest(span["end"], "proposal.end") - F.least(span["start"], "proposal.start")
         return (span["kind"] == F.lit(KINDS)[F.col("proposal.kind")]) & (2 * shared >= union)
 
-    proposal = F.explode(propose(F.col("text"), LOOSE)).alias("proposal")
+    text = F.col("text")
+    proposal = F.explode(with_context(text, propose(text, LOOSE))).alias("proposal")
     proposed = examples.select(F.xxhash64("text").alias("draw"), "spans", proposal)
     labelled = proposed.select(
         "draw",
