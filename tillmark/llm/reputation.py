@@ -7,11 +7,11 @@ thus judged mostly by its relatives, and one with many by its own record.
 """
 
 from collections.abc import Sequence
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.llm.beta import beta_lower_bound
 from tillmark.llm.urls import COMPOUND_SUFFIXES, UrlRule, host_of, lineage, longest_rule, path_of
 from tillmark.operators.joins import lookup_join
 from tillmark.workspace import materialize
@@ -72,7 +72,9 @@ def host_reputation(
     """
     labelled = outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("boolean"))
     seen = labelled.unionByName(hosts.select("host"), allowMissingColumns=True)
-    counted = seen.groupBy("host").agg(F.count("bad").alias("pages"), F.count_if("bad").alias("bad"))
+    counted = seen.groupBy("host").agg(
+        F.count("bad").alias("pages"), F.count_if("bad").alias("bad")
+    )
     groups = counted.withColumns({"everything": F.lit(0), **lineage(F.col("host"), suffixes)})
 
     levels = []
@@ -82,60 +84,71 @@ def host_reputation(
         levels.append((groups, parent, correlation))
         groups = _pooled(groups, parent, correlation)
 
-    posterior = _posterior(groups, F.lit(0.5), strength=0)
+    posterior = _updated(groups, F.lit(0.5), F.lit(0.5))
     for groups, parent, correlation in reversed(levels):
-        priors = materialize(posterior.select(*parent, F.col("bad_rate").alias("prior")))
-        posterior = _posterior(lookup_join(groups, priors, parent), F.col("prior"), 1 / correlation - 1)
-    bound = beta_lower_bound(F.col("alpha"), F.col("beta"), confidence)
-    return posterior.drop("everything", "prior").withColumn("bad_rate_bound", bound)
+        parents = materialize(posterior.select(*parent, "alpha", "beta"))
+        posterior = _shrunken(lookup_join(groups, parents, parent), correlation)
+    alpha, beta = F.col("alpha"), F.col("beta")
+    bound = beta_lower_bound(alpha, beta, confidence)
+    rates = {"bad_rate": alpha / (alpha + beta), "bad_rate_bound": bound}
+    return posterior.drop("everything").withColumns(rates)
+
 
+def _worth(correlation: float) -> Column:
+    """What each page of a group says about the group's parent, compared with a lone page.
 
-def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The value that a beta variable exceeds with `confidence`, by Paulson's cube-root formula."""
-    z = NormalDist().inv_cdf(confidence)
-    a, b = 1 / (9 * alpha), 1 / (9 * beta)
-    spread = F.sqrt(F.greatest((1 - a) ** 2 * b + (1 - b) ** 2 * a - z * z * a * b, F.lit(0.0)))
-    root = F.greatest((1 - a) ** 2 - z * z * a, F.lit(0.0)) / ((1 - a) * (1 - b) + z * spread)
-    return alpha * root**3 / (beta + alpha * root**3)
+    The worth of all its pages has a ceiling, so a huge host can't speak for its whole domain.
+    """
+    return 1 / (1 + F.greatest(F.col("pages") - 1, F.lit(0)) * correlation)
 
 
 def _correlation(groups: DataFrame, parent: Sequence[str]) -> float:
-    """How alike the pages of a group are beyond sharing a parent, by analysis of variance."""
-    pages, bad = F.col("pages").cast("double"), F.col("bad").cast("double")
-    families = groups.where(pages > 0).groupBy(*parent)
-    families = families.agg(
-        F.count("*").alias("siblings"),
-        F.sum(pages).alias("pages"),
-        F.sum(bad).alias("bad"),
-        F.sum(pages * pages).alias("squares"),
-        F.sum(bad * bad / pages).alias("explained"),
-    )
-    totals = families.where("siblings > 1").agg(
-        F.sum(F.col("explained") - bad * bad / pages),
-        F.sum(F.col("siblings") - 1),
-        F.sum(bad - F.col("explained")),
-        F.sum(pages - F.col("siblings")),
-        F.sum(pages - F.col("squares") / pages),
-    )
-    [(between, between_freedom, within, within_freedom, size)] = totals.collect()
-    if not between_freedom or within_freedom < 1 or between + within < 1e-9:
+    """How alike the pages of a group are beyond sharing a parent, by the method of moments."""
+    pages, rate = F.col("pages"), F.col("bad") / F.col("pages")
+    weight = pages * _worth(_ASSUMED_CORRELATION)
+
+    def around_mean(variance: Column) -> Column:
+        """What siblings with these variances add to their squared distances from their mean."""
+        return F.sum(weight * variance) - F.sum(weight**2 * variance) / F.sum(weight)
+
+    moments = {
+        "scatter": F.sum(weight * rate**2) - F.sum(weight * rate) ** 2 / F.sum(weight),
+        "per_signal": around_mean(F.lit(1)),
+        "per_noise": around_mean(1 / pages),
+        "within": F.sum(weight * rate * (1 - rate)),
+        "within_size": F.sum(weight * (1 - 1 / pages)),
+        "freedom": F.count("*") - 1,
+    }
+    siblings = groups.where(pages > 0).groupBy(*parent)
+    families = siblings.agg(*(moment.alias(name) for name, moment in moments.items()))
+    [total] = families.where("freedom > 0").agg(*(F.sum(x).alias(x) for x in moments)).collect()
+    if not total.freedom or total.within_size < 1e-9 or total.scatter + total.within < 1e-9:
         return _ASSUMED_CORRELATION
-    noise = within / within_freedom
-    signal = max(between - noise * between_freedom, 0) / size
-    evidence = between_freedom * signal / (signal + noise) + _ASSUMED_GROUPS * _ASSUMED_CORRELATION
-    return evidence / (between_freedom + _ASSUMED_GROUPS)
+    noise = total.within / total.within_size
+    signal = max(total.scatter - noise * total.per_noise, 0) / total.per_signal
+    evidence = total.freedom * signal / (signal + noise) + _ASSUMED_GROUPS * _ASSUMED_CORRELATION
+    return evidence / (total.freedom + _ASSUMED_GROUPS)
 
 
 def _pooled(groups: DataFrame, parent: Sequence[str], correlation: float) -> DataFrame:
-    """The parents' counts. Pages of one group say less than as many independent ones, so they are
-    discounted, and a huge host can't speak for its whole domain."""
-    worth = 1 / (1 + F.greatest(F.col("pages") - 1, F.lit(0)) * correlation)
-    counts = [F.sum(F.col(name) * worth).alias(name) for name in ("pages", "bad")]
+    counts = [F.sum(F.col(name) * _worth(correlation)).alias(name) for name in ("pages", "bad")]
     return groups.groupBy(*parent).agg(*counts)
 
 
-def _posterior(groups: DataFrame, prior: Column, strength: float) -> DataFrame:
-    """Update a prior that is worth `strength` pages. Half a page of each kind keeps it proper."""
-    alpha = 0.5 + strength * prior + F.col("bad")
-    beta = 0.5 + strength * (1 - prior) + F.col("pages") - F.col("bad")
-    return groups.withColumns({"alpha": alpha, "beta": beta, "bad_rate": alpha / (alpha + beta)})
+def _shrunken(groups: DataFrame, correlation: float) -> DataFrame:
+    """Replace the parent's `alpha` and `beta` by the group's own.
+
+    The prior is the parent's posterior without this group's pages, lest they count twice, and
+    widened by how far a group may stray from its parent.
+    """
+    alpha = F.col("alpha") - _worth(correlation) * F.col("bad")
+    beta = F.col("beta") - _worth(correlation) * (F.col("pages") - F.col("bad"))
+    widening = (1 - correlation) / (1 + correlation * (alpha + beta))
+    return _updated(groups, alpha * widening, beta * widening)
+
+
+def _updated(groups: DataFrame, alpha: Column, beta: Column) -> DataFrame:
+    """Add each group's pages to a prior, which rounding must not have worn down to nothing."""
+    alpha, beta = (F.greatest(side, F.lit(1e-9)) for side in (alpha, beta))
+    good = F.greatest(F.col("pages") - F.col("bad"), F.lit(0))
+    return groups.withColumns({"alpha": alpha + F.col("bad"), "beta": beta + good})
