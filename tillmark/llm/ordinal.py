@@ -30,6 +30,17 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def telling_scales(features: SparseRows, levels: np.ndarray, width: int) -> np.ndarray:
+    """For each column, the root of the chi-squared statistic of its presence against the levels.
+
+    Scaled by these, the few words that mark a level are penalised less than the many that don't.
+    """
+    cells = levels[features.rows] * width + features.columns
+    seen = np.bincount(cells, minlength=(levels.max() + 1) * width).reshape(-1, width)
+    expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
+    return np.sqrt(((seen - expected) ** 2 / (expected + 1)).sum(axis=0))
+
+
 def fit_cumulative_link(
     features: SparseRows, levels: np.ndarray, width: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray, bool]:
@@ -69,7 +80,7 @@ def fit_cumulative_link(
 def minimise(
     function: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
 ) -> tuple[np.ndarray, bool]:
-    """Limited-memory BFGS from `point`: the minimum of a `function` that also gives its gradient."""
+    """The minimum of a `function` that also gives its gradient, by limited-memory BFGS."""
     value, gradient = function(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)
     for _ in range(_MOST_STEPS):

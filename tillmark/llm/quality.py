@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.expressions import text_bytes
 from tillmark.llm.frames import identified, join_ids
-from tillmark.llm.ordinal import SparseRows, fit_cumulative_link
+from tillmark.llm.ordinal import SparseRows, fit_cumulative_link, telling_scales
 from tillmark.llm.words import Words, scramble, text_slices
 from tillmark.workspace import materialize_table
 
@@ -59,7 +59,7 @@ def fit_quality_model(
     ratings: DataFrame,
     max_examples: int = 10_000,
     max_features: int = 5_000_000,
-    penalty: float = 0.01,
+    penalty: float = 0.3,
 ) -> QualityModel:
     """Learn from the `documents` (doc_id, text) that have `ratings` (doc_id, grade).
 
@@ -70,12 +70,14 @@ def fit_quality_model(
     """
     texts = identified(documents, text_bytes())
     graded = identified(ratings, F.col("grade").cast("long")).dropna()
-    rated = graded.groupBy("doc_id").agg(F.min("grade").alias("grade")).join(texts, "doc_id", "semi")
+    lowest = graded.groupBy("doc_id").agg(F.min("grade").alias("grade"))
+    rated = lowest.join(texts, "doc_id", "semi")
     drawn = rated.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_examples)
     examples = join_ids(texts, drawn, "inner").mapInArrow(_as_examples, _EXAMPLES)
     examples = examples.where(F.size("columns") > 0).groupBy("draw", "grade")
     examples = examples.agg(F.max(F.struct("columns", "values")).alias("text"))
-    sample = _collect_within(materialize_table(examples.select("*", "text.*").drop("text")), max_features)
+    stored = materialize_table(examples.select("draw", "grade", "text.*"))
+    sample = _collect_within(stored, max_features)
 
     grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
@@ -83,8 +85,10 @@ def fit_quality_model(
     rows = np.repeat(np.arange(len(sample)), pc.list_value_length(sample["columns"]))
     columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
     features = SparseRows(len(sample), rows, columns, values)
-    weights, thresholds, converged = fit_cumulative_link(features, levels, _WIDTH, penalty)
-    return QualityModel(grades.tolist(), thresholds.tolist(), weights, converged)
+    scales = telling_scales(features, levels, _WIDTH)
+    scaled = features._replace(values=values * scales[columns])
+    weights, thresholds, converged = fit_cumulative_link(scaled, levels, _WIDTH, penalty)
+    return QualityModel(grades.tolist(), thresholds.tolist(), weights * scales, converged)
 
 
 def grade_documents(
@@ -162,7 +166,7 @@ def _as_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _collect_within(examples: DataFrame, max_features: int) -> pa.Table:
-    """The first `examples` by their draw, as far as their features number at most `max_features`."""
+    """The first `examples` by their draw that have at most `max_features` between them."""
     sizes = examples.select("draw", F.size("columns").alias("size")).toArrow().sort_by("draw")
     fitting = sizes["draw"].to_numpy()[np.cumsum(sizes["size"], dtype=np.int64) <= max_features]
     wanted = F.col("draw") <= int(fitting[-1]) if len(fitting) else F.lit(False)
