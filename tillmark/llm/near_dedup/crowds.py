@@ -52,7 +52,8 @@ class PrefixIndex:
         )
         met = salted_join(prefixes, cells, ["shingle"], "inner", spread_by="doc_id")
         probes = met.where((F.col("component") != F.col("target")) & self._within_reach())
-        self._probes = materialize(probes.drop("least", "most").withColumnRenamed("doc_id", "right"))
+        probes = probes.withColumnRenamed("doc_id", "right")
+        self._probes = materialize(probes.drop("least", "most"))
 
     def likeliest_pairs(self) -> DataFrame:
         """Each probe with the member of its cell that has least text of its own."""
@@ -98,5 +99,6 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     listed = listed.withColumn("shared", F.size("shingles").cast("long"))
     needed = F.ceil(F.col("size") * similarity.percent / 100)
     length = F.greatest(F.col("shared") - needed + 1, F.lit(0)).cast("int")
-    prefixes = listed.select("*", F.posexplode(F.slice("shingles", 1, length)).alias("at", "shingle"))
+    prefix = F.slice("shingles", 1, length)
+    prefixes = listed.select("*", F.posexplode(prefix).alias("at", "shingle"))
     return prefixes.selectExpr("doc_id", "component", "size", "shingle", "shared - at AS rest")

@@ -40,7 +40,8 @@ def near_duplicates(
     copies = salted_join(worded, originals, ["digest"], "inner", spread_by="doc_id")
     components = connected_components(linked.union(copies.select("doc_id", "original")))
     placed = with_component(sketches, components, "doc_id", "component_id")
-    return placed.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
+    kept = F.col("doc_id") == F.col("component_id")
+    return placed.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
 
 
 def drop_near_duplicates(
@@ -112,11 +113,12 @@ class _Groups:
                 verdicts = [similarity.links(left.as_py(), right.as_py()) for left, right in both]
                 yield batch.select(["left", "right"]).filter(pa.array(verdicts, pa.bool_()))
 
-        def texts_of(side: str) -> DataFrame:
-            ids = pairs.select(F.col(side).alias("doc_id"))
-            return join_ids(self._texts, ids, "semi").toDF(side, f"{side}_text")
+        def with_text(rows: DataFrame, side: str, other: str) -> DataFrame:
+            uses = materialize(pairs.groupBy(side).agg(F.count("*").alias("line_count")))
+            texts = join_ids(self._texts, uses.select(F.col(side).alias("doc_id")), "semi")
+            return salted_join(rows, texts.toDF(side, f"{side}_text"), [side], "inner", uses, other)
 
-        half = salted_join(pairs, texts_of("left"), ["left"], "inner", spread_by="right")
-        links = half.join(texts_of("right"), "right").mapInArrow(linked, "left long, right long")
+        both_texts = with_text(with_text(pairs, "left", "right"), "right", "left")
+        links = both_texts.mapInArrow(linked, "left long, right long")
         self.components = connected_components(self.components.union(links))
         return True
