@@ -79,7 +79,7 @@ def format_conversations(
     of its own, so that no task has to hold it whole.
 
     A null text or role is empty. Turns are in order of `turn` with null last, and ties in order of
-    role and text. Repeated rows are repeated turns, and rows without `conv_id` are one conversation.
+    role and text. Repeated rows are repeated turns, and rows with a null id are one conversation.
     Other columns are ignored, and no rows give no rows.
     """
     turn = F.struct(
@@ -88,7 +88,8 @@ def format_conversations(
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
     rows = _with_segments(turns.select("conv_id", turn.alias("turn")), segment_bytes)
-    gathered = rows.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    in_order = F.sort_array(F.collect_list("turn"))
+    gathered = rows.groupBy("conv_id", "segment").agg(in_order.alias("turns"))
     pieces = F.transform(_blocks(F.col("turns")), lambda block: _pieces(block, template))
     written = gathered.select("conv_id", "segment", F.flatten(pieces).alias("pieces"))
     return written.select(
@@ -104,7 +105,11 @@ def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Co
     role_of = {opening: role for role, (opening, _) in template.roles.items()}
     name_opening, name_closing, other_closing = template.other_role
     closings = [other_closing, *(closing for _, closing in template.roles.values())]
-    heading = f"(?s)^(?:({_any_of(list(role_of))})|{re.escape(name_opening)}(.*?){re.escape(name_closing)})"
+    named = f"{re.escape(name_opening)}(.*?){re.escape(name_closing)}"
+    heading = f"(?s)^(?:({_any_of(list(role_of))})|{named})"
+
+    def turn(role: Column, text: Column) -> Column:
+        return F.struct(role.alias("role"), template.unescape(text).alias("text"))
 
     def turns_of(block: Column) -> Column:
         marker, name = (F.regexp_extract(block, heading, group) for group in (1, 2))
@@ -112,9 +117,7 @@ def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Co
         texts = F.split(F.regexp_replace(block, heading, ""), re.escape(template.next_turn))
         return let(
             F.coalesce(listed, template.unescape(name)),
-            lambda role: F.transform(
-                texts, lambda text: F.struct(role.alias("role"), template.unescape(text).alias("text"))
-            ),
+            lambda role: F.transform(texts, lambda text: turn(role, text)),
         )
 
     blocks = F.split(F.substr(formatted, F.lit(len(template.begin) + 1)), _any_of(closings))
@@ -168,7 +171,8 @@ def _pieces(block: Column, template: ChatTemplate) -> Column:
     def piece(text: Column, loss: Column | bool = False) -> Column:
         return F.struct(text.alias("text"), F.lit(loss).alias("loss"))
 
-    role, (name_opening, name_closing, other_closing) = block["role"], map(F.lit, template.other_role)
+    role = block["role"]
+    name_opening, name_closing, other_closing = map(F.lit, template.other_role)
     markers = F.try_element_at(constant(dict(template.roles), "map<string,array<string>>"), role)
     opening = F.coalesce(markers[0], F.concat(name_opening, template.escape(role), name_closing))
     led = F.transform(

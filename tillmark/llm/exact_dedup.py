@@ -8,7 +8,8 @@
    byte.
 
 A DataFrame join would move all texts to meet the answers. Zipping RDD partitions brings the
-answers to the texts, which is why this module uses RDDs.
+answers to the texts, which is why this module uses RDDs. Like Spark's own recovery, it relies on a
+partition having the same rows each time it is computed, though not in the same order.
 """
 
 import hashlib

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class LicenseTemplate(NamedTuple):
-    """One wording of a licence. Words in braces tell it from its kin, and a match must have them."""
+    """One wording of a licence. Words in braces tell it from its kin, so a match must have them."""
 
     license: str
     category: str
@@ -87,7 +87,10 @@ def standard_templates() -> list[LicenseTemplate]:
             "under the {BSD 3-Clause} License",
         ],
         ("Zlib", "permissive"): [_ZLIB],
-        ("Apache-2.0", "permissive"): [_APACHE, "licensed under the {Apache} License, Version {2.0}"],
+        ("Apache-2.0", "permissive"): [
+            _APACHE,
+            "licensed under the {Apache} License, Version {2.0}",
+        ],
         ("MPL-2.0", "copyleft"): [_MOZILLA, "under the {Mozilla} Public License, version {2.0}"],
         ("Unlicense", "public domain"): [_UNLICENSE],
         ("CC0-1.0", "public domain"): ["{CC0} 1.0 Universal"],
@@ -106,4 +109,5 @@ def standard_templates() -> list[LicenseTemplate]:
         for (identifier, category), texts in wordings.items()
         for text in [*texts, f"{{SPDX-License-Identifier: {identifier}}}"]
     ]
-    return [*templates, LicenseTemplate("All-Rights-Reserved", "restricted", "{all rights reserved}")]
+    reserved = LicenseTemplate("All-Rights-Reserved", "restricted", "{all rights reserved}")
+    return [*templates, reserved]

@@ -57,7 +57,9 @@ def plan_mix(
     sized = materialize(identified(documents, "source", size.alias("size")))
     by_name = F.asc_nulls_last("source")
 
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    totals = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("n")
+    )
     sources = with_total_before(totals, [by_name], place=F.lit(1), first_row=F.col("n"))
     weight = F.greatest(weights(F.col("source"), F.col("place")).cast("double"), F.lit(0.0))
     sources = _with_targets(materialize(sources.withColumn("weight", weight)), budget, max_copies)

@@ -40,7 +40,7 @@ def span_digests(found: DataFrame) -> DataFrame:
     """For each document the counts and a hash of its strict spans, and all its spans as text."""
 
     def listed(spans: Column) -> Column:
-        parts = F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        parts = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
         return F.array_join(parts, ",")
 
     def count(kind: str) -> Column:

@@ -40,7 +40,8 @@ def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """`url` and `bad` of the pages that show a rated document, whose id ends their path."""
     number = F.regexp_extract(path_of(F.col("url")), r"/([0-9]+)(?:\.html|/)?$", 1)
-    pages = read_table(spark, data_dir, "pages").select("url", number.try_cast("long").alias("doc_id"))
+    doc_id = number.try_cast("long").alias("doc_id")
+    pages = read_table(spark, data_dir, "pages").select("url", doc_id)
     ratings = read_ratings(spark, data_dir).groupBy("doc_id")
     verdicts = ratings.agg((F.min("grade") < CLEAN).alias("bad"))
     return salted_join(pages.dropna(), verdicts, ["doc_id"], "inner").select("url", "bad")
