@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
 the last return the columns of the documents. A null text is empty, and the first stage drops it.
-Rows without an id go in the second, which also leaves one row for each id. Other columns are carried
+The second drops rows without an id, and leaves one row for each id. Other columns are carried
 along whatever their names, and no rows give no rows.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
