@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.expressions import constant, text_bytes
 from tillmark.llm.frames import identified, with_total_before
-from tillmark.llm.tokenizing import Encoder, Tokens
+from tillmark.llm.tokenizing import Tokens, load_encoder
 from tillmark.llm.words import offsets_of, ranges
 from tillmark.workspace import materialize
 
@@ -69,14 +69,15 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, packing: Packing)
     texts = identified(documents, text_bytes())
     first_ids = _first_ids_of_tasks(texts, packing.shard_bytes * _SHARDS_PER_TASK)
     dealt = texts.withColumn("task", _count_up_to(first_ids, F.col("doc_id")))
-    ordered = dealt.repartitionById(len(first_ids) + 1, "task").sortWithinPartitions("doc_id", "text")
+    dealt = dealt.repartitionById(len(first_ids) + 1, "task")
+    ordered = dealt.sortWithinPartitions("doc_id", "text")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # A broadcast value outlives a task, so an encoder kept in it remembers its words.
     shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["definition"])
+            shared.value["encoder"] = load_encoder(shared.value["definition"])
         next_id = 0
         for task, shard in _shards(batches, packing.shard_bytes):
             tokens = shared.value["encoder"]([text for *_, text in shard])
@@ -88,7 +89,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, packing: Packing)
 
 
 def assemble_sequences(pieces: DataFrame, length: int, padding_id: int = 0) -> DataFrame:
-    """The `pieces` as one row per sequence: `sequence_id`, `tokens` and `ids` filled to `length`."""
+    """The `pieces` by sequence: `sequence_id`, `tokens`, and `ids` padded to `length`."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))["ids"]
     ids = F.aggregate(in_order, F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
     padded = F.rpad(ids, 4 * length, F.lit(padding_id.to_bytes(4, "little")))

@@ -1,19 +1,23 @@
 """Turning texts into token ids inside a task, and finding where their sentences end."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillmark.llm.words import Words, offsets_of, ranges
 
 _REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 2_000
+_SLOT_BITS = 23
+_WORDS_PER_CALL = 32
+_SEPARATOR = "~"
 _SENTENCE_END = re.compile(r"[.!?](?=\s)|\S(?=[\r\n])")
-_WHITE_SPACE_PROBE = " It's  12\tnaïve,\r\n\n(words) .\v.\f3 4 "
+_PROBE = " It's  12\tnaïve,\r\n\n(words) .\v.\f3 4 "
 
 
 class Tokens(NamedTuple):
@@ -24,67 +28,100 @@ class Tokens(NamedTuple):
     sentence_ends: np.ndarray
 
 
-class Encoder:
-    """A tokenizer from its JSON definition. It adds no special tokens and truncates nothing.
+def load_encoder(definition: str) -> Callable[[Sequence[bytes]], Tokens]:
+    """A function that encodes whole UTF-8 texts with the tokenizer of a JSON `definition`.
 
-    A tokenizer that splits at white space and drops it gives a word the same ids wherever it
-    stands. Such a one is asked only about words not met before, which is many times faster.
+    It adds no special tokens and truncates nothing. A tokenizer that splits at white space and
+    drops it gives a word the same ids wherever it stands. Such a one is asked only about words not
+    met before, which is many times faster.
+    """
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    encode = partial(tokenizer.encode, add_special_tokens=False)
+    whole, split = encode(_PROBE), encode(_PROBE.split(), is_pretokenized=True)
+    if whole.ids == split.ids and len(encode(_SEPARATOR)) == 1:
+        return _WordEncoder(tokenizer)
+    return partial(_encode_texts, tokenizer)
+
+
+def _encode_texts(tokenizer: Tokenizer, texts: Sequence[bytes]) -> Tokens:
+    ids, ends, total = [], [], 0
+    for text in (raw.decode(errors="replace") for raw in texts):
+        encoded = tokenizer.encode(text, add_special_tokens=False)
+        stops = [found.end() for found in _SENTENCE_END.finditer(text)]
+        ends.append(total + np.searchsorted([start for start, _ in encoded.offsets], stops))
+        ids.append(np.array(encoded.ids, np.uint32))
+        total += len(encoded)
+    return Tokens(np.concatenate(ids), np.array([len(each) for each in ids]), np.concatenate(ends))
+
+
+class _WordEncoder:
+    """Encodes word by word, and remembers the ids of a bounded number of words.
+
+    Entry i is the word `_words[i]` with the ids `_ids[_bounds[i]:_bounds[i + 1]]`. A word's hash
+    picks a slot that names an entry, which counts only if its bytes are the word's. Entry 0 is the
+    empty word and so matches none.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        whole, parts = self._encode(_WHITE_SPACE_PROBE), self._encode(_WHITE_SPACE_PROBE.split())
-        self._by_word = whole.ids == parts.ids
-        self._known = pa.array([], pa.large_binary())
-        self._known_counts = np.zeros(0, np.int32)
-        self._known_ids = np.zeros(0, np.uint32)
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        [self._separator] = self._encode(_SEPARATOR)
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words = pa.array([b""], pa.large_binary())
+        self._bounds, self._ids = np.zeros(2, np.int64), np.zeros(0, np.uint32)
 
     def __call__(self, texts: Sequence[bytes]) -> Tokens:
-        """Encode one or more whole UTF-8 texts."""
-        return self._word_by_word(texts) if self._by_word else self._text_by_text(texts)
-
-    def _encode(self, text: str | list[str]):
-        split = isinstance(text, list)
-        return self._tokenizer.encode(text, is_pretokenized=split, add_special_tokens=False)
-
-    def _text_by_text(self, texts: Sequence[bytes]) -> Tokens:
-        ids, ends, total = [], [], 0
-        for text in (raw.decode(errors="replace") for raw in texts):
-            encoded = self._encode(text)
-            stops = [found.end() for found in _SENTENCE_END.finditer(text)]
-            ends.append(total + np.searchsorted([start for start, _ in encoded.offsets], stops))
-            ids.append(np.array(encoded.ids, np.uint32))
-            total += len(encoded)
-        return Tokens(np.concatenate(ids), np.array([len(x) for x in ids]), np.concatenate(ends))
-
-    def _word_by_word(self, texts: Sequence[bytes]) -> Tokens:
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._forget_from(_REMEMBERED_WORDS * 3 // 4)
         words = Words(texts)
-        entries = self._look_up(words.to_arrow())
-        counts = self._known_counts[entries]
-        ids = self._known_ids[ranges(offsets_of(self._known_counts)[entries], counts)]
-        positions = offsets_of(counts)
+        entries = self._entries(words)
+        firsts = self._bounds[entries]
+        counts = self._bounds[entries + 1] - firsts
+        ids, positions = self._ids[ranges(firsts, counts)], offsets_of(counts)
         stop = np.isin(words.data[words.ends - 1], list(b".!?"))
         line_end = np.isin(words.data[words.ends], list(b"\r\n"))
         return Tokens(ids, np.diff(positions[words.bounds]), positions[1:][stop | line_end])
 
-    def _look_up(self, words: pa.Array) -> np.ndarray:
-        """The place of each word among the known ones, to which new words are first added."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words turn up early, so the older half is the one to keep.
-            self._known = self._known[: _REMEMBERED_WORDS // 2]
-            self._known_counts = self._known_counts[: len(self._known)]
-            self._known_ids = self._known_ids[: self._known_counts.sum()]
-        old = len(self._known)
-        numbered = pa.concat_arrays([self._known, words]).dictionary_encode()
-        counts, ids = [self._known_counts], [self._known_ids]
-        for first in range(old, len(numbered.dictionary), _WORDS_PER_CALL):
-            new = numbered.dictionary[first : first + _WORDS_PER_CALL].to_pylist()
-            encoded = self._encode([word.decode(errors="replace") for word in new])
-            counts.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(new)))
-            ids.append(np.array(encoded.ids, np.uint32))
-        self._known = numbered.dictionary
-        self._known_counts = np.concatenate(counts, dtype=np.int32)
-        self._known_ids = np.concatenate(ids)
-        return numbered.indices.to_numpy()[old:]
+    def _entries(self, words: Words) -> np.ndarray:
+        """The entry of each word, made now if it has none."""
+        spelled = words.to_arrow()
+        slots = words.hashes(keep_case=True) >> np.uint64(64 - _SLOT_BITS)
+        entries = self._slots[slots]
+        missed = np.flatnonzero(pc.not_equal(self._words.take(entries), spelled))
+        new = spelled.take(missed).dictionary_encode()
+        entries[missed] = len(self._words) + new.indices.to_numpy()
+        self._slots[slots[missed]] = entries[missed]
+        self._learn(new.dictionary)
+        return entries
+
+    def _learn(self, words: pa.Array) -> None:
+        spelled = [word.decode(errors="replace") for word in words.to_pylist()]
+        ids, ends = [], []
+        for first in range(0, len(spelled), _WORDS_PER_CALL):
+            for word_ids in self._encode_each(spelled[first : first + _WORDS_PER_CALL]):
+                ids += word_ids
+                ends.append(len(ids))
+        self._words = pa.concat_arrays([self._words, words])
+        self._bounds = np.append(self._bounds, len(self._ids) + np.array(ends, np.int64))
+        self._ids = np.append(self._ids, np.array(ids, np.uint32))
+
+    def _encode_each(self, words: list[str]) -> Iterator[list[int]]:
+        """One call serves all the words, unless one of them has the separator's id itself."""
+        ids = self._encode(f" {_SEPARATOR} ".join([*words, ""]))
+        if ids.count(self._separator) != len(words):
+            yield from map(self._encode, words)
+            return
+        end = -1
+        for _ in words:
+            start, end = end + 1, ids.index(self._separator, end + 1)
+            yield ids[start:end]
+
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _forget_from(self, entry: int) -> None:
+        """Frequent words turn up early, so the late entries are the ones to forget."""
+        self._slots[self._slots >= entry] = 0
+        self._words, self._bounds = self._words[:entry], self._bounds[: entry + 1]
+        self._ids = self._ids[: self._bounds[-1]]

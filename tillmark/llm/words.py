@@ -71,10 +71,10 @@ class Words:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, with A to Z in lower case."""
-        lowered = self._joined.lower()
-        eight_bytes_at = np.ndarray(len(lowered) - 7, "<u8", lowered, strides=(1,))
+    def hashes(self, keep_case: bool = False) -> np.ndarray:
+        """A 64-bit hash of each whole word, by default with A to Z in lower case."""
+        joined = self._joined if keep_case else self._joined.lower()
+        eight_bytes_at = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
         lengths = self.ends - self.starts
         sums = eight_bytes_at[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
         long = np.flatnonzero(lengths > 8)
