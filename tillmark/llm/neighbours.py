@@ -6,7 +6,9 @@ shard is a sorted array. A query opens a window around its own value in every ar
 that lies in enough windows is verified. The windows widen with the radius, which stands in for
 hashing anew, until the verified vectors include enough within that radius.
 
-Each task searches one shard for one block of queries, so its memory and time are bounded.
+Each task searches one shard for one block of queries, so its memory and time are bounded. Shards
+are visited in growing waves, longest vectors first. What a query has found so far fixes its radius
+in the next wave, and spares it the shards whose vectors are too short to matter.
 """
 
 import math
@@ -16,14 +18,17 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.llm.frames import with_total_before
-from tillmark.workspace import materialize
+from tillmark.workspace import materialize, materialize_table
 
-_FOUND = "query_id long, vec_ids array<long>, scores array<double>"
+_FOUND = "query_id long, ids array<long>, scores array<double>"
 _DIAMETER = 2.0
+_WAVE_GROWTH = 8
+# A sorted array is cut into this many pages, so that one byte names a vector's place in it.
+_PAGES = 255
 
 
 @dataclass(frozen=True)
@@ -67,26 +72,31 @@ def nearest_neighbours(
     the least vector stands for it. Other columns are ignored, and no rows give no rows.
     """
     queries, vectors = materialize(_usable(queries)), materialize(_usable(vectors))
-    blocks = max(math.ceil(queries.count() / index.query_block), 1)
-    shards = max(math.ceil(vectors.count() / index.shard_size), 1)
+    blocks, count = max(math.ceil(queries.count() / index.query_block), 1), max(vectors.count(), 1)
+    shards = math.ceil(count / index.shard_size)
+    ranked = with_total_before(vectors, [F.desc("squared_length"), "vec_id"], place=F.lit(1))
+    shard = F.expr(f"place DIV {math.ceil(count / shards)} AS shard")
+    sharded = materialize_table(ranked.select("vec_id", "embedding", shard))
+    blocked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
 
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("long")))
+    def visit(asking: DataFrame, first: int, last: int) -> DataFrame:
+        asked = asking.selectExpr("*", f"explode(sequence({first}L, {last}L)) AS shard")
+        stored = sharded.where(F.col("shard").between(first, last))
+        stored = stored.selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS block")
+        tasks = asked.groupBy("block", "shard").cogroup(stored.groupBy("block", "shard"))
+        found = tasks.applyInArrow(lambda block, shard: _search(block, shard, k, index), _FOUND)
+        return found.selectExpr("query_id", "inline(arrays_zip(ids, scores)) AS (vec_id, score)")
 
-    ranked = with_total_before(vectors, ["squared_length", "vec_id"], place=F.lit(1))
-    sharded = ranked.withColumn("shard", F.expr(f"place DIV {index.shard_size}"))
-    blocked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    asked, stored = (
-        rows.select("block", "shard", "vec_id", "embedding").groupBy("block", "shard")
-        for rows in (
-            blocked.withColumn("shard", each_of(shards)),
-            sharded.withColumn("block", each_of(blocks)),
-        )
-    )
-    found = asked.cogroup(stored).applyInArrow(
-        lambda block, shard: _search(block, shard, k, index), _FOUND
-    )
-    hits = found.select("query_id", F.inline(F.arrays_zip("vec_ids", "scores")).alias("vec_id", "score"))
+    best, visited = _best(visit(blocked.withColumn("floor", F.lit(-math.inf)), 0, 0), k), 1
+    while visited < shards:
+        best, reach = materialize(best), min(_WAVE_GROWTH * visited, shards)
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        asking = blocked.join(floors, "vec_id", "left").fillna(-math.inf, "floor")
+        best, visited = _best(best.drop("rank").union(visit(asking, visited, reach - 1)), k), reach
+    return best
+
+
+def _best(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -103,12 +113,13 @@ def _search(block: pa.Table, vectors: pa.Table, k: int, index: CollisionIndex) -
     if len(block) and len(vectors):
         width = max(pc.max(pc.list_value_length(x["embedding"])).as_py() for x in (block, vectors))
         shard = Shard(vectors["vec_id"].to_numpy(), _matrix(vectors["embedding"], width), index)
-        query_ids, queries = block["vec_id"].to_pylist(), _matrix(block["embedding"], width)
-        found = [shard.search(query, k, own_id) for query, own_id in zip(queries, query_ids)]
+        query_ids, floors = block["vec_id"].to_pylist(), block["floor"].to_pylist()
+        queries = zip(_matrix(block["embedding"], width), query_ids, floors)
+        found = [shard.search(query, k, own_id, floor) for query, own_id, floor in queries]
     return pa.table(
         {
             "query_id": pa.array(query_ids, pa.int64()),
-            "vec_ids": pa.array([ids for ids, _ in found], pa.list_(pa.int64())),
+            "ids": pa.array([ids for ids, _ in found], pa.list_(pa.int64())),
             "scores": pa.array([scores for _, scores in found], pa.list_(pa.float64())),
         }
     )
@@ -135,42 +146,55 @@ class Shard:
         self._directions = np.random.default_rng(index.seed).standard_normal(shape)
         projected = self._directions.T @ on_sphere.T
         order = np.argsort(projected, axis=1)
-        self._places = np.empty(order.shape, np.min_scalar_type(len(ids)))
-        np.put_along_axis(self._places, order, np.arange(len(ids)), axis=1)
-        # Shifted apart, the sorted arrays make one, in which a single search finds all windows.
+        page_size = math.ceil(len(ids) / _PAGES)
+        self._pages = np.empty(order.shape, np.uint8)
+        np.put_along_axis(self._pages, order, np.arange(len(ids)) // page_size, axis=1)
+        self._inside = np.empty_like(self._pages)
+        # Shifted apart, the pages' first values make one array, in which one search finds them all.
+        firsts = np.take_along_axis(projected, order[:, ::page_size], axis=1)
         gap = 2 * (np.linalg.norm(self._directions, axis=0).max() + index.reach * _DIAMETER)
         self._shifts = gap * np.arange(index.projections)
-        self._sorted = (np.take_along_axis(projected, order, 1) + self._shifts[:, None]).ravel()
+        self._firsts = (firsts + self._shifts[:, None]).ravel()
+        self._pages_before = firsts.shape[1] * np.arange(index.projections)
 
-    def search(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best `k` vectors found, best first."""
+    def search(
+        self, query: np.ndarray, k: int, own_id: int, floor: float = -math.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the best `k` vectors found that reach `floor`, best first."""
         length = np.linalg.norm(query)
+        ids, scores, ceiling = self._ids[:0], np.zeros(0), length * self._longest
+        if floor > ceiling and not math.isclose(floor, ceiling):
+            return ids, scores
+
+        def distance(score: float) -> float:
+            return math.sqrt(min(max(2 - 2 * score / ceiling, 1e-12), _DIAMETER**2))
+
         centres = (query / length) @ self._directions[1:] + self._shifts
         waiting = self._ids != own_id
-        ids, scores = self._ids[:0], np.zeros(0)
-        radius = self._index.first_radius
+        radius = self._index.first_radius if floor == -math.inf else distance(floor)
         while True:
             frequent = np.flatnonzero(waiting & self._collide(centres, radius))
             waiting[frequent] = False
             self.verified += len(frequent)
-            ids = np.append(ids, self._ids[frequent])
-            scores = np.append(scores, (self._vectors[frequent] * query).sum(axis=1))
+            products = np.einsum("ij,j->i", self._vectors[frequent], query)
+            ids = np.append(ids, self._ids[frequent[products >= floor]])
+            scores = np.append(scores, products[products >= floor])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-            cosine = scores[-1] / (length * self._longest) if len(ids) == k else -1
-            needed = math.sqrt(2 - 2 * min(max(cosine, -1), 1))
+            needed = distance(scores[-1] if len(ids) == k else floor)
             if needed <= radius:
                 return ids, scores
             radius = min(2 * radius, needed)
 
     def _collide(self, centres: np.ndarray, radius: float) -> np.ndarray:
-        """Marks the vectors that lie in enough of the windows for `radius`."""
+        """Marks the vectors that lie in enough of the windows for `radius`, in whole pages."""
         if radius >= _DIAMETER:
             return np.ones(len(self._ids), bool)
-        half = self._index.reach * radius
-        edges = np.searchsorted(self._sorted, [centres - half, centres + half])
-        low, high = (edges - len(self._ids) * np.arange(len(centres))).astype(self._places.dtype)
-        # Places are unsigned, so those before a window wrap round to beyond it.
-        inside = self._places - low[:, None] < (high - low)[:, None]
-        counts = inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(centres)))
+        half, inside = self._index.reach * radius, self._inside
+        edges = np.searchsorted(self._firsts, [centres - half, centres + half]) - self._pages_before
+        low, high = np.maximum(edges - [[1], [0]], 0).astype(np.uint8)[..., None]
+        # Page numbers are unsigned, so those before a window wrap round to beyond it.
+        np.subtract(self._pages, low, out=inside)
+        np.less(inside, high - low, out=inside.view(bool))
+        counts = inside.sum(axis=0, dtype=np.min_scalar_type(len(centres)))
         return counts >= self._index.collision_threshold
