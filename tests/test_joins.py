@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, rows_of, tuples
 from tillmark import limits
 from tillmark.operators.as_of import as_of_join
-from tillmark.operators.joins import fits_broadcast, lookup_join, materialize_summary
+from tillmark.operators.joins import (
+    fits_broadcast,
+    lookup_join,
+    materialize_summary,
+    rows_with_keys,
+    thinned,
+)
 from tillmark.session import session_settings
 
 
@@ -82,3 +88,12 @@ def test_a_match_is_carried_through_parts_that_have_none(spark, as_if_huge):
     offered = tuples(spark, [(1, 10, "a"), (2, None, "b")], "k INT, offered_at BIGINT, y STRING")
     found = as_of_join(asked, offered, ["k"], "asked_at", "offered_at").groupBy("k", "y").count()
     assert rows_of(found) == [(1, "a", 890), (1, None, 10), (2, None, 100)]
+
+
+def test_a_large_table_is_thinned_to_a_batch_before_any_shuffle(spark, either_size):
+    stored = spark.range(50_000, numPartitions=7).selectExpr("nullif(id, 0) AS k", "'x' AS tag")
+    batch = stored.where("k IS NULL OR k % 100 = 0")
+    passed = thinned(stored, batch, ["k", "tag"])
+    assert passed.rdd.getNumPartitions() == 7
+    assert set(rows_of(batch)) <= set(rows_of(passed)) and passed.count() < 1200
+    assert rows_of(rows_with_keys(stored, batch, ["k", "tag"])) == rows_of(batch)

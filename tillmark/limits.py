@@ -20,6 +20,9 @@ class Limit:
 # The largest measured size of a join side that is sent to every executor.
 BROADCAST_BYTES = Limit("spark.tillmark.maxBroadcastBytes", 64 * 1024 * 1024)
 
+# The most 64-bit words of a Bloom filter that is sent to every executor in place of a join side.
+FILTER_WORDS = Limit("spark.tillmark.maxFilterWords", 8_000_000)
+
 # The most rows of a per-group summary that are kept in the query plan instead of being stored.
 SUMMARY_ROWS = Limit("spark.tillmark.maxSummaryRows", 100_000)
 

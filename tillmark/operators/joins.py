@@ -20,6 +20,10 @@ _BYTES_PER_FIELD = 16
 # handling of adaptive execution.
 _HEAVY_KEYS = 100
 
+# A key sets this many bits of one word of a Bloom filter, which lets about 1% of other keys pass.
+_BITS_PER_KEY = 3
+_KEYS_PER_WORD = 4
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure `frame`, long texts included, against the broadcast limit. This computes it."""
@@ -100,6 +104,40 @@ def _tasks_per_key(facts: DataFrame, keys: Sequence[str], line_counts: DataFrame
     return F.expr(f"CASE {key_hash} {cases} ELSE 1 END" if cases else "1")
 
 
+def split_by_filter(
+    rows: DataFrame, wanted: DataFrame, most_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The `rows` that may match one of the `wanted` keys, and those that can't, without a shuffle.
+
+    The keys are condensed into a Bloom filter of at most `most_words` words, which is broadcast. It
+    passes more strangers the further the keys outgrow it. `wanted` is read twice.
+    """
+    words = max(min(wanted.count() // _KEYS_PER_WORD, most_words), 1)
+    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {kind})' for key, kind in wanted.dtypes)})"
+    word = F.expr(f"({key_hash} >>> {6 * _BITS_PER_KEY}) % {words}")
+    each_bit = [f"(1L << int(({key_hash} >> {6 * n}) & 63))" for n in range(_BITS_PER_KEY)]
+    bits = F.expr(" | ".join(each_bit))
+    table = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    is_set = (table["_word"] == word) & (table["_bits"].bitwiseAND(bits) == bits)
+    return rows.join(table, is_set, "left_semi"), rows.join(table, is_set, "left_anti")
+
+
+def thinned(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows` whose keys are in `wanted`, and few others, without a shuffle of the `rows`."""
+    wanted = wanted.select(*keys)
+    if fits_broadcast(wanted):
+        return null_safe_join(rows, F.broadcast(wanted), keys, "left_semi")
+    return split_by_filter(rows, wanted, limits.FILTER_WORDS.of(rows))[0]
+
+
+def rows_with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys a batch names. Little more than those is shuffled."""
+    named = batch.select(*keys)
+    if fits_broadcast(named):
+        return null_safe_join(stored, F.broadcast(named), keys, "left_semi")
+    return null_safe_join(thinned(stored, named, keys), named.distinct(), keys, "left_semi")
+
+
 def materialize_summary(summary: DataFrame) -> DataFrame:
     """Compute a summary once: into the query plan if it is short, else into shared storage."""
     most = limits.SUMMARY_ROWS.of(summary)
