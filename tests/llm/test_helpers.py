@@ -13,7 +13,7 @@ from tests.llm.corpus import documents, with_clashes
 from tests.support import rows_of, tuples
 from tillmark.llm.components import LINKS_PER_TASK, connected_components
 from tillmark.llm.expressions import excerpts, scan_before
-from tillmark.llm.frames import BROADCAST_IDS, keep_documents, with_total_before
+from tillmark.llm.frames import BROADCAST_IDS, join_ids, keep_documents, with_total_before
 from tillmark.llm.words import Words
 from tillmark.session import session_settings
 
@@ -65,6 +65,14 @@ def test_components_that_span_many_tasks_get_their_smallest_id(spark, as_if_huge
     assert found == dict.fromkeys(range(-19, 100), -20) | star
 
 
+@pytest.mark.parametrize("how", ["inner", "semi", "anti"])
+def test_too_many_ids_to_broadcast_join_the_same(spark, as_if_huge, how):
+    rows = with_clashes(spark.range(2000).selectExpr("int(id) AS doc_id"), "_word", "_bits")
+    ids = spark.range(0, 3000, 7).toDF("doc_id")
+    with session_settings(spark, {BROADCAST_IDS.setting: "20"}):
+        assert rows_of(join_ids(rows, ids, how)) == rows_of(rows.join(ids, "doc_id", how))
+
+
 @pytest.mark.parametrize("most_ids", ["0", "100"])
 def test_kept_documents_come_once_with_all_their_columns(spark, most_ids):
     rows = [(1, "a"), (1, "a"), (2, "b"), (3, None), (None, "c")]

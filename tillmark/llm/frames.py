@@ -1,12 +1,14 @@
 """DataFrame steps that several corpus operators share."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.limits import Limit
 from tillmark.llm.expressions import constant
+from tillmark.operators.joins import split_by_filter
 from tillmark.workspace import materialize
 
 # The most rows of ids and counts that are sent to every executor to spare texts a shuffle.
@@ -19,11 +21,17 @@ def identified(documents: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(F.col("doc_id").cast("long"), *columns)
 
 
-def join_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Join on `doc_id` to a table of numbers, which is counted and broadcast only if short."""
-    ids = materialize(ids)
-    short = ids.count() <= BROADCAST_IDS.of(ids)
-    return rows.join(F.broadcast(ids) if short else ids, "doc_id", how)
+def join_ids(rows: DataFrame, ids: DataFrame, how: Literal["inner", "semi", "anti"]) -> DataFrame:
+    """Join on `doc_id` to a table of numbers, which is counted and broadcast only if short.
+
+    In place of a longer one, a Bloom filter of that length picks the rows that need a shuffle.
+    """
+    ids, most = materialize(ids), BROADCAST_IDS.of(ids)
+    if ids.count() <= most:
+        return rows.join(F.broadcast(ids), "doc_id", how)
+    possible, others = split_by_filter(rows, ids.select("doc_id"), most)
+    joined = possible.join(ids, "doc_id", how)
+    return joined.unionByName(others) if how == "anti" else joined
 
 
 def quoted_columns(rows: DataFrame) -> list[str]:
@@ -58,7 +66,7 @@ def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def with_total_before(
-    rows: DataFrame, order: Sequence[Column | str], **amounts: Column
+    rows: DataFrame, order: Sequence[Column | str], /, **amounts: Column
 ) -> DataFrame:
     """Add under each name in `amounts` the sum of that whole number over all earlier rows.
 
