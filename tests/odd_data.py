@@ -6,7 +6,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from tests.support import CSV_HEADER, Record, serial
-from tillmark.operators.segments import SEGMENTS
+from tillmark.rules import SEGMENTS
 
 _NONE = [None, ""]
 
@@ -135,8 +135,22 @@ def _report_filters(draw: random.Random) -> list[Record]:
     return [*drawn, {"filter_id": 30}, {"filter_id": 31, "segments": [None]}]
 
 
+def _campaign_contacts(draw: random.Random, customers: list[int]) -> list[Record]:
+    times = [None, *(datetime(2025, 1, 6) + timedelta(weeks=week) for week in range(8))]
+    return [
+        {
+            "contact_id": number,
+            "customer_id": draw.choice([None, 2**40, *customers]),
+            "campaign": draw.choice([None, "", "spring", "SPRING", "spring ", "loyalty"]),
+            "contacted_at": draw.choice(times),
+            "in_control": draw.choice([None, True, False, False, False]),
+        }
+        for number in range(120)
+    ]
+
+
 def odd_tables(seed: int = 0) -> dict[str, list[Record]]:
-    """All six input tables."""
+    """All seven input tables."""
     draw = random.Random(seed)
     history = _lines(draw, date(2023, 1, 1), 731, range(400))
     sound = {"invoice_no": "1", "quantity": "1", "unit_price": "5"}
@@ -148,4 +162,5 @@ def odd_tables(seed: int = 0) -> dict[str, list[Record]]:
         "landing_files": _landing_files(draw),
         "segment_rules": _segment_rules(draw),
         "report_filters": _report_filters(draw),
+        "campaign_contacts": _campaign_contacts(draw, list(range(1, 60))),
     }

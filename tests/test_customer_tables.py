@@ -13,10 +13,10 @@ from tillmark.operators.master import master_from_orders
 from tillmark.operators.measures import measures, valued_orders
 from tillmark.operators.orders import order_facts
 from tillmark.operators.quality import quality_profile
-from tillmark.operators.segments import SCORE_CELLS, STANDARD_RULES, cell_labels
 from tillmark.queries.cleaning import stage_schemas
 from tillmark.queries.customers import rfm_scored
 from tillmark.queries.inputs import read_lines, read_raw_lines
+from tillmark.rules import SCORE_CELLS, STANDARD_RULES, cell_labels
 
 
 def master_of(spark, rows, **assumptions):

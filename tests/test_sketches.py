@@ -7,9 +7,9 @@ import pytest
 
 from tests.support import defined_result, rows_of
 from tillmark.operators import sketches
-from tillmark.operators.segments import SCORE_CELLS, STANDARD_RULES, cell_labels
 from tillmark.queries import estimates
 from tillmark.queries.inputs import read_lines
+from tillmark.rules import SCORE_CELLS, STANDARD_RULES, cell_labels
 
 
 @pytest.fixture

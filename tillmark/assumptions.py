@@ -1,24 +1,28 @@
-"""The business assumptions behind the value estimate and the churn flag."""
+"""The business assumptions behind the segments, the value estimate and the churn flag."""
 
 from dataclasses import dataclass
 
+from tillmark.rules import STANDARD_RULES, SegmentRule
+
 DAYS_PER_MONTH = 30
 
 
 @dataclass(frozen=True)
 class Assumptions:
-    """What the business takes for granted when it values and flags a customer.
+    """What the business takes for granted when it labels, values and flags a customer.
 
     Attributes:
         churn_days: a customer who is silent for longer than this has churned.
         lifespan_months: how long a customer is expected to keep buying.
         floor_days: the shortest tenure that a purchase rate is measured over. Without it, two
             orders on consecutive days would pass for sixty orders a month.
+        segment_rules: the labels by score, of which the first that matches wins.
     """
 
     churn_days: int = 90
     lifespan_months: int = 12
     floor_days: int = 30
+    segment_rules: tuple[SegmentRule, ...] = STANDARD_RULES
 
     def __post_init__(self) -> None:
         if self.churn_days < 0:

@@ -14,7 +14,8 @@ from tillmark.operators.joins import with_summary
 from tillmark.operators.master import IS_CHURNED
 from tillmark.operators.ranking import order_statistics, top_rows
 from tillmark.operators.rfm import RFM_VALUES
-from tillmark.operators.segments import SCORES, TOP_SCORE, for_every_cell, segment_label
+from tillmark.operators.segments import for_every_cell, segment_label
+from tillmark.rules import SCORES, TOP_SCORE
 
 # Lower edges of the value bands, widening as values thin out.
 CLV_BAND_EDGES = (0, 100, 250, 500, 1_000, 2_500, 5_000, 10_000, 25_000, 100_000)

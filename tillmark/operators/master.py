@@ -79,4 +79,4 @@ def customer_master(segmented: DataFrame, assumptions: Assumptions = STANDARD) -
 
 def master_from_orders(orders: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:
     """The customer table straight from `order_facts`, skipping the tables in between."""
-    return customer_master(segmented_customers(orders), assumptions)
+    return customer_master(segmented_customers(orders, assumptions.segment_rules), assumptions)

@@ -18,8 +18,8 @@ from tillmark.operators.joins import lookup_join
 from tillmark.operators.master import IS_CHURNED, appraised, master_from_orders, valued_customers
 from tillmark.operators.orders import order_facts
 from tillmark.operators.rfm import customer_facts
-from tillmark.operators.segments import SEGMENTS
-from tillmark.workspace import materialize
+from tillmark.rules import CATCH_ALL
+from tillmark.workspace import materialize_table
 
 _CUSTOMER_FIGURES = ("customer_id", "churned", "monetary", "predicted_clv")
 
@@ -37,7 +37,7 @@ def valued_orders(
     lines: DataFrame, by: Sequence[str | Column] = (), assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """Orders split by `by`, related to customers who are valued from the same single scan."""
-    orders = materialize(order_facts(lines, by))
+    orders = materialize_table(order_facts(lines, by))
     return relate(orders, valued_customers(orders, assumptions))
 
 
@@ -45,7 +45,7 @@ def segmented_orders(
     lines: DataFrame, by: Sequence[str | Column] = (), assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """The `valued_orders` with each customer's `segment`."""
-    orders = materialize(order_facts(lines, by))
+    orders = materialize_table(order_facts(lines, by))
     return relate(orders, master_from_orders(orders, assumptions), ["segment"])
 
 
@@ -54,6 +54,13 @@ def measures(related: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _measures_of(_orders_and_customers(related, by), by)
 
 
+def total_measures(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The ten measures over everything. With no slice to carry across, the sides need no join."""
+    per_invoice = orders.groupBy("invoice_no").agg(F.sum("revenue").alias("revenue"))
+    units = per_invoice.withColumn("is_order", F.lit(True))
+    return _measures_of(units.unionByName(_figures(customers), allowMissingColumns=True), ())
+
+
 def _orders_and_customers(related: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per distinct order (`is_order`) and one per distinct customer in each slice.
 
@@ -170,7 +177,8 @@ def measures_by_saved_filter(
     orders = segmented_orders(marked, ["country", "named_code", day], assumptions)
 
     chosen = F.array_distinct(F.array_compact("segments"))
-    any_segment = F.lit([*SEGMENTS, None])
+    labels = {CATCH_ALL, *(rule.label for rule in assumptions.segment_rules)}
+    any_segment = F.lit([*sorted(labels), None])
     per_segment = filters.withColumn(
         "segment", F.explode(F.when(F.size("segments") > 0, chosen).otherwise(any_segment))
     )

@@ -14,7 +14,8 @@ from tillmark.functions.money import merged_value
 from tillmark.operators.joins import with_summary
 from tillmark.operators.orders import order_facts
 from tillmark.operators.ranking import with_tiles
-from tillmark.operators.segments import SCORES, TOP_SCORE, with_segment
+from tillmark.operators.segments import with_segment
+from tillmark.rules import SCORES, STANDARD_RULES, TOP_SCORE, SegmentRule
 from tillmark.workspace import materialize
 
 RFM_VALUES = ("recency", "frequency", "monetary")
@@ -65,9 +66,11 @@ def customer_facts(orders: DataFrame) -> DataFrame:
     return with_tenure(with_recency(materialize(customer_totals(orders))))
 
 
-def segmented_customers(orders: DataFrame) -> DataFrame:
+def segmented_customers(
+    orders: DataFrame, rules: Sequence[SegmentRule] = STANDARD_RULES
+) -> DataFrame:
     """The `customer_facts` with scores and segment. No table of customers is joined to another."""
-    return with_segment(with_scores(customer_facts(orders)))
+    return with_segment(with_scores(customer_facts(orders)), rules)
 
 
 def rfm_base(lines: DataFrame) -> DataFrame:

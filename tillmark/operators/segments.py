@@ -2,63 +2,12 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.joins import lookup_join
-
-TOP_SCORE = 5
-SCORES = ("r_score", "f_score", "m_score")
-CATCH_ALL = "Others"
-
-# Every combination of the three scores, in ascending order.
-SCORE_CELLS = tuple(product(range(1, TOP_SCORE + 1), repeat=len(SCORES)))
-
-
-@dataclass(frozen=True)
-class SegmentRule:
-    """A label for the customers whose three scores lie within inclusive bounds."""
-
-    label: str
-    r_min: int = 1
-    r_max: int = TOP_SCORE
-    f_min: int = 1
-    f_max: int = TOP_SCORE
-    m_min: int = 1
-    m_max: int = TOP_SCORE
-
-    def matches(self, r: int, f: int, m: int) -> bool:
-        """Whether a score cell lies within the bounds."""
-        return (
-            self.r_min <= r <= self.r_max
-            and self.f_min <= f <= self.f_max
-            and self.m_min <= m <= self.m_max
-        )
-
-
-# The standard segments and their score bounds. Rules overlap, and the first that matches wins.
-STANDARD_RULES = (
-    SegmentRule("Champions", r_min=4, f_min=4, m_min=4),
-    SegmentRule("Loyal Customers", r_min=3, f_min=3, m_min=3),
-    SegmentRule("New Customers", r_min=4, f_max=2),
-    SegmentRule("Potential Loyalist", r_min=3, f_max=2, m_max=2),
-    SegmentRule("At Risk", r_max=2, f_min=4, m_min=4),
-    SegmentRule("Cant Lose Them", r_max=2, f_min=3),
-    SegmentRule("Hibernating", r_max=2, f_max=2, m_max=2),
-    SegmentRule("Lost", r_max=1, f_max=1),
-)
-SEGMENTS = (*(rule.label for rule in STANDARD_RULES), CATCH_ALL)
-
-
-def cell_labels(rules: Sequence[SegmentRule]) -> list[str]:
-    """For each of `SCORE_CELLS`, the label of the first rule that matches, else the catch-all."""
-    return [
-        next((rule.label for rule in rules if rule.matches(*cell)), CATCH_ALL)
-        for cell in SCORE_CELLS
-    ]
+from tillmark.rules import CATCH_ALL, SCORES, STANDARD_RULES, TOP_SCORE, SegmentRule, cell_labels
 
 
 def segment_label(rules: Sequence[SegmentRule] = STANDARD_RULES) -> Column:
@@ -86,22 +35,38 @@ def for_every_cell(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _winners(rules: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each score cell and value of `by`, the first of the `rules` that matches, or null."""
+    bounds = {f"{x}_{end}": value for x in "rfm" for end, value in (("min", 1), ("max", TOP_SCORE))}
+    matches = " AND ".join(f"{x}_score BETWEEN {x}_min AND {x}_max" for x in "rfm")
+    rule = f"(rule_rank, rule_id, segment_label, {', '.join(bounds)})"
+    cells = for_every_cell(rules.fillna(bounds)).groupBy(*by, *SCORES)
+    return cells.agg(F.expr(f"min({rule}) FILTER (WHERE {matches}) AS winner"))
+
+
+def rules_from_table(table: DataFrame, rule_set: str | None = None) -> tuple[SegmentRule, ...]:
+    """One `rule_set` of a table of analysts' rules or, without a name, a result of rule tuning.
+
+    Rules that never win are left out, so there are 125 at most however long the table is.
+    """
+    if ("rule_set" in table.columns) != (rule_set is not None):
+        raise ValueError("name a rule set for a table of rule sets, and none for tuned rules")
+    if rule_set is None:
+        tuned = table.where(F.col("segment") != CATCH_ALL)
+        rules = tuned.selectExpr("*", "rule_rank AS rule_id", "segment AS segment_label")
+    else:
+        rules = table.where(F.col("rule_set") == rule_set)
+    winners = _winners(rules, []).select("winner").dropna().distinct().collect()
+    return tuple(SegmentRule(*winner[2:]) for (winner,) in sorted(winners))
+
+
 def segments_by_rule_set(master: DataFrame, rules: DataFrame) -> DataFrame:
     """Label every customer under each set in a table of analysts' rules.
 
     The lowest `rule_rank` wins, then the lowest `rule_id`; a null bound is no bound. Rules are
     resolved once per score cell, so customers meet them in an equi-join on the scores.
     """
-    matches = " AND ".join(
-        f"{x}_score >= coalesce({x}_min, 1) AND {x}_score <= coalesce({x}_max, {TOP_SCORE})"
-        for x in "rfm"
-    )
-    labels = (
-        for_every_cell(rules)
-        .groupBy("rule_set", *SCORES)
-        .agg(F.expr(f"min((rule_rank, rule_id, segment_label)) FILTER (WHERE {matches}) AS winner"))
-    )
-    return lookup_join(master, labels, SCORES, "inner").selectExpr(
+    return lookup_join(master, _winners(rules, ["rule_set"]), SCORES, "inner").selectExpr(
         "rule_set",
         "customer_id",
         "winner.rule_id",

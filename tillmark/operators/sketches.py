@@ -14,7 +14,8 @@ from tillmark.operators.joins import with_summary
 from tillmark.operators.master import identified
 from tillmark.operators.measures import for_every_subtotal
 from tillmark.operators.rfm import SCORE_ORDERS
-from tillmark.operators.segments import TOP_SCORE, segment_label
+from tillmark.operators.segments import segment_label
+from tillmark.rules import TOP_SCORE
 
 # 2^14 HyperLogLog registers: at most 16 kB a sketch, and a standard error of 0.8%.
 _HLL_BITS = 14

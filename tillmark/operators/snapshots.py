@@ -14,7 +14,8 @@ from tillmark.operators.joins import with_summary
 from tillmark.operators.master import IS_ACTIVE, IS_CHURNED, appraised
 from tillmark.operators.orders import order_facts
 from tillmark.operators.rfm import BASE_COLUMNS, with_recency, with_scores, with_tenure
-from tillmark.operators.segments import SEGMENTS, with_segment
+from tillmark.operators.segments import with_segment
+from tillmark.rules import SEGMENTS
 from tillmark.workspace import materialize
 
 SNAPSHOT_COLUMNS = (
@@ -88,15 +89,10 @@ def month_end_facts(
     return with_tenure(with_recency(standing, ["snapshot_month"]))
 
 
-def monthly_snapshots(
-    lines: DataFrame,
-    months: int = 12,
-    last_month: date | None = None,
-    assumptions: Assumptions = STANDARD,
-) -> DataFrame:
+def monthly_snapshots(facts: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:
     """The customer table for each month of `month_end_facts`, with that month's own quintiles."""
-    scored = with_scores(month_end_facts(lines, months, last_month), ["snapshot_month"])
-    return appraised(with_segment(scored), assumptions).select(*SNAPSHOT_COLUMNS)
+    segmented = with_segment(with_scores(facts, ["snapshot_month"]), assumptions.segment_rules)
+    return appraised(segmented, assumptions).select(*SNAPSHOT_COLUMNS)
 
 
 def _moves(snapshots: DataFrame, state: str) -> DataFrame:

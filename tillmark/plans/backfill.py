@@ -3,10 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmark.assumptions import STANDARD, Assumptions
-from tillmark.operators.snapshots import monthly_snapshots
-from tillmark.sources.tables import store
+from tillmark.operators.snapshots import month_end_facts, monthly_snapshots
+from tillmark.sources.tables import store_partitions
 
 
 def backfill_snapshots(
@@ -18,9 +19,17 @@ def backfill_snapshots(
 ) -> DataFrame:
     """Write snapshots into a table partitioned by month, and return the whole table.
 
-    Only the months that are computed are replaced, so `months=1` redoes `last_month` alone.
+    Only the months asked for are replaced, so `months=1` redoes `last_month` alone. One that now
+    has no customers is left empty.
     """
-    snapshots = monthly_snapshots(lines, months, last_month, assumptions)
-    return store(
-        snapshots, table_folder, "monthly_snapshots", ["snapshot_month"], keep_other_partitions=True
-    )
+    facts = month_end_facts(lines, months, last_month)
+    customers = dict(facts.groupBy("snapshot_month").agg(F.count("customer_id")).collect())
+    last = last_month or max(customers, default=None)
+    emptied = [month for month in _months_until(last, months) if not customers.get(month)]
+    snapshots = monthly_snapshots(facts, assumptions)
+    return store_partitions(snapshots, table_folder, "monthly_snapshots", "snapshot_month", emptied)
+
+
+def _months_until(last: date | None, count: int) -> list[date]:
+    end = 12 * last.year + last.month if last else 0
+    return [date(number // 12, number % 12 + 1, 1) for number in range(max(end - count, 12), end)]

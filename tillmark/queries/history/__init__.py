@@ -11,7 +11,7 @@ from tillmark.workspace import new_folder
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.monthly_snapshots(read_lines(spark, data_dir))
+    return snapshots.monthly_snapshots(snapshots.month_end_facts(read_lines(spark, data_dir)))
 
 
 def monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.dates import month_of
 from tillmark.operators import measures as slicing
+from tillmark.operators.master import valued_customers
 from tillmark.operators.measures import measures, segmented_orders, valued_orders
+from tillmark.operators.orders import order_facts
 from tillmark.queries.inputs import read_lines
 from tillmark.sources.tables import read_input
+from tillmark.workspace import materialize_table
 
 
 def measures_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten dashboard measures over all data."""
-    return measures(valued_orders(read_lines(spark, data_dir)))
+    orders = materialize_table(order_facts(read_lines(spark, data_dir)))
+    return slicing.total_measures(orders, valued_customers(orders))
 
 
 def measures_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

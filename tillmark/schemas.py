@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -17,6 +18,7 @@ TEXT = StringType()
 INT = IntegerType()
 BIGINT = LongType()
 DOUBLE = DoubleType()
+BOOLEAN = BooleanType()
 DATE = DateType()
 # Shop time has no zone, which keeps every result independent of the session's.
 TIMESTAMP = TimestampNTZType()
@@ -78,6 +80,10 @@ REPORT_FILTERS = struct(
     date_to=DATE,
 )
 
+CAMPAIGN_CONTACTS = struct(
+    contact_id=BIGINT, customer_id=BIGINT, campaign=TEXT, contacted_at=TIMESTAMP, in_control=BOOLEAN
+)
+
 CLEAN_TRANSACTIONS = struct(
     invoice_no=TEXT,
     stock_code=TEXT,

@@ -1,14 +1,18 @@
 """Reading input tables and storing results as Parquet."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillmark import schemas
 from tillmark.sources import files
 from tillmark.sources.csv_exports import CSV_DIALECT
 
+logger = logging.getLogger(__name__)
+
 INPUT_TABLES = {
     "raw_transactions": schemas.RAW_TRANSACTIONS,
     "transaction_feed": schemas.TRANSACTION_FEED,
@@ -16,15 +20,19 @@ INPUT_TABLES = {
     "landing_files": schemas.LANDING_FILES,
     "segment_rules": schemas.SEGMENT_RULES,
     "report_filters": schemas.REPORT_FILTERS,
+    "campaign_contacts": schemas.CAMPAIGN_CONTACTS,
 }
 
 # The formats of raw lines, each as a Spark format with its options. A quoted line break keeps Spark
-# from splitting a file, so a huge export without any is better read as 'line-csv'.
-_CHECKED_CSV = {**CSV_DIALECT, "enforceSchema": False}
+# from splitting a file, so a huge export without any is better read as 'line-csv'. Spark counts a
+# record's fields only if it parses them all, so columns are not pruned.
+_MALFORMED = "malformed_record"
+_CHECKED_TEXT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED}
+_CHECKED_CSV = {**CSV_DIALECT, **_CHECKED_TEXT, "enforceSchema": False, "columnPruning": False}
 RAW_FORMATS = {
     "parquet": ("parquet", {}),
     "orc": ("orc", {}),
-    "json": ("json", {"primitivesAsString": True}),
+    "json": ("json", {**_CHECKED_TEXT, "primitivesAsString": True}),
     "csv": ("csv", {**_CHECKED_CSV, "multiLine": True}),
     "line-csv": ("csv", _CHECKED_CSV),
 }
@@ -47,38 +55,77 @@ def read_raw(spark: SparkSession, path: str, file_format: str = "parquet") -> Da
     """Invoice lines with all eight columns as text, so that codes like 'C536379' and '007' survive.
 
     Columns are found by name, whatever their case and underscores: 'InvoiceNo' is `invoice_no`.
-    `file_format` is one of `RAW_FORMATS`. CSV files need a header, the same in all of them.
+    `file_format` is one of `RAW_FORMATS`. CSV files need a header, the same in all of them. Records
+    with too few or too many fields, and broken JSON, are left to `set_aside_malformed`.
+    """
+    # Spark refuses a scan of the malformed column alone, as for a count, so one more is named.
+    is_sound = F.expr(f"{_MALFORMED} IS NULL AND nvl(length(invoice_no), 0) >= 0")
+    return _raw_records(spark, path, file_format).where(is_sound).drop(_MALFORMED)
+
+
+def set_aside_malformed(spark: SparkSession, path: str, file_format: str, folder: str) -> int:
+    """Store what `read_raw` leaves out as the table `malformed_records` in `folder`, and count it.
+
+    A format with a schema has no such records, and only empties an earlier table.
     """
+    name = "malformed_records"
+    if not (_is_text(file_format) or is_stored(spark, folder, name)):
+        return 0
+    files.require_outside(spark, path, f"{folder}/{name}")
+    malformed = _raw_records(spark, path, file_format).where(F.isnotnull(_MALFORMED))
+    if count := store(malformed, folder, name).count():
+        logger.warning("set aside %d malformed records in %s/%s", count, folder, name)
+    return count
+
+
+def _is_text(file_format: str) -> bool:
+    return "columnNameOfCorruptRecord" in RAW_FORMATS[file_format][1]
+
+
+def _raw_records(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    """The eight columns of every record, and the whole text of each that is malformed."""
     files.require(spark, path)
     source_format, options = RAW_FORMATS[file_format]
-    table = spark.read.load(path, source_format, **options)
+    table = spark.read.load(path, source_format, **options).drop(_MALFORMED)
+    if _is_text(file_format):
+        schema = StructType([*table.schema]).add(_MALFORMED, schemas.TEXT)
+        table = spark.read.load(path, source_format, schema, **options)
+    else:
+        table = table.withColumn(_MALFORMED, F.lit(None).cast(schemas.TEXT))
 
     found = {name.replace("_", "").lower(): name for name in table.columns}
     sources = {name: found.get(name.replace("_", "")) for name in schemas.RAW_COLUMNS}
     if missing := [name for name, source in sources.items() if source is None]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return table.select([F.col(sources[name]).cast("string").alias(name) for name in sources])
+    columns = [F.col(source).cast("string").alias(name) for name, source in sources.items()]
+    return table.select(*columns, _MALFORMED)
 
 
-def store(
-    rows: DataFrame,
-    folder: str,
-    name: str,
-    partition_by: Sequence[str] = (),
-    keep_other_partitions: bool = False,
-) -> DataFrame:
-    """Write `rows` as the table `name` in `folder`, in place of an earlier one, and read it back.
-
-    With `keep_other_partitions`, only the partitions that `rows` has are replaced.
-    """
+def store(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` as the table `name` in `folder`, replacing an earlier one, and read it back."""
     path = f"{folder}/{name}"
-    scope = "dynamic" if keep_other_partitions else "static"
-    writer = rows.write.mode("overwrite").options(**MARK_SUCCESS, partitionOverwriteMode=scope)
+    writer = rows.write.mode("overwrite").options(**MARK_SUCCESS, partitionOverwriteMode="static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def store_partitions(
+    rows: DataFrame, folder: str, name: str, column: str, emptied: Sequence[object]
+) -> DataFrame:
+    """Replace the partitions by `column` that `rows` has, empty those `emptied`, and keep the rest.
+
+    Returns the whole table.
+    """
+    spark, path = rows.sparkSession, f"{folder}/{name}"
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, partitionBy=column)
+    for value in emptied:
+        store(rows.drop(column).limit(0), path, f"{column}={value}")
+    files.write_text(spark, f"{path}/_SUCCESS", "")
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def is_stored(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether the latest `store` of the whole table ran to its end."""
     return files.is_file(spark, f"{folder}/{name}/_SUCCESS")

@@ -37,7 +37,8 @@ def winback_job(
     spark = feed.sparkSession
 
     def churned_customers() -> DataFrame:
-        customers = appraised(segmented_customers(order_facts(history)), assumptions)
+        segmented = segmented_customers(order_facts(history), assumptions.segment_rules)
+        customers = appraised(segmented, assumptions)
         return customers.where(IS_CHURNED).select(
             "customer_id", "segment", "predicted_clv", "last_purchase", "reference_day"
         )
