@@ -1,6 +1,8 @@
 """Models against held-out days, and against the textbook formulas worked out in numpy."""
 
 import math
+from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -9,12 +11,15 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, cleaned, defined_result, line, rows_of
 from tillmark.models.clusters import cluster_customers
 from tillmark.models.likelihood import log_gamma, maximize_likelihood
-from tillmark.models.next_quarter import CHURN_FACTORS
-from tillmark.models.rule_tuning import CAUTIOUS
-from tillmark.operators.segments import SCORE_CELLS, SegmentRule, cell_labels
+from tillmark.models.next_quarter import CHURN_FACTORS, training_examples
+from tillmark.models.rule_tuning import CAUTIOUS, Guardrails, tune_segment_rules, widenings
+from tillmark.models.seasons import Seasons, revenue_forecast
+from tillmark.operators.orders import purchase_days
+from tillmark.operators.what_if import with_cutoff
 from tillmark.plans import training
 from tillmark.queries import models
 from tillmark.queries.inputs import build_master, read_lines
+from tillmark.rules import CATCH_ALL, SCORE_CELLS, SCORES, SegmentRule, cell_labels
 from tillmark.sources.tables import read_stored
 
 lgamma = np.vectorize(math.lgamma)
@@ -189,14 +194,35 @@ def test_held_out_days_never_reach_a_prediction(spark, sample_folder, tmp_path,
     assert list(thinned) == pytest.approx(list(whole), rel=1e-9)
 
 
-@pytest.mark.parametrize(("first_day", "seasonal"), [("2023-01-01", True), ("2024-01-01", False)])
-def test_the_season_is_learnt_only_from_a_year(spark, odd_folder, tmp_path, first_day, seasonal):
-    lines = read_lines(spark, odd_folder).where(f"date(invoice_date) >= '{first_day}'")
-    training.train_churn_model(lines, str(tmp_path))
+def test_every_outcome_since_the_first_purchase_is_learnt_from(spark, tmp_path):
+    last_day = date(2024, 12, 31)
+    days = [last_day - timedelta(91 * quarters) for quarters in (20, 19, 0)]
+    lines = cleaned(spark, [line(on=str(day)) for day in days])
+    examples = training_examples(with_cutoff(purchase_days(lines), 0))
+    assert [row[1] for row in rows_of(examples, "origin", "actual_purchases")] == [1, *[0] * 18, 1]
+    training.train_outlook_models(lines, str(tmp_path))
+    assert stored_row(spark, tmp_path, "spend_model").examples == 20
+
+
+@pytest.mark.parametrize("seasonal", [True, False])
+def test_the_season_is_a_choice_whatever_the_history(spark, odd_folder, tmp_path, seasonal):
+    lines = read_lines(spark, odd_folder).where("date(invoice_date) >= '2024-04-01'")
+    training.train_churn_model(lines, str(tmp_path), seasonal)
     terms = stored_row(spark, tmp_path, "churn_model").terms
     assert any(term.name.startswith("season") for term in terms) == seasonal
 
 
+def test_rows_that_a_fit_cannot_use_are_counted_in_the_stored_model(spark, tmp_path):
+    # A corrupt price, made up for the test.
+    overflowing = line(9, on="2024-02-01", quantity="10", unit_price="1e308")
+    sound = [line(1, on="2024-02-01"), line(1), line(2, on="2024-02-01")]
+    lines = cleaned(spark, [overflowing, *sound])
+    training.train_churn_factors(lines, str(tmp_path))
+    training.train_value_model(lines, str(tmp_path))
+    for name in ("churn_factor_model", "purchase_value_model"):
+        assert stored_row(spark, tmp_path, name).left_out == 1
+
+
 def test_stored_models_score_as_they_did_in_training(spark, odd_folder, tmp_path):
     lines, folder = read_lines(spark, odd_folder), str(tmp_path)
     churn = training.train_churn_model(lines, folder)
@@ -211,16 +237,45 @@ def test_stored_models_score_as_they_did_in_training(spark, odd_folder, tmp_path
 
 
 def test_the_outlook_comes_true_in_the_feed(spark, sample_folder):
-    found = models.next_quarter_outlook(spark, sample_folder).toPandas()
+    found = models.next_quarter_outlook(spark, sample_folder).toPandas().set_index("customer_id")
     [scored_on] = found.scored_on.unique()
-    feed = defined_result("stream_clean_transactions", sample_folder)
-    buyers = {
-        customer
-        for customer, moment in rows_of(feed, "customer_id", "invoice_date")
-        if moment and 0 < (moment.date() - scored_on).days <= 91
-    }
-    gone = ~found.customer_id.isin(buyers)
+    feed = defined_result("stream_clean_transactions", sample_folder).to_pandas()
+    feed["ahead"] = (feed.invoice_date.dt.normalize() - np.datetime64(scored_on)).dt.days
+    quarter = feed[feed.ahead.between(1, 91) & feed.customer_id.isin(found.index)]
+    gone = found.index.to_series().isin(quarter.customer_id).eq(False)
     assert area_under_roc(found.churn_probability, gone) > area_under_roc(found.days_silent, gone)
+    # The feed's orders are a fifth smaller for everyone, which nothing in the history foretells.
+    assert 0.8 * found.predicted_spend.sum() == pytest.approx(quarter.total_price.sum(), rel=0.15)
+
+
+def test_seasons_recover_a_trend_a_peak_and_a_closed_day_despite_a_stray_date():
+    def total(day):
+        level = 100 + (day - date(2022, 1, 1)).days / 5
+        return level * (2 if day.month == 11 else 1) * (day.weekday() < 6)
+
+    days = [date(2022, 1, 1) + timedelta(number) for number in range(1095)]
+    known = {day: total(day) for day in days[:1000] if total(day)}
+    seasons = Seasons.fit({**known, date(2001, 1, 1): 5.0, days[3]: math.inf})
+    expected = [total(day) for day in days[1000:]]
+    assert [seasons.predict(day) for day in days[1000:]] == pytest.approx(expected, rel=0.03)
+
+
+@pytest.mark.parametrize(("scale", "share"), [("sf0.01", 1), ("sf0.1", 0.5)])
+def test_the_revenue_forecast_beats_a_flat_one(spark, sample_data, tmp_path, scale, share):
+    lines = read_lines(spark, str(sample_data / scale))
+    found = training.forecast_revenue(lines, str(tmp_path)).toPandas()
+    assert list(found.actual_revenue.notna()) == list(found.is_test) == [True] * 91 + [False] * 91
+    quality = stored_row(spark, tmp_path, "revenue_forecast_quality")
+    assert quality.mean_abs_error < share * quality.flat_abs_error
+    assert quality.predicted_total == pytest.approx(quality.actual_total, rel=0.2)
+
+
+def test_a_forecast_sees_no_line_after_its_cutoff(spark):
+    lines = [line(on="2024-01-01", unit_price="91"), line("?", 2, "2024-04-01", unit_price="182")]
+    found = rows_of(revenue_forecast(cleaned(spark, lines)))
+    assert found[0] == (date(2024, 1, 2), True, 0, 1, 91)
+    assert found[90] == (date(2024, 4, 1), True, 182, 1, 91)
+    assert found[-1][:4] == (date(2024, 7, 1), False, None, 2)
 
 
 def test_churn_factors_add_up_to_the_risk_and_point_the_right_way(spark, sample_folder):
@@ -255,6 +310,7 @@ def test_clusters_are_tighter_than_segments_and_repeatable(spark, sample_folder,
     assert spread(found.cluster_no) < spread(found.segment)
     stored = read_stored(spark, str(tmp_path), "cluster_centres")
     assert np.allclose(rows_of(stored, "cluster_no", *points), centres.reset_index())
+    assert stored.first().converged
     again = by_customer(cluster_customers(master.repartition(5)).customers)
     assert list(again.cluster_no) == list(found.cluster_no)
 
@@ -289,3 +345,32 @@ def test_tuned_rules_shrink_the_catch_all_within_the_guardrails(spark, sample_fo
     master = defined_result("customer_master", sample_folder)
     relabelled = [labels[cell] for cell in rows_of(master, "r_score", "f_score", "m_score")]
     assert all(row.customers_after == relabelled.count(row.segment) for row in found)
+
+
+@pytest.mark.parametrize("last_label", ["C", "A"])
+def test_tuning_equals_trying_every_widening(spark, sample_folder, last_label):
+    rules = (
+        SegmentRule("A", r_min=4, f_min=4),
+        SegmentRule("B", r_max=2, f_min=4, m_min=4),
+        SegmentRule(last_label, r_min=3, r_max=3, m_max=2),
+    )
+    limits, master = Guardrails(0.8, 25, 0.3), build_master(spark, sample_folder)
+    customers = master.toPandas()
+    cells = [SCORE_CELLS.index(cell) for cell in zip(*(customers[score] for score in SCORES))]
+    churned, spend = customers.churn_status == "Churned", customers.monetary
+    before = np.array(cell_labels(rules))[cells]
+
+    def keeps_meaning(old, new):
+        return (
+            new[old].mean() >= limits.min_kept_share
+            and 100 * abs(churned[new].mean() - churned[old].mean()) <= limits.max_churn_shift_pct
+            and abs(spend[new].mean() / spend[old].mean() - 1) <= limits.max_spend_shift
+        )
+
+    sizes = []
+    for candidate in product(*([wider for _, wider in widenings(rule)] for rule in rules)):
+        after = np.array(cell_labels(candidate))[cells]
+        if all(keeps_meaning(before == rule.label, after == rule.label) for rule in rules):
+            sizes.append(sum(after == CATCH_ALL))
+    *_, catch_all = tune_segment_rules(master, rules, limits).collect()
+    assert catch_all.customers_after == min(sizes) < catch_all.customers_before

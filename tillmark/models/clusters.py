@@ -1,5 +1,6 @@
 """Customer groups that the data forms by itself, to compare with the rule-based segments."""
 
+import sys
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -10,16 +11,25 @@ from pyspark.sql import functions as F
 from tillmark.operators.joins import materialize_summary, with_summary
 from tillmark.workspace import materialize
 
-# Logarithms keep the few largest customers from claiming clusters of their own.
-_AXES = {"r": "log1p(recency)", "f": "log1p(frequency)", "m": "log1p(least(monetary, 1e308))"}
+# Logarithms keep the few largest customers from claiming clusters of their own. A spend that has
+# overflowed to infinity counts as the largest finite one.
+_AXES = {
+    "r": "log1p(recency)",
+    "f": "log1p(frequency)",
+    "m": f"log1p(least(monetary, {sys.float_info.max}D))",
+}
 _COORDINATES = [f"{axis}_z" for axis in _AXES]
 
+_MOST_PASSES = 100
 _FEWEST_TASKS = 4
 _POINTS_PER_TASK = 500_000
 
 
 class Clustering(NamedTuple):
-    """Each customer's point and `cluster_no`, and the centres and scaling that place new ones."""
+    """Each customer's point and `cluster_no`, and the centres and scaling that place new ones.
+
+    The centres say whether the search for them `converged`.
+    """
 
     customers: DataFrame
     centres: DataFrame
@@ -36,6 +46,7 @@ def cluster_customers(master: DataFrame, clusters: int = 9, seed: int = 0) -> Cl
     scaling = materialize_summary(
         dated.selectExpr(
             "count(*) AS customers",
+            "count_if(monetary = double('inf')) AS overflowed_customers",
             *[f"avg({value}) AS {axis}_mean" for axis, value in _AXES.items()],
             *[f"{_deviation(value)} AS {axis}_deviation" for axis, value in _AXES.items()],
         )
@@ -48,7 +59,7 @@ def cluster_customers(master: DataFrame, clusters: int = 9, seed: int = 0) -> Cl
             for axis, value in _AXES.items()
         ],
     )
-    grouped = _with_group(points, scaling.first()["customers"], clusters, seed)
+    grouped, converged = _with_group(points, scaling.first()["customers"], clusters, seed)
     by_spend = Window.orderBy(F.desc("m_z"), F.desc("f_z"), "r_z")
     centres = materialize_summary(
         grouped.groupBy("group")
@@ -57,7 +68,8 @@ def cluster_customers(master: DataFrame, clusters: int = 9, seed: int = 0) -> Cl
     )
     numbered = with_summary(grouped, centres.select("group", "cluster_no"), ["group"])
     customers = numbered.select(*points.columns, "cluster_no")
-    return Clustering(customers, centres.drop("group"), scaling)
+    centres = centres.drop("group").withColumn("converged", F.lit(converged))
+    return Clustering(customers, centres, scaling)
 
 
 def _deviation(value: str) -> str:
@@ -65,14 +77,15 @@ def _deviation(value: str) -> str:
     return f"if(min({value}) = max({value}), 0, stddev_pop({value}))"
 
 
-def _with_group(points: DataFrame, count: int, clusters: int, seed: int) -> DataFrame:
+def _with_group(points: DataFrame, count: int, clusters: int, seed: int) -> tuple[DataFrame, bool]:
     if count == 0:
-        return points.withColumn("group", F.lit(0))
+        return points.withColumn("group", F.lit(0)), True
     # The first centres are drawn by position, so a rerun needs the same rows in the same places.
     laid_out = points.repartition(_FEWEST_TASKS + count // _POINTS_PER_TASK, "customer_id")
     vectors = materialize(laid_out.sortWithinPartitions("customer_id")).withColumn(
         "features", array_to_vector(F.array(*_COORDINATES))
     )
     # The block solver fails when there are fewer different points than clusters.
-    search = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-2, solver="row")
-    return search.setPredictionCol("group").fit(vectors).transform(vectors)
+    search = KMeans(k=clusters, seed=seed, maxIter=_MOST_PASSES, tol=1e-2, solver="row")
+    model = search.setPredictionCol("group").fit(vectors)
+    return model.transform(vectors), model.summary.numIter < _MOST_PASSES

@@ -27,12 +27,13 @@ _FARTHEST = 15.0
 
 @dataclass(frozen=True)
 class Fit:
-    """Fitted parameters and how the search for them ended."""
+    """Fitted parameters, how the search for them ended, and the rows that could take no part."""
 
     parameters: dict[str, float]
     mean_log_likelihood: float
     passes: int
     converged: bool
+    left_out: int = 0
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row, with a column per parameter."""

@@ -35,19 +35,24 @@ class Term:
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """The log-odds of the average row, and the terms that move them."""
+    """The log-odds of the average row, the terms that move them, and the rows they came from."""
 
     baseline: float
     terms: tuple[Term, ...]
+    examples: int
+    left_out: int
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Mapping[str, str], outcome: str) -> Self:
+    def fit(
+        cls, examples: DataFrame, features: Mapping[str, str], outcome: str, usable: str = "true"
+    ) -> Self:
         """Fit named SQL `features` of stored `examples` to an `outcome` from 0 to 1.
 
-        Examples that all have the same outcome teach nothing, and give a cautious constant.
+        Examples that are not `usable` are left out and counted. If the others all have the same
+        outcome they teach nothing, and give a cautious constant.
         """
         formulas = [f"double({formula}) AS {name}" for name, formula in features.items()]
-        rows = examples.selectExpr(f"double({outcome}) AS label", *formulas)
+        rows = examples.where(usable).selectExpr(f"double({outcome}) AS label", *formulas)
         [(count, total, varies, *means)] = rows.selectExpr(
             "count(*)",
             "coalesce(sum(label), 0)",
@@ -66,13 +71,13 @@ class LogisticModel:
             Term(name, formula, round(mean, _DECIMALS), round(coefficient, _DECIMALS))
             for (name, formula), mean, coefficient in zip(features.items(), means, coefficients)
         ]
-        return cls(round(baseline, _DECIMALS), tuple(terms))
+        return cls(round(baseline, _DECIMALS), tuple(terms), count, examples.count() - count)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
         """The model that `as_table` stored."""
-        [(baseline, terms)] = table.select("baseline", "terms").collect()
-        return cls(baseline, tuple(Term(**term.asDict()) for term in terms))
+        [row] = table.collect()
+        return cls(**row.asDict() | {"terms": tuple(Term(**term.asDict()) for term in row.terms)})
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row that holds the whole model."""

@@ -1,23 +1,26 @@
 """Learning from past quarters who will stop buying in the next, and what the rest will spend.
 
 A customer is described as of an *origin* day by their purchases up to it, and the outcome is what
-they did in the 91 days after. Training stacks the origins of up to four quarters.
+they did in the 91 days after. Training takes every quarter since the customer's first purchase
+whose outcome is known.
 """
 
+import json
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.assumptions import STANDARD
 from tillmark.models.logistic import LogisticModel
+from tillmark.models.seasons import QUARTER_DAYS, Seasons
 from tillmark.operators.joins import with_summary
 from tillmark.operators.master import identified
-from tillmark.workspace import materialize
-
-QUARTER_DAYS = 91
-_TRAINING_QUARTERS = 4
+from tillmark.workspace import materialize_table
 
-# Kept finite even if an absurd price has overflowed the sum.
-_USUAL_SPEND = "least(past_spend / purchases, 1e15)"
+# Stands in for infinity where an absurd price has overflowed a sum. No finite value is changed.
+_LARGEST = f"{sys.float_info.max}D"
+_USUAL_SPEND = f"least(past_spend / purchases, {_LARGEST})"
 
 _ACTIVITY_FEATURES = {
     "silence": "log1p(days_silent)",
@@ -29,11 +32,6 @@ _ACTIVITY_FEATURES = {
     "daily_habit": f"-ln(1 - purchases_last_quarter / {QUARTER_DAYS + 1})",
 }
 
-# The time of year as a point on a circle, so that a peak quarter is not forecast like a quiet one.
-_SEASON_FEATURES = {
-    f"season_{wave}": f"{wave}(2 * pi() * dayofyear(origin) / 365.25D)" for wave in ("sin", "cos")
-}
-
 # Aspects of a history that overlap little, so that each one's effect can be read by itself.
 CHURN_FACTORS = {
     "days_silent": "days_silent",
@@ -45,33 +43,55 @@ CHURN_FACTORS = {
 
 
 def _as_of(days: DataFrame, origins: str) -> DataFrame:
-    """History and outcome for each day in the array `origins` and each customer known by then."""
-    past, outcome = "FILTER (WHERE ago >= 0)", "FILTER (WHERE ago < 0)"
+    """History and outcome of each customer at each day of `origins`, an array over their `days`.
+
+    A customer's days, which the calendar bounds, are shuffled once however many origins there are.
+    """
+
+    def total(figure: str, among: str) -> str:
+        return f"aggregate({among}, 0D, (total, day) -> total + day.{figure})"
+
+    def count(condition: str) -> str:
+        return f"bigint(size(filter(past, day -> {condition})))"
+
+    day = F.struct("invoice_day", "revenue", "line_count")
+    ago = "datediff(origin, day.invoice_day)"
     return (
         identified(days)
+        .groupBy("customer_id", "cutoff")
+        .agg(F.sort_array(F.collect_list(day)).alias("days"))
         .selectExpr("*", f"explode({origins}) AS origin")
-        .selectExpr("*", "bigint(datediff(origin, invoice_day)) AS ago")
-        .where(f"ago >= -{QUARTER_DAYS}")
-        .groupBy("customer_id", "origin")
-        .agg(
-            F.expr(f"min(ago) {past} AS days_silent"),
-            F.expr(f"max(ago) {past} AS age_days"),
-            F.expr(f"count(*) {past} AS purchases"),
-            F.expr(f"count_if(ago < {QUARTER_DAYS}) {past} AS purchases_last_quarter"),
-            F.expr(f"count_if(ago < 365) {past} AS purchases_last_year"),
-            F.expr(f"sum(revenue) {past} AS past_spend"),
-            F.expr(f"sum(line_count) {past} AS past_lines"),
-            F.expr(f"count(*) {outcome} AS actual_purchases"),
-            F.expr(f"coalesce(sum(revenue) {outcome}, 0) AS actual_spend"),
+        .where("days[0].invoice_day <= origin")
+        .selectExpr(
+            "customer_id",
+            "origin",
+            f"filter(days, day -> {ago} >= 0) AS past",
+            f"filter(days, day -> {ago} < 0 AND {ago} >= -{QUARTER_DAYS}) AS outcome",
+        )
+        .selectExpr(
+            "customer_id",
+            "origin",
+            "bigint(datediff(origin, array_max(past.invoice_day))) AS days_silent",
+            "bigint(datediff(origin, array_min(past.invoice_day))) AS age_days",
+            "bigint(size(past)) AS purchases",
+            f"{count(f'{ago} < {QUARTER_DAYS}')} AS purchases_last_quarter",
+            f"{count(f'{ago} < 365')} AS purchases_last_year",
+            f"{total('revenue', 'past')} AS past_spend",
+            f"{total('line_count', 'past')} AS past_lines",
+            "bigint(size(outcome)) AS actual_purchases",
+            f"{total('revenue', 'outcome')} AS actual_spend",
         )
-        .where("purchases > 0")
     )
 
 
 def training_examples(days: DataFrame) -> DataFrame:
-    """Histories whose outcome was known by the `cutoff` of `purchase_days`, stored for fitting."""
-    origins = [f"cutoff - {QUARTER_DAYS * (back + 1)}" for back in range(_TRAINING_QUARTERS)]
-    return materialize(_as_of(days.where("invoice_day <= cutoff"), f"array({', '.join(origins)})"))
+    """All histories whose outcome was known by the `cutoff` of `purchase_days`, stored for fitting.
+
+    Origins go back from the cutoff a quarter at a time, as far as the customer's first purchase.
+    """
+    quarters = f"greatest(int(datediff(cutoff, days[0].invoice_day) DIV {QUARTER_DAYS}), 1)"
+    origins = f"transform(sequence(1, {quarters}), back -> cutoff - {QUARTER_DAYS} * back)"
+    return materialize_table(_as_of(days.where("invoice_day <= cutoff"), origins))
 
 
 def histories_at_cutoff(days: DataFrame) -> DataFrame:
@@ -79,15 +99,23 @@ def histories_at_cutoff(days: DataFrame) -> DataFrame:
     return _as_of(days, "array(cutoff)")
 
 
-def _features(examples: DataFrame) -> dict[str, str]:
-    """The season counts only if the examples cover a whole year; less would be extrapolated."""
-    whole_year = examples.select("origin").distinct().count() == _TRAINING_QUARTERS
-    return _ACTIVITY_FEATURES | _SEASON_FEATURES if whole_year else _ACTIVITY_FEATURES
+def model_features(days: DataFrame, seasonal: bool = True) -> dict[str, str]:
+    """The customer's activity and, if `seasonal`, how much busier the next quarter is for everyone.
+
+    That is learnt from all buyers up to the `cutoff`. It keeps a peak quarter from passing for a
+    lasting habit, and is no change for months that the history lacks.
+    """
+    if not seasonal:
+        return _ACTIVITY_FEATURES
+    buyers = identified(days).where("invoice_day <= cutoff").groupBy("invoice_day").count()
+    changes = json.dumps(Seasons.fit(dict(buyers.collect())).coming_change())
+    change = f"element_at(from_json('{changes}', 'ARRAY<DOUBLE>'), dayofyear(origin))"
+    return {**_ACTIVITY_FEATURES, "season_change": change}
 
 
-def fit_churn(examples: DataFrame) -> LogisticModel:
+def fit_churn(examples: DataFrame, features: dict[str, str]) -> LogisticModel:
     """Model the chance of a quarter without any purchase."""
-    return LogisticModel.fit(examples, _features(examples), "actual_purchases = 0")
+    return LogisticModel.fit(examples, features, "actual_purchases = 0")
 
 
 def predict_churn(histories: DataFrame, model: LogisticModel) -> DataFrame:
@@ -119,18 +147,18 @@ def churn_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-def fit_activity(examples: DataFrame) -> LogisticModel:
+def fit_activity(examples: DataFrame, features: dict[str, str]) -> LogisticModel:
     """Model the share of a quarter's days on which a customer buys.
 
     Spend is too heavy-tailed to regress on. A share of days is bounded, so even a customer far
     larger than any other gets a sane forecast.
     """
-    return LogisticModel.fit(examples, _features(examples), f"actual_purchases / {QUARTER_DAYS}")
+    return LogisticModel.fit(examples, features, f"actual_purchases / {QUARTER_DAYS}")
 
 
 def _expected_spend(activity: LogisticModel) -> str:
     """Expected purchase days times the usual spend on one."""
-    return f"{QUARTER_DAYS} * {activity.probability} * {_USUAL_SPEND}"
+    return f"least({QUARTER_DAYS} * {activity.probability} * {_USUAL_SPEND}, {_LARGEST})"
 
 
 def predict_spend(histories: DataFrame, model: LogisticModel) -> DataFrame:
@@ -170,7 +198,8 @@ def outlook(histories: DataFrame, churn: LogisticModel, activity: LogisticModel)
 def fit_churn_factors(examples: DataFrame) -> LogisticModel:
     """Model churn from the `CHURN_FACTORS` alone: a little less accurate, but easy to read."""
     features = {name: f"log1p({value})" for name, value in CHURN_FACTORS.items()}
-    return LogisticModel.fit(examples, features, "actual_purchases = 0")
+    usable = f"past_spend <= {_LARGEST}"
+    return LogisticModel.fit(examples, features, "actual_purchases = 0", usable)
 
 
 def explain_churn(customers: DataFrame, model: LogisticModel) -> DataFrame:

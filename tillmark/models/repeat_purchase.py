@@ -123,9 +123,12 @@ def predict_purchases(histories: DataFrame, fit: Fit, horizon_days: int = 365) -
 
 
 def fit_spend(histories: DataFrame) -> Fit:
-    """Fit the Gamma-Gamma model to all purchases, first ones included."""
+    """Fit the Gamma-Gamma model to all purchases, first ones included.
+
+    Customers whose spend has overflowed to infinity are left out and counted.
+    """
     spends = histories.where("avg_spend < double('inf')").select("purchases", "avg_spend")
-    [(typical,)] = spends.selectExpr("coalesce(exp(avg(ln(avg_spend))), 1)").collect()
+    [(count, typical)] = spends.selectExpr("count(*)", "nvl(exp(avg(ln(avg_spend))), 1)").collect()
     guesses = {
         "param_p": (1, 4),
         "q_excess": (0.5, 2, 8),
@@ -133,7 +136,8 @@ def fit_spend(histories: DataFrame) -> Fit:
     }
     fit = maximize_likelihood(spends, _SPEND_LIKELIHOOD, guesses)
     p, q_excess, gamma = fit.parameters.values()
-    return replace(fit, parameters={"param_p": p, "param_q": 1 + q_excess, "param_gamma": gamma})
+    parameters = {"param_p": p, "param_q": 1 + q_excess, "param_gamma": gamma}
+    return replace(fit, parameters=parameters, left_out=histories.count() - count)
 
 
 def predict_value(purchases: DataFrame, fit: Fit) -> DataFrame:

@@ -1,19 +1,21 @@
 """Widening the segment rules so that fewer customers end up in the catch-all.
 
 Rules see only the three scores, so Spark first reduces any number of customers to 125 score cells.
-Every candidate rule set is then judged exactly on those cells.
+The search over those cells is exhaustive, and finds the best rule set there is.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillmark.operators.customer_reports import rfm_cell_grid
-from tillmark.operators.segments import (
+from tillmark.rules import (
     CATCH_ALL,
+    SCORE_CELLS,
     SCORES,
     STANDARD_RULES,
     TOP_SCORE,
@@ -31,9 +33,6 @@ _REPORT = struct(
     **{f"{name}_{when}": kind for name, kind in _PROFILE.items() for when in ("before", "after")},
 )
 
-# How many of the best rule sets are widened further at each step of the search.
-_BEAM = 16
-
 Rules = tuple[SegmentRule, ...]
 
 
@@ -80,34 +79,42 @@ class _Cells:
         )
 
 
-def _widenings(rules: Rules, original: Rules) -> Iterator[Rules]:
-    """Every rule set in which one more of the original bounds is moved outwards by one score."""
-    for index, (rule, first) in enumerate(zip(rules, original)):
-        for bound in _BOUNDS:
-            wider = getattr(first, bound) + (1 if bound.endswith("max") else -1)
-            if 1 <= wider <= TOP_SCORE and getattr(rule, bound) != wider:
-                yield (*rules[:index], replace(rule, **{bound: wider}), *rules[index + 1 :])
+def widenings(rule: SegmentRule) -> Iterator[tuple[int, SegmentRule]]:
+    """Each way to move some of a rule's bounds outwards by one score, after the number moved."""
+    steps = {bound: getattr(rule, bound) + (1 if "max" in bound else -1) for bound in _BOUNDS}
+    possible = [(bound, value) for bound, value in steps.items() if 1 <= value <= TOP_SCORE]
+    for count in range(len(possible) + 1):
+        for moved in combinations(possible, count):
+            yield count, replace(rule, **dict(moved))
 
 
 def _search(cells: _Cells, original: Rules, limits: Guardrails) -> Rules:
-    """Beam search over widenings, each of which must take customers out of the catch-all."""
-    before = np.array(cell_labels(original))
-    frontier = {original: cells.count(before == CATCH_ALL)}
-    found = dict(frontier)
-    while frontier:
-        allowed = {}
-        for rules, unlabelled in frontier.items():
-            for candidate in _widenings(rules, original):
-                after = np.array(cell_labels(candidate))
-                left = cells.count(after == CATCH_ALL)
-                if left < unlabelled and all(
-                    cells.keeps_meaning(before == rule.label, after == rule.label, limits)
-                    for rule in original
-                ):
-                    allowed[candidate] = left
-        frontier = {rules: allowed[rules] for rules in sorted(allowed, key=allowed.get)[:_BEAM]}
-        found |= frontier
-    return min(found, key=found.get)
+    """The widening that leaves the fewest customers unlabelled, and of those moves fewest bounds.
+
+    Rules are settled in order. Later ones care only which cells are taken, and which belong to
+    labels that are still to come again, so beginnings that agree on that are merged.
+    """
+    before, settled = np.array(cell_labels(original), object), object()
+    beginnings: dict[tuple, tuple[int, Rules]] = {(None,) * len(SCORE_CELLS): (0, ())}
+    for place, first in enumerate(original):
+        is_last = first.label not in [CATCH_ALL, *(rule.label for rule in original[place + 1 :])]
+        earlier, beginnings = beginnings, {}
+        for moves, rule in widenings(first):
+            matches = np.array([rule.matches(*cell) for cell in SCORE_CELLS])
+            for state, (moved, rules) in earlier.items():
+                labels = np.array(state, object)
+                labels[matches & np.equal(labels, None)] = rule.label
+                if is_last:
+                    if not cells.keeps_meaning(before == rule.label, labels == rule.label, limits):
+                        continue
+                    labels[labels == rule.label] = settled
+                if moved + moves < beginnings.get(tuple(labels), (np.inf,))[0]:
+                    beginnings[tuple(labels)] = moved + moves, (*rules, rule)
+
+    def cost(ending: tuple[int, Rules]) -> tuple[int, int]:
+        return cells.count(np.array(cell_labels(ending[1])) == CATCH_ALL), ending[0]
+
+    return min(beginnings.values(), key=cost)[1]
 
 
 def tune_segment_rules(

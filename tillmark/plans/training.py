@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.dates import day_of
-from tillmark.models import next_quarter, repeat_purchase
+from tillmark.models import next_quarter, repeat_purchase, seasons
 from tillmark.models.clusters import cluster_customers
 from tillmark.models.likelihood import Fit
 from tillmark.models.logistic import LogisticModel
@@ -15,7 +15,7 @@ from tillmark.operators.rfm import segmented_customers
 from tillmark.operators.what_if import with_cutoff
 from tillmark.session import run_together
 from tillmark.sources.tables import read_stored, store
-from tillmark.workspace import materialize
+from tillmark.workspace import materialize, materialize_table
 
 logger = logging.getLogger(__name__)
 
@@ -29,13 +29,17 @@ def _report(quality: DataFrame, model_folder: str, name: str) -> None:
 
 
 def _days_with_cutoff(lines: DataFrame, held_out_days: int) -> DataFrame:
-    return with_cutoff(materialize(purchase_days(lines)), held_out_days)
+    return with_cutoff(materialize_table(purchase_days(lines)), held_out_days)
 
 
-def train_churn_model(lines: DataFrame, model_folder: str) -> DataFrame:
+def _examples_and_features(days: DataFrame, seasonal: bool) -> tuple[DataFrame, dict[str, str]]:
+    return next_quarter.training_examples(days), next_quarter.model_features(days, seasonal)
+
+
+def train_churn_model(lines: DataFrame, model_folder: str, seasonal: bool = True) -> DataFrame:
     """Learn churn without the last quarter; store the model and how it fares on that quarter."""
-    days = _days_with_cutoff(lines, next_quarter.QUARTER_DAYS)
-    model = next_quarter.fit_churn(next_quarter.training_examples(days))
+    days = _days_with_cutoff(lines, seasons.QUARTER_DAYS)
+    model = next_quarter.fit_churn(*_examples_and_features(days, seasonal))
     _keep(lines.sparkSession, model, model_folder, "churn_model")
     histories = next_quarter.histories_at_cutoff(days)
     predictions = materialize(next_quarter.predict_churn(histories, model))
@@ -43,10 +47,10 @@ def train_churn_model(lines: DataFrame, model_folder: str) -> DataFrame:
     return predictions
 
 
-def train_spend_model(lines: DataFrame, model_folder: str) -> DataFrame:
+def train_spend_model(lines: DataFrame, model_folder: str, seasonal: bool = True) -> DataFrame:
     """Learn spend without the last quarter; store the model and how it fares on that quarter."""
-    days = _days_with_cutoff(lines, next_quarter.QUARTER_DAYS)
-    model = next_quarter.fit_activity(next_quarter.training_examples(days))
+    days = _days_with_cutoff(lines, seasons.QUARTER_DAYS)
+    model = next_quarter.fit_activity(*_examples_and_features(days, seasonal))
     _keep(lines.sparkSession, model, model_folder, "spend_model")
     histories = next_quarter.histories_at_cutoff(days)
     predictions = materialize(next_quarter.predict_spend(histories, model))
@@ -54,13 +58,13 @@ def train_spend_model(lines: DataFrame, model_folder: str) -> DataFrame:
     return predictions
 
 
-def train_outlook_models(lines: DataFrame, model_folder: str) -> None:
+def train_outlook_models(lines: DataFrame, model_folder: str, seasonal: bool = True) -> None:
     """Store the churn and the spend model as fitted to all known outcomes, with none held out."""
-    examples = next_quarter.training_examples(_days_with_cutoff(lines, 0))
+    examples, features = _examples_and_features(_days_with_cutoff(lines, 0), seasonal)
     churn, activity = run_together(
         lines.sparkSession,
-        lambda: next_quarter.fit_churn(examples),
-        lambda: next_quarter.fit_activity(examples),
+        lambda: next_quarter.fit_churn(examples, features),
+        lambda: next_quarter.fit_activity(examples, features),
     )
     _keep(lines.sparkSession, churn, model_folder, "churn_model")
     _keep(lines.sparkSession, activity, model_folder, "spend_model")
@@ -76,9 +80,16 @@ def score_outlook(lines: DataFrame, model_folder: str) -> DataFrame:
     return next_quarter.outlook(histories, churn, activity)
 
 
+def forecast_revenue(lines: DataFrame, model_folder: str) -> DataFrame:
+    """Forecast the last and the next quarter's daily revenue, and store how the first fared."""
+    forecast = seasons.revenue_forecast(lines)
+    _report(seasons.forecast_quality(forecast), model_folder, "revenue_forecast_quality")
+    return forecast
+
+
 def train_churn_factors(lines: DataFrame, model_folder: str) -> DataFrame:
     """Learn from all known outcomes what goes with churn, and explain each customer's risk."""
-    orders = materialize(order_facts(lines, [day_of("invoice_date").alias("invoice_day")]))
+    orders = materialize_table(order_facts(lines, [day_of("invoice_date").alias("invoice_day")]))
     days = (
         with_cutoff(orders, 0)
         .where("invoice_day IS NOT NULL")

@@ -30,6 +30,11 @@ def next_quarter_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.score_outlook(lines, model_folder)
 
 
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue of the next 91 days by trend, season and weekday, tested on the latest 91."""
+    return training.forecast_revenue(read_lines(spark, data_dir), new_folder(spark, "models"))
+
+
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of still being active, and their expected purchases in a year."""
     return training.train_purchase_model(read_lines(spark, data_dir), new_folder(spark, "models"))
