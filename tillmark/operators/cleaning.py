@@ -55,12 +55,14 @@ def with_parsed(raw: DataFrame) -> DataFrame:
 
 def typed_lines(raw: DataFrame, condition: str) -> DataFrame:
     """The lines that meet a condition from this module, typed and with their `total_price`."""
-    columns = [f"`{PARSED_COLUMNS.get(name, name)}` AS `{name}`" for name in raw.columns]
-    return (
-        with_parsed(raw)
-        .where(condition)
-        .selectExpr(*columns, "parsed_quantity * parsed_unit_price AS total_price")
-    )
+    return as_typed(with_parsed(raw).where(condition))
+
+
+def as_typed(parsed: DataFrame) -> DataFrame:
+    """Rows of `with_parsed` with their values in place of the text, and their `total_price`."""
+    names = [name for name in parsed.columns if name not in PARSED_COLUMNS.values()]
+    columns = [f"`{PARSED_COLUMNS.get(name, name)}` AS `{name}`" for name in names]
+    return parsed.selectExpr(*columns, "parsed_quantity * parsed_unit_price AS total_price")
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Profiles of the raw and clean lines, to assess the data before trusting what is built on it."""
 
 from collections.abc import Mapping
-from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.money import percent
@@ -26,21 +25,27 @@ ISSUES = {
     "non_positive": NON_POSITIVE,
 }
 
+# A day is compared with its weekday this many weeks to either side.
+_WEEKS_AROUND = 4
+
+
+def quality_figures() -> list[Column]:
+    """Aggregates over `with_parsed`: the lines with each known issue, and their shares."""
+    counts = {issue: f"count_if({test})" for issue, test in ISSUES.items()}
+    return [
+        F.expr("count(*) AS total_rows"),
+        *[F.expr(f"{count} AS {issue}") for issue, count in counts.items()],
+        F.expr(f"count_if({' OR '.join(ISSUES.values())}) AS any_issue"),
+        *[
+            percent(count, "count(*)").alias(f"{issue.removesuffix('_lines')}_pct")
+            for issue, count in counts.items()
+        ],
+    ]
+
 
 def quality_profile(raw: DataFrame) -> DataFrame:
-    """Count the lines with each known issue, and their shares, in a single pass."""
-    counts = with_parsed(raw).selectExpr(
-        "count(*) AS total_rows",
-        *[f"count_if({test}) AS {issue}" for issue, test in ISSUES.items()],
-        f"count_if({' OR '.join(ISSUES.values())}) AS any_issue",
-    )
-    return counts.withColumns(
-        {
-            "missing_customer_pct": percent("missing_customer", "total_rows"),
-            "cancelled_pct": percent("cancelled_lines", "total_rows"),
-            "non_positive_pct": percent("non_positive", "total_rows"),
-        }
-    )
+    """The `quality_figures` of the raw lines, in a single pass."""
+    return with_parsed(raw).agg(*quality_figures())
 
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
@@ -65,15 +70,20 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
     )
 
 
+def date_figures() -> list[Column]:
+    """Aggregates over clean lines: their number, their span and the day recency is measured to."""
+    return [
+        F.expr("count(*) AS clean_rows"),
+        F.expr("count(*) - count(invoice_date) AS undated_rows"),
+        F.expr("min(invoice_date) AS first_invoice_date"),
+        F.expr("max(invoice_date) AS last_invoice_date"),
+        F.expr("date(max(invoice_date)) AS reference_day"),
+    ]
+
+
 def date_range(lines: DataFrame) -> DataFrame:
-    """The number of clean lines, their span of dates and the day that recency is measured to."""
-    return lines.selectExpr(
-        "count(*) AS clean_rows",
-        "count(*) - count(invoice_date) AS undated_rows",
-        "min(invoice_date) AS first_invoice_date",
-        "max(invoice_date) AS last_invoice_date",
-        "date(max(invoice_date)) AS reference_day",
-    )
+    """The `date_figures` of the clean lines."""
+    return lines.agg(*date_figures())
 
 
 def cleaning_summary(raw: DataFrame, lines: DataFrame) -> DataFrame:
@@ -84,30 +94,52 @@ def cleaning_summary(raw: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def daily_volume_check(
-    lines: DataFrame, first_day: date, last_day: date, factor: int = 3
+    lines: DataFrame, factor: float = 1.5, max_repeated_pct: float = 30
 ) -> DataFrame:
-    """Each day's lines against the median of its weekday from four weeks before to four after.
+    """Look for lost and doubled exports, which distort churn and value and fail no other check.
 
-    A day that is `factor` times lower or higher may be a lost or a doubled export, which would make
-    customers look churned or richer without failing any other check.
+    Every day that has lines, or should have, is compared with the median and the quartiles of its
+    weekday in the weeks around. Its `volume` is 'missing' without lines, 'stray' if that weekday
+    has none in those weeks, and 'repeated' if over `max_repeated_pct` of its lines are copies. It
+    is 'low' or 'high' if it is off by `factor` and also by three times the quartiles' distance.
     """
-    offsets = lines.sparkSession.range((last_day - first_day).days + 1, numPartitions=1)
-    every_day = offsets.selectExpr(f"DATE '{first_day}' + int(id) AS invoice_day")
-    same_weekday = Window.partitionBy(F.weekday("invoice_day")).orderBy("invoice_day")
-    weeks_around = same_weekday.rowsBetween(-4, 4)
+    line = F.xxhash64(*lines.columns, *[F.isnull(name) for name in lines.columns])
+    busy_days = (
+        dated_lines(lines)
+        .groupBy("invoice_day")
+        .agg(F.count("*").alias("all_rows"), F.count_distinct(line).alias("distinct_rows"))
+    )
+    gap = "datediff(lead(invoice_day) OVER (ORDER BY invoice_day), invoice_day)"
+    days = (
+        busy_days.selectExpr("*", f"least(nvl({gap}, 1) - 1, {7 * _WEEKS_AROUND}) AS idle_days")
+        .selectExpr("*", "explode(sequence(0, idle_days)) AS later")
+        .selectExpr(
+            "invoice_day + later AS invoice_day",
+            "if(later = 0, all_rows, 0) AS clean_rows",
+            "if(later = 0, 100D * (all_rows - distinct_rows) / all_rows, NULL) AS repeated_pct",
+        )
+    )
+
+    same_weekday = Window.partitionBy(F.weekday("invoice_day")).orderBy(F.unix_date("invoice_day"))
+    around = same_weekday.rangeBetween(-7 * _WEEKS_AROUND, 7 * _WEEKS_AROUND)
+    figures = {
+        "usual_rows": F.percentile("clean_rows", 0.5),
+        "q1": F.percentile("clean_rows", 0.25),
+        "q3": F.percentile("clean_rows", 0.75),
+        "nearby_rows": F.sum("clean_rows"),
+    }
     volume = f"""CASE
-        WHEN clean_rows * {factor} < usual_rows THEN 'low'
-        WHEN clean_rows > usual_rows * {factor} THEN 'high'
+        WHEN clean_rows = 0 THEN 'missing'
+        WHEN clean_rows = nearby_rows THEN 'stray'
+        WHEN repeated_pct > {max_repeated_pct}D THEN 'repeated'
+        WHEN clean_rows < least(usual_rows / {factor}D, q1 - 3 * (q3 - q1)) THEN 'low'
+        WHEN clean_rows > greatest(usual_rows * {factor}D, q3 + 3 * (q3 - q1)) THEN 'high'
         ELSE 'usual'
-    END"""
+    END AS volume"""
     return (
-        dated_lines(lines)
-        .where(F.col("invoice_day").between(first_day, last_day))
-        .unionByName(every_day, allowMissingColumns=True)
-        .groupBy("invoice_day")
-        .agg(F.count("invoice_date").alias("clean_rows"))
-        .withColumn("usual_rows", F.percentile("clean_rows", 0.5).over(weeks_around))
-        .withColumn("volume", F.expr(volume))
+        days.withColumns({name: figure.over(around) for name, figure in figures.items()})
+        .where("clean_rows > 0 OR q3 > 0")
+        .selectExpr("invoice_day", "clean_rows", "usual_rows", "repeated_pct", volume)
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import blind_spots, cleaning, orders, quality
-from tillmark.queries.inputs import TRADING_PERIOD, build_master, read_lines, read_raw_lines
+from tillmark.queries.inputs import build_master, read_lines, read_raw_lines
 from tillmark.sources.tables import store
 from tillmark.workspace import new_folder
 
@@ -42,7 +42,7 @@ def clean_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's clean lines against what is usual, to spot a lost or a doubled export."""
-    return quality.daily_volume_check(read_lines(spark, data_dir), *TRADING_PERIOD)
+    return quality.daily_volume_check(read_lines(spark, data_dir))
 
 
 def stage_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
