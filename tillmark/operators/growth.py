@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 from tillmark.functions.dates import month_of
 from tillmark.functions.money import exact_sum, percent
 from tillmark.operators.cleaning import dated_lines
-from tillmark.operators.joins import lookup_join
+from tillmark.operators.joins import thinned
 from tillmark.operators.master import IS_CHURNED, identified
 from tillmark.operators.orders import purchase_days, purchase_months
 from tillmark.operators.rfm import with_recency, with_tenure
 from tillmark.workspace import materialize
 
-# How one customer's `revenue` in a month moves the total, given what they spent the month before.
+# How one customer's `revenue` in a month moves the total, given what they spent the month `before`.
 _REVENUE_MOVES = {
-    "new_revenue": "if(previous_month IS NULL, revenue, 0)",
-    "returning_revenue": "if(NOT is_retained, revenue, 0)",
-    "expansion": "if(is_retained, greatest(revenue - previous_revenue, 0), 0)",
-    "contraction": "if(is_retained, greatest(previous_revenue - revenue, 0), 0)",
+    "opening_revenue": "before",
+    "new_revenue": "if(is_new, revenue, 0)",
+    "returning_revenue": "if(NOT is_new AND before IS NULL, revenue, 0)",
+    "expansion": "greatest(revenue - before, 0)",
+    "contraction": "greatest(before - revenue, 0)",
+    "lapsed_revenue": "if(revenue IS NULL, before, 0)",
+    "closing_revenue": "revenue",
 }
 
 
@@ -30,38 +33,28 @@ def revenue_bridge(lines: DataFrame) -> DataFrame:
     """Explain each month's revenue of identified customers from that of the month before.
 
     New customers, those back after a pause and those who spent more add to the opening revenue.
-    Those who spent less and those who lapsed, by buying nothing, take from it.
+    Those who spent less and those who lapsed, by buying nothing, take from it. Every month that
+    opens or closes with revenue has a row, up to the last one with sales.
     """
     timeline = "OVER (PARTITION BY customer_id ORDER BY invoice_month)"
-    lapses = f"lead(invoice_month) {timeline} IS DISTINCT FROM add_months(invoice_month, 1)"
-    months = (
+    follows = f"lag(invoice_month) {timeline} = add_months(invoice_month, -1)"
+    lapse = "(add_months(invoice_month, 1), double(NULL), revenue, false)"
+    bought = "(invoice_month, revenue, before, is_new)"
+    layout = "STRUCT<invoice_month DATE, revenue DOUBLE, before DOUBLE, is_new BOOLEAN>"
+    return (
         purchase_months(lines)
         .selectExpr(
             "*",
-            f"lag(invoice_month) {timeline} AS previous_month",
-            f"lag(revenue) {timeline} AS previous_revenue",
-            f"{lapses} AS will_lapse",
+            f"if({follows}, lag(revenue) {timeline}, NULL) AS before",
+            f"row_number() {timeline} = 1 AS is_new",
+            f"lead(invoice_month) {timeline} <=> add_months(invoice_month, 1) AS stays",
         )
-        .selectExpr("*", "previous_month = add_months(invoice_month, -1) AS is_retained")
+        .selectExpr(f"inline(slice(array({bought}, {lapse}::{layout}), 1, if(stays, 1, 2)))")
         .groupBy("invoice_month")
-        .agg(
-            *[F.expr(f"sum({amount}) AS {name}") for name, amount in _REVENUE_MOVES.items()],
-            F.expr("sum(if(will_lapse, revenue, 0)) AS lapsing"),
-            F.sum("revenue").alias("closing_revenue"),
-        )
-    )
-
-    def month_before(figure: str) -> str:
-        in_time = "OVER (ORDER BY invoice_month)"
-        follows = f"lag(invoice_month) {in_time} = add_months(invoice_month, -1)"
-        return f"if({follows}, lag({figure}) {in_time}, 0)"
-
-    return months.selectExpr(
-        "invoice_month",
-        f"{month_before('closing_revenue')} AS opening_revenue",
-        *_REVENUE_MOVES,
-        f"{month_before('lapsing')} AS lapsed_revenue",
-        "closing_revenue",
+        .agg(*[F.expr(f"nvl(sum({move}), 0) AS {name}") for name, move in _REVENUE_MOVES.items()])
+        .selectExpr("*", "max(invoice_month) OVER () AS month_after_data")
+        .where("invoice_month < month_after_data")
+        .drop("month_after_data")
     )
 
 
@@ -99,21 +92,18 @@ def second_purchase_rates(
 
 def entry_product_value(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """For each product, what became of the `valued_customers` who bought it on their first day."""
-    first_bought = (
-        identified(dated_lines(lines.where("stock_code IS NOT NULL")))
-        .groupBy("customer_id", "stock_code")
-        .agg(F.min("invoice_day").alias("invoice_day"))
-    )
+    bought = identified(dated_lines(lines.where("stock_code IS NOT NULL")))
     outcomes = customers.selectExpr(
         "customer_id",
-        "date(first_purchase) AS first_day",
+        "date(first_purchase) AS invoice_day",
         "tenure_days > 0 AS came_back",
         f"{IS_CHURNED} AS churned",
         "predicted_clv",
     )
+    first_day = ["customer_id", "invoice_day"]
+    early = thinned(bought.select(*first_day, "stock_code"), outcomes, first_day).distinct()
     return (
-        lookup_join(first_bought, outcomes, ["customer_id"], "inner", line_counts=customers)
-        .where("invoice_day = first_day")
+        early.join(outcomes, first_day)
         .groupBy("stock_code")
         .agg(
             F.count("*").alias("customers_won"),

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.operators import growth
-from tillmark.queries.inputs import build_valued, read_lines
+from tillmark.operators import growth, products
+from tillmark.queries.inputs import build_master, build_valued, read_lines
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +19,13 @@ def second_purchase_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def entry_product_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat rate, churn and value of customers by the products of their first day."""
     return growth.entry_product_value(read_lines(spark, data_dir), build_valued(spark, data_dir))
+
+
+def product_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products their buyers come back for, and how soon."""
+    return products.product_retention(read_lines(spark, data_dir))
+
+
+def discount_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each customer's spend depends on reduced prices."""
+    return products.discount_dependence(read_lines(spark, data_dir), build_master(spark, data_dir))

@@ -22,7 +22,7 @@ SELECT
     coalesce(sum(amount - earlier) FILTER (amount > earlier), 0) AS expansion,
     coalesce(sum(earlier - amount) FILTER (amount < earlier), 0) AS contraction,
     coalesce(sum(earlier) FILTER (amount IS NULL), 0) AS lapsed_revenue,
-    sum(amount) AS closing_revenue
+    coalesce(sum(amount), 0) AS closing_revenue
 FROM this_month FULL JOIN month_before USING (customer_id, invoice_month)
 GROUP BY invoice_month
-HAVING count(amount) > 0
+HAVING invoice_month <= (SELECT max(invoice_month) FROM spent)
