@@ -1,14 +1,16 @@
 """Control groups are fair and repeatable, and campaigns are measured against them."""
 
 import math
+from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import defined_result, rows_of
-from tillmark.operators.campaigns import CAMPAIGNS, campaign_response, control_sample
+from tests.support import defined_result, rows_of, tuples
+from tillmark.operators.campaigns import campaign_members, campaign_response, control_sample
 from tillmark.queries import campaigns
 from tillmark.queries.inputs import build_master
+from tillmark.schemas import CAMPAIGN_CONTACTS
+from tillmark.sources.tables import read_input
 
 
 def test_a_tenth_of_each_segment_is_drawn_evenly(spark, data_folder):
@@ -31,31 +33,40 @@ def test_the_draw_depends_on_the_seed_and_not_on_the_layout(spark, sample_folder
     assert rows_of(control_sample(master, seed=1)) != draw
 
 
+def test_members_are_the_logged_customers_whose_group_is_certain(spark):
+    first, later = datetime(2025, 1, 6), datetime(2025, 1, 13)
+    log = [
+        *[(1, 1, "Spring ", later, None), (2, 1, "spring", first, False)],
+        *[(3, 2, "spring", first, True), (4, 2, "spring", later, False)],
+        *[(5, 3, "spring", None, True), (6, None, "spring", first, True), (7, 4, "", first, True)],
+    ]
+    members = campaign_members(tuples(spark, log, CAMPAIGN_CONTACTS.toDDL()))
+    assert rows_of(members) == [("spring", 1, first, False)]
+
+
 def test_response_equals_a_count_by_hand(spark, data_folder):
-    [(drawn_on,)] = rows_of(defined_result("clean_date_range", data_folder), "reference_day")
-    feed = defined_result("stream_clean_transactions", data_folder)
-    spent = {}
-    for customer, moment, price in rows_of(feed, "customer_id", "invoice_date", "total_price"):
-        if moment and moment.date() > drawn_on:
-            spent[customer] = spent.get(customer, 0) + price
-    sample = campaigns.campaign_control_sample(spark, data_folder).toPandas()
-    sample["spend"] = [spent.get(customer, 0) for customer in sample.customer_id]
+    feed = defined_result("stream_clean_transactions", data_folder).to_pandas()
+    members = campaign_members(read_input(spark, data_folder, "campaign_contacts")).toPandas()
+    lines = members.reset_index().merge(feed)
+    in_window = (lines.invoice_date - lines.contacted_at).dt.days.between(0, 27)
+    members["spend"] = lines[in_window].groupby("index").total_price.sum()
 
     found = campaigns.campaign_response(spark, data_folder).toPandas().set_index("campaign")
-    assert set(found.index) == set(CAMPAIGNS.values())
-    groups = sample.groupby([sample.segment.map(CAMPAIGNS), "in_control"]).spend
+    assert set(found.index) == set(members.campaign) and members.spend.any()
+    groups = members.fillna(0).groupby(["campaign", "in_control"]).spend
     for (campaign, in_control), spend in groups:
         figures = found.loc[campaign].filter(like="control_" if in_control else "contacted_")
         assert list(figures) == pytest.approx([len(spend), 100 * (spend > 0).mean(), spend.mean()])
 
 
 def test_a_campaign_that_works_shows_a_clear_lift(spark):
-    customers = spark.range(1000).selectExpr(
-        "int(id) AS customer_id", "'At Risk' AS segment", "DATE '2024-12-31' AS reference_day"
+    customers = spark.range(1000).selectExpr("int(id) AS customer_id", "'At Risk' AS segment")
+    members = control_sample(customers).selectExpr(
+        "customer_id", "in_control", "'spring' AS campaign", "TIMESTAMP_NTZ '2025' AS contacted_at"
+    )
+    purchases = members.where("customer_id % 10 < if(in_control, 2, 6)").selectExpr(
+        "customer_id", "contacted_at AS invoice_date", "10D AS total_price"
     )
-    buys = "customer_id % 10 < if(in_control, 2, 6)"
-    purchases = control_sample(customers).where(buys).withColumn("total_price", F.lit(10.0))
-    purchases = purchases.withColumn("invoice_date", F.expr("TIMESTAMP_NTZ '2025-01-01'"))
-    [(lift, error)] = rows_of(campaign_response(customers, purchases), "lift_pct", "lift_error_pct")
+    [(lift, error)] = rows_of(campaign_response(members, purchases), "lift_pct", "lift_error_pct")
     assert 3 < error < 6
     assert lift == pytest.approx(40, abs=2 * error)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.evaluation import evaluated_once
 from tillmark.functions.money import exact_sum
-from tillmark.operators.cleaning import dated_lines
-from tillmark.operators.joins import lookup_join, with_summary
+from tillmark.operators.joins import lookup_join, thinned, with_summary
+from tillmark.operators.master import identified
 from tillmark.operators.ranking import order_statistics, with_position
-from tillmark.workspace import materialize
+from tillmark.workspace import materialize, materialize_table
 
 # The campaign that suits each segment. Other segments are not contacted.
 CAMPAIGNS = {
@@ -42,31 +42,25 @@ def win_back_offers(lines: DataFrame, master: DataFrame, on_sale_days: int = 90)
 
     A product counts as on sale if anyone bought it in the last `on_sale_days` of the data.
     """
-    bought = materialize(
-        lines.groupBy("customer_id", "stock_code").agg(
-            exact_sum("total_price").alias("product_spend"),
-            F.expr("date(max(invoice_date)) AS last_bought_on"),
-        )
-    )
-    recent = bought.selectExpr(f"date_sub(max(last_bought_on), {on_sale_days}) AS recent_from")
-    on_sale = (
-        with_summary(bought, recent)
-        .where("stock_code IS NOT NULL AND last_bought_on >= recent_from")
-        .select("stock_code")
-        .distinct()
+    customers = _in_campaigns(master.select("customer_id", "segment"))
+    contacts = materialize(customers.where("campaign = 'win_back'").drop("campaign"))
+    last_day = F.expr("date(max(invoice_date)) AS last_bought_on")
+    products = materialize(lines.groupBy("stock_code").agg(last_day))
+    recent = products.selectExpr(f"date_sub(max(last_bought_on), {on_sale_days}) AS recent_from")
+    on_sale = with_summary(products, recent).where("last_bought_on >= recent_from")
+
+    bought = materialize_table(
+        thinned(lines.where("stock_code IS NOT NULL"), contacts, ["customer_id"])
+        .groupBy("customer_id", "stock_code")
+        .agg(exact_sum("total_price").alias("product_spend"), last_day)
     )
     offer = F.struct("stock_code", "product_spend", "last_bought_on")
     favourites = (
-        lookup_join(bought, materialize(on_sale), ["stock_code"], "left_semi")
+        lookup_join(bought, on_sale.select("stock_code"), ["stock_code"], "left_semi")
         .groupBy("customer_id")
         .agg(F.min_by(offer, F.expr("(-product_spend, stock_code)")).alias("offer"))
     )
-    return (
-        _in_campaigns(master.select("customer_id", "segment"))
-        .where("campaign = 'win_back'")
-        .join(favourites, "customer_id", "left")
-        .select("customer_id", "segment", "offer.*")
-    )
+    return contacts.join(favourites, "customer_id", "left").select(*contacts.columns, "offer.*")
 
 
 def control_sample(master: DataFrame, share: float = 0.1, seed: int = 0) -> DataFrame:
@@ -87,23 +81,39 @@ def control_sample(master: DataFrame, share: float = 0.1, seed: int = 0) -> Data
     )
 
 
-def campaign_response(
-    customers: DataFrame, new_lines: DataFrame, share: float = 0.1, seed: int = 0
-) -> DataFrame:
-    """Compare what each campaign's contacts and its `control_sample` bought after the lists' day.
+def campaign_members(contact_log: DataFrame) -> DataFrame:
+    """One row per campaign and customer of a log: their first `contacted_at`, and `in_control`.
+
+    Names are compared without case and outer spaces. Left out are rows without a campaign or a
+    customer, and customers without a time or whose rows don't settle which group they were in.
+    """
+    return (
+        identified(contact_log)
+        .groupBy(F.expr("nullif(lower(trim(campaign)), '') AS campaign"), "customer_id")
+        .agg(
+            F.min("contacted_at").alias("contacted_at"),
+            F.expr("if(min(in_control) = max(in_control), min(in_control), NULL) AS in_control"),
+        )
+        .dropna()
+    )
+
+
+def campaign_response(members: DataFrame, lines: DataFrame, window_days: int = 28) -> DataFrame:
+    """Compare what each campaign's contacts and its control group bought after their contact.
 
     `lift_pct` is the difference in the share who bought. Only a lift of more than about twice its
     standard error, `lift_error_pct`, speaks for the campaign.
 
     Args:
-        customers: identified customers with their `segment` and `reference_day`.
-        new_lines: clean lines, of which those dated after the reference day count.
+        members: the groups as they were drawn at the time, such as `campaign_members` gives.
+        lines: clean lines, of which those in the `window_days` from a member's contact count.
     """
-    drawn_on = customers.selectExpr("max(reference_day) AS reference_day")
+    members = materialize(members)
+    window_end = f"contacted_at + INTERVAL {window_days} DAYS"
     spent = (
-        with_summary(dated_lines(new_lines), drawn_on)
-        .where("invoice_day > reference_day")
-        .groupBy("customer_id")
+        lookup_join(lines, members, ["customer_id"], "inner")
+        .where(f"invoice_date >= contacted_at AND invoice_date < {window_end}")
+        .groupBy("campaign", "customer_id")
         .agg(F.sum("total_price").alias("spend"))
     )
     groups = {"contacted": "NOT in_control", "control": "in_control"}
@@ -117,8 +127,7 @@ def campaign_response(
         for group in groups
     )
     return (
-        _in_campaigns(control_sample(customers, share, seed))
-        .join(spent, "customer_id", "left")
+        members.join(spent, ["campaign", "customer_id"], "left")
         .groupBy("campaign")
         .agg(
             *[

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import campaigns, segments
 from tillmark.operators.cleaning import clean_transactions
-from tillmark.operators.master import identified
-from tillmark.queries.inputs import build_master, build_segmented, read_lines
+from tillmark.queries.inputs import build_master, read_lines
 from tillmark.sources.tables import read_input, store
 from tillmark.workspace import new_folder
 
@@ -27,10 +26,11 @@ def campaign_control_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each campaign's contacts have bought in the feed, against its control group."""
+    """What each logged campaign's contacts have bought in the feed, against its control group."""
     new_lines = clean_transactions(read_input(spark, data_dir, "transaction_feed"))
     records = new_lines.select("record_id", "customer_id", "invoice_date", "total_price").distinct()
-    return campaigns.campaign_response(identified(build_segmented(spark, data_dir)), records)
+    members = campaigns.campaign_members(read_input(spark, data_dir, "campaign_contacts"))
+    return campaigns.campaign_response(members, records)
 
 
 def segments_by_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
