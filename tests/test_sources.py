@@ -1,6 +1,7 @@
 """Reading and writing files. The damaged files and awkward texts are made up for the tests."""
 
 import csv
+import json
 
 import pytest
 from pyspark.sql.types import StructType
@@ -13,7 +14,7 @@ from tillmark.session import session_settings
 from tillmark.sources.batch_table import BatchTable
 from tillmark.sources.csv_exports import read_export, write_export
 from tillmark.sources.landing import loaded_lines, refused_records
-from tillmark.sources.tables import read_input, read_raw, read_stored, store
+from tillmark.sources.tables import read_input, read_raw, read_stored, set_aside_malformed, store
 
 AWKWARD = [None, "", " a ", '"', '""', "a,b", "a\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "é\t"]
 KEYED = "k STRING, x INT"
@@ -45,6 +46,21 @@ def test_one_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp
         assert raw.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+@pytest.mark.parametrize("file_format", ["csv", "line-csv", "json"])
+def test_malformed_raw_records_are_set_aside_and_never_guessed_at(spark, tmp_path, file_format):
+    if file_format == "json":
+        sound, malformed = [json.dumps(line(7))], ['{"invoice_no": "1", "quantity": 2,5}', "{"]
+    else:
+        sound = [CSV_HEADER, "1,A,TIN,2,45000,10,7,Home"]
+        malformed = ["1,A,TIN,2,45000,2,50,7,Home", "1,A,2,45000,10,7,Home"]
+    (path := tmp_path / "lines").write_text("\n".join([*sound, *malformed]))
+    raw = read_raw(spark, str(path), file_format)
+    assert (raw.count(), rows_of(raw.select("customer_id"))) == (1, [("7",)])
+    assert set_aside_malformed(spark, str(path), file_format, str(tmp_path)) == 2
+    kept = rows_of(read_stored(spark, str(tmp_path), "malformed_records"), "malformed_record")
+    assert [record.strip() for (record,) in kept] == sorted(malformed)
+
+
 def test_raw_input_must_have_all_columns(spark, tmp_path):
     (tmp_path / "lines.csv").write_text(CSV_HEADER.replace(",country", "") + "\n")
     with pytest.raises(ValueError, match="country"):
@@ -82,8 +98,9 @@ def test_landing_sets_aside_what_is_unsound_file_by_file(spark, tmp_path):
         2: "3,A,TIN,1,2,3,4,Home\n",
         3: "\n",
         4: f'{CSV_HEADER}\n4,A,"never closed,1,2,3,4,Home\n',
+        5: "",
     }
-    (landing := tmp_path / "landing").mkdir()
+    (landing := tmp_path / "landing 100% é").mkdir()
     for file_id, text in texts.items():
         (landing / f"{file_id}.csv").write_bytes(text.encode())
     records = load_landing(spark, str(landing), str(tmp_path / "tables")).where("file_id != 4")
@@ -95,6 +112,7 @@ def test_landing_sets_aside_what_is_unsound_file_by_file(spark, tmp_path):
         (1, "malformed", "short,record"),
         (2, "bad_header", "3,A,TIN,1,2,3,4,Home"),
         (3, "empty", None),
+        (5, "empty", None),
     ]
 
 

@@ -14,7 +14,6 @@ from tests.odd_data import odd_tables
 from tests.support import arrow_table, assert_same, cleaned, defined_result, line, rows_of, sent
 from tillmark.queries.inputs import read_lines
 from tillmark.schemas import TRANSACTION_FEED
-from tillmark.sources.landing import stream_deliveries
 from tillmark.streaming import churn, ingest, totals
 from tillmark.streaming.feed import stream_feed
 
@@ -106,7 +105,7 @@ def test_each_landing_file_is_loaded_once(spark, odd_folder, tmp_path, inbox):
             (inbox / f"{delivery['file_id']}.csv").write_bytes(text.encode())
 
     def new_job():
-        return ingest.landing_job(stream_deliveries(spark, str(inbox)), str(tmp_path / "tables"))
+        return ingest.landing_job(spark, str(inbox), str(tmp_path / "tables"))
 
     deliveries = odd_tables()["landing_files"]
     land(deliveries[::2])
@@ -117,6 +116,32 @@ def test_each_landing_file_is_loaded_once(spark, odd_folder, tmp_path, inbox):
     malformed = new_job().read("refused_records").where("outcome = 'malformed'")
     audit = defined_result("landing_file_audit", odd_folder)
     assert malformed.count() == sum(audit["malformed_records"].to_pylist())
+    refused = new_job().read("refused_records").where("outcome != 'malformed'")
+    statuses = rows_of(audit, "file_id", "file_status")
+    assert rows_of(refused.where("nvl(record_no, 0) = 0"), "file_id", "outcome") == [
+        row for row in statuses if row[1] != "accepted"
+    ]
+
+
+def test_an_empty_file_that_arrives_alone_is_set_aside(spark, tmp_path, inbox):
+    job = ingest.landing_job(spark, str(inbox), str(tmp_path / "tables"))
+    for file_id in (1, 2):
+        (inbox / f"{file_id}.csv").touch()
+        job.catch_up()
+    refused = rows_of(job.read("refused_records"), "file_id", "outcome")
+    assert refused == [(1, "empty"), (2, "empty")]
+
+
+def test_the_history_stays_out_of_the_state_and_the_settings_out_of_the_session(spark, inbox):
+    history = cleaned(spark, [line(number % 50, number) for number in range(1000)])
+    deliver(inbox, [sent(1, "2025-01-01", line(1, 1)), sent(2, "2025-01-01", line(1, "new"))])
+    job = totals.customer_totals_job(stream_feed(spark, str(inbox)), history, str(inbox.parent))
+    settings = spark.conf.getAll
+    stream = job.start(availableNow=True)
+    assert spark.conf.getAll == settings
+    stream.awaitTermination()
+    assert [state.numRowsTotal for state in stream.lastProgress.stateOperators] == [2, 2]
+    assert rows_of(job.read(), "customer_id", "frequency", "monetary") == [(1, 21, 220.0)]
 
 
 def test_dropped_records_are_set_aside_once(spark, tmp_path, inbox):

@@ -10,7 +10,7 @@ from tillmark.assumptions import STANDARD, Assumptions
 from tillmark.functions.dates import month_of
 from tillmark.functions.money import SUBTOTAL, merge_subtotals, subtotal_value
 from tillmark.operators.cleaning import clean_transactions
-from tillmark.operators.joins import fits_broadcast, null_safe_join
+from tillmark.operators.joins import null_safe_join, thinned
 from tillmark.operators.master import customer_master
 from tillmark.operators.orders import order_facts
 from tillmark.operators.rfm import with_recency, with_scores, with_tenure
@@ -28,7 +28,7 @@ from tillmark.schemas import (
 from tillmark.session import run_together
 from tillmark.sources.batch_table import BatchTable
 from tillmark.sources.tables import store
-from tillmark.workspace import materialize, new_folder
+from tillmark.workspace import materialize, materialize_table, new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -44,13 +44,6 @@ _TOTALS = struct(
 )
 
 
-def _with_keys_in(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of a table with unique keys that a batch names; a small batch spares its shuffle."""
-    named = batch.select(*keys)
-    named = F.broadcast(named) if fits_broadcast(named) else named.distinct()
-    return null_safe_join(stored, named, keys, "left_semi")
-
-
 class CustomerStore:
     """Clean lines, running customer totals and the customer table in `folder`, moving together.
 
@@ -92,9 +85,9 @@ class CustomerStore:
         """
         if self.batches_done() == 0:
             raise RuntimeError("load the history before applying a feed")
-        records = materialize(clean_transactions(feed).distinct())
+        records = materialize_table(clean_transactions(feed).distinct())
         from_feeds = self.lines().select("record_id").where("record_id IS NOT NULL")
-        seen = _with_keys_in(from_feeds, records, ["record_id"])
+        seen = thinned(from_feeds, records, ["record_id"])
         unseen = records.join(seen, "record_id", "left_anti")
         pending = store(
             unseen.withColumn("sent_month", month_of("sent_at")),
@@ -116,14 +109,15 @@ class CustomerStore:
         )
         # Everyone is scored again, as reference day and quintiles move for silent customers too.
         scored = with_scores(with_tenure(with_recency(self._totals.read(before=batch + 1))))
-        self._master.replace(customer_master(with_segment(scored), self._assumptions), batch)
+        segmented = with_segment(scored, self._assumptions.segment_rules)
+        self._master.replace(customer_master(segmented, self._assumptions), batch)
 
     def _order_changes(self, lines: DataFrame, batch: int) -> DataFrame:
         """The orders in `lines`, with the `frequency` that they add: 0 for one seen before."""
-        orders, keys = materialize(order_facts(lines)), _ORDER_KEYS.names
+        orders, keys = materialize_table(order_facts(lines)), _ORDER_KEYS.names
         if batch == 0:
             return orders.withColumn("frequency", F.lit(1))
-        known = _with_keys_in(self._orders.read(before=batch), orders, keys)
+        known = thinned(self._orders.read(before=batch), orders, keys)
         marked = null_safe_join(orders, known.withColumn("frequency", F.lit(0)), keys, "left")
         return materialize(marked.fillna(1, "frequency"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.plans.landing import audit_deliveries, load_landing, run_from_files
 from tillmark.sources.csv_exports import read_export
-from tillmark.sources.landing import loaded_lines, stream_deliveries, unpack_deliveries
+from tillmark.sources.landing import loaded_lines, unpack_deliveries
 from tillmark.sources.tables import read_input
 from tillmark.streaming.ingest import landing_job
 from tillmark.workspace import new_folder
@@ -36,5 +36,5 @@ def customer_value_run_from_files(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files as a stream, and return the lines, clean lines and revenue of each."""
-    deliveries = stream_deliveries(spark, _landing_folder(spark, data_dir))
-    return landing_job(deliveries, new_folder(spark, "landed")).catch_up()
+    landing = _landing_folder(spark, data_dir)
+    return landing_job(spark, landing, new_folder(spark, "landed")).catch_up()

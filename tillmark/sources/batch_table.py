@@ -12,16 +12,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from tillmark.operators.joins import fits_broadcast, lookup_join
-from tillmark.schemas import BIGINT, struct
+from tillmark.schemas import BIGINT, BOOLEAN, struct
 from tillmark.sources import files
 from tillmark.sources.tables import MARK_SUCCESS
 from tillmark.workspace import materialize
 
 _FULL, _DELTA = "full", "delta"
-_BOOKKEEPING = struct(_batch=BIGINT, _removed=BooleanType())
+_BOOKKEEPING = struct(_batch=BIGINT, _removed=BOOLEAN)
 
 
 class _Batch(NamedTuple):

@@ -1,9 +1,12 @@
 """Small file operations, through the same Hadoop file systems and credentials that Spark uses."""
 
+import json
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 # By default a stream silently skips a file that is over a week older than the newest one, which a
 # file that is moved into the folder late may well be.
@@ -40,6 +43,16 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in system.globStatus(location) or ())
 
 
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The `path` of each file that Spark has listed for `scan`, spelled as its readers spell it."""
+    spark = scan.sparkSession
+    # As one JSON text, the names leave the JVM in one call instead of one each.
+    mapper = spark._jvm.com.fasterxml.jackson.databind.ObjectMapper()
+    uris = json.loads(mapper.writeValueAsString(scan._jdf.inputFiles()))
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in uris]
+    return spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` exists and is not a folder."""
     system, location = _locate(spark, path)

@@ -49,15 +49,26 @@ def _as_deliveries(binary_files: DataFrame) -> DataFrame:
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file in `folder`: `file_id`, `file_name` and `csv_text`.
 
-    A file named like '1042.csv' has that number as its id, and any other a hash of its path. Spark
-    doesn't list files of zero bytes.
+    A file named like '1042.csv' has that number as its id, and any other a hash of its path.
     """
     files.require(spark, folder)
-    return _as_deliveries(spark.read.format("binaryFile").load(folder))
+    listing = spark.read.format("binaryFile").load(folder)
+    return _as_deliveries(listing).union(_skipped(listing))
+
+
+def empty_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of `read_deliveries` for the files of zero bytes. No file is opened."""
+    return _skipped(spark.read.format("binaryFile").load(folder))
+
+
+def _skipped(listing: DataFrame) -> DataFrame:
+    """Spark lists files of zero bytes, but gives them no row."""
+    unread = files.listed_paths(listing).join(listing.select("path"), "path", "left_anti")
+    return _as_deliveries(unread.withColumn("content", F.lit("")))
 
 
 def stream_deliveries(spark: SparkSession, folder: str, files_per_batch: int = 50_000) -> DataFrame:
-    """The rows of `read_deliveries` as a stream, one for each file when it first appears."""
+    """The rows of `read_deliveries` as a stream, each when it appears, but for the empty files."""
     files.require(spark, folder)
     reader = spark.readStream.options(**files.ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
     return _as_deliveries(reader.load(folder, "binaryFile", _FILE_SCHEMA))

@@ -1,12 +1,20 @@
 """Streams that take lines in, and watch their quality."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.operators.cleaning import IS_CLEAN, clean_transactions, rejected_lines, with_parsed
 from tillmark.operators.quality import ISSUES
+from tillmark.session import session_with_defaults
 from tillmark.sources.batch_table import BatchTable
-from tillmark.sources.landing import loaded_lines, refused_records, split_records
+from tillmark.sources.files import small_file_settings
+from tillmark.sources.landing import (
+    empty_deliveries,
+    loaded_lines,
+    refused_records,
+    split_records,
+    stream_deliveries,
+)
 from tillmark.streaming.feed import first_arrivals
 from tillmark.streaming.job import StreamJob
 from tillmark.workspace import cached
@@ -38,20 +46,24 @@ def _file_totals(raw: DataFrame) -> DataFrame:
     )
 
 
-def landing_job(deliveries: DataFrame, folder: str) -> StreamJob:
+def landing_job(spark: SparkSession, landing_folder: str, folder: str) -> StreamJob:
     """Load each new file once into `raw_transactions` and `refused_records`; keep `file_totals`.
 
-    A file lies wholly in one micro-batch, so its totals are final at once and need no state.
+    A file lies wholly in one micro-batch, so its totals are final at once and need no state. A file
+    of zero bytes starts a micro-batch but gives it no row, so each batch looks for those itself.
     """
-    spark, stream = deliveries.sparkSession, split_records(deliveries)
+    spark = session_with_defaults(spark, small_file_settings(spark))
+    stream = split_records(stream_deliveries(spark, landing_folder))
     raw = BatchTable(spark, folder, "raw_transactions", loaded_lines(stream).schema)
     refused = BatchTable(spark, folder, "refused_records", refused_records(stream).schema)
     totals = BatchTable(spark, folder, "file_totals", _file_totals(loaded_lines(stream)).schema)
 
     def write_batch(records: DataFrame, batch: int) -> None:
+        noted = refused.read(before=batch).where("outcome = 'empty'")
+        empty = empty_deliveries(spark, landing_folder).join(noted, "file_id", "left_anti")
         with cached(records):
             lines = raw.append(loaded_lines(records), batch)
-            refused.append(refused_records(records), batch)
+            refused.append(refused_records(records.union(split_records(empty))), batch)
         totals.append(_file_totals(lines), batch)
 
     return StreamJob(stream, "append", write_batch, totals, [raw, refused])

@@ -1,13 +1,14 @@
 """Running a stream into a `BatchTable`, exactly once across restarts."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.session import is_local, session_defaults
-from tillmark.sources import files
 from tillmark.sources.batch_table import BatchTable
 
 # State grows with the data, because no record is ever too late. RocksDB keeps it on disk, and
@@ -18,6 +19,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,10 @@ class StreamJob:
         tables = {table.name: table for table in (self.table, *self.side_tables)}
         return tables[name or self.table.name].read()
 
-    def run(self, **trigger: Any) -> None:
-        """Start or resume, with the arguments of `DataStreamWriter.trigger`, and wait for the end.
+    def start(self, **trigger: Any) -> StreamingQuery:
+        """Start or resume, with the arguments of `DataStreamWriter.trigger`.
 
-        Meanwhile the stream is listed in `spark.streams.active`, where it can be stopped.
+        A stream copies the session's settings as it starts, so its own hold only for that moment.
         """
         spark = self.table.spark
         writer = (
@@ -53,12 +55,16 @@ class StreamJob:
         )
         if trigger:
             writer = writer.trigger(**trigger)
-        settings = {**_STATE_SETTINGS, **files.small_file_settings(spark)}
+        settings = dict(_STATE_SETTINGS)
         if is_local(spark):
             # Streams don't merge small partitions, so one machine would keep 200 state stores.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        with session_defaults(spark, settings):
-            writer.start().awaitTermination()
+        with _STARTING, session_defaults(spark, settings):
+            return writer.start()
+
+    def run(self, **trigger: Any) -> None:
+        """`start`, and wait for the end."""
+        self.start(**trigger).awaitTermination()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""

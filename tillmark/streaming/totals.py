@@ -7,14 +7,26 @@ its own, and a plain count of those events is the exact number of orders.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.money import merged_value, to_subtotal
+from tillmark.functions.money import merge_subtotals, subtotal_value, to_subtotal
 from tillmark.operators.cleaning import clean_transactions, dated_lines
+from tillmark.operators.joins import rows_with_keys, thinned
 from tillmark.operators.master import identified
 from tillmark.operators.orders import order_facts
+from tillmark.schemas import BIGINT, DOUBLE, INT, TIMESTAMP, struct
 from tillmark.sources.batch_table import BatchTable
 from tillmark.sources.tables import store_once
 from tillmark.streaming.feed import first_arrivals
 from tillmark.streaming.job import StreamJob
+from tillmark.workspace import cached
+
+_TOTALS = struct(
+    customer_id=INT,
+    first_purchase=TIMESTAMP,
+    last_purchase=TIMESTAMP,
+    frequency=BIGINT,
+    monetary=DOUBLE,
+    stream_rows=BIGINT,
+)
 
 
 def _new_orders(stream: DataFrame, by: list[str]) -> DataFrame:
@@ -37,38 +49,63 @@ def daily_revenue_job(feed: DataFrame, folder: str) -> StreamJob:
     return StreamJob(days, "update", table.upsert, table)
 
 
+def _customer_sums(parts: DataFrame) -> DataFrame:
+    """Add up rows that each have some of the `_TOTALS` of a customer."""
+    totals = parts.groupBy("customer_id").agg(
+        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase"),
+        F.sum("frequency").alias("frequency"),
+        merge_subtotals("spend").alias("spend"),
+        F.sum("stream_rows").alias("stream_rows"),
+    )
+    return totals.withColumn("monetary", subtotal_value("spend"))
+
+
 def customer_totals_job(feed: DataFrame, history: DataFrame, folder: str) -> StreamJob:
     """Keep `customer_totals` current for the customers in the feed, counting their `history` too.
 
-    The clean lines of the history are reduced to orders once, and enter the state with the first
-    micro-batch. No later batch or restart looks at them again.
+    The history is reduced once to two static tables, of its orders and of its customers. The state
+    holds only the records and orders of the feed. Each micro-batch looks up its new orders and its
+    customers in the tables, and adds itself to what the batches before it have left.
     """
-    spark = feed.sparkSession
-    stored = store_once(spark, folder, "history_orders", lambda: order_facts(identified(history)))
-    past = spark.readStream.schema(stored.schema).parquet(f"{folder}/history_orders")
+    spark, order_key = feed.sparkSession, ["customer_id", "invoice_no"]
+    as_order = {"frequency": F.lit(1), "stream_rows": F.lit(0)}
+    past_orders = store_once(
+        spark, folder, "history_orders", lambda: order_facts(identified(history))
+    )
+    past_totals = store_once(
+        spark, folder, "history_totals", lambda: _customer_sums(past_orders.withColumns(as_order))
+    )
+    running = BatchTable(spark, folder, "running_totals", past_totals.schema, ["customer_id"])
+    table = BatchTable(spark, folder, "customer_totals", _TOTALS, ["customer_id"])
 
     lines = identified(clean_transactions(feed))
     records = lines.select("record_id", "customer_id", "invoice_date", "total_price")
-    fresh = first_arrivals(records, ["record_id"]).select(
-        "record_id",
+    arrivals = first_arrivals(records, ["record_id"]).select(
         "customer_id",
         F.col("invoice_date").alias("first_purchase"),
         F.col("invoice_date").alias("last_purchase"),
         to_subtotal("total_price").alias("spend"),
+        F.lit(1).alias("stream_rows"),
     )
-    orders = _new_orders(lines.unionByName(past, allowMissingColumns=True), ["customer_id"])
-    totals = (
-        fresh.unionByName(past, allowMissingColumns=True)
-        .unionByName(orders, allowMissingColumns=True)
-        .groupBy("customer_id")
-        .agg(
-            F.min("first_purchase").alias("first_purchase"),
-            F.max("last_purchase").alias("last_purchase"),
-            F.count("is_new_order").alias("frequency"),
-            merged_value("spend").alias("monetary"),
-            F.count("record_id").alias("stream_rows"),
-        )
-        .where("stream_rows > 0")
-    )
-    table = BatchTable(spark, folder, "customer_totals", totals.schema, ["customer_id"])
-    return StreamJob(totals, "update", table.upsert, table)
+
+    def write_batch(events: DataFrame, batch: int) -> None:
+        with cached(events):
+            orders = events.where("invoice_no IS NOT NULL")
+            old_orders = thinned(past_orders, orders, order_key)
+            new_orders = orders.join(old_orders, order_key, "left_anti")
+            added = _stacked(events.where("invoice_no IS NULL"), new_orders.withColumns(as_order))
+            with cached(_customer_sums(added)) as changes:
+                known = rows_with_keys(running.read(before=batch), changes, ["customer_id"])
+                past = rows_with_keys(past_totals, changes, ["customer_id"])
+                so_far = _stacked(known, past.join(known, "customer_id", "left_anti"))
+                with cached(_customer_sums(_stacked(so_far, changes))) as totals:
+                    running.upsert(totals, batch)
+                    table.upsert(totals, batch)
+
+    first_orders = first_arrivals(lines.select(*order_key), order_key)
+    return StreamJob(_stacked(arrivals, first_orders), "append", write_batch, table)
+
+
+def _stacked(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    return upper.unionByName(lower, allowMissingColumns=True)
