@@ -47,6 +47,24 @@ def test_run_passes_on_the_assumptions(spark, place):
     assert rows_of(master, "recency", "churn_status") == [(0, "Active"), (152, "Active")]
 
 
+def test_tuned_rules_reach_the_export(spark, sample_data, tmp_path):
+    data, rules = sample_data / "sf0.01", tmp_path / "segment_rule_tuning"
+    paths = {"input": input_path(data, "raw_transactions"), "tables": tmp_path / "tables"}
+    assert tillmark("query", "segment_rule_tuning", data=data, output=tmp_path) == 0
+    assert tillmark("run", **paths, exports=tmp_path, rules=rules, rule_set="mailing") == 1
+    assert tillmark("run", **paths, exports=tmp_path, rules=rules) == 0
+    exported = read_export(spark, str(tmp_path), "customer_master").groupBy("segment").count()
+    tuned = spark.read.parquet(str(rules))
+    assert rows_of(exported) == rows_of(tuned, "segment", "customers_after")
+
+
+def test_run_reports_the_malformed_records(spark, tmp_path, caplog):
+    (lines := tmp_path / "lines.csv").write_text(f"{CSV_HEADER}\n1,A,TIN,2,45000,2,50,7,Home\n")
+    outputs = {"tables": tmp_path / "tables", "exports": tmp_path / "exports"}
+    assert tillmark("run", input=lines, format="csv", **outputs) == 0
+    assert "malformed_records: records=1" in caplog.text and "clean_rows=0" in caplog.text
+
+
 def test_a_missing_input_is_a_message_and_a_status(spark, tmp_path, capsys):
     assert tillmark("run", input=tmp_path / "absent", tables=tmp_path, exports=tmp_path) == 1
     assert "input not found" in capsys.readouterr().err
@@ -64,19 +82,22 @@ def test_catalog(spark, raw, tmp_path):
     for status in (0, 1):
         assert tillmark("catalog", input=raw, exports=tmp_path, namespace="shop") == status
         assert spark.table("shop.customer_master").count() == 2
+    assert tillmark("catalog", "--replace", input=raw, exports=tmp_path, namespace="shop") == 0
 
 
 def test_validate_and_dashboard(place, tmp_path, capsys):
     period = {"first_day": "2024-01-01", "last_day": "2024-12-31"}
     assert tillmark("validate", tables=place / "tables", **period) == 0
     assert tillmark("dashboard", exports=place / "exports", output=tmp_path) == 0
+    assert tillmark("reconcile", tables=place / "tables", datasets=tmp_path) == 0
     printed = capsys.readouterr().out
     assert "stage_customers" in printed and "false" not in printed and "clv_histogram" in printed
+    assert "dashboard_value" in printed
 
 
 def test_backfill(spark, place):
     assert tillmark("backfill", tables=place / "tables", months=2) == 0
-    assert spark.read.parquet(str(place / "tables" / "monthly_snapshots")).count() == 3
+    assert read_stored(spark, str(place / "tables"), "monthly_snapshots").count() == 3
 
 
 def test_update(spark, data, raw, tmp_path):

@@ -17,6 +17,7 @@ SIZE_DEPENDENT = [
     "clv_outliers_by_segment",
     "country_concentration",
     "customer_pareto",
+    "discount_dependence",
     "entry_product_value",
     "incremental_master_upsert",
     "invoice_revisions_merge",
@@ -26,9 +27,11 @@ SIZE_DEPENDENT = [
     "measures_by_saved_filter",
     "measures_with_subtotals",
     "monthly_snapshots",
+    "product_retention",
     "retention_actions",
     "rfm_segmented_by_country",
     "segments_by_rule_set",
+    "stream_customer_totals",
     "stream_winback_alerts",
     "top_products_by_segment",
     "win_back_offers",

@@ -4,7 +4,15 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same, cleaned, defined_result, line, rows_of, write_data_folder
+from tests.support import (
+    assert_same,
+    cleaned,
+    defined_result,
+    frame,
+    line,
+    rows_of,
+    write_data_folder,
+)
 from tillmark import Assumptions
 from tillmark.operators.master import master_from_orders
 from tillmark.operators.orders import order_facts
@@ -12,8 +20,9 @@ from tillmark.operators.validation import validation_report
 from tillmark.plans.backfill import backfill_snapshots
 from tillmark.plans.catalog import TablesExistError, build_namespace
 from tillmark.plans.customer_value import read_stages, run_customer_value
-from tillmark.plans.dashboard import BrokenRelationshipError, refresh_dashboard
+from tillmark.plans.dashboard import BrokenRelationshipError, reconcile_dashboard, refresh_dashboard
 from tillmark.plans.stages import STAGE_NAMES, export_for_dashboard
+from tillmark.rules import SegmentRule
 from tillmark.sources.csv_exports import EXPORTS, read_export
 from tillmark.sources.tables import input_path, read_input, read_stored
 
@@ -100,6 +109,25 @@ def test_a_restart_distrusts_stages_of_other_assumptions(spark, small_folder, tm
     assert rows_of(run.tables["customer_master"], "churn_status") == [("Active",), ("Churned",)]
 
 
+def test_other_rules_reach_every_stage_the_export_and_the_dashboard(spark, small_folder, tmp_path):
+    run_into(spark, small_folder, tmp_path, stop_after="churn_analysis")
+    assumptions = Assumptions(segment_rules=(SegmentRule('Fresh, "new"', r_min=2),))
+    run = run_into(spark, small_folder, tmp_path, assumptions=assumptions)
+    exports, datasets = str(tmp_path / "exports"), str(tmp_path / "datasets")
+    refresh_dashboard(spark, exports, datasets, only=["segment_shares"])
+    labelled = [table for table in run.tables.values() if "segment" in table.columns]
+    labelled += [read_export(spark, exports, "customer_master")]
+    for table in [*labelled, read_stored(spark, datasets, "segment_shares")]:
+        assert rows_of(table, "segment") == [('Fresh, "new"',), ("Others",)]
+
+
+def test_figures_taken_while_cleaning_equal_their_queries(spark, odd_folder, tmp_path):
+    reports = run_into(spark, odd_folder, tmp_path, stop_after="clean_transactions").reports
+    assert reports["quality_profile"] == defined_result("quality_profile", odd_folder).to_pylist()
+    dates = defined_result("clean_date_range", odd_folder).drop_columns("kept_pct")
+    assert reports["date_range"] == dates.to_pylist()
+
+
 def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_into(spark, str(tmp_path / "absent"), tmp_path)
@@ -141,6 +169,38 @@ def test_a_namespace_is_built_once_and_never_replaced(spark, odd_folder, small_f
     assert_complete(spark, odd_folder, tables, tmp_path)
 
 
+def test_a_rebuild_replaces_only_the_stage_tables(spark, odd_folder, small_folder, tmp_path):
+    def rebuild(path):
+        exports, location = str(tmp_path / "exports"), str(tmp_path / "tables")
+        return build_namespace(spark, path, exports, "nightly", location=location, replace=True)
+
+    rebuild(raw_path(odd_folder))
+    spark.range(3).write.saveAsTable("nightly.notes")
+    rebuild(raw_path(small_folder))
+    with pytest.raises(FileNotFoundError):
+        rebuild(str(tmp_path / "absent"))
+    with pytest.raises(ValueError, match="replaces"):
+        rebuild(str(tmp_path / "tables" / "raw_transactions"))
+    tables = {stage: spark.table(f"nightly.{stage}") for stage in STAGE_NAMES}
+    assert_complete(spark, small_folder, tables, tmp_path)
+    assert spark.table("nightly.notes").count() == 3
+
+
+def test_reconciliation_notices_a_lost_file_of_the_line_export(spark, tmp_path):
+    frame(spark, TWO_CUSTOMERS).write.option("maxRecordsPerFile", 1).parquet(raw_path(tmp_path))
+    run_into(spark, str(tmp_path), tmp_path)
+
+    def mismatches():
+        refresh_dashboard(spark, str(tmp_path / "exports"), str(tmp_path), only=["measures_total"])
+        report = rows_of(reconcile_dashboard(spark, str(tmp_path / "tables"), str(tmp_path)))
+        assert len(report) == 10
+        return [row[:3] for row in report if not row[3]]
+
+    assert mismatches() == []
+    next(tmp_path.glob("exports/clean_transactions/*.csv")).unlink()
+    assert mismatches() == [("total_orders", 2, 1), ("total_revenue", 20, 10)]
+
+
 def test_dashboard_datasets_equal_their_queries_after_two_refreshes(spark, odd_folder, finished):
     exports, datasets = str(finished / "exports"), str(finished / "datasets")
     refresh_dashboard(spark, exports, datasets)
@@ -171,3 +231,11 @@ def test_redoing_a_snapshot_month_replaces_only_that_month(spark, tmp_path):
         (date(2024, 3, 1), 1, 10.0),
         (date(2024, 3, 1), 2, 10.0),
     ]
+
+
+def test_a_redone_snapshot_month_that_is_now_empty_has_no_rows(spark, tmp_path):
+    backfill_snapshots(cleaned(spark, TWO_CUSTOMERS), str(tmp_path))
+    corrected = cleaned(spark, TWO_CUSTOMERS[1:])
+    backfill_snapshots(corrected, str(tmp_path), months=1, last_month=date(2024, 1, 31))
+    months = rows_of(read_stored(spark, str(tmp_path), "monthly_snapshots"), "snapshot_month")
+    assert [month.month for (month,) in months] == [2, 3, 3]

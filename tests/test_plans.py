@@ -76,3 +76,14 @@ def test_finding_quantiles_gathers_no_table_in_one_task(spark, odd_folder, plan_
 def test_top_lists_are_cut_before_the_shuffle(query, plan_of):
     assert "TakeOrderedAndProject" in plan_of(query("top_customers_by_clv"))
     assert re.search(r"row_number\(\), 10, Partial", plan_of(query("top_products_by_segment")))
+
+
+@pytest.mark.parametrize(("name", "scans"), [("validation_report", 1), ("measures_total", 0)])
+def test_results_come_from_stored_lines_and_not_from_more_raw_scans(query, plan_of, name, scans):
+    plan = plan_of(query(name))
+    assert plan.count("raw_transactions.parquet") == scans
+    assert "scratch-" in plan
+
+
+def test_total_measures_join_nothing(query, plan_of):
+    assert "Join" not in plan_of(query("measures_total"))

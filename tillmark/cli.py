@@ -5,37 +5,40 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.assumptions import STANDARD, Assumptions
+from tillmark.operators.segments import rules_from_table
 from tillmark.operators.validation import validation_report
 from tillmark.plans import training
 from tillmark.plans.backfill import backfill_snapshots
 from tillmark.plans.catalog import TablesExistError, build_namespace
 from tillmark.plans.customer_value import read_stages, run_customer_value
-from tillmark.plans.dashboard import refresh_dashboard
+from tillmark.plans.dashboard import reconcile_dashboard, refresh_dashboard
 from tillmark.plans.incremental import CustomerStore
 from tillmark.plans.landing import run_from_files
 from tillmark.plans.revisions import RevisableLines
 from tillmark.queries.registry import all_queries
 from tillmark.schemas import INVOICE_REVISIONS, TRANSACTION_FEED
 from tillmark.session import build_session
-from tillmark.sources.landing import stream_deliveries
-from tillmark.sources.tables import RAW_FORMATS, read_raw, read_stored, store
+from tillmark.sources import files
+from tillmark.sources.tables import RAW_FORMATS, read_raw, read_stored, set_aside_malformed, store
 from tillmark.streaming import churn, ingest, totals
 from tillmark.streaming.feed import stream_feed
 from tillmark.streaming.job import StreamJob
 
 _STREAMS = ("landing", "clean", "quality", "revenue", "customers", "winback", "churn")
 
+_NUMBERS = ("churn_days", "lifespan_months", "floor_days")
+
 _PATH_HELP = {
     "input": "raw invoice lines: a file, a folder or a glob pattern",
     "output": "folder to write the results to",
     "tables": "folder of the stage tables",
     "exports": "folder of the two CSV exports",
+    "datasets": "folder of the dashboard's datasets",
     "landing": "folder of delivered CSV files",
     "feed": "Parquet files of new invoice lines",
     "revisions": "Parquet files of invoice revisions",
@@ -45,8 +48,19 @@ _PATH_HELP = {
 }
 
 
-def _assumptions(args: Namespace) -> Assumptions:
-    return Assumptions(**{name: getattr(args, name) for name in asdict(STANDARD)})
+def _assumptions(spark: SparkSession, args: Namespace) -> Assumptions:
+    chosen = {name: getattr(args, name) for name in _NUMBERS}
+    if args.rules is not None:
+        files.require(spark, args.rules)
+        chosen["segment_rules"] = rules_from_table(spark.read.parquet(args.rules), args.rule_set)
+    elif args.rule_set is not None:
+        raise ValueError("--rule-set needs --rules, the table that holds it")
+    return Assumptions(**chosen)
+
+
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    set_aside_malformed(spark, args.input, args.format, args.output)
+    return read_raw(spark, args.input, args.format)
 
 
 def _clean_lines(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -57,19 +71,20 @@ def _clean_lines(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Build the nine stage tables and the two CSV exports, or finish an interrupted run."""
-    options = {"file_format": args.format, "assumptions": _assumptions(args)}
+    options = {"file_format": args.format, "assumptions": _assumptions(spark, args)}
     run_customer_value(spark, args.input, args.exports, args.tables, **options)
 
 
 def _run_files(spark: SparkSession, args: Namespace) -> None:
     """Make the two CSV exports from a folder of delivered CSV files."""
-    run_from_files(spark, args.landing, args.exports, _assumptions(args))
+    run_from_files(spark, args.landing, args.exports, _assumptions(spark, args))
 
 
 def _catalog(spark: SparkSession, args: Namespace) -> None:
     """Create the stages as catalog tables that SQL can query, and the two CSV exports."""
-    options = {"file_format": args.format, "assumptions": _assumptions(args)}
-    build_namespace(spark, args.input, args.exports, args.namespace, **options)
+    options = {"file_format": args.format, "assumptions": _assumptions(spark, args)}
+    places = args.input, args.exports, args.namespace
+    build_namespace(spark, *places, replace=args.replace, **options)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
@@ -83,24 +98,29 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     refresh_dashboard(spark, args.exports, args.output).show(truncate=False)
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Print the dashboard's total measures beside those of the stored stages."""
+    reconcile_dashboard(spark, args.tables, args.datasets).show(truncate=False)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Store the customer table as of past month ends."""
-    lines = _clean_lines(spark, args)
-    backfill_snapshots(lines, args.tables, args.months, args.last_month, _assumptions(args))
+    lines, assumptions = _clean_lines(spark, args), _assumptions(spark, args)
+    backfill_snapshots(lines, args.tables, args.months, args.last_month, assumptions)
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
     """Merge new lines into a customer store, loading the history on first use."""
-    customers = CustomerStore(spark, args.output, _assumptions(args))
+    customers = CustomerStore(spark, args.output, _assumptions(spark, args))
     if customers.batches_done() == 0:
-        customers.load_history(read_raw(spark, args.input, args.format))
+        customers.load_history(_history(spark, args))
     customers.apply_feed(spark.read.schema(TRANSACTION_FEED).parquet(args.feed))
 
 
 def _revise(spark: SparkSession, args: Namespace) -> None:
     """Merge restated and voided invoices into stored lines, loading the history on first use."""
     lines = RevisableLines(spark, args.output)
-    lines.load(read_raw(spark, args.input, args.format))
+    lines.load(_history(spark, args))
     lines.merge(spark.read.schema(INVOICE_REVISIONS).parquet(args.revisions))
 
 
@@ -119,7 +139,7 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
     if args.job == "landing":
-        return ingest.landing_job(stream_deliveries(spark, args.source), args.output)
+        return ingest.landing_job(spark, args.source, args.output)
     feed = stream_feed(spark, args.source)
     match args.job:
         case "clean":
@@ -131,7 +151,7 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
         case "customers":
             return totals.customer_totals_job(feed, _clean_lines(spark, args), args.output)
     churn_job = churn.winback_job if args.job == "winback" else churn.churn_events_job
-    return churn_job(feed, _clean_lines(spark, args), args.output, _assumptions(args))
+    return churn_job(feed, _clean_lines(spark, args), args.output, _assumptions(spark, args))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -154,9 +174,11 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     valuing = ArgumentParser(add_help=False)
-    for name, default in asdict(STANDARD).items():
-        option = f"--{name.replace('_', '-')}"
+    for name in _NUMBERS:
+        option, default = f"--{name.replace('_', '-')}", getattr(STANDARD, name)
         valuing.add_argument(option, type=int, default=default, help="default: %(default)s")
+    valuing.add_argument("--rules", help="Parquet table of segment rule sets, or of tuned rules")
+    valuing.add_argument("--rule-set", help="the set to take from a table of rule sets")
     reading = ArgumentParser(add_help=False)
     reading.add_argument("--format", default="parquet", choices=list(RAW_FORMATS))
 
@@ -173,13 +195,15 @@ def _parser() -> ArgumentParser:
     command("run", _run, ["input", "tables", "exports"], reading, valuing)
     command("run-files", _run_files, ["landing", "exports"], valuing)
     command("dashboard", _dashboard, ["exports", "output"])
+    command("reconcile", _reconcile, ["tables", "datasets"])
     command("update", _update, ["input", "feed", "output"], reading, valuing)
     command("revise", _revise, ["input", "revisions", "output"], reading)
     command("train", _train, ["tables", "models"])
     command("score", _score, ["tables", "models"])
 
     catalog = command("catalog", _catalog, ["input", "exports"], reading, valuing)
-    catalog.add_argument("--namespace", required=True, help="must not hold a stage table yet")
+    catalog.add_argument("--namespace", required=True, help="where the tables get their names")
+    catalog.add_argument("--replace", action="store_true", help="replace earlier stage tables")
 
     validate = command("validate", _validate, ["tables"])
     for bound in ("--first-day", "--last-day"):

@@ -11,7 +11,7 @@ from tillmark.operators.master import master_from_orders
 from tillmark.operators.orders import order_facts
 from tillmark.schemas import RAW_COLUMNS
 from tillmark.session import run_together
-from tillmark.workspace import materialize
+from tillmark.workspace import materialize, materialize_table
 
 _IS_VALID = "(revision_kind IN ('restate', 'void') AND invoice_no != '')"
 
@@ -50,7 +50,7 @@ def revision_impact(
     spark = lines.sparkSession
     orders, winners = run_together(
         spark,
-        lambda: materialize(order_facts(lines)),
+        lambda: materialize_table(order_facts(lines)),
         lambda: materialize(winning_revisions(revisions)),
     )
     untouched = lookup_join(orders, winners.select("invoice_no"), ["invoice_no"], "left_anti")

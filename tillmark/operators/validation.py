@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.money import exact_sum_if
-from tillmark.operators.cleaning import rejected_lines
+from tillmark.operators.cleaning import IS_CLEAN, with_parsed
 from tillmark.operators.customer_reports import segment_report
 from tillmark.operators.master import IS_ACTIVE, IS_CHURNED
 
@@ -57,6 +57,20 @@ def validation_report(
     ).selectExpr("*", f"abs(expected - actual) < {_TOLERANCE}D AS ok")
 
 
+def reconcile_measures(of_stages: DataFrame, published: DataFrame) -> DataFrame:
+    """Compare two rows of measures: one from the stored stages, and the dashboard's."""
+    names = of_stages.columns
+    stage, dashboard = (
+        side.select([F.col(name).cast("double") for name in names]).unpivot(
+            [], names, "measure_name", value
+        )
+        for side, value in ((of_stages, "stage_value"), (published, "dashboard_value"))
+    )
+    near = f"abs(stage_value - dashboard_value) < {_TOLERANCE}D + 1e-12 * stage_value"
+    compared = stage.join(dashboard, "measure_name", "left")
+    return compared.selectExpr("*", f"stage_value <=> dashboard_value OR ({near}) IS TRUE AS ok")
+
+
 def _figures(stages: Mapping[str, DataFrame], first_day: date, last_day: date) -> DataFrame:
     """One row with every figure that the checks compare, each measured on its own stage."""
     flagged = f"{IS_ACTIVE} OR {IS_CHURNED}"
@@ -72,7 +86,6 @@ def _figures(stages: Mapping[str, DataFrame], first_day: date, last_day: date) -
         F.expr(f"count_if({flagged}) AS flagged_customers"),
         exact_sum_if(flagged, "monetary").alias("flagged_revenue"),
     ]
-    wanted["raw_transactions"] = [F.count("*").alias("raw_rows")]
     wanted["clean_transactions"] = [
         F.count("*").alias("clean_rows"),
         F.count_distinct("customer_id").alias("buyers"),
@@ -82,7 +95,9 @@ def _figures(stages: Mapping[str, DataFrame], first_day: date, last_day: date) -
     ]
     parts = [
         *[stages[name].agg(*columns) for name, columns in wanted.items()],
-        rejected_lines(stages["raw_transactions"]).selectExpr("count(*) AS rejected_rows"),
+        with_parsed(stages["raw_transactions"]).selectExpr(
+            "count(*) AS raw_rows", f"count_if({IS_CLEAN} IS NOT TRUE) AS rejected_rows"
+        ),
         segment_report(stages["rfm_segmented"]).selectExpr("sum(customers) AS segment_customers"),
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -12,7 +12,7 @@ from tillmark.operators.joins import with_summary
 from tillmark.operators.master import identified, master_from_orders, valued_customers
 from tillmark.operators.orders import order_facts, purchase_days
 from tillmark.operators.ranking import with_tiles
-from tillmark.workspace import materialize
+from tillmark.workspace import materialize, materialize_table
 
 CHURN_THRESHOLDS = (30, 60, 90, 120, 180, 365)
 
@@ -73,7 +73,8 @@ def clv_sensitivity(
 
 
 def _orders_with_cutoff(lines: DataFrame, held_out_days: int) -> DataFrame:
-    return with_cutoff(materialize(order_facts(dated_lines(lines), ["invoice_day"])), held_out_days)
+    orders = materialize_table(order_facts(dated_lines(lines), ["invoice_day"]))
+    return with_cutoff(orders, held_out_days)
 
 
 def _with_actual_spend(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def churn_threshold_backtest(
 ) -> DataFrame:
     """How well each threshold, applied `held_out_days` ago, picked those who have stayed away."""
     customers = (
-        identified(with_cutoff(materialize(purchase_days(lines)), held_out_days))
+        identified(with_cutoff(materialize_table(purchase_days(lines)), held_out_days))
         .withColumn("ago", F.datediff("cutoff", "invoice_day"))
         .groupBy("customer_id")
         .agg(

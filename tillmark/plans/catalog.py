@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,18 +11,12 @@ from tillmark.operators import customer_reports, quality
 from tillmark.plans.stages import STAGE_NAMES, STEPS, Run, export_for_dashboard
 from tillmark.sources import files
 from tillmark.sources.csv_exports import EXPORTS
-from tillmark.sources.tables import read_raw
+from tillmark.sources.tables import read_raw, set_aside_malformed
 
-# What an analyst looks at after a stage before going on to the next.
+# What an analyst looks at after a stage, besides the figures that cleaning itself reports.
 _REPORTS: dict[str, dict[str, Callable[[DataFrame], DataFrame]]] = {
-    "raw_transactions": {
-        "raw_schema": quality.describe_schema,
-        "quality_profile": quality.quality_profile,
-    },
-    "clean_transactions": {
-        "clean_schema": quality.describe_schema,
-        "date_range": quality.date_range,
-    },
+    "raw_transactions": {"raw_schema": quality.describe_schema},
+    "clean_transactions": {"clean_schema": quality.describe_schema},
     "rfm_segmented": {"segment_report": customer_reports.segment_report},
     "customer_tenure": {"average_tenure": customer_reports.average_tenure},
     "clv_analysis": {
@@ -48,16 +43,22 @@ def build_namespace(
     location: str | None = None,
     file_format: str = "parquet",
     assumptions: Assumptions = STANDARD,
+    replace: bool = False,
 ) -> Run:
     """Create the nine stage tables in `namespace`, report after each, and export for the dashboard.
 
-    Nothing is ever replaced in the catalog: if one of the tables exists, the job fails before it
-    writes. A new namespace keeps its files at `location`, by default in the session's warehouse.
+    If one of the tables exists, the job fails before it writes, unless it is to `replace` them.
+    Other tables are never touched. A new namespace keeps its files at `location`, by default in the
+    session's warehouse. Malformed records are set aside beside the exports.
     """
     run = Run(read_raw(spark, input_path, file_format), assumptions)
     files.require_outside(spark, input_path, *[f"{output_folder}/{export}" for export in EXPORTS])
-    if taken := [name for name in STAGE_NAMES if spark.catalog.tableExists(f"{namespace}.{name}")]:
+    taken = [name for name in STAGE_NAMES if spark.catalog.tableExists(f"{namespace}.{name}")]
+    if taken and not replace:
         raise TablesExistError(f"{namespace} already has the tables {', '.join(taken)}")
+    if taken:
+        home = unquote(spark.catalog.getDatabase(namespace).locationUri)
+        files.require_outside(spark, input_path, *[f"{home}/{name}" for name in taken])
     create = "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace)"
     if location is None:
         spark.sql(create, {"namespace": namespace})
@@ -66,7 +67,8 @@ def build_namespace(
         spark.sql(f"{create} LOCATION :place", {"namespace": namespace, "place": place})
 
     def create_table(rows: DataFrame, stage: str) -> DataFrame:
-        rows.write.saveAsTable(f"{namespace}.{stage}", "parquet", "errorifexists")
+        mode = "overwrite" if replace else "errorifexists"
+        rows.write.saveAsTable(f"{namespace}.{stage}", "parquet", mode)
         return spark.table(f"{namespace}.{stage}")
 
     for step in STEPS:
@@ -78,5 +80,7 @@ def build_namespace(
                 for name, report in _REPORTS.get(stage, {}).items()
             }
         )
+    malformed = set_aside_malformed(spark, input_path, file_format, output_folder)
+    run.note("malformed_records", [{"records": malformed}])
     export_for_dashboard(run.tables, output_folder)
     return run

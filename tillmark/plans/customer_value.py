@@ -12,7 +12,7 @@ from tillmark.plans.stages import STAGE_NAMES, STEPS, Run, export_for_dashboard
 from tillmark.session import run_together
 from tillmark.sources import files
 from tillmark.sources.csv_exports import EXPORTS
-from tillmark.sources.tables import is_stored, read_raw, read_stored, store
+from tillmark.sources.tables import is_stored, read_raw, read_stored, set_aside_malformed, store
 
 logger = logging.getLogger(__name__)
 
@@ -50,10 +50,11 @@ def run_customer_value(
 ) -> Run:
     """Build every stage under `table_folder`, report on them, and export to `output_folder`.
 
-    Earlier tables and exports are replaced. Poor data is reported and stops nothing; a missing
-    input fails before anything is written. After a run that failed, or was halted by naming a stage
-    in `stop_after`, the next one goes on from the last complete stage, provided that the input
-    files and the assumptions are unchanged.
+    Earlier tables and exports are replaced. Poor data is reported and stops nothing, and malformed
+    records are set aside; a missing input fails before anything is written. After a run that
+    failed, or was halted by naming a stage in `stop_after`, the next one goes on from the last
+    complete stage, provided that the input files and the assumptions, with their segment rules, are
+    unchanged.
     """
     if stop_after not in (None, *STAGE_NAMES):
         raise ValueError(f"unknown stage: {stop_after}")
@@ -77,6 +78,8 @@ def run_customer_value(
         if stop_after in step:
             return run
 
+    malformed = set_aside_malformed(spark, input_path, file_format, table_folder)
+    run.note("malformed_records", [{"records": malformed}])
     reports = {
         "quality_profile": quality_profile(run.tables["raw_transactions"]),
         "date_range": date_range(run.tables["clean_transactions"]),

@@ -1,41 +1,44 @@
 """The reporting entry: from the two CSV exports to the datasets behind the dashboard's pages."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.dates import month_of
 from tillmark.operators import customer_reports, sales_reports
-from tillmark.operators.measures import measures, relate
+from tillmark.operators.measures import measures, relate, total_measures
 from tillmark.operators.orders import order_facts
+from tillmark.operators.validation import reconcile_measures
 from tillmark.session import run_together
 from tillmark.sources.csv_exports import read_export
-from tillmark.sources.tables import store
-from tillmark.workspace import materialize, new_folder
+from tillmark.sources.tables import read_stored, store
+from tillmark.workspace import materialize_table
 
 
 class BrokenRelationshipError(ValueError):
     """The exports don't relate one customer to many lines, so measures over them would be wrong."""
 
 
-def refresh_dashboard(spark: SparkSession, export_folder: str, dataset_folder: str) -> DataFrame:
+def refresh_dashboard(
+    spark: SparkSession, export_folder: str, dataset_folder: str, only: Collection[str] = ()
+) -> DataFrame:
     """Store every dataset under `dataset_folder`, and list them with their page and row count.
 
     The exports are parsed once into columnar form. If they don't fit together, the job fails while
-    the published datasets are still untouched.
+    the published datasets are still untouched. Naming datasets in `only` leaves the others alone.
     """
-    import_folder = new_folder(spark, "dashboard-import")
 
     def imported(name: str) -> DataFrame:
-        return store(read_export(spark, export_folder, name), import_folder, name)
+        return materialize_table(read_export(spark, export_folder, name))
 
     master, lines = run_together(
         spark, partial(imported, "customer_master"), partial(imported, "clean_transactions")
     )
     month = month_of("invoice_date").alias("invoice_month")
-    orders = materialize(relate(materialize(order_facts(lines, [month, "country"])), master))
-    _check_relationship(master, orders)
+    orders = materialize_table(order_facts(lines, [month, "country"]))
+    related = relate(orders, master)
+    _check_relationship(master, related)
 
     def publish(page: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return store(build(), dataset_folder, name).selectExpr(
@@ -44,12 +47,25 @@ def refresh_dashboard(spark: SparkSession, export_folder: str, dataset_folder: s
 
     jobs = [
         partial(publish, page, name, build)
-        for page, datasets in _pages(master, lines, orders).items()
+        for page, datasets in _pages(master, lines, orders, related).items()
         for name, build in datasets.items()
+        if name in only or not only
     ]
     return reduce(DataFrame.union, run_together(spark, *jobs))
 
 
+def reconcile_dashboard(spark: SparkSession, table_folder: str, dataset_folder: str) -> DataFrame:
+    """Compare the published total measures with the stored stages that the exports were made of.
+
+    This notices what the dashboard itself can't, such as a lost file of the line export.
+    """
+    lines, master = (
+        read_stored(spark, table_folder, name) for name in ("clean_transactions", "customer_master")
+    )
+    of_stages = total_measures(lines.withColumnRenamed("total_price", "revenue"), master)
+    return reconcile_measures(of_stages, read_stored(spark, dataset_folder, "measures_total"))
+
+
 def _check_relationship(master: DataFrame, related_orders: DataFrame) -> None:
     [(surplus,)] = master.selectExpr("count(*) - count(DISTINCT customer_id)").collect()
     if surplus:
@@ -59,12 +75,12 @@ def _check_relationship(master: DataFrame, related_orders: DataFrame) -> None:
 
 
 def _pages(
-    master: DataFrame, lines: DataFrame, orders: DataFrame
+    master: DataFrame, lines: DataFrame, orders: DataFrame, related: DataFrame
 ) -> dict[str, dict[str, Callable[[], DataFrame]]]:
     clv = master.withColumnRenamed("monetary", "historical_clv")
     return {
         "overview": {
-            "measures_total": lambda: measures(orders),
+            "measures_total": lambda: total_measures(orders, master),
             "monthly_revenue": lambda: sales_reports.monthly_revenue(orders),
             "country_concentration": lambda: sales_reports.country_concentration(lines),
             "top_products": lambda: sales_reports.top_products(lines),
@@ -77,7 +93,7 @@ def _pages(
             "clv_histogram": lambda: customer_reports.clv_histogram(master),
             "clv_by_segment": lambda: customer_reports.clv_by_segment(clv),
             "top_customers_by_clv": lambda: customer_reports.top_customers_by_clv(clv),
-            "measures_by_country": lambda: measures(orders, ["country"]),
+            "measures_by_country": lambda: measures(related, ["country"]),
         },
         "churn": {
             "churn_by_segment": lambda: customer_reports.churn_by_segment(master),

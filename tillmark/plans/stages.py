@@ -6,11 +6,13 @@ from dataclasses import dataclass, field
 from functools import cached_property, partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillmark.assumptions import Assumptions
-from tillmark.operators import master, rfm
-from tillmark.operators.cleaning import clean_transactions
+from tillmark.functions.money import exact_sum_if
+from tillmark.operators import master, quality, rfm
+from tillmark.operators.cleaning import IS_CLEAN, as_typed, with_parsed
 from tillmark.operators.orders import order_facts
 from tillmark.operators.segments import with_segment
 from tillmark.session import run_together
@@ -37,9 +39,13 @@ STEPS = (
     ("rfm_base",),
     ("rfm_scored", "customer_tenure"),
     ("rfm_segmented",),
-    ("clv_analysis", "churn_analysis", "customer_master"),
+    ("customer_master",),
+    ("clv_analysis", "churn_analysis"),
 )
 
+# The columns that hold revenue, of which a stage has one at most.
+_REVENUE_COLUMNS = {"total_price", "monetary", "historical_clv"}
+
 
 @dataclass
 class Run:
@@ -56,14 +62,30 @@ class Run:
         return self.source.sparkSession
 
     def build(self, stages: Iterable[str], save: Callable[[DataFrame, str], DataFrame]) -> None:
-        """Derive stages of one step side by side, and add to `tables` what `save` makes of them."""
+        """Derive stages of one step side by side, and add to `tables` what `save` makes of them.
+
+        `save` must write the clean lines. That pass also gives the reports `quality_profile` and
+        `date_range`.
+        """
 
         def build_stage(stage: str) -> None:
-            self.tables[stage] = save(self._derive(stage), stage)
+            if stage == "clean_transactions":
+                self._clean(save)
+            else:
+                self.tables[stage] = save(self._derive(stage), stage)
             logger.info("built %s", stage)
 
         run_together(self.spark, *[partial(build_stage, stage) for stage in stages])
 
+    def _clean(self, save: Callable[[DataFrame, str], DataFrame]) -> None:
+        issues, dates = Observation(), Observation()
+        parsed = with_parsed(self.tables["raw_transactions"])
+        kept = parsed.observe(issues, *quality.quality_figures()).where(IS_CLEAN)
+        lines = as_typed(kept).observe(dates, *quality.date_figures())
+        self.tables["clean_transactions"] = save(lines, "clean_transactions")
+        self.note("quality_profile", [issues.get])
+        self.note("date_range", [dates.get])
+
     @cached_property
     def _customers(self) -> DataFrame:
         """One aggregation of the lines, which serves both the RFM values and the tenure."""
@@ -78,24 +100,39 @@ class Run:
 
         recipes: dict[str, Callable[[], DataFrame]] = {
             "raw_transactions": lambda: self.source,
-            "clean_transactions": lambda: clean_transactions(tables["raw_transactions"]),
             "rfm_base": lambda: self._customers.select(*rfm.BASE_COLUMNS),
             "rfm_scored": lambda: rfm.with_scores(tables["rfm_base"]),
-            "rfm_segmented": lambda: with_segment(tables["rfm_scored"]),
+            "rfm_segmented": lambda: with_segment(tables["rfm_scored"], assumptions.segment_rules),
             "customer_tenure": lambda: self._customers.select(*rfm.TENURE_COLUMNS),
-            "clv_analysis": lambda: master.clv_analysis(with_tenure(), assumptions),
-            "churn_analysis": lambda: master.churn_analysis(tables["rfm_segmented"], assumptions),
             "customer_master": lambda: master.customer_master(with_tenure(), assumptions),
+            "clv_analysis": lambda: master.clv_analysis(tables["customer_master"], assumptions),
+            "churn_analysis": lambda: master.churn_analysis(tables["rfm_segmented"], assumptions),
         }
         return recipes[stage]()
 
     def report(self, reports: Mapping[str, DataFrame]) -> None:
-        """Compute, keep and log reports, each of a few rows whatever the size of the data."""
-        results = run_together(self.spark, *[report.collect for report in reports.values()])
-        for name, rows in zip(reports, results):
-            self.reports[name] = [row.asDict() for row in rows]
-            for row in self.reports[name]:
-                logger.info("%s: %s", name, ", ".join(f"{key}={row[key]}" for key in row))
+        """Compute the reports that the run lacks, each of a few rows whatever the data's size."""
+        wanted = [name for name in reports if name not in self.reports]
+        results = run_together(self.spark, *[reports[name].collect for name in wanted])
+        for name, rows in zip(wanted, results):
+            self.note(name, [row.asDict() for row in rows])
+
+    def note(self, name: str, rows: list[dict[str, Any]]) -> None:
+        """Keep and log a report."""
+        self.reports[name] = rows
+        for row in rows:
+            logger.info("%s: %s", name, ", ".join(f"{key}={row[key]}" for key in row))
+
+    def table_totals(self) -> DataFrame:
+        """One row per stage of a finished run: its rows and, if it has any, its revenue."""
+
+        def totals(stage: str) -> DataFrame:
+            amounts = _REVENUE_COLUMNS.intersection(self.tables[stage].columns)
+            revenue = exact_sum_if("true", *amounts) if amounts else F.lit(None).cast("double")
+            name, rows = F.lit(stage).alias("table_name"), F.count("*").alias("row_count")
+            return self.tables[stage].agg(name, rows, revenue.alias("revenue"))
+
+        return reduce(DataFrame.union, map(totals, STAGE_NAMES))
 
     def table_sizes(self) -> DataFrame:
         """One row per stage of a finished run: its number and its counts of rows and columns."""

@@ -4,17 +4,23 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.assumptions import STANDARD
+from tillmark.assumptions import STANDARD, Assumptions
 from tillmark.operators import validation
+from tillmark.operators.joins import materialize_summary
+from tillmark.operators.segments import rules_from_table
 from tillmark.plans.catalog import build_namespace
 from tillmark.plans.customer_value import run_customer_value
 from tillmark.plans.dashboard import refresh_dashboard
 from tillmark.plans.stages import STEPS, Run
 from tillmark.queries.inputs import TRADING_PERIOD, build_master, read_lines, read_raw_lines
+from tillmark.schemas import RAW_COLUMNS
 from tillmark.session import run_together
 from tillmark.sources.csv_exports import read_export, write_export
-from tillmark.sources.tables import input_path
-from tillmark.workspace import new_folder
+from tillmark.sources.tables import input_path, read_input, store
+from tillmark.workspace import materialize_table, new_folder
+
+# What the later stages and the cross-checks read of the clean lines.
+_CHECKED_COLUMNS = ("customer_id", "invoice_no", "invoice_date", "total_price")
 
 
 def _job_paths(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
@@ -34,6 +40,16 @@ def customer_value_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_customer_value(spark, *paths).tables["customer_master"]
 
 
+def customer_value_run_with_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job, rerun it under the rule set 'mailing', and return the new customer export."""
+    source, exports, tables = _job_paths(spark, data_dir)
+    run_customer_value(spark, source, exports, tables)
+    rules = rules_from_table(read_input(spark, data_dir, "segment_rules"), "mailing")
+    run_customer_value(spark, source, exports, tables, assumptions=Assumptions(segment_rules=rules))
+    refresh_dashboard(spark, exports, new_folder(spark, "datasets"))
+    return read_export(spark, exports, "customer_master")
+
+
 def customer_value_sql_script(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stages as named tables in a new namespace, and list them with their sizes."""
     source, exports, tables = _job_paths(spark, data_dir)
@@ -41,6 +57,20 @@ def customer_value_sql_script(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_namespace(spark, source, exports, namespace, location=tables).table_sizes()
 
 
+def named_tables_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the named tables, replace them once the feed is in, and list both runs' totals."""
+    source, exports, tables = _job_paths(spark, data_dir)
+    namespace, newer = f"customer_value_{uuid.uuid4().hex}", new_folder(spark, "newer-input")
+
+    def totals(run_no: int, path: str) -> DataFrame:
+        run = build_namespace(spark, path, exports, namespace, location=tables, replace=True)
+        return materialize_summary(run.table_totals()).selectExpr(f"{run_no} AS run_no", "*")
+
+    records = read_input(spark, data_dir, "transaction_feed").distinct().select(*RAW_COLUMNS)
+    store(read_raw_lines(spark, data_dir).union(records), newer, "lines")
+    return totals(1, source).union(totals(2, f"{newer}/lines"))
+
+
 def _exported(rows: DataFrame, name: str) -> DataFrame:
     folder = new_folder(rows.sparkSession, "exports")
     write_export(rows, folder, name)
@@ -71,7 +101,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the stages as the batch job does, and cross-check their counts, dates and revenue."""
+
+    def save(rows: DataFrame, stage: str) -> DataFrame:
+        is_lines = stage == "clean_transactions"
+        return materialize_table(rows.select(*_CHECKED_COLUMNS)) if is_lines else rows
+
     run = Run(read_raw_lines(spark, data_dir), STANDARD)
     for step in STEPS:
-        run.build(step, save=lambda rows, stage: rows)
+        run.build(step, save)
     return validation.validation_report(run.tables, *TRADING_PERIOD)
