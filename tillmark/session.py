@@ -54,6 +54,15 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Abstra
     return session_settings(spark, unset)
 
 
+def session_with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session that has `settings` wherever it had no choice of its own."""
+    copy = spark.newSession()
+    for key, value in {**settings, **spark.conf.getAll}.items():
+        if copy.conf.get(key, None) != value:
+            copy.conf.set(key, value)
+    return copy
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster.
 
