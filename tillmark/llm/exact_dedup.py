@@ -15,6 +15,7 @@ partition having the same rows each time it is computed, though not in the same
 import hashlib
 import itertools
 import math
+import pickle
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -38,12 +39,12 @@ _FINGERPRINTS_PER_OWNER = 2_000_000
 _SUSPECT_BYTES = 16 << 20
 
 _MESSAGES = "owner int, sender int, size int, coded binary"
-_ANSWERS = "sender int, owner int, bitmap binary"
+_MAIL = "sender int, owner int, content binary"
 _BUNDLES = "bundle long, doc_ids array<long>, digest binary, text binary"
 
 Message = tuple[int, int, int, bytes]
-# A partition's number of rows, its messages, and the fingerprints that it holds more than once.
-Outbox = tuple[int, list[Message], np.ndarray]
+# A partition's number, its count of rows, its messages, and the fingerprints that it has twice.
+Outbox = tuple[int, int, list[Message], np.ndarray]
 
 
 def exact_duplicates(documents: DataFrame, false_alarm_bits: int = 10) -> DataFrame:
@@ -95,7 +96,7 @@ def _bundles(texts: DataFrame, false_alarm_bits: int) -> DataFrame:
     rows = texts.rdd.map(_normalised)
     outboxes = rows.mapPartitionsWithIndex(exchange.send).persist(StorageLevel.DISK_ONLY)
     try:
-        notices = outboxes.zip(_inboxes(spark, outboxes, owners)).flatMap(exchange.notices)
+        notices = _inboxes(spark, outboxes, owners).mapPartitions(exchange.notices)
         bundles = rows.zip(notices).mapPartitionsWithIndex(exchange.bundle)
         return materialize_table(spark.createDataFrame(bundles, _BUNDLES, verifySchema=False))
     finally:
@@ -108,11 +109,12 @@ def _normalised(row: Row) -> tuple[int, bytes, bytes]:
 
 
 def _inboxes(spark: SparkSession, outboxes: RDD, owners: int) -> RDD:
-    """For each partition, the list of the owners' answers to it."""
-    messages = spark.createDataFrame(outboxes.flatMap(lambda outbox: outbox[1]), _MESSAGES)
+    """In each partition the answers to it and, under no owner, its outbox to read them by."""
+    messages = spark.createDataFrame(outboxes.flatMap(lambda outbox: outbox[2]), _MESSAGES)
     answers = messages.repartitionById(owners, "owner").rdd.mapPartitions(_answer)
-    senders = outboxes.getNumPartitions()
-    return spark.createDataFrame(answers, _ANSWERS).repartitionById(senders, "sender").rdd.glom()
+    reminders = outboxes.map(lambda outbox: (outbox[0], None, pickle.dumps(outbox)))
+    mail = spark.createDataFrame(answers, _MAIL).union(spark.createDataFrame(reminders, _MAIL))
+    return mail.repartitionById(outboxes.getNumPartitions(), "sender").rdd
 
 
 def _answer(received: Iterable[Row]) -> Iterator[tuple[int, int, bytes]]:
@@ -144,15 +146,15 @@ class _Exchange:
             (owner, sender, len(part), golomb.encode(part % self.span))
             for owner, part in zip(owners.tolist(), np.split(distinct, firsts[1:]))
         ]
-        yield len(held), messages, distinct[copies > 1]
+        yield sender, len(held), messages, distinct[copies > 1]
 
-    def notices(self, mail: tuple[Outbox, list[Row]]) -> Iterator[set[int] | None]:
+    def notices(self, inbox: Iterable[Row]) -> Iterator[set[int] | None]:
         """One element for each row, as `zip` demands: first the suspect fingerprints, then None."""
-        (rows, messages, repeated_here), answers = mail
-        bitmaps = {answer.owner: np.frombuffer(answer.bitmap, np.uint8) for answer in answers}
+        by_owner = {mail.owner: mail.content for mail in inbox}
+        _, rows, messages, repeated_here = pickle.loads(by_owner[None])
         suspect = set(repeated_here.tolist())
         for owner, _, size, coded in messages:
-            marked = np.unpackbits(bitmaps[owner], count=size).astype(bool)
+            marked = np.unpackbits(np.frombuffer(by_owner[owner], np.uint8), count=size) == 1
             suspect.update((golomb.decode(coded, size)[marked] + owner * self.span).tolist())
         return itertools.islice(itertools.chain([suspect], itertools.repeat(None)), rows)
 

@@ -13,8 +13,12 @@ from tillmark.llm.near_dedup.crowds import PrefixIndex, unsettled
 from tillmark.llm.near_dedup.forest import Forest, candidates, plant, sketch
 from tillmark.llm.near_dedup.shingles import Similarity
 from tillmark.operators.joins import salted_join
+from tillmark.session import session_defaults
 from tillmark.workspace import materialize, materialize_table
 
+# Both the JVM and Python keep the buffers of the largest batch of texts that has passed.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
@@ -30,11 +34,15 @@ def near_duplicates(
     and no rows give no rows.
     """
     texts = identified(documents, text_bytes())
-    sketches = materialize_table(sketch(texts, similarity, forest))
-    worded = sketches.where("n_shingles > 0")
-    sets = worded.groupBy("digest", "n_shingles", "roots", "labels")
-    sets = materialize_table(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")))
-    linked = _link_sets(texts, plant(sets, forest), similarity, forest)
+    with session_defaults(texts.sparkSession, _SMALL_BATCHES):
+        sketches = materialize_table(sketch(texts, similarity, forest))
+        worded = sketches.where("n_shingles > 0")
+        sets = materialize_table(
+            worded.groupBy("digest", "n_shingles", "roots", "labels").agg(
+                F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")
+            )
+        )
+        linked = _link_sets(texts, plant(sets, forest), similarity, forest)
 
     originals = sets.where("rows > 1").select("digest", F.col("doc_id").alias("original"))
     copies = salted_join(worded, originals, ["digest"], "inner", spread_by="doc_id")

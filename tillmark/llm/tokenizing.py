@@ -1,19 +1,20 @@
 """Turning texts into token ids inside a task, and finding where their sentences end."""
 
 import re
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillmark.llm.words import Words, offsets_of, ranges
+from tillmark.llm.words import Words, binary_array, offsets_of, ranges, short_runs
 
 _REMEMBERED_WORDS = 1_000_000
-_SLOT_BITS = 23
+_REMEMBERED_BYTES = 16 << 20
+_SLOT_BITS = 22
 _WORDS_PER_CALL = 32
 _SEPARATOR = "~"
 _SENTENCE_END = re.compile(r"[.!?](?=\s)|\S(?=[\r\n])")
@@ -42,43 +43,50 @@ def load_encoder(definition: str) -> Callable[[Sequence[bytes]], Tokens]:
     whole, split = encode(_PROBE), encode(_PROBE.split(), is_pretokenized=True)
     if whole.ids == split.ids and len(encode(_SEPARATOR)) == 1:
         return _WordEncoder(tokenizer)
-    return partial(_encode_texts, tokenizer)
+    return lambda texts: _joined([_encode_text(tokenizer, text) for text in texts])
 
 
-def _encode_texts(tokenizer: Tokenizer, texts: Sequence[bytes]) -> Tokens:
-    ids, ends, total = [], [], 0
-    for text in (raw.decode(errors="replace") for raw in texts):
-        encoded = tokenizer.encode(text, add_special_tokens=False)
-        stops = [found.end() for found in _SENTENCE_END.finditer(text)]
-        ends.append(total + np.searchsorted([start for start, _ in encoded.offsets], stops))
-        ids.append(np.array(encoded.ids, np.uint32))
-        total += len(encoded)
-    return Tokens(np.concatenate(ids), np.array([len(each) for each in ids]), np.concatenate(ends))
+def _joined(parts: Sequence[Tokens]) -> Tokens:
+    ids, counts, ends = zip(*parts)
+    shifted = [own + start for own, start in zip(ends, offsets_of([len(each) for each in ids]))]
+    return Tokens(*map(np.concatenate, (ids, counts, shifted)))
+
+
+def _encode_text(tokenizer: Tokenizer, raw: bytes) -> Tokens:
+    text = raw.decode(errors="replace")
+    encoded = tokenizer.encode(text, add_special_tokens=False)
+    stops = [found.end() for found in _SENTENCE_END.finditer(text)]
+    ends = np.searchsorted([start for start, _ in encoded.offsets], stops)
+    return Tokens(np.array(encoded.ids, np.uint32), np.array([len(encoded)]), ends)
 
 
 class _WordEncoder:
     """Encodes word by word, and remembers the ids of a bounded number of words.
 
-    Entry i is the word `_words[i]` with the ids `_ids[_bounds[i]:_bounds[i + 1]]`. A word's hash
-    picks a slot that names an entry, which counts only if its bytes are the word's. Entry 0 is the
-    empty word and so matches none.
+    Entry i has the stretch of `_spellings` and that of `_ids` between their bounds i and i + 1. A
+    word's hash picks a slot that names an entry, which counts only if its bytes are the word's.
+    Entry 0 is the empty word and so matches none.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         [self._separator] = self._encode(_SEPARATOR)
         self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
-        self._words = pa.array([b""], pa.large_binary())
-        self._bounds, self._ids = np.zeros(2, np.int64), np.zeros(0, np.uint32)
+        self._spellings, self._spelling_bounds = bytearray(), array("q", [0, 0])
+        self._ids, self._id_bounds = array("I"), array("q", [0, 0])
 
     def __call__(self, texts: Sequence[bytes]) -> Tokens:
-        if len(self._words) > _REMEMBERED_WORDS:
-            self._forget_from(_REMEMBERED_WORDS * 3 // 4)
-        words = Words(texts)
+        runs = short_runs([len(text) for text in texts])
+        return _joined([self._encode_words(Words(texts[run])) for run in runs])
+
+    def _encode_words(self, words: Words) -> Tokens:
+        if len(self._id_bounds) > _REMEMBERED_WORDS or len(self._spellings) > _REMEMBERED_BYTES:
+            self._forget_from(len(self._id_bounds) * 3 // 4)
         entries = self._entries(words)
-        firsts = self._bounds[entries]
-        counts = self._bounds[entries + 1] - firsts
-        ids, positions = self._ids[ranges(firsts, counts)], offsets_of(counts)
+        bounds = np.frombuffer(self._id_bounds, np.int64)
+        counts = bounds[entries + 1] - bounds[entries]
+        ids = np.frombuffer(self._ids, np.uint32)[ranges(bounds[entries], counts)]
+        positions = offsets_of(counts)
         stop = np.isin(words.data[words.ends - 1], list(b".!?"))
         line_end = np.isin(words.data[words.ends], list(b"\r\n"))
         return Tokens(ids, np.diff(positions[words.bounds]), positions[1:][stop | line_end])
@@ -88,23 +96,22 @@ class _WordEncoder:
         spelled = words.to_arrow()
         slots = words.hashes(keep_case=True) >> np.uint64(64 - _SLOT_BITS)
         entries = self._slots[slots]
-        missed = np.flatnonzero(pc.not_equal(self._words.take(entries), spelled))
+        remembered = binary_array(self._spelling_bounds, self._spellings).take(entries)
+        missed = np.flatnonzero(pc.not_equal(remembered, spelled))
         new = spelled.take(missed).dictionary_encode()
-        entries[missed] = len(self._words) + new.indices.to_numpy()
+        entries[missed] = len(self._id_bounds) - 1 + new.indices.to_numpy()
         self._slots[slots[missed]] = entries[missed]
-        self._learn(new.dictionary)
+        for first in range(0, len(new.dictionary), _WORDS_PER_CALL):
+            self._learn(new.dictionary[first : first + _WORDS_PER_CALL].to_pylist())
         return entries
 
-    def _learn(self, words: pa.Array) -> None:
-        spelled = [word.decode(errors="replace") for word in words.to_pylist()]
-        ids, ends = [], []
-        for first in range(0, len(spelled), _WORDS_PER_CALL):
-            for word_ids in self._encode_each(spelled[first : first + _WORDS_PER_CALL]):
-                ids += word_ids
-                ends.append(len(ids))
-        self._words = pa.concat_arrays([self._words, words])
-        self._bounds = np.append(self._bounds, len(self._ids) + np.array(ends, np.int64))
-        self._ids = np.append(self._ids, np.array(ids, np.uint32))
+    def _learn(self, words: list[bytes]) -> None:
+        encoded = self._encode_each([word.decode(errors="replace") for word in words])
+        for word, ids in zip(words, encoded):
+            self._spellings += word
+            self._spelling_bounds.append(len(self._spellings))
+            self._ids.extend(ids)
+            self._id_bounds.append(len(self._ids))
 
     def _encode_each(self, words: list[str]) -> Iterator[list[int]]:
         """One call serves all the words, unless one of them has the separator's id itself."""
@@ -123,5 +130,5 @@ class _WordEncoder:
     def _forget_from(self, entry: int) -> None:
         """Frequent words turn up early, so the late entries are the ones to forget."""
         self._slots[self._slots >= entry] = 0
-        self._words, self._bounds = self._words[:entry], self._bounds[: entry + 1]
-        self._ids = self._ids[: self._bounds[-1]]
+        del self._spelling_bounds[entry + 1 :], self._id_bounds[entry + 1 :]
+        del self._spellings[self._spelling_bounds[-1] :], self._ids[self._id_bounds[-1] :]

@@ -15,12 +15,23 @@ _BYTES_PER_ROW = 256
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def short_runs(lengths: Sequence[int] | np.ndarray) -> list[slice]:
+    """Cut texts with these lengths in bytes into runs that are short enough to work on at once."""
+    before = offsets_of(np.asarray(lengths, np.int64) + _BYTES_PER_ROW)[:-1]
+    firsts = np.flatnonzero(np.diff(before // _SLICE_BYTES, prepend=-1))
+    return [slice(*ends) for ends in pairwise([*firsts.tolist(), len(lengths)])]
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
-    """Runs of consecutive rows of a binary column without nulls, each with its whole texts."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-    firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // _SLICE_BYTES, prepend=-1))
-    for first, last in pairwise([*firsts.tolist(), len(texts)]):
-        yield slice(first, last), texts[first:last].to_pylist()
+    """The `short_runs` of a binary column without nulls, each with its whole texts."""
+    for rows in short_runs(pc.binary_length(texts).to_numpy()):
+        yield rows, texts[rows].to_pylist()
+
+
+def binary_array(bounds: Sequence[int], data: Sequence[int]) -> pa.Array:
+    """The stretches of a buffer of bytes between those in a buffer of 64-bit `bounds`, uncopied."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 def offsets_of(counts: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -87,10 +98,7 @@ class Words:
 
     def to_arrow(self) -> pa.Array:
         """The words themselves."""
-        buffers = [offsets_of(self.ends - self.starts), self.data[self._inside]]
-        return pa.Array.from_buffers(
-            pa.large_binary(), len(self.starts), [None, *map(pa.py_buffer, buffers)]
-        )
+        return binary_array(offsets_of(self.ends - self.starts), self.data[self._inside])
 
 
 def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
