@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+_ENTRIES_AT_ONCE = 1 << 19
 _MEMORY = 10
 _MOST_STEPS = 500
 _TOLERANCE = 1e-5
@@ -21,8 +22,21 @@ class SparseRows(NamedTuple):
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector."""
-        products = weights[self.columns] * self.values
-        return np.bincount(self.rows, products, self.height).astype(float)
+        return self._product(weights, self.columns, self.rows, self.height)
+
+    def transposed_times(self, weights: np.ndarray, width: int) -> np.ndarray:
+        """The product of the transposed matrix, of `width` rows, with a vector."""
+        return self._product(weights, self.rows, self.columns, width)
+
+    def _product(
+        self, vector: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int
+    ) -> np.ndarray:
+        total = np.zeros(size)
+        for first in range(0, len(sources), _ENTRIES_AT_ONCE):
+            some = slice(first, first + _ENTRIES_AT_ONCE)
+            products = vector.take(sources[some]) * self.values[some]
+            total += np.bincount(targets[some], products, size)
+        return total
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -35,8 +49,8 @@ def telling_scales(features: SparseRows, levels: np.ndarray, width: int) -> np.n
 
     Scaled by these, the few words that mark a level are penalised less than the many that don't.
     """
-    cells = levels[features.rows] * width + features.columns
-    seen = np.bincount(cells, minlength=(levels.max() + 1) * width).reshape(-1, width)
+    present = features._replace(values=features.values != 0)
+    seen = np.array([present.transposed_times(levels == one, width) for one in np.unique(levels)])
     expected = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
     return np.sqrt(((seen - expected) ** 2 / (expected + 1)).sum(axis=0))
 
@@ -50,8 +64,10 @@ def fit_cumulative_link(
     without gaps. It maximises the likelihood less `penalty` / 2 times the squared weights. The
     steps between thresholds are exponentials, which keeps them in order.
     """
-    used, columns = np.unique(features.columns, return_inverse=True)
-    features, cuts = features._replace(columns=columns), int(levels.max())
+    used = np.bincount(features.columns, minlength=width) > 0
+    renumbered = np.cumsum(used, dtype=np.int32) - 1
+    features = features._replace(columns=renumbered[features.columns])
+    cuts, size = int(levels.max()), int(used.sum())
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return point[cuts:], np.cumsum(np.append(point[0], np.exp(point[1:cuts])))
@@ -67,11 +83,10 @@ def fit_cumulative_link(
         by_edge = np.bincount(levels, too_low + widen, cuts + 2)
         by_edge -= np.bincount(levels + 1, too_high + widen, cuts + 2)
         by_step = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, np.diff(thresholds))
-        errors = (too_high - too_low)[features.rows] * features.values
-        by_weight = np.bincount(columns, errors, len(used)) + penalty * weights
+        by_weight = features.transposed_times(too_high - too_low, size) + penalty * weights
         return loss + penalty / 2 * weights @ weights, np.concatenate([by_step, by_weight])
 
-    best, converged = minimise(loss_and_gradient, np.zeros(cuts + len(used)))
+    best, converged = minimise(loss_and_gradient, np.zeros(cuts + size))
     weights = np.zeros(width)
     weights[used], thresholds = unpack(best)
     return weights, thresholds, converged

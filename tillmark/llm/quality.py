@@ -82,11 +82,11 @@ def fit_quality_model(
     grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades.tolist(), [], np.zeros(_WIDTH))
-    rows = np.repeat(np.arange(len(sample)), pc.list_value_length(sample["columns"]))
+    rows = np.repeat(np.arange(len(sample), dtype=np.int32), pc.list_value_length(sample["values"]))
     columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
     features = SparseRows(len(sample), rows, columns, values)
     scales = telling_scales(features, levels, _WIDTH)
-    scaled = features._replace(values=values * scales[columns])
+    scaled = features._replace(values=values * scales.astype(np.float32)[columns])
     weights, thresholds, converged = fit_cumulative_link(scaled, levels, _WIDTH, penalty)
     return QualityModel(grades.tolist(), thresholds.tolist(), weights * scales, converged)
 
