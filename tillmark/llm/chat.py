@@ -74,9 +74,9 @@ def format_conversations(
     """Write out each conversation of `turns` (conv_id, turn, role, text), with one shuffle.
 
     Returns `conv_id`, `segment`, `formatted` and `loss_spans`: the `start` and `end`, in code
-    points, of each text of the trained role. A conversation is one row with segment 0, unless it
-    has over `segment_bytes`. It is then cut between turns into rows of about that size, each a text
-    of its own, so that no task has to hold it whole.
+    points, of each text of the trained role. A conversation is one row with a null segment, unless
+    it has over `segment_bytes`. It is then cut between turns into numbered segments of about that
+    size, each a text of its own, so that no task has to hold it whole.
 
     A null text or role is empty. Turns are in order of `turn` with null last, and ties in order of
     role and text. Repeated rows are repeated turns, and rows with a null id are one conversation.
@@ -141,14 +141,14 @@ def _with_segments(rows: DataFrame, segment_bytes: int) -> DataFrame:
     size = F.octet_length("turn.role") + F.octet_length("turn.text") + _BYTES_PER_TURN
     sizes = rows.groupBy("conv_id").agg(F.sum(size).alias("size"))
     too_long = materialize(sizes.where(F.col("size") > segment_bytes))
-    first_segment = F.lit(0).cast("long").alias("segment")
+    no_segment = F.lit(None).cast("long").alias("segment")
     if too_long.isEmpty():
-        return rows.select("*", first_segment)
+        return rows.select("*", no_segment)
     starts = materialize(with_total_before(too_long, ["conv_id"], start=F.col("size")))
     marked = lookup_join(rows, starts.drop("size"), ["conv_id"])
     placed = with_total_before(marked.where("start IS NOT NULL"), ["conv_id", "turn"], before=size)
     cut = placed.selectExpr("conv_id", "turn", f"(before - start) DIV {segment_bytes} AS segment")
-    return marked.where("start IS NULL").select("conv_id", "turn", first_segment).union(cut)
+    return marked.where("start IS NULL").select("conv_id", "turn", no_segment).union(cut)
 
 
 def _blocks(turns: Column) -> Column:

@@ -10,29 +10,29 @@ from tillmark.llm.pii.generators import STRICT
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Read formatted `conversations` back, and count and hash each one's turns and trained text.
 
-    A digest needs all the text of its conversation in one row, which formatting does not.
+    A digest needs all the text of its conversation in one row, which formatting does not. Only
+    conversations that were cut into segments are shuffled for that.
     """
     formatted = F.col("formatted")
     turns = F.transform(
         read_turns(formatted), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
     )
-    segment = F.struct(
+    part = F.struct(
         "segment",
         turns.alias("turns"),
         read_loss_text(formatted, F.col("loss_spans")).alias("loss"),
+        F.length(formatted).alias("chars"),
     )
-    whole = conversations.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(segment)).alias("segments"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
-    )
-    all_turns, loss = F.flatten("segments.turns"), F.array_join("segments.loss", "")
-    return whole.select(
+    whole = conversations.where("segment IS NULL").select("conv_id", F.array(part).alias("parts"))
+    cut = conversations.where("segment IS NOT NULL").groupBy("conv_id")
+    all_turns, loss = F.flatten("parts.turns"), F.array_join("parts.loss", "")
+    return whole.union(cut.agg(F.sort_array(F.collect_list(part)))).select(
         "conv_id",
         F.size(all_turns).cast("long").alias("n_turns"),
         F.sha2(F.array_join(all_turns, ""), 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.expr("aggregate(parts.chars, 0L, (total, chars) -> total + chars) AS formatted_chars"),
     )
 
 
