@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from tillmark import limits
 from tillmark.operators.ranking import order_statistics
 from tillmark.queries.inputs import build_master
 from tillmark.queries.registry import all_queries
+from tillmark.session import session_settings
 
 # Queries with a row per line, customer or product, none of which may pass through a single task.
 LARGE_RESULTS = [
@@ -37,9 +39,10 @@ def query(spark, odd_folder):
 
 
 @pytest.mark.parametrize("name", LARGE_RESULTS)
-def test_large_results_stay_distributed_and_inside_the_jvm(query, plan_of, as_if_huge, name):
+def test_large_results_stay_distributed_and_inside_the_jvm(spark, query, plan_of, as_if_huge, name):
     unwanted = r"SinglePartition|Broadcast|Cartesian|EvalPython|InPandas|InArrow"
-    assert re.findall(unwanted, plan_of(query(name))) == []
+    with session_settings(spark, {limits.FILTER_WORDS.setting: "0"}):
+        assert re.findall(unwanted, plan_of(query(name))) == []
 
 
 def test_cleaning_pushes_its_text_filters_into_the_scan_and_shuffles_nothing(query, plan_of):

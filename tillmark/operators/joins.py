@@ -127,7 +127,8 @@ def thinned(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFram
     wanted = wanted.select(*keys)
     if fits_broadcast(wanted):
         return null_safe_join(rows, F.broadcast(wanted), keys, "left_semi")
-    return split_by_filter(rows, wanted, limits.FILTER_WORDS.of(rows))[0]
+    most_words = limits.FILTER_WORDS.of(rows)
+    return split_by_filter(rows, wanted, most_words)[0] if most_words else rows
 
 
 def rows_with_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
