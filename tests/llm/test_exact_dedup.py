@@ -1,12 +1,14 @@
 """Exact deduplication and its fingerprint code."""
 
 import hashlib
+import uuid
 
 import duckdb
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import assert_same, rows_of
@@ -14,6 +16,7 @@ from tillmark.llm import exact_dedup, golomb
 from tillmark.llm.exact_dedup import exact_duplicates
 from tillmark.llm.queries import exact_duplicate_groups
 from tillmark.llm.queries.definitions import EXACT_DUPLICATE_GROUPS_SQL
+from tillmark.session import session_settings
 
 
 @given(st.sets(st.integers(0, 2**62), min_size=1, max_size=50).map(sorted))
@@ -58,5 +61,20 @@ def test_only_suspects_carry_a_text_and_only_once_per_partition(spark):
     assert len(carried) < 20
 
 
+def test_copies_from_many_partitions_meet_in_a_tree(spark):
+    texts = ["hot" if number % 3 == 0 else f"text {number % 200}" for number in range(300)]
+    with session_settings(spark, {exact_dedup.COPIES_PER_TASK.setting: "2"}):
+        found = exact_duplicates(documents(spark, enumerate(texts), 7))
+    expected = [(number, texts.index(text), texts.count(text)) for number, text in enumerate(texts)]
+    assert rows_of(found, "doc_id", "keep_id", "group_size") == expected
+
+
+def test_texts_that_change_between_the_two_reads_fail_the_job(spark):
+    fresh = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()
+    corpus = spark.range(0, 20, 1, 2).select(F.col("id").alias("doc_id"), fresh().alias("text"))
+    with pytest.raises(Exception, match="changed between two reads"):
+        exact_duplicates(corpus)
+
+
 def test_no_documents_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0

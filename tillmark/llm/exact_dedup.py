@@ -5,11 +5,12 @@
 2. Each owner answers every sender with a bitmap of the fingerprints that others sent too.
 3. The partition reads its texts again beside these answers. A text whose fingerprint is unique is
    unique, and is never shuffled. Only the suspects are, once per partition, to be compared byte by
-   byte.
+   byte. Very many partitions compare theirs in a tree, so that no task gets every copy of a text.
 
 A DataFrame join would move all texts to meet the answers. Zipping RDD partitions brings the
 answers to the texts, which is why this module uses RDDs. Like Spark's own recovery, it relies on a
-partition having the same rows each time it is computed, though not in the same order.
+partition having the same rows each time it is computed, though not in the same order. A checksum
+makes the job fail where that isn't so.
 """
 
 import hashlib
@@ -26,25 +27,32 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillmark.limits import Limit
 from tillmark.llm import golomb
 from tillmark.llm.expressions import text_bytes
 from tillmark.llm.frames import identified, keep_documents
 from tillmark.workspace import materialize_table
 
+# The most partitions whose copies of one text are compared in one task.
+COPIES_PER_TASK = Limit("spark.tillmark.maxCopiesPerTask", 1000)
+
 _TO_SPACE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _SPACES = re.compile(b"  +")
 
 _FINGERPRINTS_PER_OWNER = 2_000_000
 # A task gathers this many bytes of suspects before it passes them on.
 _SUSPECT_BYTES = 16 << 20
+# A bundle's number is that of its partition, followed by this many bits.
+_BUNDLE_BITS = 36
 
 _MESSAGES = "owner int, sender int, size int, coded binary"
 _MAIL = "sender int, owner int, content binary"
 _BUNDLES = "bundle long, doc_ids array<long>, digest binary, text binary"
 
 Message = tuple[int, int, int, bytes]
-# A partition's number, its count of rows, its messages, and the fingerprints that it has twice.
-Outbox = tuple[int, int, list[Message], np.ndarray]
+# A partition's number, its count of rows, its messages, the fingerprints that it has twice, and the
+# sum of all its fingerprints.
+Outbox = tuple[int, int, list[Message], np.ndarray, int]
 
 
 def exact_duplicates(documents: DataFrame, false_alarm_bits: int = 10) -> DataFrame:
@@ -64,13 +72,10 @@ def exact_duplicates(documents: DataFrame, false_alarm_bits: int = 10) -> DataFr
     unique = unique.select("doc_ids", "digest", first.alias("keep_id"), size.alias("group_size"))
 
     suspects = bundles.where(F.col("text").isNotNull())
-    same_bytes = Window.partitionBy("digest", "text")
-    verified = suspects.select(
-        "bundle",
-        F.min(first).over(same_bytes).alias("keep_id"),
-        F.sum(size).over(same_bytes).alias("group_size"),
-    )
-    grouped = suspects.join(verified, "bundle").select(unique.columns)
+    sender = F.shiftright("bundle", _BUNDLE_BITS)
+    [(last_sender,)] = bundles.agg(F.max(sender)).collect()
+    claims = suspects.withColumns({"sender": sender, "keep_id": first, "group_size": size})
+    grouped = suspects.join(_verified(claims, last_sender or 0), "bundle").select(unique.columns)
     rows = unique.union(grouped).withColumn("doc_id", F.explode("doc_ids"))
     return rows.select(
         "doc_id",
@@ -103,6 +108,31 @@ def _bundles(texts: DataFrame, false_alarm_bits: int) -> DataFrame:
         outboxes.unpersist()
 
 
+def _verified(claims: DataFrame, last_sender: int) -> DataFrame:
+    """For each `bundle`, the least `keep_id` and the total `group_size` of all with its bytes.
+
+    Neighbouring senders compare their texts first, and then count as one sender.
+    """
+    fan_in = max(COPIES_PER_TASK.of(claims), 2)
+    same_bytes = Window.partitionBy("sender", "digest", "text")
+    leader = F.min("bundle").over(same_bytes)
+    merged = claims.withColumn("sender", F.expr(f"sender DIV {fan_in}")).select(
+        "bundle",
+        "sender",
+        "digest",
+        leader.alias("leader"),
+        F.when(F.col("bundle") == leader, F.col("text")).alias("text"),
+        F.min("keep_id").over(same_bytes).alias("keep_id"),
+        F.sum("group_size").over(same_bytes).alias("group_size"),
+    )
+    if last_sender < fan_in:
+        return merged.select("bundle", "keep_id", "group_size")
+    merged = materialize_table(merged)
+    leaders = _verified(merged.where("bundle = leader"), last_sender // fan_in)
+    followers = merged.select("leader", "bundle")
+    return followers.join(leaders.withColumnRenamed("bundle", "leader"), "leader").drop("leader")
+
+
 def _normalised(row: Row) -> tuple[int, bytes, bytes]:
     text = _SPACES.sub(b" ", bytes(row.text).translate(_TO_SPACE))
     return row.doc_id, hashlib.sha256(text).digest(), text
@@ -146,22 +176,23 @@ class _Exchange:
             (owner, sender, len(part), golomb.encode(part % self.span))
             for owner, part in zip(owners.tolist(), np.split(distinct, firsts[1:]))
         ]
-        yield sender, len(held), messages, distinct[copies > 1]
+        yield sender, len(held), messages, distinct[copies > 1], sum(held.tolist())
 
-    def notices(self, inbox: Iterable[Row]) -> Iterator[set[int] | None]:
-        """One element for each row, as `zip` demands: first the suspect fingerprints, then None."""
+    def notices(self, inbox: Iterable[Row]) -> Iterator[tuple[set[int], int] | None]:
+        """One element for each row, as `zip` demands: the suspects and the checksum, then None."""
         by_owner = {mail.owner: mail.content for mail in inbox}
-        _, rows, messages, repeated_here = pickle.loads(by_owner[None])
+        _, rows, messages, repeated_here, checksum = pickle.loads(by_owner[None])
         suspect = set(repeated_here.tolist())
         for owner, _, size, coded in messages:
             marked = np.unpackbits(np.frombuffer(by_owner[owner], np.uint8), count=size) == 1
             suspect.update((golomb.decode(coded, size)[marked] + owner * self.span).tolist())
-        return itertools.islice(itertools.chain([suspect], itertools.repeat(None)), rows)
+        notices = itertools.chain([(suspect, checksum)], itertools.repeat(None))
+        return itertools.islice(notices, rows)
 
     def bundle(self, sender: int, rows: Iterable[tuple]) -> Iterator[tuple]:
-        numbers = itertools.count(sender << 36)
+        numbers = itertools.count(sender << _BUNDLE_BITS)
         gathered: dict[tuple[bytes, bytes], list[int]] = defaultdict(list)
-        suspect, gathered_bytes = set(), 0
+        suspect, checksum, gathered_bytes = set(), 0, 0
 
         def pass_on() -> Iterator[tuple]:
             while gathered:
@@ -169,8 +200,10 @@ class _Exchange:
                 yield next(numbers), doc_ids, digest, text
 
         for (doc_id, digest, text), notice in rows:
-            suspect = notice or suspect
-            if self.fingerprint(digest) not in suspect:
+            suspect, checksum = notice or (suspect, checksum)
+            fingerprint = self.fingerprint(digest)
+            checksum -= fingerprint
+            if fingerprint not in suspect:
                 yield None, [doc_id], digest, None
                 continue
             copies = gathered[digest, text]
@@ -179,4 +212,6 @@ class _Exchange:
             if gathered_bytes > _SUSPECT_BYTES:
                 yield from pass_on()
                 gathered_bytes = 0
+        if checksum:
+            raise RuntimeError(f"partition {sender} changed between two reads; store it first")
         yield from pass_on()
