@@ -9,13 +9,15 @@ from tillmark.llm.mixing import repeating_weights
 from tillmark.llm.packing import Packing
 from tillmark.llm.urls import UrlRule, path_of
 from tillmark.operators.joins import salted_join
+from tillmark.sources.files import fingerprint
 from tillmark.sources.tables import input_path
 
 JUNK, TOXIC, CLEAN = 0, 1, 2
 # The quality filter rejects junk. Well-formed but toxic text stays, and shows in its grade.
 LOWEST_KEPT_GRADE = TOXIC
 
-SOURCE_WEIGHTS = repeating_weights((5, 2, 1))
+WEIGHT_CYCLE = (5, 2, 1)
+SOURCE_WEIGHTS = repeating_weights(WEIGHT_CYCLE)
 PACKING = Packing(end_id=1, length=2048)
 URL_RULES = (
     UrlRule("block", "net", "/"),
@@ -50,3 +52,9 @@ def read_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_file(folder: str | None = None) -> str:
     """The tokenizer for packing, in `folder` or else in the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def signature(spark: SparkSession, data_dir: str) -> str:
+    """A text that changes with the files of documents and labels, and with the settings here."""
+    tables = [fingerprint(spark, input_path(data_dir, name)) for name in ("documents", "labels")]
+    return repr([*tables, LOWEST_KEPT_GRADE, WEIGHT_CYCLE, PACKING, tokenizer_file()])
