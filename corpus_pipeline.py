@@ -5,10 +5,11 @@ the last return the columns of the documents. A null text is empty, and the firs
 The second drops rows without an id, and leaves one row for each id. Other columns are carried
 along whatever their names, and no rows give no rows.
 
-    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--stages FOLDER]
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from tillmark.llm.near_dedup import drop_near_duplicates
 from tillmark.llm.packing import pack_documents
 from tillmark.llm.quality import drop_low_quality, fit_quality_model
 from tillmark.llm.queries import inputs
+from tillmark.llm.stages import resume_stages
 from tillmark.workspace import materialize_table
 
 
@@ -65,9 +67,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def resume(spark: SparkSession, sf_dir: str, stage_folder: str) -> DataFrame:
+    """Like `run`, but keep the stages in a folder and go on from the last complete one.
+
+    Changed input files or settings start afresh. After a change of code, take a new folder.
+    """
+    docs, signature = inputs.read_table(spark, sf_dir, "documents"), inputs.signature(spark, sf_dir)
+    return resume_stages(docs, STAGES, sf_dir, stage_folder, signature)["packing"]
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the packed pieces")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output)
+    parser.add_argument("--stages", help="folder that keeps each stage, so that a rerun resumes")
+    arguments = parser.parse_args(argv)
+    spark, data = build_session(), arguments.data
+    pieces = resume(spark, data, arguments.stages) if arguments.stages else run(spark, data)
+    pieces.write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillmark").setLevel(logging.INFO)
+    main()
