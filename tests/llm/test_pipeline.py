@@ -44,6 +44,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert [doc_id for (doc_id,) in rows_of(docs.where("start = 0"), "doc_id")] == ids["mixing"]
 
 
+def test_the_command_keeps_its_stages_for_a_second_run(spark, folder, tmp_path):
+    stages = tmp_path / "stages"
+    for output in ("first", "second"):
+        corpus_pipeline.main([folder, f"{tmp_path}/{output}", "--stages", str(stages)])
+    assert len(list(stages.rglob("_SUCCESS"))) == len(corpus_pipeline.STAGES)
+    first, second = (rows_of(spark.read.parquet(f"{tmp_path}/{x}")) for x in ("first", "second"))
+    assert first and first == second
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     tuples(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
