@@ -19,7 +19,7 @@ from tillmark.llm.packing import Packing, assemble_sequences, cheapest_cuts, pac
 from tillmark.llm.queries import packed_pieces
 from tillmark.llm.queries.inputs import tokenizer_file
 
-AWKWARD = [*" \n  \x1céΣ7.~", "'s", "<|endoftext|>"]
+AWKWARD = [*" \n  \x1céΣ7.~½\u0301", "'s", "<|endoftext|>"]
 
 
 def ids_of(tokenizer, text):

@@ -16,7 +16,9 @@ _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 16 << 20
 _SLOT_BITS = 22
 _WORDS_PER_CALL = 32
-_SEPARATOR = "~"
+# What may stand between the words of one call, cheapest first: white space is slow to normalise.
+_SEPARATORS = ("½", " ~ ")
+_WORD_END = -1
 _SENTENCE_END = re.compile(r"[.!?](?=\s)|\S(?=[\r\n])")
 _PROBE = " It's  12\tnaïve,\r\n\n(words) .\v.\f3 4 "
 
@@ -40,9 +42,13 @@ def load_encoder(definition: str) -> Callable[[Sequence[bytes]], Tokens]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     encode = partial(tokenizer.encode, add_special_tokens=False)
-    whole, split = encode(_PROBE), encode(_PROBE.split(), is_pretokenized=True)
-    if whole.ids == split.ids and len(encode(_SEPARATOR)) == 1:
-        return _WordEncoder(tokenizer)
+    words = _PROBE.split()
+    if encode(_PROBE).ids == encode(words, is_pretokenized=True).ids:
+        for separator in _SEPARATORS:
+            parts = [part for word in words for part in (word, separator)]
+            stays_apart = encode("".join(parts)).ids == encode(parts, is_pretokenized=True).ids
+            if stays_apart and len(encode(separator)) == 1:
+                return _WordEncoder(tokenizer, separator)
     return lambda texts: _joined([_encode_text(tokenizer, text) for text in texts])
 
 
@@ -68,9 +74,9 @@ class _WordEncoder:
     Entry 0 is the empty word and so matches none.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        [self._separator] = self._encode(_SEPARATOR)
+    def __init__(self, tokenizer: Tokenizer, separator: str):
+        self._tokenizer, self._separator = tokenizer, separator.encode()
+        [self._separator_id] = self._encode(self._separator)
         self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
         self._spellings, self._spelling_bounds = bytearray(), array("q", [0, 0])
         self._ids, self._id_bounds = array("I"), array("q", [0, 0])
@@ -101,31 +107,34 @@ class _WordEncoder:
         new = spelled.take(missed).dictionary_encode()
         entries[missed] = len(self._id_bounds) - 1 + new.indices.to_numpy()
         self._slots[slots[missed]] = entries[missed]
-        for first in range(0, len(new.dictionary), _WORDS_PER_CALL):
-            self._learn(new.dictionary[first : first + _WORDS_PER_CALL].to_pylist())
+        if len(missed):
+            self._learn(new.dictionary.to_numpy(zero_copy_only=False).tolist())
         return entries
 
     def _learn(self, words: list[bytes]) -> None:
-        encoded = self._encode_each([word.decode(errors="replace") for word in words])
-        for word, ids in zip(words, encoded):
-            self._spellings += word
-            self._spelling_bounds.append(len(self._spellings))
-            self._ids.extend(ids)
-            self._id_bounds.append(len(self._ids))
-
-    def _encode_each(self, words: list[str]) -> Iterator[list[int]]:
-        """One call serves all the words, unless one of them has the separator's id itself."""
-        ids = self._encode(f" {_SEPARATOR} ".join([*words, ""]))
-        if ids.count(self._separator) != len(words):
-            yield from map(self._encode, words)
-            return
-        end = -1
-        for _ in words:
-            start, end = end + 1, ids.index(self._separator, end + 1)
-            yield ids[start:end]
-
-    def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        firsts = range(0, len(words), _WORDS_PER_CALL)
+        ids = np.concatenate([self._encode_each(words[at : at + _WORDS_PER_CALL]) for at in firsts])
+        id_ends = len(self._ids) + np.flatnonzero(ids == _WORD_END) - np.arange(len(words))
+        spelling_ends = len(self._spellings) + np.cumsum(list(map(len, words)), dtype=np.int64)
+        self._id_bounds.frombytes(id_ends.tobytes())
+        self._ids.frombytes(ids[ids != _WORD_END].astype(np.uint32).tobytes())
+        self._spelling_bounds.frombytes(spelling_ends.tobytes())
+        self._spellings += b"".join(words)
+
+    def _encode_each(self, words: list[bytes]) -> np.ndarray:
+        """The ids of each word, followed by `_WORD_END`.
+
+        One call serves all the words, unless one of them has the separator's id itself.
+        """
+        ids = np.array(self._encode(self._separator.join([*words, b""])))
+        ends = ids == self._separator_id
+        if np.count_nonzero(ends) == len(words):
+            return np.where(ends, _WORD_END, ids)
+        return np.array([token for word in words for token in (*self._encode(word), _WORD_END)])
+
+    def _encode(self, raw: bytes) -> list[int]:
+        texts = [raw.decode(errors="replace")]
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
 
     def _forget_from(self, entry: int) -> None:
         """Frequent words turn up early, so the late entries are the ones to forget."""
