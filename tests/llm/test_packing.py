@@ -2,7 +2,7 @@
 
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, combinations, pairwise
 from pathlib import Path
 
@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, prose, sample_rows, with_clashes
@@ -108,5 +109,29 @@ def test_cuts_fall_between_sentences_and_copies_stand_apart(spark):
     assert placed[1][4] in (4, 8)
 
 
+def test_dominant_ids_are_spread_over_tasks_and_lose_no_copy(spark):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    rows = [(number, prose(number, 20)) for number in range(60)]
+    rows += [(7, prose(7, 20))] * 200 + [(40, prose(number % 3, 15)) for number in range(150)]
+    packing = Packing(end_id=1, length=64, shard_bytes=1000)
+    first, second = (
+        pack_documents(documents(spark, rows, parts), tokenizer_file(), packing) for parts in (1, 4)
+    )
+    assert rows_of(first) == rows_of(second)
+
+    pieces = sorted(second.withColumn("task", F.spark_partition_id()).collect())
+    assert max(sequence_lengths(pieces)) <= 64
+    begun = Counter(piece.task for piece in pieces if piece.start == 0)
+    assert max(begun.values()) < len(rows) / 10
+
+    packed = defaultdict(list)
+    for piece in pieces:
+        packed[piece.doc_id, piece.copy] += np.frombuffer(piece.ids, "<u4").tolist()
+    counts = Counter(doc_id for doc_id, _ in rows)
+    assert set(packed) == {(doc_id, copy) for doc_id in counts for copy in range(counts[doc_id])}
+    expected = [(doc_id, [*ids_of(tokenizer, text), 1]) for doc_id, text in rows]
+    assert sorted((doc_id, ids) for (doc_id, _), ids in packed.items()) == sorted(expected)
+
+
 def test_no_documents_give_no_rows(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(), Packing(end_id=1)).count() == 0

@@ -2,7 +2,8 @@
 
 The corpus is cut into shards of consecutive documents by exact sums of their bytes. Each shard is
 tokenized and then cut into windows at the places that cost least in padding and truncation. Texts
-are shuffled once, and a task holds one shard at a time.
+are shuffled once, and a task holds one shard at a time. Rows that share an id and outgrow a task
+are numbered beforehand, so that they too can be spread.
 """
 
 import math
@@ -28,7 +29,7 @@ _PIECES = (
 )
 _BYTES_PER_ROW = 64
 _SHARDS_PER_TASK = 4
-# Beyond this many tasks, each takes more shards, so that the list of their first ids stays short.
+# Beyond this many tasks, each takes more shards, so that the list of their last ids stays short.
 _MOST_TASKS = 100_000
 
 # A row's number among those with its id, the id and the text.
@@ -63,14 +64,11 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, packing: Packing)
 
     A null or empty text is the end id alone, and a long one runs over many sequences. Rows that
     share an id are numbered by `copy` from 0, and later copies follow all first ones of their shard
-    so as not to stand side by side. Rows without an id are left out. Other columns are ignored, and
-    no rows give no rows.
+    so as not to stand side by side. One id may have any share of the rows. Rows without an id are
+    left out. Other columns are ignored, and no rows give no rows.
     """
-    texts = identified(documents, text_bytes())
-    first_ids = _first_ids_of_tasks(texts, packing.shard_bytes * _SHARDS_PER_TASK)
-    dealt = texts.withColumn("task", _count_up_to(first_ids, F.col("doc_id")))
-    dealt = dealt.repartitionById(len(first_ids) + 1, "task")
-    ordered = dealt.sortWithinPartitions("doc_id", "text")
+    dealt = _deal(identified(documents, text_bytes()), packing.shard_bytes * _SHARDS_PER_TASK)
+    ordered = dealt.sortWithinPartitions("doc_id", "copy", "text")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # A broadcast value outlives a task, so an encoder kept in it remembers its words.
     shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
@@ -121,24 +119,47 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], length: int)
     return [places[index] for index in reversed(chosen)]
 
 
-def _first_ids_of_tasks(texts: DataFrame, task_bytes: int) -> list[int]:
-    """The ids at which the second and all later tasks begin."""
-    size = F.sum(F.length("text") + _BYTES_PER_ROW).alias("size")
-    sizes = materialize(texts.groupBy("doc_id").agg(size))
-    [(total,)] = sizes.agg(F.sum("size")).collect()
-    task_bytes = max(task_bytes, math.ceil((total or 0) / _MOST_TASKS))
-    placed = with_total_before(sizes, ["doc_id"], before=F.col("size"))
-    firsts = placed.groupBy(F.expr(f"before DIV {task_bytes}")).agg(F.min("doc_id")).collect()
-    return sorted(first for _, first in firsts)[1:]
-
+def _deal(texts: DataFrame, task_bytes: int) -> DataFrame:
+    """The `texts` in one partition for each `task`: a run of ids with about `task_bytes`.
 
-def _count_up_to(ascending: list[int], value: Column) -> Column:
-    """How many of the `ascending` numbers are at most `value`, by binary search."""
+    `copy` is null unless the rows of an id are spread over several tasks.
+    """
+    size = F.length("text") + _BYTES_PER_ROW
+    sizes = texts.groupBy("doc_id").agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
+    sizes = materialize(sizes)
+    [(total,)] = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).collect()
+    task_bytes = max(task_bytes, math.ceil(total / _MOST_TASKS))
+    placed = with_total_before(sizes, ["doc_id"], before=F.col("size"))
+    ended = F.expr(f"(before + size) DIV {task_bytes} - before DIV {task_bytes}")
+    lasts = placed.withColumn("tasks_ended", ended).where("tasks_ended > 0")
+    ends = sorted(lasts.collect())
+
+    last_ids = [end.doc_id for end in ends for _ in range(end.tasks_ended)]
+    task = _count_below(last_ids, F.col("doc_id"))
+    dealt = texts.withColumns({"copy": F.lit(None).cast("long"), "task": task})
+    if outgrown := [end for end in ends if end.rows > 1 and end.size > task_bytes]:
+        heavy = texts.sparkSession.createDataFrame(outgrown, lasts.schema)
+        light = dealt.join(F.broadcast(heavy), "doc_id", "anti")
+        dealt = light.unionByName(_spread(texts, heavy, size, task_bytes))
+    return dealt.repartitionById(len(last_ids) + 1, "task")
+
+
+def _spread(texts: DataFrame, heavy: DataFrame, size: Column, task_bytes: int) -> DataFrame:
+    """The `texts` of the `heavy` ids, of which there are fewer than tasks, with copy and task."""
+    starts = with_total_before(heavy, ["doc_id"], first_row=F.col("rows"), first_byte=F.col("size"))
+    rows = texts.join(F.broadcast(starts), "doc_id")
+    numbered = with_total_before(rows, ["doc_id", F.xxhash64("text")], row=F.lit(1), byte=size)
+    task = f"int((before + byte - first_byte) DIV {task_bytes}) AS task"
+    return numbered.selectExpr("doc_id", "text", "row - first_row AS copy", task)
+
+
+def _count_below(ascending: list[int], value: Column) -> Column:
+    """How many of the `ascending` numbers are less than `value`, by binary search."""
     numbers = constant(ascending, "array<long>")
     steps = [1 << power for power in reversed(range(len(ascending).bit_length()))]
 
     def advance(count: Column, step: Column) -> Column:
-        passed = F.try_element_at(numbers, count + step) <= value
+        passed = F.try_element_at(numbers, count + step) < value
         return F.when(passed, count + step).otherwise(count)
 
     return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
@@ -148,11 +169,12 @@ def _shards(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[tuple[int,
     """A task's number with each run of about `most` bytes of its documents, in packing order."""
     shard, size, copy, previous = [], 0, 0, None
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        rows = zip(batch["doc_id"].to_pylist(), batch["copy"].to_pylist(), batch["text"])
+        for doc_id, given_copy, text in rows:
             if not shard:
                 task = batch["task"][0].as_py()
             copy, previous = copy + 1 if doc_id == previous else 0, doc_id
-            shard.append((copy, doc_id, text.as_py()))
+            shard.append((copy if given_copy is None else given_copy, doc_id, text.as_py()))
             size += len(shard[-1][2]) + _BYTES_PER_ROW
             if size >= most:
                 yield task, sorted(shard)
