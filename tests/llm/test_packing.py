@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tests.llm.corpus import documents, prose, sample_rows, with_clashes
 from tests.support import rows_of
@@ -20,7 +20,8 @@ from tillmark.llm.packing import Packing, assemble_sequences, cheapest_cuts, pac
 from tillmark.llm.queries import packed_pieces
 from tillmark.llm.queries.inputs import tokenizer_file
 
-AWKWARD = [*" \n  \x1céΣ7.~½\u0301", "'s", "<|endoftext|>"]
+AWKWARD = [*" \n  \x1céΣ7.~½\u0301", "'s", "'S", "<|endoftext|>"]
+AWKWARD += [*"aIJ,\u0307\u030c", "Word", "<|Endoftext|>"]
 
 
 def ids_of(tokenizer, text):
@@ -41,7 +42,7 @@ def coders(request):
     return Tokenizer.from_file(str(path)), tokenizing.load_encoder(path.read_text("utf-8"))
 
 
-@settings(deadline=None)
+@settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join) | st.text(), min_size=1))
 def test_the_encoder_agrees_with_the_tokenizer_while_it_forgets_words(coders, texts):
     tokenizer, encoder = coders
@@ -53,6 +54,18 @@ def test_the_encoder_agrees_with_the_tokenizer_while_it_forgets_words(coders, te
     assert tokens.counts.tolist() == [len(ids) for ids in expected]
 
 
+@pytest.mark.parametrize("added", [None, "Word", "etc."])
+def test_capitals_and_marks_reach_a_tokenizer_that_heeds_them(added):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    if added:
+        tokenizer.add_tokens([AddedToken(added, normalized=False)])
+    else:
+        tokenizer.normalizer = None
+    text = "Word for word, Etc. etc."
+    tokens = tokenizing.load_encoder(tokenizer.to_str())([text.encode()])
+    assert tokens.ids.tolist() == ids_of(tokenizer, text)
+
+
 @given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 12)), min_size=1, max_size=9))
 def test_no_choice_of_cuts_is_cheaper(steps):
     places = [0, *accumulate(gap for gap, _ in steps)]

@@ -4,13 +4,14 @@ import re
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillmark.llm.words import Words, binary_array, offsets_of, ranges, short_runs
+from tillmark.llm.words import Words, binary_array, not_white_space, offsets_of, ranges, short_runs
 
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 16 << 20
@@ -20,7 +21,8 @@ _WORDS_PER_CALL = 32
 _SEPARATORS = ("½", " ~ ")
 _WORD_END = -1
 _SENTENCE_END = re.compile(r"[.!?](?=\s)|\S(?=[\r\n])")
-_PROBE = " It's  12\tnaïve,\r\n\n(words) .\v.\f3 4 "
+_PROBE = " It's  12\tnaïve,\r\n\n(words) .\v.\f3 4 The end. "
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class Tokens(NamedTuple):
@@ -66,6 +68,33 @@ def _encode_text(tokenizer: Tokenizer, raw: bytes) -> Tokens:
     return Tokens(np.array(encoded.ids, np.uint32), np.array([len(encoded)]), ends)
 
 
+def _respelled(texts: Sequence[bytes]) -> list[bytes]:
+    """The `texts` with 'Word.' as 'word .' and 'word,' as 'word ,', so that fewer words are new.
+
+    Only what stands beside a letter from A to Z changes, which leaves accents and symbols alone.
+    """
+    data = np.frombuffer(bytearray(b" ").join([b"", *texts, b""]), np.uint8)
+    capitals = np.flatnonzero((data >= ord("A")) & (data <= ord("Z")))
+    initials = capitals[~not_white_space(data[capitals - 1]) & _IS_LETTER[data[capitals + 1]]]
+    data[initials] += ord("a") - ord("A")
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    finals = marks[_IS_LETTER[data[marks - 1]] & ~not_white_space(data[marks + 1])]
+    spaced = np.insert(data, finals, ord(" ")).tobytes()
+    bounds = offsets_of([len(text) + 1 for text in texts])
+    bounds += np.searchsorted(finals, bounds)
+    return [spaced[first:last] for first, last in pairwise(bounds.tolist())]
+
+
+def _ignores_respelling(tokenizer: Tokenizer) -> bool:
+    """Whether it lowers capitals and splits off marks itself, and no added token needs them."""
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if any(re.search(r"^\w|[\s.,]", content) for content in added):
+        return False
+    texts = [_PROBE, _respelled([_PROBE.encode()])[0].decode()]
+    before, after = (tokenizer.encode(text, add_special_tokens=False) for text in texts)
+    return (before.ids, before.word_ids) == (after.ids, after.word_ids)
+
+
 class _WordEncoder:
     """Encodes word by word, and remembers the ids of a bounded number of words.
 
@@ -77,13 +106,14 @@ class _WordEncoder:
     def __init__(self, tokenizer: Tokenizer, separator: str):
         self._tokenizer, self._separator = tokenizer, separator.encode()
         [self._separator_id] = self._encode(self._separator)
+        self._simplified = _respelled if _ignores_respelling(tokenizer) else list
         self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
         self._spellings, self._spelling_bounds = bytearray(), array("q", [0, 0])
         self._ids, self._id_bounds = array("I"), array("q", [0, 0])
 
     def __call__(self, texts: Sequence[bytes]) -> Tokens:
         runs = short_runs([len(text) for text in texts])
-        return _joined([self._encode_words(Words(texts[run])) for run in runs])
+        return _joined([self._encode_words(Words(self._simplified(texts[run]))) for run in runs])
 
     def _encode_words(self, words: Words) -> Tokens:
         if len(self._id_bounds) > _REMEMBERED_WORDS or len(self._spellings) > _REMEMBERED_BYTES:
