@@ -88,5 +88,9 @@ def test_results_come_from_stored_lines_and_not_from_more_raw_scans(query, plan_
     assert "scratch-" in plan
 
 
+def test_validation_shuffles_ids_once_for_the_lines_and_once_for_all_later_stages(query, plan_of):
+    assert plan_of(query("validation_report")).count("hashpartitioning(customer_id") == 2
+
+
 def test_total_measures_join_nothing(query, plan_of):
     assert "Join" not in plan_of(query("measures_total"))

@@ -75,30 +75,34 @@ def _figures(stages: Mapping[str, DataFrame], first_day: date, last_day: date) -
     """One row with every figure that the checks compare, each measured on its own stage."""
     flagged = f"{IS_ACTIVE} OR {IS_CHURNED}"
     in_range = f"date(invoice_date) BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
-    wanted: dict[str, list[Column]] = {
-        name: [
-            F.count("*").alias(f"{name}_rows"),
-            F.count_distinct("customer_id").alias(f"{name}_ids"),
-        ]
-        for name in CUSTOMER_STAGES
-    }
-    wanted["churn_analysis"] += [
-        F.expr(f"count_if({flagged}) AS flagged_customers"),
-        exact_sum_if(flagged, "monetary").alias("flagged_revenue"),
-    ]
-    wanted["clean_transactions"] = [
-        F.count("*").alias("clean_rows"),
-        F.count_distinct("customer_id").alias("buyers"),
-        F.expr(f"count_if(NOT {in_range}) AS lines_out_of_range"),
-        F.expr("count_if(customer_id IS NULL) AS null_id_lines"),
-        exact_sum_if("customer_id IS NOT NULL", "total_price").alias("identified_revenue"),
-    ]
     parts = [
-        *[stages[name].agg(*columns) for name, columns in wanted.items()],
         with_parsed(stages["raw_transactions"]).selectExpr(
             "count(*) AS raw_rows", f"count_if({IS_CLEAN} IS NOT TRUE) AS rejected_rows"
         ),
+        stages["clean_transactions"].agg(
+            F.count("*").alias("clean_rows"),
+            F.count_distinct("customer_id").alias("buyers"),
+            F.expr(f"count_if(NOT {in_range}) AS lines_out_of_range"),
+            F.expr("count_if(customer_id IS NULL) AS null_id_lines"),
+            exact_sum_if("customer_id IS NOT NULL", "total_price").alias("identified_revenue"),
+        ),
+        _customer_counts(stages),
+        stages["churn_analysis"].agg(
+            F.expr(f"count_if({flagged}) AS flagged_customers"),
+            exact_sum_if(flagged, "monetary").alias("flagged_revenue"),
+        ),
         segment_report(stages["rfm_segmented"]).selectExpr("sum(customers) AS segment_customers"),
     ]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return stacked.selectExpr(*[f"coalesce(max({name}), 0) AS {name}" for name in stacked.columns])
+
+
+def _customer_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows and distinct ids of each of the `CUSTOMER_STAGES`, in one shuffle for them all."""
+    tagged = [stages[x].selectExpr("customer_id", f"'{x}' AS stage") for x in CUSTOMER_STAGES]
+    rows_in = [F.expr(f"count_if(stage = '{x}') AS {x}") for x in CUSTOMER_STAGES]
+    by_customer = reduce(DataFrame.union, tagged).groupBy("customer_id").agg(*rows_in)
+    return by_customer.selectExpr(
+        *[f"sum({x}) AS {x}_rows" for x in CUSTOMER_STAGES],
+        *[f"count_if({x} > 0 AND customer_id IS NOT NULL) AS {x}_ids" for x in CUSTOMER_STAGES],
+    )
