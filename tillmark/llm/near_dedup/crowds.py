@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillmark.llm.components import with_component
 from tillmark.llm.near_dedup.shingles import Similarity
 from tillmark.llm.words import text_slices
+from tillmark.llm.workers import releasing_memory
 from tillmark.operators.joins import salted_join
 from tillmark.workspace import materialize, materialize_table
 
@@ -83,6 +84,7 @@ def _bridging(rows: DataFrame, key: str) -> DataFrame:
 def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles that could be the first shared one of a link, with the `rest` from there on."""
 
+    @releasing_memory
     def hash_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, some in text_slices(batch["text"]):

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.near_dedup.shingles import Similarity
 from tillmark.llm.words import GOLDEN, ranges, scramble, text_slices
+from tillmark.llm.workers import releasing_memory
 from tillmark.operators.joins import lookup_join
 from tillmark.workspace import materialize
 
@@ -60,6 +61,7 @@ def sketch(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataFram
     multipliers = np.random.default_rng(forest.seed).integers(0, 2**32, forest.hashes, np.uint32)
     multipliers |= 1
 
+    @releasing_memory
     def sketch_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, some in text_slices(batch["text"]):
@@ -96,6 +98,7 @@ def candidates(entries: DataFrame, similarity: Similarity, forest: Forest) -> Da
     within_crowd = [F.when(F.col("crowded"), F.col(name)) for name in ("path", "doc_id")]
     dealt = entries.repartitionByRange("root", *within_crowd)
 
+    @releasing_memory
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         overlap = []
         for batch in batches:

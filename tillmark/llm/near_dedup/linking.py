@@ -12,6 +12,7 @@ from tillmark.llm.frames import identified, join_ids, keep_documents
 from tillmark.llm.near_dedup.crowds import PrefixIndex, unsettled
 from tillmark.llm.near_dedup.forest import Forest, candidates, plant, sketch
 from tillmark.llm.near_dedup.shingles import Similarity
+from tillmark.llm.workers import releasing_memory
 from tillmark.operators.joins import salted_join
 from tillmark.session import session_defaults
 from tillmark.workspace import materialize, materialize_table
@@ -115,6 +116,7 @@ class _Groups:
         if pairs.isEmpty():
             return False
 
+        @releasing_memory
         def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 both = zip(batch["left_text"], batch["right_text"])

@@ -21,6 +21,7 @@ from tillmark.llm.expressions import constant, text_bytes
 from tillmark.llm.frames import identified, with_total_before
 from tillmark.llm.tokenizing import Tokens, load_encoder
 from tillmark.llm.words import offsets_of, ranges
+from tillmark.llm.workers import releasing_memory
 from tillmark.workspace import materialize
 
 _PIECES = (
@@ -73,6 +74,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, packing: Packing)
     # A broadcast value outlives a task, so an encoder kept in it remembers its words.
     shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
+    @releasing_memory
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = load_encoder(shared.value["definition"])

@@ -20,6 +20,7 @@ from tillmark.llm.expressions import text_bytes
 from tillmark.llm.frames import identified, join_ids
 from tillmark.llm.ordinal import SparseRows, fit_cumulative_link, telling_scales
 from tillmark.llm.words import Words, scramble, text_slices
+from tillmark.llm.workers import release_memory, releasing_memory
 from tillmark.workspace import materialize_table
 
 _HASH_BITS = 18
@@ -153,6 +154,7 @@ def text_features(texts: Sequence[bytes]) -> SparseRows:
     )
 
 
+@releasing_memory
 def _as_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
@@ -183,6 +185,7 @@ def _score(model: QualityModel) -> Column:
             features = text_features(some)
             wordless = np.bincount(features.rows, minlength=len(some)) == 0
             scores.append(pa.array(features.times(weights), mask=wordless))
+        release_memory()
         return pa.concat_arrays(scores)
 
     return quality_score(text_bytes())
