@@ -11,7 +11,7 @@ from tillmark.operators import customer_reports, quality
 from tillmark.plans.stages import STAGE_NAMES, STEPS, Run, export_for_dashboard
 from tillmark.sources import files
 from tillmark.sources.csv_exports import EXPORTS
-from tillmark.sources.tables import read_raw, set_aside_malformed
+from tillmark.sources.tables import COMPACT_PARQUET, read_raw, set_aside_malformed
 
 # What an analyst looks at after a stage, besides the figures that cleaning itself reports.
 _REPORTS: dict[str, dict[str, Callable[[DataFrame], DataFrame]]] = {
@@ -44,12 +44,14 @@ def build_namespace(
     file_format: str = "parquet",
     assumptions: Assumptions = STANDARD,
     replace: bool = False,
+    compression: str = "none",
 ) -> Run:
     """Create the nine stage tables in `namespace`, report after each, and export for the dashboard.
 
     If one of the tables exists, the job fails before it writes, unless it is to `replace` them.
     Other tables are never touched. A new namespace keeps its files at `location`, by default in the
-    session's warehouse. Malformed records are set aside beside the exports.
+    session's warehouse. Malformed records are set aside beside the exports, whose `compression` is
+    that of `write_export`.
     """
     run = Run(read_raw(spark, input_path, file_format), assumptions)
     files.require_outside(spark, input_path, *[f"{output_folder}/{export}" for export in EXPORTS])
@@ -68,7 +70,7 @@ def build_namespace(
 
     def create_table(rows: DataFrame, stage: str) -> DataFrame:
         mode = "overwrite" if replace else "errorifexists"
-        rows.write.saveAsTable(f"{namespace}.{stage}", "parquet", mode)
+        rows.write.saveAsTable(f"{namespace}.{stage}", "parquet", mode, **COMPACT_PARQUET)
         return spark.table(f"{namespace}.{stage}")
 
     for step in STEPS:
@@ -82,5 +84,5 @@ def build_namespace(
         )
     malformed = set_aside_malformed(spark, input_path, file_format, output_folder)
     run.note("malformed_records", [{"records": malformed}])
-    export_for_dashboard(run.tables, output_folder)
+    export_for_dashboard(run.tables, output_folder, compression)
     return run

@@ -148,9 +148,11 @@ class Run:
         return reduce(DataFrame.union, sizes)
 
 
-def export_for_dashboard(tables: Mapping[str, DataFrame], output_folder: str) -> None:
+def export_for_dashboard(
+    tables: Mapping[str, DataFrame], output_folder: str, compression: str = "none"
+) -> None:
     """Write the customer table and the clean lines as CSV, in place of earlier exports."""
     spark = tables["customer_master"].sparkSession
-    writes = [partial(write_export, tables[name], output_folder, name) for name in EXPORTS]
-    run_together(spark, *writes)
+    write = partial(write_export, compression=compression)
+    run_together(spark, *[partial(write, tables[name], output_folder, name) for name in EXPORTS])
     logger.info("exported %s to %s", " and ".join(EXPORTS), output_folder)

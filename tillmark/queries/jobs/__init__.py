@@ -63,7 +63,9 @@ def named_tables_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace, newer = f"customer_value_{uuid.uuid4().hex}", new_folder(spark, "newer-input")
 
     def totals(run_no: int, path: str) -> DataFrame:
-        run = build_namespace(spark, path, exports, namespace, location=tables, replace=True)
+        run = build_namespace(
+            spark, path, exports, namespace, location=tables, replace=True, compression="gzip"
+        )
         return materialize_summary(run.table_totals()).selectExpr(f"{run_no} AS run_no", "*")
 
     records = read_input(spark, data_dir, "transaction_feed").distinct().select(*RAW_COLUMNS)

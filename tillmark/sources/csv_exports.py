@@ -27,13 +27,18 @@ _EXPORT_FORMAT = {
 # A file with line breaks inside fields can only be read by one task, so files are kept short.
 _ROWS_PER_FILE = 1_000_000
 
+# The ways to store an export's text. Higher levels of gzip take much longer and save little more.
+COMPRESSIONS = {"none": {}, "gzip": {"compression": "gzip", "zlib.compress.level": "FOUR"}}
 
-def write_export(rows: DataFrame, folder: str, name: str) -> None:
+
+def write_export(rows: DataFrame, folder: str, name: str, compression: str = "none") -> None:
     """Write `rows` as CSV files under `folder/name`, in place of an earlier export.
 
-    A null is an empty field, and empty text a quoted empty field.
+    A null is an empty field, and empty text a quoted empty field. `compression` is one of
+    `COMPRESSIONS`; 'gzip' puts the same text into `.csv.gz` files, which `read_export` also takes.
     """
     writer = rows.write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer = writer.options(**COMPRESSIONS[compression])
     writer.options(**_EXPORT_FORMAT, nullValue="", emptyValue='""').csv(f"{folder}/{name}")
 
 

@@ -40,6 +40,14 @@ RAW_FORMATS = {
 # Some clusters switch off the marker by which a finished write is told from a broken one.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
+# Once a column's dictionary is full, Parquet spells out every further value of the row group. Short
+# groups with roomy dictionaries keep the bytes of a line from rising with the lines of a task.
+COMPACT_PARQUET = {
+    "compression": "zstd",
+    "parquet.block.size": 16 << 20,
+    "parquet.dictionary.page.size": 8 << 20,
+}
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the input table `name`, as one Parquet file or a folder of them."""
@@ -105,7 +113,7 @@ def store(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] =
     """Write `rows` as the table `name` in `folder`, replacing an earlier one, and read it back."""
     path = f"{folder}/{name}"
     writer = rows.write.mode("overwrite").options(**MARK_SUCCESS, partitionOverwriteMode="static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    writer.options(**COMPACT_PARQUET).parquet(path, partitionBy=list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 
