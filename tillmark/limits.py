@@ -26,5 +26,8 @@ FILTER_WORDS = Limit("spark.tillmark.maxFilterWords", 8_000_000)
 # The most rows of a per-group summary that are kept in the query plan instead of being stored.
 SUMMARY_ROWS = Limit("spark.tillmark.maxSummaryRows", 100_000)
 
+# About the most groups that one task holds in memory where an aggregation barely shrinks its rows.
+TASK_GROUPS = Limit("spark.tillmark.maxGroupsPerTask", 500_000)
+
 # The most rows that one task sorts to find the row at a given rank.
 SORT_ROWS = Limit("spark.tillmark.maxSortRows", 100_000)

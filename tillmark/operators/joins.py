@@ -6,6 +6,7 @@ limit.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,6 +88,33 @@ def salted_join(
 
 def _tasks_per_key(facts: DataFrame, keys: Sequence[str], line_counts: DataFrame | None) -> Column:
     """How many shuffle partitions a row's key fills."""
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return count_keys(facts, keys, line_counts).parts_filled(partitions)
+
+
+@dataclass(frozen=True)
+class KeyCounts:
+    """The `rows` of a table, and the value of `key_hash` and the rows of its `heaviest` keys."""
+
+    key_hash: str
+    rows: int
+    heaviest: Sequence[tuple[int, int]]
+
+    def heavy(self, parts: int) -> dict[int, int]:
+        """For each key that outgrows one of the table's equal `parts`, how many it fills."""
+        filled = {key: math.ceil(count * parts / self.rows) for key, count in self.heaviest}
+        return {key: count for key, count in filled.items() if count > 1}
+
+    def parts_filled(self, parts: int) -> Column:
+        """How many of the table's equal `parts` a row's key fills."""
+        cases = " ".join(f"WHEN {key}L THEN {count}" for key, count in self.heavy(parts).items())
+        return F.expr(f"CASE {self.key_hash} {cases} ELSE 1 END" if cases else "1")
+
+
+def count_keys(
+    facts: DataFrame, keys: Sequence[str], line_counts: DataFrame | None = None
+) -> KeyCounts:
+    """Count `facts` and their heaviest keys in one pass, or look both up in `line_counts`."""
     key_hash = f"xxhash64({', '.join(keys)})"
     if line_counts is None:
         sketch = f"approx_top_k({key_hash}, {_HEAVY_KEYS})"
@@ -95,13 +123,7 @@ def _tasks_per_key(facts: DataFrame, keys: Sequence[str], line_counts: DataFrame
         counts = line_counts.selectExpr(key_hash, "line_count")
         [(rows,)] = counts.selectExpr("sum(line_count)").collect()
         heaviest = counts.orderBy(F.desc("line_count")).take(_HEAVY_KEYS)
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cases = " ".join(
-        f"WHEN {key}L THEN {math.ceil(count * partitions / rows)}"
-        for key, count in heaviest
-        if count * partitions > rows
-    )
-    return F.expr(f"CASE {key_hash} {cases} ELSE 1 END" if cases else "1")
+    return KeyCounts(key_hash, rows, heaviest)
 
 
 def split_by_filter(

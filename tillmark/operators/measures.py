@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillmark.assumptions import STANDARD, Assumptions
 from tillmark.functions.dates import day_of
 from tillmark.functions.money import exact_sum, percent
+from tillmark.operators.grouping import PIECE, Dealt, deal, tasks_for
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.master import IS_CHURNED, appraised, master_from_orders, valued_customers
 from tillmark.operators.orders import order_facts
@@ -76,6 +77,33 @@ def _orders_and_customers(related: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _units(related: DataFrame, cell: Sequence[str]) -> Dealt:
+    """A row for each order (`is_order`) and each customer in a cell, merged as far as a task can.
+
+    A customer who dominates a cell has a few rows there, and a shared invoice one for each owner.
+    """
+    if {"churned", "churn_status"} & set(cell):
+        raise ValueError("the churn measures set their own churn filter and can't be sliced by it")
+    dealt = deal(related, [*cell, "customer_id"], spread_by=["invoice_no"], groups_per_row=2)
+    both = dealt.rows.withColumn("is_order", F.explode(F.lit([True, False])))
+
+    def only_if(condition: str, *names: str) -> dict[str, Column]:
+        return {x: F.expr(f"if({condition}, {x}, NULL)") for x in names if x not in cell}
+
+    units = (
+        _merged(both.withColumns(only_if("is_order", "invoice_no")), [*cell, PIECE])
+        .withColumns(only_if("is_order", "revenue") | only_if("NOT is_order", *_CUSTOMER_FIGURES))
+        .drop(PIECE)
+    )
+    return Dealt(units, dealt.tasks)
+
+
+def _merged(units: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per distinct order and one per distinct customer for each combination of `by`."""
+    columns = dict.fromkeys([*by, "is_order", "invoice_no", *_CUSTOMER_FIGURES])
+    return units.groupBy(*columns).agg(F.sum("revenue").alias("revenue"))
+
+
 def _overlapping_measures(
     related: DataFrame,
     cell: Sequence[str],
@@ -84,8 +112,9 @@ def _overlapping_measures(
 ) -> DataFrame:
     """The measures for slices that overlap, such as subtotals.
 
-    The rows of an order or a customer, at most one per cell, are brought together first. Their
-    copies for the many slices are then made and merged inside a task, and never shuffled.
+    The rows of an order or a customer, about one per cell, are brought together first. Their
+    copies for the many slices are then made and merged inside a task, and never shuffled. It is
+    the copies that fill a task's memory, so their count sets the number of tasks.
 
     Args:
         cell: the columns of `related` that decide which slices a row is in.
@@ -93,12 +122,11 @@ def _overlapping_measures(
         required: those columns, for the slices that get a row even if they hold nothing.
     """
     by = required.columns
-    units = _orders_and_customers(related, cell).repartition("invoice_no", "customer_id")
-    per_slice = (
-        to_slices(units)
-        .groupBy(*by, "is_order", "invoice_no", *_CUSTOMER_FIGURES)
-        .agg(F.sum("revenue").alias("revenue"))
-    )
+    needed = dict.fromkeys([*cell, "invoice_no", "revenue", *_CUSTOMER_FIGURES])
+    related = materialize_table(related.select(*needed))
+    tasks = tasks_for(related, 2 * to_slices(related).count())
+    units = _units(related, cell).rows.repartition(tasks, "invoice_no", "customer_id")
+    per_slice = _merged(to_slices(units), by)
     return _measures_of(per_slice.unionByName(required, allowMissingColumns=True), by)
 
 
