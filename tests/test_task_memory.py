@@ -49,6 +49,7 @@ def hundred_groups(spark):
     "name",
     [
         "measures_by_saved_filter",
+        "measures_by_product",
     ],
 )
 def test_small_tasks_change_no_result(spark, odd_folder, hundred_groups, name):
@@ -61,3 +62,10 @@ def test_every_selection_of_an_order_counts_towards_the_tasks(spark, hundred_gro
     rows, tasks = collect_with_tasks(found)
     assert [(row.total_orders, row.total_customers) for row in rows] == [(600, 401)] * 5
     assert tasks >= 5 * (600 + 401) / 100
+
+
+def test_the_orders_and_buyers_of_products_are_dealt_over_enough_tasks(spark, hundred_groups):
+    rows, tasks = collect_with_tasks(measures.measures_by_product(lines_of(spark, 2100)))
+    figures = [(row.total_revenue, row.total_orders, row.total_customers) for row in rows]
+    assert figures == [(3000, 300, 201)] * 7
+    assert tasks >= 7 * (300 + 201) / 100

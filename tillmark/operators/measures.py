@@ -51,8 +51,14 @@ def segmented_orders(
 
 
 def measures(related: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ten measures for each combination of `by`, from a result of `relate`."""
-    return _measures_of(_orders_and_customers(related, by), by)
+    """The ten measures for each combination of `by`, from a result of `relate`.
+
+    No shuffle of orders or customers is keyed by the slice alone, so a dominant slice is no burden
+    on any task. `related` is counted first, so it should be stored or cheap to compute.
+    """
+    units, tasks = _units(related, by)
+    together = units.repartition(tasks, *by, "invoice_no", "customer_id")
+    return _measures_of(_merged(together, by), by)
 
 
 def total_measures(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -62,21 +68,6 @@ def total_measures(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return _measures_of(units.unionByName(_figures(customers), allowMissingColumns=True), ())
 
 
-def _orders_and_customers(related: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per distinct order (`is_order`) and one per distinct customer in each slice.
-
-    One shuffle gives both. Neither is keyed by the slice alone, so a dominant slice is no burden on
-    any task.
-    """
-    if {"churned", "churn_status"} & set(by):
-        raise ValueError("the churn measures set their own churn filter and can't be sliced by it")
-    per_order, per_customer = [*by, "invoice_no"], [*by, *_CUSTOMER_FIGURES]
-    columns = dict.fromkeys([*per_order, *per_customer])
-    return related.groupingSets([per_order, per_customer], *columns).agg(
-        F.sum("revenue").alias("revenue"), F.expr("grouping(churned) = 1 AS is_order")
-    )
-
-
 def _units(related: DataFrame, cell: Sequence[str]) -> Dealt:
     """A row for each order (`is_order`) and each customer in a cell, merged as far as a task can.
 
@@ -181,9 +172,11 @@ def measures_with_subtotals(related: DataFrame, dimensions: dict[str, str]) -> D
 def measures_by_product(lines: DataFrame, assumptions: Assumptions = STANDARD) -> DataFrame:
     """The measures per stock code.
 
-    Orders split by product are about as many as the lines, so it is cheaper to scan the lines a
-    second time than to store those.
+    Orders split by product are about as many as the lines, so it is cheaper to store the few
+    columns needed of the lines than to make those.
     """
+    needed = ("stock_code", "customer_id", "invoice_no", "invoice_date", "total_price")
+    lines = materialize_table(lines.select(*needed))
     customers = customer_facts(order_facts(lines))
     figures = _figures(appraised(customers, assumptions))
     sales = lines.selectExpr("stock_code", "customer_id", "invoice_no", "total_price AS revenue")
