@@ -6,8 +6,9 @@ import gzip
 import pyarrow.parquet as pq
 import pytest
 
+from tests.support import assert_same, defined_result
 from tillmark.queries import jobs
-from tillmark.sources.csv_exports import EXPORTS
+from tillmark.sources.csv_exports import EXPORTS, read_export
 from tillmark.sources.tables import store
 
 
@@ -43,3 +44,12 @@ def test_a_rebuild_leaves_one_compressed_copy_of_each_export(spark, odd_folder,
         records = gzipped_records(place / "customer-value" / "exports" / name)
         assert len(records) == counts[name]
         assert list(records[0]) == schema.names
+
+
+def test_a_rerun_under_own_rules_compresses_its_exports_without_loss(spark, odd_folder, place):
+    customers = jobs.customer_value_run_with_rules(spark, odd_folder)
+    exports = place / "customer-value" / "exports"
+    lines = defined_result("clean_transactions", odd_folder)
+    assert len(gzipped_records(exports / "customer_master")) == customers.count()
+    assert len(gzipped_records(exports / "clean_transactions")) == lines.num_rows
+    assert_same(read_export(spark, str(exports), "clean_transactions"), lines)

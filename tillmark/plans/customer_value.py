@@ -47,6 +47,7 @@ def run_customer_value(
     file_format: str = "parquet",
     assumptions: Assumptions = STANDARD,
     stop_after: str | None = None,
+    compression: str = "none",
 ) -> Run:
     """Build every stage under `table_folder`, report on them, and export to `output_folder`.
 
@@ -54,7 +55,7 @@ def run_customer_value(
     records are set aside; a missing input fails before anything is written. After a run that
     failed, or was halted by naming a stage in `stop_after`, the next one goes on from the last
     complete stage, provided that the input files and the assumptions, with their segment rules, are
-    unchanged.
+    unchanged. The exports' `compression` is that of `write_export`.
     """
     if stop_after not in (None, *STAGE_NAMES):
         raise ValueError(f"unknown stage: {stop_after}")
@@ -87,7 +88,9 @@ def run_customer_value(
         "churn_summary": churn_summary(run.tables["churn_analysis"]),
     }
     run_together(
-        spark, lambda: run.report(reports), lambda: export_for_dashboard(run.tables, output_folder)
+        spark,
+        lambda: run.report(reports),
+        lambda: export_for_dashboard(run.tables, output_folder, compression),
     )
     progress.record([])
     return run

@@ -12,7 +12,7 @@ from tillmark.operators.orders import order_facts
 from tillmark.operators.validation import reconcile_measures
 from tillmark.session import run_together
 from tillmark.sources.csv_exports import read_export
-from tillmark.sources.tables import read_stored, store
+from tillmark.sources.tables import COMPACT_PARQUET, read_stored, store
 from tillmark.workspace import materialize_table
 
 
@@ -30,13 +30,13 @@ def refresh_dashboard(
     """
 
     def imported(name: str) -> DataFrame:
-        return materialize_table(read_export(spark, export_folder, name))
+        return materialize_table(read_export(spark, export_folder, name), **COMPACT_PARQUET)
 
     master, lines = run_together(
         spark, partial(imported, "customer_master"), partial(imported, "clean_transactions")
     )
     month = month_of("invoice_date").alias("invoice_month")
-    orders = materialize_table(order_facts(lines, [month, "country"]))
+    orders = materialize_table(order_facts(lines, [month, "country"]), **COMPACT_PARQUET)
     related = relate(orders, master)
     _check_relationship(master, related)
 

@@ -1,6 +1,7 @@
 """The batch jobs from end to end, each returning what it has stored."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,9 +44,10 @@ def customer_value_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_value_run_with_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job, rerun it under the rule set 'mailing', and return the new customer export."""
     source, exports, tables = _job_paths(spark, data_dir)
-    run_customer_value(spark, source, exports, tables)
+    run = partial(run_customer_value, spark, source, exports, tables, compression="gzip")
+    run()
     rules = rules_from_table(read_input(spark, data_dir, "segment_rules"), "mailing")
-    run_customer_value(spark, source, exports, tables, assumptions=Assumptions(segment_rules=rules))
+    run(assumptions=Assumptions(segment_rules=rules))
     refresh_dashboard(spark, exports, new_folder(spark, "datasets"))
     return read_export(spark, exports, "customer_master")
 

@@ -41,14 +41,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_table(frame: DataFrame) -> DataFrame:
+def materialize_table(frame: DataFrame, **options: str | int) -> DataFrame:
     """Like `materialize`, but as Parquet: compressed, and read back only in the columns needed.
 
-    This suits large intermediates. The files stay until the application ends.
+    This suits large intermediates. The files stay until the application ends. `options` are those
+    of the Parquet writer.
     """
     spark = frame.sparkSession
     path = f"{new_scratch_folder(spark, shared_folder(spark))}/rows"
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
