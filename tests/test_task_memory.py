@@ -50,6 +50,7 @@ def hundred_groups(spark):
     [
         "measures_by_saved_filter",
         "measures_by_product",
+        "measures_with_subtotals",
     ],
 )
 def test_small_tasks_change_no_result(spark, odd_folder, hundred_groups, name):
@@ -69,3 +70,12 @@ def test_the_orders_and_buyers_of_products_are_dealt_over_enough_tasks(spark, hu
     figures = [(row.total_revenue, row.total_orders, row.total_customers) for row in rows]
     assert figures == [(3000, 300, 201)] * 7
     assert tasks >= 7 * (300 + 201) / 100
+
+
+def test_every_subtotal_of_an_order_counts_towards_the_tasks(spark, hundred_groups):
+    orders = measures.segmented_orders(lines_of(spark, 600), ["country"])
+    flags = {"country": "by_country", "segment": "by_segment"}
+    rows, tasks = collect_with_tasks(measures.measures_with_subtotals(orders, flags))
+    totals = [(row.total_orders, row.total_customers) for row in rows if not row.by_segment]
+    assert totals == [(600, 401)] * 2
+    assert tasks >= 4 * (600 + 401) / 100
