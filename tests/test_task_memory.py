@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from tests.support import assert_same, defined_result, frame
-from tillmark.operators import measures
+from tillmark.operators import measures, quality
 from tillmark.queries.registry import all_queries
 from tillmark.schemas import REPORT_FILTERS
 from tillmark.session import session_settings
@@ -51,6 +51,7 @@ def hundred_groups(spark):
         "measures_by_saved_filter",
         "measures_by_product",
         "measures_with_subtotals",
+        "repeated_lines",
     ],
 )
 def test_small_tasks_change_no_result(spark, odd_folder, hundred_groups, name):
@@ -79,3 +80,12 @@ def test_every_subtotal_of_an_order_counts_towards_the_tasks(spark, hundred_grou
     totals = [(row.total_orders, row.total_customers) for row in rows if not row.by_segment]
     assert totals == [(600, 401)] * 2
     assert tasks >= 4 * (600 + 401) / 100
+
+
+def test_lines_are_compared_in_small_tasks_and_scattered_copies_add_up(spark, hundred_groups):
+    copies = spark.range(40, numPartitions=20).crossJoin(lines_of(spark, 1).hint("broadcast"))
+    lines = lines_of(spark, 5000).union(copies.drop("id")).union(lines_of(spark, 2))
+    rows, tasks = collect_with_tasks(quality.repeated_lines(lines))
+    found = sorted((row.invoice_no, row.copies, row.extra_revenue) for row in rows)
+    assert found == [("0", 42, 410), ("1", 2, 10)]
+    assert tasks >= 5000 / 100

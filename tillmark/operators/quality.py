@@ -16,6 +16,7 @@ from tillmark.operators.cleaning import (
     dated_lines,
     with_parsed,
 )
+from tillmark.operators.grouping import PIECE, deal
 from tillmark.schemas import RAW_COLUMNS
 
 # The known faults of raw lines. One line can have several.
@@ -203,10 +204,18 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Clean lines that occur more than once, and the revenue that their extra copies add."""
+    """Clean lines that occur more than once, and the revenue that their extra copies add.
+
+    Most lines are unique, so they are counted in tasks of a bounded size. Only repeated lines, and
+    those whose copies may lie in several tasks, go on to be added up.
+    """
+    dealt = deal(lines, ["invoice_no", "stock_code"])
     return (
-        lines.groupBy(*lines.columns)
+        dealt.rows.groupBy(*lines.columns, PIECE)
         .agg(F.count("*").alias("copies"))
+        .where(f"copies > 1 OR {PIECE} IS NOT NULL")
+        .groupBy(*lines.columns)
+        .agg(F.sum("copies").alias("copies"))
         .where("copies > 1")
         .selectExpr("*", "(copies - 1) * total_price AS extra_revenue")
     )
