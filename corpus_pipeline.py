@@ -20,31 +20,36 @@ from tillmark.llm.near_dedup import drop_near_duplicates
 from tillmark.llm.packing import pack_documents
 from tillmark.llm.quality import drop_low_quality, fit_quality_model
 from tillmark.llm.queries import inputs
-from tillmark.llm.stages import resume_stages
+from tillmark.llm.stages import resume_stages, starting_lean
 from tillmark.workspace import materialize_table
 
 
+@starting_lean
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop junk and texts without words, by a model that is fitted to the folder's labels."""
     model = fit_quality_model(docs, inputs.read_ratings(spark, sf_dir))
     return drop_low_quality(docs, model, inputs.LOWEST_KEPT_GRADE)
 
 
+@starting_lean
 def deduplicate_exactly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of the documents whose texts differ only in runs of white space."""
     return drop_exact_duplicates(docs)
 
 
+@starting_lean
 def deduplicate_nearly(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group that is linked by 80% of five-word shingles in common."""
     return drop_near_duplicates(docs)
 
 
+@starting_lean
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents so that the sources reach their weights. Copies keep their id."""
     return apply_mix(docs, plan_mix(docs, inputs.SOURCE_WEIGHTS))
 
 
+@starting_lean
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row, copies too, into pieces of token ids that fill sequences of 2048."""
     return pack_documents(docs, inputs.tokenizer_file(), inputs.PACKING)

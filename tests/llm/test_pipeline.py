@@ -57,3 +57,17 @@ def test_no_documents_give_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     tuples(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_the_heap_is_collected_before_a_stage_touches_its_documents(spark, folder, name):
+    class Untouchable:
+        def __getattr__(self, attribute):
+            raise LookupError(attribute)
+
+    java = spark.sparkContext._jvm.java
+    # The text is copied into the JVM, where nothing else refers to it.
+    garbage = java.lang.ref.WeakReference("left over")
+    with pytest.raises(LookupError):
+        dict(corpus_pipeline.STAGES)[name](spark, Untouchable(), folder)
+    assert garbage.get() is None

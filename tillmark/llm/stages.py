@@ -8,9 +8,11 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.llm.workers import release_heaps, release_memory
 from tillmark.sources import files
 from tillmark.sources.tables import MARK_SUCCESS, is_stored, read_stored
 
@@ -20,6 +22,21 @@ logger = logging.getLogger(__name__)
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def starting_lean(stage: Stage) -> Stage:
+    """A `stage` that first has the memory given back which earlier work took and no longer needs.
+
+    Some stages fill the heap with joins, and others need their room in Python workers beside it.
+    """
+
+    @wraps(stage)
+    def run(spark: SparkSession, *arguments: object, **named: object) -> DataFrame:
+        release_memory()
+        release_heaps(spark)
+        return stage(spark, *arguments, **named)
+
+    return run
+
+
 def resume_stages(
     documents: DataFrame,
     stages: Sequence[tuple[str, Stage]],

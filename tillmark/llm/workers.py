@@ -1,12 +1,13 @@
-"""Keeping Python workers small between tasks.
+"""Keeping Python workers small between tasks, and executors between stages.
 
-Spark reuses its workers, and their allocators hold on to what has been freed. Over the stages of a
-long job, an executor would otherwise carry the peaks of all of them at once.
+Spark reuses its workers, and their allocators hold on to what has been freed, as the JVM does to
+its heap. Over the stages of a long job, an executor would otherwise carry all their peaks at once.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -25,3 +26,13 @@ def releasing_memory(task: Task) -> Task:
         release_memory()
 
     return run
+
+
+def release_heaps(spark: SparkSession) -> None:
+    """Ask the executors for a full garbage collection, after which a JVM gives unused heap back.
+
+    There is one task for each core, so an executor that is busy with other work may be missed.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    tasks = spark.range(cores, numPartitions=cores)
+    tasks.selectExpr("reflect('java.lang.System', 'gc')").collect()
