@@ -6,10 +6,15 @@ import gzip
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same, defined_result
+from tests.support import assert_same, cleaned, defined_result, line, rows_of
+from tillmark.operators.master import master_from_orders
+from tillmark.operators.orders import order_facts
+from tillmark.plans import dashboard
+from tillmark.plans.stages import export_for_dashboard
 from tillmark.queries import jobs
 from tillmark.sources.csv_exports import EXPORTS, read_export
-from tillmark.sources.tables import store
+from tillmark.sources.tables import read_stored, store
+from tillmark.workspace import materialize_table
 
 
 @pytest.fixture
@@ -19,6 +24,16 @@ def place(tmp_path, monkeypatch):
     return tmp_path
 
 
+@pytest.fixture
+def export_folder(spark, tmp_path):
+    """The exports of two orders with five lines each."""
+    lines = cleaned(spark, [line(1, 1, "2024-01-01"), line(2, 2, "2024-03-01")] * 5)
+    master = master_from_orders(order_facts(lines))
+    folder = tmp_path / "exports"
+    export_for_dashboard({"customer_master": master, "clean_transactions": lines}, str(folder))
+    return folder
+
+
 def gzipped_records(folder):
     records = []
     for part in folder.glob("part-*"):
@@ -53,3 +68,29 @@ def test_a_rerun_under_own_rules_compresses_its_exports_without_loss(spark, odd_
     assert len(gzipped_records(exports / "customer_master")) == customers.count()
     assert len(gzipped_records(exports / "clean_transactions")) == lines.num_rows
     assert_same(read_export(spark, str(exports), "clean_transactions"), lines)
+
+
+def test_totals_are_published_without_storing_lines(spark, export_folder, tmp_path, monkeypatch):
+    stored = []
+
+    def recorded(rows, **options):
+        stored.append(materialize_table(rows, **options))
+        return stored[-1]
+
+    monkeypatch.setattr(dashboard, "materialize_table", recorded)
+    dashboard.refresh_dashboard(spark, str(export_folder), str(tmp_path), only=["measures_total"])
+    published = read_stored(spark, str(tmp_path), "measures_total")
+    assert rows_of(published, "total_revenue", "total_orders", "total_customers") == [(100, 2, 2)]
+    assert [table.count() for table in stored] == [2, 2]
+    assert not any("first_purchase" in table.columns for table in stored)
+
+
+def test_damage_to_a_field_that_totals_ignore_publishes_nothing(spark, export_folder, tmp_path):
+    # A made-up line whose quantity is corrupted on purpose.
+    damaged = "1,A,MUG,many,2024-01-01 00:00:00.000000,10.0,1,Home,10.0"
+    header = ",".join(EXPORTS["clean_transactions"].names)
+    (export_folder / "clean_transactions" / "part-extra.csv").write_text(f"{header}\n{damaged}\n")
+    datasets = tmp_path / "datasets"
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        dashboard.refresh_dashboard(spark, str(export_folder), str(datasets), ["measures_total"])
+    assert not datasets.exists()

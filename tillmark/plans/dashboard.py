@@ -4,6 +4,7 @@ from collections.abc import Callable, Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmark.functions.dates import month_of
 from tillmark.operators import customer_reports, sales_reports
@@ -15,6 +16,10 @@ from tillmark.sources.csv_exports import read_export
 from tillmark.sources.tables import COMPACT_PARQUET, read_stored, store
 from tillmark.workspace import materialize_table
 
+# The datasets that read single lines, and all that the others read of an order.
+_LINE_DATASETS = {"country_concentration", "top_products"}
+_ORDER_COLUMNS = ("customer_id", "invoice_no", "invoice_month", "country", "revenue")
+
 
 class BrokenRelationshipError(ValueError):
     """The exports don't relate one customer to many lines, so measures over them would be wrong."""
@@ -25,18 +30,26 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Store every dataset under `dataset_folder`, and list them with their page and row count.
 
-    The exports are parsed once into columnar form. If they don't fit together, the job fails while
-    the published datasets are still untouched. Naming datasets in `only` leaves the others alone.
+    The exports are parsed once, in every field. If they are damaged or don't fit together, the job
+    fails while the published datasets are still untouched. Naming datasets in `only` leaves the
+    others alone. Unless one of them reads single lines, no copy of the lines is stored.
     """
 
-    def imported(name: str) -> DataFrame:
-        return materialize_table(read_export(spark, export_folder, name), **COMPACT_PARQUET)
+    def imported(name: str, read_again: bool) -> DataFrame:
+        rows = read_export(spark, export_folder, name)
+        if read_again:
+            return materialize_table(rows, **COMPACT_PARQUET)
+        # Spark parses only the fields in use, and would overlook damage to the others.
+        return rows.observe(f"imported_{name}", *map(F.count, rows.columns))
 
     master, lines = run_together(
-        spark, partial(imported, "customer_master"), partial(imported, "clean_transactions")
+        spark,
+        lambda: imported("customer_master", True),
+        lambda: imported("clean_transactions", not only or not _LINE_DATASETS.isdisjoint(only)),
     )
     month = month_of("invoice_date").alias("invoice_month")
-    orders = materialize_table(order_facts(lines, [month, "country"]), **COMPACT_PARQUET)
+    orders = order_facts(lines, [month, "country"]).select(*_ORDER_COLUMNS)
+    orders = materialize_table(orders, **COMPACT_PARQUET)
     related = relate(orders, master)
     _check_relationship(master, related)
 
