@@ -2,6 +2,7 @@
 
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same, defined_result, frame
@@ -9,6 +10,7 @@ from tillmark.operators import measures, quality
 from tillmark.queries.registry import all_queries
 from tillmark.schemas import REPORT_FILTERS
 from tillmark.session import session_settings
+from tillmark.workspace import materialize_table
 
 TASK_GROUPS = "spark.tillmark.maxGroupsPerTask"
 
@@ -82,6 +84,31 @@ def test_every_subtotal_of_an_order_counts_towards_the_tasks(spark, hundred_grou
     assert tasks >= 4 * (600 + 401) / 100
 
 
+def test_orders_are_made_and_joined_in_small_tasks_whatever_the_session_allows(
+    spark, hundred_groups, monkeypatch
+):
+    most_rows = []
+
+    def recorded(rows):
+        stored = materialize_table(rows)
+        most_rows.append(max(pq.read_metadata(part).num_rows for part in stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(measures, "materialize_table", recorded)
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.tillmark.maxBroadcastBytes": "0",
+    }
+    with session_settings(spark, settings):
+        orders = measures.segmented_orders(lines_of(spark, 1500), ["country"])
+        assert {key: spark.conf.get(key) for key in settings} == settings
+    assert orders.where("segment IS NOT NULL").count() == 1500
+    assert max(most_rows) <= 300
+    assert len(most_rows) == 2
+
+
 def test_lines_are_compared_in_small_tasks_and_scattered_copies_add_up(spark, hundred_groups):
     copies = spark.range(40, numPartitions=20).crossJoin(lines_of(spark, 1).hint("broadcast"))
     lines = lines_of(spark, 5000).union(copies.drop("id")).union(lines_of(spark, 2))

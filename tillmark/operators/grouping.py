@@ -6,6 +6,7 @@ many times as large. Here rows are counted first, so more data means more tasks
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillmark import limits
 from tillmark.operators.joins import count_keys
+from tillmark.session import session_settings
 
 # The column that `deal` adds.
 PIECE = "_piece"
@@ -34,6 +36,22 @@ def tasks_for(rows: DataFrame, groups: int) -> int:
     return max(math.ceil(groups / limits.TASK_GROUPS.of(rows)), cores)
 
 
+def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager:
+    """Give each shuffle that runs inside the block enough tasks for one group per row of `rows`.
+
+    Unlike `deal`, this lets tasks merge their rows before the shuffle, and it reaches joins. It
+    counts `rows`, and changes the session's settings until the block ends.
+    """
+    count = rows.count()
+    if count <= limits.TASK_GROUPS.of(rows):
+        return nullcontext()
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks_for(rows, count)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return session_settings(rows.sparkSession, settings)
+
+
 def deal(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = (), groups_per_row: int = 1
 ) -> Dealt:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillmark.assumptions import STANDARD, Assumptions
 from tillmark.functions.dates import day_of
 from tillmark.functions.money import exact_sum, percent
-from tillmark.operators.grouping import PIECE, Dealt, deal, tasks_for
+from tillmark.operators.grouping import PIECE, Dealt, deal, shuffles_sized_for, tasks_for
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.master import IS_CHURNED, appraised, master_from_orders, valued_customers
 from tillmark.operators.orders import order_facts
@@ -37,17 +37,33 @@ def relate(facts: DataFrame, customers: DataFrame, slices: Sequence[str] = ()) -
 def valued_orders(
     lines: DataFrame, by: Sequence[str | Column] = (), assumptions: Assumptions = STANDARD
 ) -> DataFrame:
-    """Orders split by `by`, related to customers who are valued from the same single scan."""
-    orders = materialize_table(order_facts(lines, by))
-    return relate(orders, valued_customers(orders, assumptions))
+    """Orders split by `by`, related to customers who are valued from those same orders."""
+    return _related_orders(lines, by, lambda orders: valued_customers(orders, assumptions))
 
 
 def segmented_orders(
     lines: DataFrame, by: Sequence[str | Column] = (), assumptions: Assumptions = STANDARD
 ) -> DataFrame:
     """The `valued_orders` with each customer's `segment`."""
-    orders = materialize_table(order_facts(lines, by))
-    return relate(orders, master_from_orders(orders, assumptions), ["segment"])
+    return _related_orders(
+        lines, by, lambda orders: master_from_orders(orders, assumptions), ["segment"]
+    )
+
+
+def _related_orders(
+    lines: DataFrame,
+    by: Sequence[str | Column],
+    customers_of: Callable[[DataFrame], DataFrame],
+    slices: Sequence[str] = (),
+) -> DataFrame:
+    """Store the orders of `lines` with their customers' figures. `lines` is read twice.
+
+    Making the orders, totalling them per customer and joining the two each hold a task's whole
+    share of the orders. There are no more orders than lines, so those set the number of tasks.
+    """
+    with shuffles_sized_for(lines):
+        orders = materialize_table(order_facts(lines, by))
+        return materialize_table(relate(orders, customers_of(orders), slices))
 
 
 def measures(related: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -108,13 +124,14 @@ def _overlapping_measures(
     the copies that fill a task's memory, so their count sets the number of tasks.
 
     Args:
+        related: is read three times, so it should be stored or cheap to compute.
         cell: the columns of `related` that decide which slices a row is in.
         to_slices: repeats each row for its slices, adding the columns that name them.
         required: those columns, for the slices that get a row even if they hold nothing.
     """
     by = required.columns
     needed = dict.fromkeys([*cell, "invoice_no", "revenue", *_CUSTOMER_FIGURES])
-    related = materialize_table(related.select(*needed))
+    related = related.select(*needed)
     tasks = tasks_for(related, 2 * to_slices(related).count())
     units = _units(related, cell).rows.repartition(tasks, "invoice_no", "customer_id")
     per_slice = _merged(to_slices(units), by)
@@ -159,7 +176,10 @@ def for_every_subtotal(rows: DataFrame, dimensions: dict[str, str]) -> DataFrame
 
 
 def measures_with_subtotals(related: DataFrame, dimensions: dict[str, str]) -> DataFrame:
-    """The measures for every subset of `dimensions`, each computed afresh and never added up."""
+    """The measures for every subset of `dimensions`, each computed afresh and never added up.
+
+    `related` is counted first, so it should be stored, as `segmented_orders` are.
+    """
     grand_total = related.sparkSession.range(1, numPartitions=1).select(
         *[F.lit(False).alias(flag) for flag in dimensions.values()],
         *[F.lit(None).alias(name) for name in dimensions],
