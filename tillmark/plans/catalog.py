@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.assumptions import STANDARD, Assumptions
 from tillmark.operators import customer_reports, quality
-from tillmark.plans.stages import STAGE_NAMES, STEPS, Run, export_for_dashboard
+from tillmark.plans.stages import STAGE_NAMES, STEPS, Run
 from tillmark.sources import files
 from tillmark.sources.csv_exports import EXPORTS
 from tillmark.sources.tables import COMPACT_PARQUET, read_raw, set_aside_malformed
@@ -84,5 +84,5 @@ def build_namespace(
         )
     malformed = set_aside_malformed(spark, input_path, file_format, output_folder)
     run.note("malformed_records", [{"records": malformed}])
-    export_for_dashboard(run.tables, output_folder, compression)
+    run.export(output_folder, compression)
     return run

@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from functools import cached_property, partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.assumptions import Assumptions
@@ -46,6 +47,8 @@ STEPS = (
 # The columns that hold revenue, of which a stage has one at most.
 _REVENUE_COLUMNS = {"total_price", "monetary", "historical_clv"}
 
+_TOTALS = pa.schema({"table_name": pa.string(), "row_count": pa.int64(), "revenue": pa.float64()})
+
 
 @dataclass
 class Run:
@@ -123,16 +126,37 @@ class Run:
         for row in rows:
             logger.info("%s: %s", name, ", ".join(f"{key}={row[key]}" for key in row))
 
-    def table_totals(self) -> DataFrame:
-        """One row per stage of a finished run: its rows and, if it has any, its revenue."""
+    def export(self, output_folder: str, compression: str = "none") -> None:
+        """Write both exports. That pass over their tables also gives the report `export_totals`."""
+        seen = {stage: Observation() for stage in EXPORTS}
+        tables = {
+            stage: self.tables[stage].observe(seen[stage], *self._total_figures(stage))
+            for stage in EXPORTS
+        }
+        export_for_dashboard(tables, output_folder, compression)
+        self.note("export_totals", [totals.get for totals in seen.values()])
 
-        def totals(stage: str) -> DataFrame:
-            amounts = _REVENUE_COLUMNS.intersection(self.tables[stage].columns)
-            revenue = exact_sum_if("true", *amounts) if amounts else F.lit(None).cast("double")
-            name, rows = F.lit(stage).alias("table_name"), F.count("*").alias("row_count")
-            return self.tables[stage].agg(name, rows, revenue.alias("revenue"))
+    def _total_figures(self, stage: str) -> list[Column]:
+        amounts = _REVENUE_COLUMNS.intersection(self.tables[stage].columns)
+        revenue = exact_sum_if("true", *amounts) if amounts else F.lit(None).cast("double")
+        name, rows = F.lit(stage).alias("table_name"), F.count("*").alias("row_count")
+        return [name, rows, revenue.alias("revenue")]
 
-        return reduce(DataFrame.union, map(totals, STAGE_NAMES))
+    def table_totals(self) -> DataFrame:
+        """One row per stage of a finished run: its rows and, if it has any, its revenue.
+
+        A stored table that cleaning or `export` has already read whole is not scanned again.
+        """
+        [profile] = self.reports["quality_profile"]
+        raw = {"table_name": "raw_transactions", "row_count": profile["total_rows"]}
+        known = {row["table_name"]: row for row in [raw, *self.reports.get("export_totals", [])]}
+        noted = self.spark.createDataFrame(pa.Table.from_pylist(list(known.values()), _TOTALS))
+        scanned = [
+            self.tables[stage].agg(*self._total_figures(stage))
+            for stage in STAGE_NAMES
+            if stage not in known
+        ]
+        return reduce(DataFrame.union, scanned, noted)
 
     def table_sizes(self) -> DataFrame:
         """One row per stage of a finished run: its number and its counts of rows and columns."""
