@@ -4,10 +4,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import line, rows_of, write_data_folder
+from tests.support import assert_same, defined_result, line, rows_of, write_data_folder
+from tillmark import Assumptions
 from tillmark.functions.money import exact_sum_if
+from tillmark.operators import rfm
 from tillmark.plans.catalog import build_namespace
+from tillmark.plans.customer_value import run_customer_value
 from tillmark.plans.stages import STAGE_NAMES
+from tillmark.rules import SegmentRule
+from tillmark.sources.csv_exports import EXPORTS, read_export
 from tillmark.sources.tables import input_path
 
 # Lines made up for the tests, some of them corrupted on purpose.
@@ -28,6 +33,11 @@ def folder(request, tmp_path):
     return write_data_folder(tmp_path / "data", {"raw_transactions": request.param})
 
 
+def run_into(spark, folder, place, **options):
+    paths = input_path(folder, "raw_transactions"), str(place / "exports"), str(place / "tables")
+    return run_customer_value(spark, *paths, **options)
+
+
 def scanned_tables(result):
     return {Path(file).parent.name for file in result.inputFiles()}
 
@@ -45,3 +55,35 @@ def test_totals_match_the_named_tables_without_another_scan_of_the_lines(spark,
 
     assert rows_of(totals) == sorted(map(read_by_name, STAGE_NAMES))
     assert scanned_tables(totals).isdisjoint({"raw_transactions", "clean_transactions"})
+
+
+def test_the_customer_table_joins_no_stages(spark, folder, tmp_path, capsys):
+    run = run_into(spark, folder, tmp_path, stop_after="rfm_segmented")
+    run.build(["customer_master"], lambda rows, stage: rows)
+    run.tables["customer_master"].explain()
+    assert "Join" not in capsys.readouterr().out
+    assert_same(run.tables["customer_master"], defined_result("customer_master", folder))
+
+
+def test_a_rerun_replaces_everything_without_scoring_again(spark, folder, tmp_path, monkeypatch):
+    own = Assumptions(churn_days=30, segment_rules=(SegmentRule("Recent", r_min=3),))
+    expected = run_into(spark, folder, tmp_path / "fresh", assumptions=own).tables
+    standard = run_into(spark, folder, place := tmp_path / "rerun")
+    written = set(place.rglob("part-*"))
+
+    for name in ("customer_facts", "with_scores"):
+        monkeypatch.setattr(rfm, name, lambda rows: pytest.fail("customers are computed again"))
+    rerun = run_into(spark, folder, place, assumptions=own, earlier=standard)
+    assert written.isdisjoint(place.rglob("part-*"))
+    for stage in STAGE_NAMES:
+        assert_same(rerun.tables[stage], expected[stage])
+    for name in EXPORTS:
+        assert_same(read_export(spark, str(place / "exports"), name), expected[name])
+
+
+def test_a_rerun_distrusts_the_customers_of_an_input_that_has_changed(spark, tmp_path):
+    folder = write_data_folder(tmp_path / "data", {"raw_transactions": AWKWARD_LINES})
+    earlier = run_into(spark, folder, tmp_path, stop_after="rfm_base")
+    write_data_folder(tmp_path / "data", {"raw_transactions": [line(7)]})
+    master = run_into(spark, folder, tmp_path, earlier=earlier).tables["customer_master"]
+    assert rows_of(master, "customer_id") == [(7,)]

@@ -48,6 +48,7 @@ def run_customer_value(
     assumptions: Assumptions = STANDARD,
     stop_after: str | None = None,
     compression: str = "none",
+    earlier: Run | None = None,
 ) -> Run:
     """Build every stage under `table_folder`, report on them, and export to `output_folder`.
 
@@ -56,6 +57,10 @@ def run_customer_value(
     failed, or was halted by naming a stage in `stop_after`, the next one goes on from the last
     complete stage, provided that the input files and the assumptions, with their segment rules, are
     unchanged. The exports' `compression` is that of `write_export`.
+
+    To try other assumptions, pass an `earlier` run of this session. If the input files are
+    unchanged, its scored customers spare aggregating the lines and ranking the customers again.
+    Every table and export is still replaced, and all labels are given afresh.
     """
     if stop_after not in (None, *STAGE_NAMES):
         raise ValueError(f"unknown stage: {stop_after}")
@@ -66,8 +71,10 @@ def run_customer_value(
         *[f"{table_folder}/{stage}" for stage in STAGE_NAMES],
         *[f"{output_folder}/{export}" for export in EXPORTS],
     )
-    signature = f"{files.fingerprint(spark, input_path)} {file_format} {assumptions}"
-    progress = _Progress(spark, table_folder, signature)
+    run.source_version = f"{files.fingerprint(spark, input_path)} {file_format}"
+    if earlier is not None and earlier.source_version == run.source_version:
+        run.customers = earlier.customers
+    progress = _Progress(spark, table_folder, f"{run.source_version} {assumptions}")
 
     for stage in progress.completed:
         run.tables[stage] = read_stored(spark, table_folder, stage)

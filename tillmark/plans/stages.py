@@ -1,9 +1,9 @@
 """The nine stage tables of the customer-value job, and the reports that go with them."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ from tillmark.operators import master, quality, rfm
 from tillmark.operators.cleaning import IS_CLEAN, as_typed, with_parsed
 from tillmark.operators.orders import order_facts
 from tillmark.operators.segments import with_segment
+from tillmark.rules import SCORES
 from tillmark.session import run_together
 from tillmark.sources.csv_exports import EXPORTS, write_export
 
@@ -44,6 +45,13 @@ STEPS = (
     ("clv_analysis", "churn_analysis"),
 )
 
+# The stages that are just some columns of a run's scored `customers`.
+_CUSTOMER_COLUMNS = {
+    "rfm_base": rfm.BASE_COLUMNS,
+    "rfm_scored": (*rfm.BASE_COLUMNS, *SCORES),
+    "customer_tenure": rfm.TENURE_COLUMNS,
+}
+
 # The columns that hold revenue, of which a stage has one at most.
 _REVENUE_COLUMNS = {"total_price", "monetary", "historical_clv"}
 
@@ -52,19 +60,27 @@ _TOTALS = pa.schema({"table_name": pa.string(), "row_count": pa.int64(), "revenu
 
 @dataclass
 class Run:
-    """A job's input and assumptions, and the tables and reports that it has produced so far."""
+    """A job's input and assumptions, and the tables and reports that it has produced so far.
+
+    Attributes:
+        source_version: tells this state of the input files from any other, if it is known.
+        customers: each customer's RFM values, tenure and scores, once a stage has needed them.
+            They depend on no assumption, and stay readable when the stage tables are replaced.
+    """
 
     source: DataFrame
     assumptions: Assumptions
     tables: dict[str, DataFrame] = field(default_factory=dict)
     reports: dict[str, list[dict[str, Any]]] = field(default_factory=dict)
+    source_version: str | None = None
+    customers: DataFrame | None = None
 
     @property
     def spark(self) -> SparkSession:
         """The session that the job runs in."""
         return self.source.sparkSession
 
-    def build(self, stages: Iterable[str], save: Callable[[DataFrame, str], DataFrame]) -> None:
+    def build(self, stages: Sequence[str], save: Callable[[DataFrame, str], DataFrame]) -> None:
         """Derive stages of one step side by side, and add to `tables` what `save` makes of them.
 
         `save` must write the clean lines. That pass also gives the reports `quality_profile` and
@@ -78,6 +94,9 @@ class Run:
                 self.tables[stage] = save(self._derive(stage), stage)
             logger.info("built %s", stage)
 
+        if self.customers is None and any(stage in _CUSTOMER_COLUMNS for stage in stages):
+            orders = order_facts(self.tables["clean_transactions"])
+            self.customers = rfm.with_scores(rfm.customer_facts(orders))
         run_together(self.spark, *[partial(build_stage, stage) for stage in stages])
 
     def _clean(self, save: Callable[[DataFrame, str], DataFrame]) -> None:
@@ -89,24 +108,21 @@ class Run:
         self.note("quality_profile", [issues.get])
         self.note("date_range", [dates.get])
 
-    @cached_property
-    def _customers(self) -> DataFrame:
-        """One aggregation of the lines, which serves both the RFM values and the tenure."""
-        return rfm.customer_facts(order_facts(self.tables["clean_transactions"]))
-
     def _derive(self, stage: str) -> DataFrame:
-        """The rows of a stage, from the `tables` of the stages before it."""
+        """The rows of a stage, from the `customers` or the `tables` of the stages before it."""
+        if stage in _CUSTOMER_COLUMNS:
+            return self.customers.select(*_CUSTOMER_COLUMNS[stage])
         tables, assumptions = self.tables, self.assumptions
 
         def with_tenure() -> DataFrame:
-            return tables["rfm_segmented"].join(tables["customer_tenure"], "customer_id")
+            if self.customers is None:
+                # After a restart, joining the kept stages costs less than aggregating the lines.
+                return tables["rfm_segmented"].join(tables["customer_tenure"], "customer_id")
+            return with_segment(self.customers, assumptions.segment_rules)
 
         recipes: dict[str, Callable[[], DataFrame]] = {
             "raw_transactions": lambda: self.source,
-            "rfm_base": lambda: self._customers.select(*rfm.BASE_COLUMNS),
-            "rfm_scored": lambda: rfm.with_scores(tables["rfm_base"]),
             "rfm_segmented": lambda: with_segment(tables["rfm_scored"], assumptions.segment_rules),
-            "customer_tenure": lambda: self._customers.select(*rfm.TENURE_COLUMNS),
             "customer_master": lambda: master.customer_master(with_tenure(), assumptions),
             "clv_analysis": lambda: master.clv_analysis(tables["customer_master"], assumptions),
             "churn_analysis": lambda: master.churn_analysis(tables["rfm_segmented"], assumptions),

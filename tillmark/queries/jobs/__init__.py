@@ -45,9 +45,9 @@ def customer_value_run_with_rules(spark: SparkSession, data_dir: str) -> DataFra
     """Run the job, rerun it under the rule set 'mailing', and return the new customer export."""
     source, exports, tables = _job_paths(spark, data_dir)
     run = partial(run_customer_value, spark, source, exports, tables, compression="gzip")
-    run()
+    standard = run()
     rules = rules_from_table(read_input(spark, data_dir, "segment_rules"), "mailing")
-    run(assumptions=Assumptions(segment_rules=rules))
+    run(assumptions=Assumptions(segment_rules=rules), earlier=standard)
     refresh_dashboard(spark, exports, new_folder(spark, "datasets"))
     return read_export(spark, exports, "customer_master")
 
