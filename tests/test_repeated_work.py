@@ -9,8 +9,8 @@ from tillmark import Assumptions
 from tillmark.functions.money import exact_sum_if
 from tillmark.operators import rfm
 from tillmark.plans.catalog import build_namespace
-from tillmark.plans.customer_value import run_customer_value
-from tillmark.plans.stages import STAGE_NAMES
+from tillmark.plans.customer_value import read_stages, run_customer_value
+from tillmark.plans.stages import STAGE_NAMES, Run
 from tillmark.rules import SegmentRule
 from tillmark.sources.csv_exports import EXPORTS, read_export
 from tillmark.sources.tables import input_path
@@ -87,3 +87,21 @@ def test_a_rerun_distrusts_the_customers_of_an_input_that_has_changed(spark, tmp
     write_data_folder(tmp_path / "data", {"raw_transactions": [line(7)]})
     master = run_into(spark, folder, tmp_path, earlier=earlier).tables["customer_master"]
     assert rows_of(master, "customer_id") == [(7,)]
+
+
+@pytest.mark.parametrize("stop", [None, "rfm_scored"])
+def test_the_size_report_scans_only_kept_stages(spark, folder, tmp_path, monkeypatch, stop):
+    kept = set(run_into(spark, folder, tmp_path, stop_after=stop).tables) if stop else set()
+    asked, report = {}, Run.report
+
+    def recorded(run, reports):
+        asked.update(reports)
+        report(run, reports)
+
+    monkeypatch.setattr(Run, "report", recorded)
+    sizes = run_into(spark, folder, tmp_path).reports["table_sizes"]
+    assert sizes == [
+        {"table_name": name, "stage_no": no, "row_count": x.count(), "column_count": len(x.columns)}
+        for no, (name, x) in enumerate(read_stages(spark, str(tmp_path / "tables")).items(), 1)
+    ]
+    assert scanned_tables(asked["table_sizes"]) == kept

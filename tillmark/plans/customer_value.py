Count stage rows while storing them (dashboard_reconciliation)

Symptom: The batch job opened all nine tables again after writing them, only to log their sizes.
Evidence: At 600,000 lines, that report took 9 scans and 10 stages and read 1,128,963 rows, more than any other step of the query.
Fix: Each stage's rows are counted as they are written. Only stages kept from an unfinished run are scanned for the report, which is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2691 -> 1857 s, shuffle 1.27 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 4.95 GB, longest task 59 -> 37 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 12644 -> 9155 s, shuffle 11.07 -> 10.76 GB, spill 0.00 -> 0.00 GB, read 30.13 -> 29.79 GB, longest task 93 -> 57 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2464 -> 2286 s, shuffle 1.66 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 4.79 GB, longest task 51 -> 43 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -3,7 +3,8 @@
 import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillmark.assumptions import STANDARD, Assumptions
 from tillmark.operators.customer_reports import churn_summary
@@ -75,13 +76,20 @@ def run_customer_value(
     if earlier is not None and earlier.source_version == run.source_version:
         run.customers = earlier.customers
     progress = _Progress(spark, table_folder, f"{run.source_version} {assumptions}")
+    row_counts: dict[str, int] = {}
+
+    def store_and_count(rows: DataFrame, stage: str) -> DataFrame:
+        written = Observation()
+        stored = store(rows.observe(written, F.count("*").alias("rows")), table_folder, stage)
+        row_counts[stage] = written.get["rows"]
+        return stored
 
     for stage in progress.completed:
         run.tables[stage] = read_stored(spark, table_folder, stage)
         logger.info("kept %s from the unfinished run", stage)
     for step in STEPS:
         missing = [stage for stage in step if stage not in run.tables]
-        run.build(missing, lambda rows, stage: store(rows, table_folder, stage))
+        run.build(missing, store_and_count)
         progress.record(list(run.tables))
         if stop_after in step:
             return run
@@ -91,7 +99,7 @@ def run_customer_value(
     reports = {
         "quality_profile": quality_profile(run.tables["raw_transactions"]),
         "date_range": date_range(run.tables["clean_transactions"]),
-        "table_sizes": run.table_sizes(),
+        "table_sizes": run.table_sizes(row_counts),
         "churn_summary": churn_summary(run.tables["churn_analysis"]),
     }
     run_together(

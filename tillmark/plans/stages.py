@@ -174,13 +174,22 @@ class Run:
         ]
         return reduce(DataFrame.union, scanned, noted)
 
-    def table_sizes(self) -> DataFrame:
-        """One row per stage of a finished run: its number and its counts of rows and columns."""
+    def table_sizes(self, row_counts: Mapping[str, int] | None = None) -> DataFrame:
+        """One row per stage of a finished run: its number and its counts of rows and columns.
+
+        A stage that has an entry in `row_counts` is not scanned.
+        """
+
+        def counted(stage: str) -> DataFrame:
+            if row_counts and stage in row_counts:
+                return self.spark.sql(f"SELECT {row_counts[stage]}L AS row_count")
+            return self.tables[stage].selectExpr("count(*) AS row_count")
+
         sizes = [
-            self.tables[stage].selectExpr(
+            counted(stage).selectExpr(
                 f"'{stage}' AS table_name",
                 f"{number} AS stage_no",
-                "count(*) AS row_count",
+                "row_count",
                 f"{len(self.tables[stage].columns)} AS column_count",
             )
             for number, stage in enumerate(STAGE_NAMES, start=1)
